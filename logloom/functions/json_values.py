@@ -5,8 +5,8 @@ read as text the string ``"200"`` looks like the number ``200``. Two rewrites of
 gaps without leaving the JVM:
 
 * every string gets a leading mark, so the first character of a parsed value tells its type;
-* the line becomes the first field of an envelope whose second field is the line's hash, which only
-  comes out intact if the line was exactly one JSON value.
+* the line is put into an array, followed by a seal. The seal has the only unmarked name, so it is
+  found in second place only if the line was exactly one JSON value.
 """
 
 from __future__ import annotations
@@ -15,9 +15,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, LongType, MapType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType
 
 _MARK = "~"
+_SEAL = "seal"
 _STRING_BODY = r'((?:[^"\\]++|\\.)*+)'
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -25,16 +26,16 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 def _parse(line: Column, shape: DataType) -> Column:
     # The closing quote is optional, so a cut-off string is passed once and not retried.
     marked = F.regexp_replace(line, f'"{_STRING_BODY}("?)', f'"{_MARK}$1$2')
-    seal = F.xxhash64(line)
-    envelope = F.concat(F.lit('{"line":'), marked, F.lit(',"seal":'), seal.cast("string"), F.lit("}"))
-    schema = StructType([
-        StructField("line", shape),
-        StructField("seal", LongType()),
-        StructField("damage", StringType()),
-    ])
+    envelope = F.concat(F.lit('{"values":['), marked, F.lit(f',{{"{_SEAL}":true}}]}}'))
+    schema = StructType([StructField("values", ArrayType(shape)), StructField("damage", StringType())])
     parsed = F.from_json(envelope, schema, {**_STRICT, "columnNameOfCorruptRecord": "damage"})
-    intact = F.filter(F.array(parsed), lambda it: (it["seal"] == seal) & it["damage"].isNull())
-    return F.get(intact, 0)["line"]
+
+    def is_intact(result: Column) -> Column:
+        values = result["values"]
+        return result["damage"].isNull() & (F.size(values) == 2) & F.get(values, 1)[_SEAL].isNotNull()
+
+    # Filtering an array of one element tests the result without parsing the line once more.
+    return F.get(F.filter(F.array(parsed), is_intact), 0)["values"][0]
 
 
 def parse_fields(line: Column, names: Sequence[str]) -> Column:
@@ -42,8 +43,10 @@ def parse_fields(line: Column, names: Sequence[str]) -> Column:
 
     Names match exactly, and the last of a repeated name counts.
     """
-    marked = StructType([StructField(_MARK + name, StringType()) for name in names])
-    plain = StructType([StructField(name, StringType()) for name in names])
+    marked, plain = (
+        StructType([StructField(mark + name, StringType()) for name in names]).add(_SEAL, StringType())
+        for mark in (_MARK, "")
+    )
     return _parse(line, marked).cast(plain)
 
 

@@ -7,11 +7,9 @@ from dataclasses import dataclass
 from datetime import date
 from functools import partial, reduce
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,7 +27,7 @@ _TOLERANCE = 1e-4
 _BIN_WIDTH = 0.05
 
 
-def fit_classifier(examples: DataFrame, label: str) -> PipelineModel:
+def fit_classifier(examples: DataFrame, label: str) -> LogisticRegressionModel:
     """Fit a logistic regression of a boolean column on the behaviour features.
 
     Each class also gets one faint, featureless example. That is a weak prior, and keeps the fit
@@ -41,12 +39,13 @@ def fit_classifier(examples: DataFrame, label: str) -> PipelineModel:
     weighted = examples.select(*FEATURES, F.col(label).cast("double").alias("target"), F.lit(1.0).alias("weight"))
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
     regression = LogisticRegression(labelCol="target", weightCol="weight", regParam=_REGULARIZATION, tol=_TOLERANCE)
-    return PipelineModel([assembler, regression.fit(assembler.transform(weighted.union(prior)))])
+    return regression.fit(assembler.transform(weighted.union(prior)))
 
 
-def with_score(model: PipelineModel, addresses: DataFrame, name: str = "score") -> DataFrame:
-    """Add the model's probability to rows made by ``behaviour``."""
-    return model.transform(addresses).select(*addresses.columns, vector_to_array("probability")[1].alias(name))
+def with_score(model: LogisticRegressionModel, addresses: DataFrame, name: str = "score") -> DataFrame:
+    """Add the model's probability, as a plain column expression, to rows made by ``behaviour``."""
+    terms = [F.col(feature) * float(weight) for feature, weight in zip(FEATURES, model.coefficients.toArray())]
+    return addresses.withColumn(name, 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept)))))
 
 
 def latest_verdicts(reviews: DataFrame) -> DataFrame:
@@ -67,14 +66,15 @@ class AbuseScores:
     """
 
     scores: DataFrame
-    model: PipelineModel
+    model: LogisticRegressionModel
     test_auc: float | None
 
 
 def learn_abuse(silver: DataFrame, reviews: DataFrame, test_from: date, model_path: str) -> AbuseScores:
     """Learn abuse from the verdicts given before ``test_from``, store the model and score everyone.
 
-    Later verdicts only measure the model. ``PipelineModel.load`` brings it back for :func:`with_score`.
+    Later verdicts only measure the model. ``LogisticRegressionModel.load`` brings it back for
+    :func:`with_score`.
     """
     split = (
         F.when(F.col("label").isNull(), "none")

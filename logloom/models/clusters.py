@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import logging
 
 from pyspark.ml.clustering import KMeans
@@ -38,14 +39,21 @@ def cluster_profiles(clustered: DataFrame) -> DataFrame:
 def behaviour_clusters(silver: DataFrame, clusters: int = 5, seed: int = 0) -> DataFrame:
     """Give every address's point a ``cluster_id`` by k-means, and report the clusters.
 
-    The fit sees each distinct point once, weighted by its addresses.
+    The fit sees each distinct point once, weighted by its addresses. A start that leaves a cluster
+    unused, although there are enough points, is replaced by another.
     """
     addresses = checkpoint(address_shares(silver))
-    if addresses.isEmpty():
+    points = checkpoint(addresses.groupBy(*SHARES).count())
+    usable = min(clusters, points.count())
+    if usable < 2:
         return addresses.withColumn("cluster_id", F.lit(0))
     assembler = VectorAssembler(inputCols=list(SHARES), outputCol="features")
-    k_means = KMeans(k=clusters, seed=seed, weightCol="count", predictionCol="cluster_id", maxIter=300, tol=1e-4)
-    model = k_means.fit(assembler.transform(addresses.groupBy(*SHARES).count()))
+    k_means = KMeans(k=usable, weightCol="count", predictionCol="cluster_id", initSteps=3, maxIter=300)
+    for start in itertools.count(seed):
+        model = k_means.setSeed(start).fit(assembler.transform(points))
+        if sum(size > 0 for size in model.summary.clusterSizes) == usable:
+            break
+        k_means.setInitMode("random")
     clustered = model.transform(assembler.transform(addresses)).drop("features")
     for profile in cluster_profiles(clustered).collect():
         logger.info("%s", profile.asDict())

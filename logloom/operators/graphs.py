@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from logloom.operators.sliced import with_group_totals
 from logloom.workspace import checkpoint
 
+_PASSES_BEFORE_SKIPPING = 8
 _STEPS_PER_CHECKPOINT = 8
 
 # A node with more outgoing edges than this has them spread over several tasks.
@@ -58,18 +59,50 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
+def _skip_chains(edges: DataFrame, reached: DataFrame) -> DataFrame:
+    """Move the start of every edge back over an unreached node that has only one way in.
+
+    Distances stay the same and edges do not multiply, but each call halves the length of a chain.
+    """
+    only_ways_in = checkpoint(
+        edges.groupBy(F.col("target").alias("node"))
+        .agg(F.count("*").alias("ways"), F.min("source").alias("before"), F.min("length").alias("lead"))
+        .filter(F.col("ways") == 1)
+        .join(reached, "node", "left_anti")
+    )
+    return checkpoint(
+        edges.join(only_ways_in, F.col("source") == F.col("node"), "left")
+        .groupBy(F.coalesce("before", "source").alias("source"), "target")
+        .agg(F.min(F.col("length") + F.coalesce("lead", F.lit(0))).alias("length"))
+        .filter(F.col("source") != F.col("target"))
+    )
+
+
 def hop_distances(edges: DataFrame, starts: DataFrame) -> DataFrame:
-    """The fewest ``hops`` along directed edges from any of the ``starts`` to each reachable ``node``."""
-    edges = checkpoint(edges.select("source", "target"))
+    """The fewest ``hops`` along directed edges from any of the ``starts`` to each reachable ``node``.
+
+    Each pass follows the edges of the nodes whose distance has just improved. Sites are shallow,
+    but a crawler that walks through ids leaves a long chain, so a search that goes on for long
+    starts to skip along chains.
+    """
+    edges = checkpoint(edges.select("source", "target", F.lit(1).alias("length")))
     reached = frontier = checkpoint(starts.select("node", F.lit(0).alias("hops")))
-    for hops in count(1):
+    for passes in count():
         if frontier.isEmpty():
             return reached
-        onward = edges.join(frontier.select(F.col("node").alias("source")), "source", "left_semi")
-        reached = checkpoint(
-            reached.union(onward.select("target", F.lit(hops))).groupBy("node").agg(F.min("hops").alias("hops"))
+        if passes >= _PASSES_BEFORE_SKIPPING:
+            edges = _skip_chains(edges, reached)
+        offers = edges.join(frontier.toDF("source", "hops"), "source").select(
+            "target", F.col("hops") + F.col("length"), F.lit(None)
+        )
+        best = checkpoint(
+            reached.withColumn("known", F.col("hops"))
+            .union(offers)
+            .groupBy("node")
+            .agg(F.min("hops").alias("hops"), F.min("known").alias("known"))
         )
-        frontier = reached.filter(F.col("hops") == hops)
+        reached = best.drop("known")
+        frontier = best.filter(~F.col("hops").eqNullSafe(F.col("known"))).drop("known")
 
 
 def _walk_links(edges: DataFrame, damping: float, edges_per_shard: int) -> DataFrame:

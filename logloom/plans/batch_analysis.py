@@ -5,8 +5,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from logloom import schemas
 from logloom.operators import access_reports, anomalies
@@ -45,14 +44,12 @@ def analyse(clean: DataFrame) -> dict[str, DataFrame]:
 def run_batch_analysis(access_logs: DataFrame, output: str, fmt: str = storage.DEFAULT_FORMAT) -> BatchRun:
     """Store the cleaned rows and the five reports in folders below ``output``, replacing earlier ones.
 
-    The raw logs are read and parsed once. The reports then read just their columns of the stored
+    The raw logs are parsed once. The reports then read just their columns of the stored
     rows, side by side.
     """
     schemas.require_schema(access_logs, schemas.ACCESS_LOGS)
-    raw, valid, rows = Observation(), Observation(), F.count(F.lit(1)).alias("rows")
-    clean = clean_access_logs(access_logs.observe(raw, rows)).observe(valid, rows)
-    processed = storage.store(clean, f"{output}/processed_data", fmt=fmt)
-    raw_rows, valid_rows = raw.get["rows"], valid.get["rows"]
+    processed = storage.store(clean_access_logs(access_logs), f"{output}/processed_data", fmt=fmt)
+    raw_rows, valid_rows = access_logs.count(), processed.count()
     logger.info("%d of %d raw rows are valid", valid_rows, raw_rows)
 
     reports = storage.store_all(analyse(processed), output, fmt)

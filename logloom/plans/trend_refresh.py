@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import logging
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from logloom.functions.times import wall_clock
 from logloom.operators.cleaning import latest_deliveries, to_silver
-from logloom.operators.tallies import LATENCY, avg_response_time, rate, tally, total_requests
+from logloom.operators.tallies import LATENCY, avg_response_time, rate, tally
 from logloom.sources import storage
 from logloom.sources.partitioned_table import PartitionedTable
 
@@ -31,13 +32,19 @@ _LEDGER = f"log_id string, date date, {_TOTALS}, load string"
 _TREND = f"date date, total_requests bigint, avg_response_time double, success_rate double, {_TOTALS}"
 
 
-def _trend_rows(totals: DataFrame) -> DataFrame:
-    days = tally(totals, ["date"], *_MEASURES).filter(F.col("n_requests") > 0)
-    return days.select("*", total_requests(), avg_response_time(), rate("n_successes").alias("success_rate"))
+def _with_figures(days: DataFrame) -> DataFrame:
+    """Add the trend's figures to daily totals. A day left without requests becomes a placeholder."""
+    requests = F.nullif("n_requests", F.lit(0)).alias("total_requests")
+    return days.select("*", requests, avg_response_time(), rate("n_successes").alias("success_rate"))
 
 
-def _add_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    return _trend_rows(stored.select(*changes.columns).union(changes))
+def _changed_days(changes: DataFrame, stored: DataFrame) -> DataFrame:
+    """The new rows of the dates that have changes."""
+    both = stored.withColumn("changed", F.lit(False)).unionByName(
+        changes.withColumn("changed", F.lit(True)), allowMissingColumns=True
+    )
+    sums = [F.sum(name).alias(name) for name in ("n_requests", *_MEASURES)]
+    return _with_figures(both.groupBy("date").agg(F.max("changed").alias("changed"), *sums).filter("changed"))
 
 
 class DailyTrend:
@@ -46,7 +53,7 @@ class DailyTrend:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark = spark
         self._ledger_path = f"{folder}/ledger"
-        self._table = PartitionedTable(spark, f"{folder}/trend", StructType.fromDDL(_TREND), ["date"], "n_requests")
+        self._table = PartitionedTable(spark, f"{folder}/trend", StructType.fromDDL(_TREND), ["date"], "total_requests")
 
     def read(self) -> DataFrame:
         """Requests, mean latency and success rate for each date that has requests."""
@@ -59,21 +66,23 @@ class DailyTrend:
     def start(self, web_logs: DataFrame) -> None:
         """Store the trend of the web logs, unless an earlier run has already done so."""
         if not self._table.has_applied(_START):
-            self._table.start_with(_trend_rows(self._record(to_silver(web_logs), _START)), _START)
+            requests = self._record(to_silver(web_logs), _START)
+            self._table.start_with(_with_figures(tally(requests, ["date"], *_MEASURES)), _START)
 
     def refresh(self, deliveries: DataFrame, through: date = date.max) -> list[date]:
         """Apply the deliveries in loads by day of arrival, and return the days that were new.
 
         A day is applied once and for all, so ``through`` should be the last day that is complete.
         """
-        self._table.finish_interrupted_merge()
+        self._table.finish_interrupted_change()
         valid, received = to_silver(deliveries), F.col("received_at")
         days = {day for (day,) in valid.select(F.to_date(received)).distinct().collect() if day <= through}
         pending = sorted(days - set(self.applied_loads()))
         for day in pending:
-            load = valid.filter((received >= wall_clock(day)) & (received < wall_clock(day) + timedelta(days=1)))
-            delivered = self._record(latest_deliveries(load), day.isoformat())
-            self._table.merge(self._changes(delivered, day.isoformat()), ["date"], _add_changes, day.isoformat())
+            load, midnight = day.isoformat(), wall_clock(day)
+            arrived = valid.filter((received >= midnight) & (received < midnight + timedelta(days=1)))
+            changes = self._changes(self._record(latest_deliveries(arrived), load), load)
+            self._table.replace_partitions(partial(_changed_days, changes), load)
             logger.info("applied the deliveries of %s", day)
         return pending
 
@@ -81,7 +90,7 @@ class DailyTrend:
         return storage.store(tally(requests, ["log_id", "date"], *_MEASURES), f"{self._ledger_path}/load={load}")
 
     def _changes(self, delivered: DataFrame, load: str) -> DataFrame:
-        """Per date, the totals of the load's requests as they stand now, less how they stood before."""
+        """The totals that the load adds and, with a minus sign, those of the versions it replaces."""
         history = (
             storage.read_table(self._spark, self._ledger_path, StructType.fromDDL(_LEDGER))
             .filter(F.col("load").isin(load, *self._table.applied_changes()))
@@ -92,6 +101,6 @@ class DailyTrend:
         counted_before = version.eqNullSafe(F.max(F.when(version != load, version)).over(request))
         return (
             history.withColumn("sign", counts_now.cast("int") - counted_before.cast("int"))
-            .groupBy("date")
-            .agg(*[F.sum(F.col(name) * F.col("sign")).alias(name) for name in ("n_requests", *_MEASURES)])
+            .filter(F.col("sign") != 0)
+            .select("date", *[(F.col(name) * F.col("sign")).alias(name) for name in ("n_requests", *_MEASURES)])
         )

@@ -39,10 +39,10 @@ FROM {_TIMELY_SQL} GROUP BY ALL"""
 def stream_silver_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live feed cleaned and enriched into a silver table, each delivery exactly once."""
     job = SilverIngest(spark, new_run_folder(spark, "live-silver"))
-    return job.catch_up(load_stream(spark, data_dir, "log_deliveries")).drop("processed_at")
+    return job.catch_up(load_stream(spark, data_dir, "log_deliveries")).drop("received_at", "processed_at")
 
 
-STREAM_SILVER_INGEST_SQL = f"SELECT * FROM {DELIVERED_SILVER_SQL}"
+STREAM_SILVER_INGEST_SQL = f"SELECT * EXCLUDE (received_at) FROM {DELIVERED_SILVER_SQL}"
 
 
 def stream_json_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

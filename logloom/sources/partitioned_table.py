@@ -1,8 +1,8 @@
-"""Merging changes into a partitioned Parquet table so that a stop loses and doubles nothing.
+"""Changing a partitioned Parquet table so that a stop loses and doubles nothing.
 
-A merge rewrites only the partitions whose content changes. Their new content is first written in
-full to ``_merge/staged`` and only then copied over them, so a copy that was interrupted can simply
-be made again. A table has one writer at a time.
+A change rewrites only the partitions whose content differs. Their new content is first written in
+full to ``_changes/staged`` and only then copied over them, so a copy that was interrupted can
+simply be made again. A table has one writer at a time.
 """
 
 from __future__ import annotations
@@ -15,12 +15,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from logloom.operators.quality import table_difference
 from logloom.sources import files, storage
 from logloom.workspace import checkpoint
 
-Combine = Callable[[DataFrame, DataFrame], DataFrame]
-
 _READY = "_ready-"
 
 
@@ -30,11 +27,12 @@ def _take_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class PartitionedTable:
-    """A Parquet table that can be changed by key.
+    """A Parquet table that can be changed by key or by partition.
 
     Spark replaces a partition only with at least one row. A partition that loses its last row
-    therefore keeps a placeholder of nulls, which :meth:`read` recognises by the ``never_null``
-    column and hides.
+    therefore keeps a placeholder, a row whose ``never_null`` column is null, which :meth:`read` hides.
+
+    A change with a ``change_id`` happens only once. One without must be harmless to repeat.
     """
 
     spark: SparkSession
@@ -57,27 +55,31 @@ class PartitionedTable:
         return files.names_in(self.spark, self._applied)
 
     def start_with(self, rows: DataFrame, change_id: str = "start") -> None:
-        """Make ``rows`` the table's whole content, unless that was done before under this id."""
+        """Make ``rows`` the table's whole content."""
         if not self.has_applied(change_id):
             storage.write_table(self._conform(rows), self.path, self.partition_by)
-            files.mark(self.spark, f"{self._applied}/{change_id}")
+            self._mark_applied(change_id)
+
+    def replace_partitions(self, content: Callable[[DataFrame], DataFrame], change_id: str | None = None) -> None:
+        """Replace the partitions that ``content(stored rows)`` has rows or placeholders for."""
+        if self._is_due(change_id):
+            storage.write_table(self._conform(content(self.read())), self._staged)
+            self._commit(change_id)
 
     def merge(
         self,
         changes: DataFrame,
         keys: Sequence[str],
-        combine: Combine = _take_changes,
+        combine: Callable[[DataFrame, DataFrame], DataFrame] = _take_changes,
         change_id: str | None = None,
         scope: Column | None = None,
     ) -> None:
         """Replace the stored rows of the keys in ``changes`` with ``combine(those rows, changes)``.
 
-        Null keys match each other. A merge with a ``change_id`` happens only once; without one,
-        ``combine`` has to be repeatable. ``scope`` is an optional condition on the partition
-        columns that holds wherever rows can change, and saves searching the other partitions.
+        Null keys match each other. ``scope`` is an optional condition on the partition columns that
+        holds wherever rows can change, and saves searching the other partitions.
         """
-        self.finish_interrupted_merge()
-        if change_id is not None and self.has_applied(change_id):
+        if not self._is_due(change_id):
             return
         changes = checkpoint(changes)
         changed_keys = changes.select(*[F.col(name).alias(f"changed_{name}") for name in keys])
@@ -85,54 +87,69 @@ class PartitionedTable:
         stored = self.read() if scope is None else self.read().filter(scope)
 
         # Only the key columns are read table-wide; whole rows come from the partitions with a match.
-        holding = self._partitions_of(stored.join(changed_keys, same_key, "left_semi"))
-        old = stored.filter(self._partition().isin(holding)).join(changed_keys, same_key, "left_semi")
-        old = checkpoint(old) if holding else old
-        new = self._conform(combine(old, changes))
-
+        old = stored.join(changed_keys, same_key, "left_semi")
+        holding = [name for (name,) in old.select(*self.partition_by).distinct().select(self._name()).collect()]
+        old = old.filter(self._name().isin(holding))
         if holding:
-            new = checkpoint(new)
-            touched = self._partition().isin(self._partitions_of(table_difference(old, new)))
-        else:
-            touched = self._partition().isin(self._partitions_of(new))
-        kept = stored.filter(touched).join(changed_keys, same_key, "left_anti")
-        self._stage(kept.unionByName(new.filter(touched)), old.filter(touched) if holding else None)
-        files.mark(self.spark, f"{self._staged}/{_READY}{change_id or uuid.uuid4().hex}")
-        self.finish_interrupted_merge()
+            old = checkpoint(old)
+        new = checkpoint(self._conform(combine(old, changes)))
 
-    def finish_interrupted_merge(self) -> None:
+        receives_rows = self._differing_partitions(old, new)
+        if not receives_rows:
+            if change_id is not None:
+                self._mark_applied(change_id)
+            return
+        touched = self._name().isin(list(receives_rows))
+        kept = stored.filter(touched).join(changed_keys, same_key, "left_anti")
+        staged = storage.store(kept.unionByName(new.filter(touched)), self._staged)
+        if not all(receives_rows.values()):
+            emptied = old.filter(touched).select(*self.partition_by).subtract(staged.select(*self.partition_by))
+            placeholders = staged.limit(0).unionByName(emptied, allowMissingColumns=True)
+            placeholders.write.parquet(self._staged, mode="append")
+        self._commit(change_id)
+
+    def finish_interrupted_change(self) -> None:
         """Copy fully staged partitions into the table, if that has not been completed yet."""
         for marker in files.names_in(self.spark, self._staged, f"{_READY}*"):
             change_id = marker.removeprefix(_READY)
             if not self.has_applied(change_id):
                 staged = storage.read_table(self.spark, self._staged, self.schema)
                 storage.replace_partitions(staged, self.path, self.partition_by)
-                files.mark(self.spark, f"{self._applied}/{change_id}")
-
-    def _stage(self, content: DataFrame, old: DataFrame | None) -> None:
-        staged = storage.store(content, self._staged)
-        if old is not None:
-            emptied = old.select(*self.partition_by).subtract(staged.select(*self.partition_by))
-            others = [name for name in self.schema.names if name not in self.partition_by]
-            self._conform(emptied.select("*", *self._nulls(others))).write.mode("append").parquet(self._staged)
+                self._mark_applied(change_id)
 
     @property
     def _staged(self) -> str:
-        return f"{self.path}/_merge/staged"
+        return f"{self.path}/_changes/staged"
 
     @property
     def _applied(self) -> str:
-        return f"{self.path}/_merge/applied"
+        return f"{self.path}/_changes/applied"
 
-    def _partition(self) -> Column:
-        return F.to_json(F.struct(*self.partition_by))
+    def _is_due(self, change_id: str | None) -> bool:
+        self.finish_interrupted_change()
+        return change_id is None or not self.has_applied(change_id)
 
-    def _partitions_of(self, rows: DataFrame) -> list[str]:
-        """One name per partition that the rows lie in: no more than a listing of the table holds."""
-        return [name for (name,) in rows.select(*self.partition_by).distinct().select(self._partition()).collect()]
+    def _commit(self, change_id: str | None) -> None:
+        files.mark(self.spark, f"{self._staged}/{_READY}{change_id or uuid.uuid4().hex}")
+        self.finish_interrupted_change()
+
+    def _mark_applied(self, change_id: str) -> None:
+        files.mark(self.spark, f"{self._applied}/{change_id}")
+
+    def _name(self) -> Column:
+        """The name of a row's partition. A list of them is no longer than a listing of the table."""
+        return F.to_json(F.struct(*self.partition_by))
 
-    def _nulls(self, names: Sequence[str]) -> list[Column]:
-        return [F.lit(None).cast(self.schema[name].dataType).alias(name) for name in names]
+    def _differing_partitions(self, old: DataFrame, new: DataFrame) -> dict[str, bool]:
+        """The partitions in which the two sets of rows differ, and whether each has any new row."""
+        signed = old.withColumn("sign", F.lit(-1)).unionByName(new.withColumn("sign", F.lit(1)))
+        partitions = (
+            signed.groupBy(*self.schema.names)
+            .agg((F.sum("sign") != 0).alias("differs"), (F.max("sign") > 0).alias("is_new"))
+            .groupBy(*self.partition_by)
+            .agg(F.max("differs").alias("differs"), F.max("is_new").alias("has_new"))
+        )
+        return dict(partitions.filter("differs").select(self._name(), "has_new").collect())
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.select(*[F.col(field.name).cast(field.dataType) for field in self.schema.fields])

@@ -14,7 +14,7 @@ import logging
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from logloom.functions import classify
@@ -23,7 +23,7 @@ from logloom.functions.times import epoch_micros, from_epoch_micros
 from logloom.operators.routes import with_route
 from logloom.sources.partitioned_table import PartitionedTable
 from logloom.streaming.job import StreamJob, refusal
-from logloom.workspace import checkpoint
+from logloom.workspace import checkpoint, session_setting
 
 logger = logging.getLogger(__name__)
 
@@ -31,11 +31,9 @@ _TRAFFIC = "window_start timestamp_ntz, window_end timestamp_ntz, status_categor
 _REFUSED = "window_start timestamp_ntz, refusal string, request_count bigint"
 _ALERTS = "window_start timestamp_ntz, service string, request_count bigint, error_count bigint"
 
-
-def _with_event_time(rows: DataFrame, time: Column, forget_after: str | None) -> DataFrame:
-    # Watermarks need a zoned timestamp, so the wall-clock time is read as UTC and turned back later.
-    timed = rows.withColumn("event_time", F.timestamp_micros(epoch_micros(time)))
-    return timed.withWatermark("event_time", forget_after) if forget_after else timed
+# Rows are counted before the shuffle, so the state is tiny however much traffic there is, while
+# every state partition costs several files per micro-batch.
+_STATE_PARTITIONS = 2
 
 
 def _with_window_bounds(counts: DataFrame) -> DataFrame:
@@ -47,12 +45,29 @@ def _daily_table(spark: SparkSession, path: str, columns: str) -> PartitionedTab
     return PartitionedTable(spark, path, StructType.fromDDL(f"{columns}, date date"), ["date"], "request_count")
 
 
-class HourlyTraffic(StreamJob):
-    """Counts requests per clock hour and status category, and the deliveries it had to leave out."""
+class _WindowJob(StreamJob):
+    """A job whose running counts per window are kept in Spark's state store."""
 
-    def __init__(self, spark: SparkSession, folder: str, forget_after: str | None = None) -> None:
+    def __init__(self, spark: SparkSession, folder: str, forget_after: str | None) -> None:
         super().__init__(spark, folder)
         self._forget_after = forget_after
+
+    def start(self, source: DataFrame, **trigger) -> StreamingQuery:
+        # A query copies the session's settings as it starts and keeps them for good.
+        with session_setting(source.sparkSession, "spark.sql.shuffle.partitions", _STATE_PARTITIONS):
+            return super().start(source, **trigger)
+
+    def _with_event_time(self, rows: DataFrame, time: Column) -> DataFrame:
+        # Watermarks need a zoned timestamp, so the wall-clock time is read as UTC and turned back later.
+        timed = rows.withColumn("event_time", F.timestamp_micros(epoch_micros(time)))
+        return timed.withWatermark("event_time", self._forget_after) if self._forget_after else timed
+
+
+class HourlyTraffic(_WindowJob):
+    """Counts requests per clock hour and status category, and the deliveries it had to leave out."""
+
+    def __init__(self, spark: SparkSession, folder: str, forget_after: str | None = None) -> None:
+        super().__init__(spark, folder, forget_after)
         self._traffic = _daily_table(spark, f"{folder}/traffic", _TRAFFIC)
         self._refused = _daily_table(spark, f"{folder}/refused", _REFUSED)
 
@@ -61,7 +76,7 @@ class HourlyTraffic(StreamJob):
         timely = F.col("refusal").isNull()
         time = F.when(timely, F.col("timestamp")).otherwise(F.col("received_at"))
         counts = (
-            _with_event_time(source.withColumn("refusal", refusal()), time, self._forget_after)
+            self._with_event_time(source.withColumn("refusal", refusal()), time)
             .withColumn("status_category", F.when(timely, classify.status_category()))
             .groupBy(F.window("event_time", "1 hour"), "refusal", "status_category")
             .agg(F.count("*").alias("request_count"))
@@ -87,7 +102,7 @@ class HourlyTraffic(StreamJob):
         self._refused.merge(counts.filter(~timely), ["date", "window_start", "refusal"])
 
 
-class ErrorAlerts(StreamJob):
+class ErrorAlerts(_WindowJob):
     """Lists the services and sliding hours in which over ``error_pct`` of the requests failed.
 
     A window starts every quarter of an hour. An alert is withdrawn if later rows refute it.
@@ -101,16 +116,15 @@ class ErrorAlerts(StreamJob):
         error_pct: float = 5,
         forget_after: str | None = None,
     ) -> None:
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, forget_after)
         self._routes = routes
         self._error_pct = error_pct
-        self._forget_after = forget_after
         self._alerts = _daily_table(spark, f"{folder}/alerts", _ALERTS)
 
     def writer(self, source: DataFrame) -> DataStreamWriter:
         requests = with_route(source.filter(refusal().isNull()), self._routes)
         counts = (
-            _with_event_time(requests, F.col("timestamp"), self._forget_after)
+            self._with_event_time(requests, F.col("timestamp"))
             .groupBy(F.window("event_time", "1 hour", "15 minutes"), "service")
             .agg(F.count("*").alias("request_count"), F.count_if(classify.is_server_error()).alias("error_count"))
         )

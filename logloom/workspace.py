@@ -8,12 +8,17 @@ from __future__ import annotations
 
 import re
 import tempfile
+import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_SETTINGS_LOCK = threading.RLock()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's shared scratch folder. Only a single-machine session may go without one."""
@@ -38,3 +43,15 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(shared_folder(rows.sparkSession))
     return rows.checkpoint()
+
+
+@contextmanager
+def session_setting(spark: SparkSession, name: str, value: str | int | bool) -> Iterator[None]:
+    """Change one setting of the session for the length of a block, and put the old value back."""
+    with _SETTINGS_LOCK:
+        before = spark.conf.get(name)
+        spark.conf.set(name, value)
+        try:
+            yield
+        finally:
+            spark.conf.set(name, before)
