@@ -4,7 +4,8 @@ On its own ``from_json`` ignores whatever follows the first value of a line, and
 read as text the string ``"200"`` looks like the number ``200``. Two rewrites of the line close both
 gaps without leaving the JVM:
 
-* every string gets a leading mark, so the first character of a parsed value tells its type;
+* a space is put behind every unescaped quote. Behind a closing quote it means nothing, but it marks
+  the start of every string, so the first character of a parsed value tells its type;
 * the line is put into an array, followed by a seal. The seal has the only unmarked name, so it is
   found in second place only if the line was exactly one JSON value.
 """
@@ -17,15 +18,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType
 
-_MARK = "~"
+_MARK = " "
 _SEAL = "seal"
 _STRING_BODY = r'((?:[^"\\]++|\\.)*+)'
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def _parse(line: Column, shape: DataType) -> Column:
-    # The closing quote is optional, so a cut-off string is passed once and not retried.
-    marked = F.regexp_replace(line, f'"{_STRING_BODY}("?)', f'"{_MARK}$1$2')
+    marked = F.replace(F.replace(line, F.lit('"'), F.lit(f'"{_MARK}')), F.lit(rf'\"{_MARK}'), F.lit(r'\"'))
     envelope = F.concat(F.lit('{"values":['), marked, F.lit(f',{{"{_SEAL}":true}}]}}'))
     schema = StructType([StructField("values", ArrayType(shape)), StructField("damage", StringType())])
     parsed = F.from_json(envelope, schema, {**_STRICT, "columnNameOfCorruptRecord": "damage"})

@@ -15,6 +15,9 @@ MINUTE = 60
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
+# Microseconds in a second.
+MICROS = 1_000_000
+
 # The one accepted text form of a time: yyyy-MM-dd HH:mm:ss. The calendar has no year zero.
 LOG_TIME_PATTERN = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
@@ -24,6 +27,11 @@ def wall_clock(value: date | datetime) -> Column:
     return F.lit(value.isoformat()).cast("timestamp_ntz")
 
 
+def between_days(time: Column, first: date, last: date) -> Column:
+    """Whether ``time`` falls on the dates from ``first`` to ``last``, in a form that skips row groups."""
+    return time.between(wall_clock(first), wall_clock(datetime.combine(last, datetime.max.time())))
+
+
 def _epoch() -> Column:
     return wall_clock(date(1970, 1, 1))
 
@@ -45,7 +53,7 @@ def seconds_between(earlier: Column, later: Column) -> Column:
 
 def epoch_micros(time: Column) -> Column:
     """Microseconds since 1970 on the wall clock."""
-    return (seconds_between(_epoch(), time) * 1_000_000).cast("long")
+    return F.call_function("div", time - _epoch(), F.expr("INTERVAL 1 MICROSECOND"))
 
 
 def from_epoch_micros(micros: Column) -> Column:
@@ -65,7 +73,7 @@ def floor_time(time: Column, step_seconds: int) -> Column:
 
 def time_slice(time: Column, step_seconds: int) -> Column:
     """A number shared by all times of one fixed period, rising from period to period."""
-    return floor_to(epoch_micros(time), step_seconds * 1_000_000)
+    return floor_to(epoch_micros(time), step_seconds * MICROS)
 
 
 def week_start(day: Column) -> Column:

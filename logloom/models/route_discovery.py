@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from logloom.functions.text import url_path
 from logloom.operators.sliced import with_group_totals
 from logloom.operators.tallies import tally
-from logloom.workspace import checkpoint
+from logloom.workspace import checkpoint, scratch_tables
 
 _PLACE = ("section", "position", "parent")
 
@@ -68,12 +68,12 @@ def _variables(segments: DataFrame, many_values: int, some_values: int) -> DataF
         seen,
         [*_PLACE, "shape"],
         "segment",
-        values=(F.sum, F.lit(1)),
-        rare=(F.sum, (requests <= _RARE_REQUESTS).cast("int")),
-        log_requests=(F.sum, F.log(requests)),
+        values=F.count("*"),
+        rare=F.count_if(requests <= _RARE_REQUESTS),
+        log_requests=F.avg(F.log(requests)),
     )
     is_open = (values >= many_values) | ((values >= some_values) & (F.col("rare") * 2 > values))
-    is_name = F.col("shape").isin("a", "a.a") & (requests >= F.exp(F.col("log_requests") / values) * _PROMINENCE)
+    is_name = F.col("shape").isin("a", "a.a") & (requests >= F.exp("log_requests") * _PROMINENCE)
     return slots.filter(is_open & ~is_name).select(*_PLACE, segment, _placeholder(F.col("shape")).alias("placeholder"))
 
 
@@ -83,7 +83,19 @@ def _grouped(rows: DataFrame, template: Column) -> DataFrame:
         F.sum("distinct_endpoints").alias("distinct_endpoints"),
         F.min("example").alias("example"),
     )
-    return checkpoint(totals.withColumn("template_id", F.monotonically_increasing_id()))
+    return totals.withColumn("template_id", F.monotonically_increasing_id())
+
+
+def _with_placeholders(templates: DataFrame, variables: DataFrame) -> DataFrame:
+    """Put the placeholders in and join the templates that become equal."""
+    found = (
+        _segments(templates)
+        .join(variables, [*_PLACE, "segment"])
+        .groupBy("template_id")
+        .agg(F.map_from_entries(F.collect_list(F.struct("position", "placeholder"))).alias("found"))
+    )
+    parts = F.transform(F.split("template", "/"), lambda part, at: F.coalesce(F.col("found")[at], part))
+    return _grouped(templates.join(found, "template_id", "left"), F.array_join(parts, "/"))
 
 
 def discover_routes(silver: DataFrame, many_values: int = 50, some_values: int = 8) -> DataFrame:
@@ -93,16 +105,8 @@ def discover_routes(silver: DataFrame, many_values: int = 50, some_values: int =
     exactly one template.
     """
     endpoints = tally(silver, ["endpoint"]).toDF("example", "total_requests").withColumn("distinct_endpoints", F.lit(1))
-    templates = _grouped(endpoints, url_path(F.col("example")))
-    while True:
-        segments = _segments(templates)
-        variables = checkpoint(_variables(segments, many_values, some_values))
-        if variables.isEmpty():
-            return templates.withColumn("template", F.translate("template", _VARIABLE, "")).drop("template_id")
-        found = (
-            segments.join(variables, [*_PLACE, "segment"])
-            .groupBy("template_id")
-            .agg(F.map_from_entries(F.collect_list(F.struct("position", "placeholder"))).alias("found"))
-        )
-        parts = F.transform(F.split("template", "/"), lambda part, at: F.coalesce(F.col("found")[at], part))
-        templates = _grouped(templates.join(found, "template_id", "left"), F.array_join(parts, "/"))
+    with scratch_tables(silver.sparkSession) as keep:
+        templates = keep(_grouped(endpoints, url_path(F.col("example"))))
+        while not (variables := keep(_variables(_segments(templates), many_values, some_values))).isEmpty():
+            templates = keep(_with_placeholders(templates, variables))
+        return checkpoint(templates.withColumn("template", F.translate("template", _VARIABLE, "")).drop("template_id"))

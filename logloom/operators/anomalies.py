@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from logloom.functions import classify
 from logloom.functions.measures import beyond_deviations, mean_above, rate_above, spread, spread_mean, wide
-from logloom.functions.times import HOUR, seconds, wall_clock
+from logloom.functions.times import HOUR, between_days, seconds
 from logloom.operators.latency import exact_percentile, with_positions
 from logloom.operators.tallies import LATENCY, avg_response_time, rate, request_count, tally
 from logloom.schemas import WEB_LOGS
@@ -79,12 +79,10 @@ def endpoint_drilldown(silver: DataFrame, endpoint: str, first_day: date, last_d
 
     The period is stated on ``date`` to skip partitions and on ``timestamp`` to skip row groups.
     """
-    time = F.col("timestamp")
     return silver.filter(
         (F.col("endpoint") == endpoint)
         & F.col("date").between(first_day, last_day)
-        & (time >= wall_clock(first_day))
-        & (time < wall_clock(last_day + timedelta(days=1)))
+        & between_days(F.col("timestamp"), first_day, last_day)
     ).select(*WEB_LOGS.names)
 
 

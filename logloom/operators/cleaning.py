@@ -108,15 +108,14 @@ def deduplicate(logs: DataFrame) -> DataFrame:
     return first_per_key(logs, "log_id", ["timestamp"])
 
 
-def latest_deliveries(deliveries: DataFrame, *totals: Column, then_by: Sequence[str] = ()) -> DataFrame:
-    """Keep each request's latest delivery: by ``received_at``, ``delivery_id`` and ``then_by``.
+def delivery_version() -> Column:
+    """What orders the deliveries of a request: the time of arrival, and then the number."""
+    return F.struct("received_at", "delivery_id")
 
-    ``totals`` are named aggregates over all deliveries of the request; one named like an existing
-    column takes its place.
-    """
-    version = F.struct("received_at", "delivery_id", *then_by)
-    carried = [name for name in deliveries.columns if name != "log_id"]
-    latest = deliveries.groupBy("log_id").agg(F.max_by(F.struct(*carried), version).alias("latest"), *totals)
-    added = latest.columns[2:]
-    kept = [name if name == "log_id" else f"latest.{name}" for name in deliveries.columns if name not in added]
-    return latest.select(*kept, *added)
+
+def latest_deliveries(deliveries: DataFrame, keys: Sequence[str] = ("log_id",), **totals: Column) -> DataFrame:
+    """Keep each request's latest delivery, with ``totals`` over all its deliveries as further columns."""
+    carried = F.struct(*[name for name in deliveries.columns if name not in (*keys, *totals)])
+    named = [total.alias(name) for name, total in totals.items()]
+    latest = deliveries.groupBy(*keys).agg(F.max_by(carried, delivery_version()).alias("latest"), *named)
+    return latest.select(*keys, "latest.*", *totals)

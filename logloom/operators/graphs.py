@@ -1,6 +1,6 @@
-"""Graph algorithms on edge tables with ``source`` and ``target`` columns.
+"""Components and distances on edge tables with ``source`` and ``target`` columns.
 
-Every step is a join and an aggregate. Results are checkpointed as the loops go, and the loops end
+Every pass is a few joins and aggregates whose outcome is written to a scratch table. The loops end
 on convergence, never on a fixed count.
 """
 
@@ -8,18 +8,33 @@ from __future__ import annotations
 
 from itertools import count
 
-import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logloom.operators.sliced import with_group_totals
-from logloom.workspace import checkpoint
+from logloom.workspace import checkpoint, scratch_tables
 
-_PASSES_BEFORE_SKIPPING = 8
-_STEPS_PER_CHECKPOINT = 8
+# Skipping along chains costs several passes, so it is kept for searches that outlast an ordinary site.
+_PASSES_BEFORE_SKIPPING = 12
 
-# A node with more outgoing edges than this has them spread over several tasks.
-EDGES_PER_SHARD = 1_000_000
+
+def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
+    """Give each ``node`` as its ``component`` the one with the lowest hash among itself and its neighbours."""
+    lowest = F.least(*[
+        F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("node")) for end in ("source", "target")
+    ])
+    both_ways = edges.union(edges.select("target", "source"))
+    return both_ways.groupBy(F.col("source").alias("node")).agg(F.min(lowest)["node"].alias("component"))
+
+
+def _contracted(edges: DataFrame, merged: DataFrame) -> DataFrame:
+    """The edges that are left between the components."""
+    return (
+        edges.join(merged.toDF("source", "one"), "source")
+        .join(merged.toDF("target", "other"), "target")
+        .filter(F.col("one") != F.col("other"))
+        .select(F.least("one", "other").alias("source"), F.greatest("one", "other").alias("target"))
+        .distinct()
+    )
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -28,35 +43,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Each node merges into the neighbour with the lowest hash, which shrinks any graph by a constant
     share per pass, long chains included (randomised contraction; Bögeholz, Brand and Todor, 2020).
     """
-    edges, merges = checkpoint(edges.select("source", "target")), []
-    for seed in count():
-        both_ways = edges.union(edges.select("target", "source"))
-        lowest = F.least(*[
-            F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("node"))
-            for end in ("source", "target")
-        ])
-        merged = checkpoint(
-            both_ways.groupBy(F.col("source").alias("node")).agg(F.min(lowest)["node"].alias("component"))
-        )
-        merges.append(merged)
-        edges = checkpoint(
-            edges.join(merged.toDF("source", "one"), "source")
-            .join(merged.toDF("target", "other"), "target")
-            .filter(F.col("one") != F.col("other"))
-            .select(F.least("one", "other").alias("source"), F.greatest("one", "other").alias("target"))
-            .distinct()
-        )
-        if edges.isEmpty():
-            break
-
-    labels = merges.pop()
-    for merged in reversed(merges):
-        labels = checkpoint(
-            merged.join(labels.toDF("component", "final"), "component", "left").select(
-                "node", F.coalesce("final", "component").alias("component")
-            )
-        )
-    return labels
+    with scratch_tables(edges.sparkSession) as keep:
+        edges = keep(edges.select("source", "target"))
+        merges = [keep(_lowest_neighbours(edges, seed=0))]
+        while not (edges := keep(_contracted(edges, merges[-1]))).isEmpty():
+            merges.append(keep(_lowest_neighbours(edges, seed=len(merges))))
+
+        labels = merges.pop()
+        for merged in reversed(merges):
+            relabelled = merged.join(labels.toDF("component", "final"), "component", "left")
+            labels = keep(relabelled.select("node", F.coalesce("final", "component").alias("component")))
+        return checkpoint(labels)
 
 
 def _skip_chains(edges: DataFrame, reached: DataFrame) -> DataFrame:
@@ -64,13 +61,13 @@ def _skip_chains(edges: DataFrame, reached: DataFrame) -> DataFrame:
 
     Distances stay the same and edges do not multiply, but each call halves the length of a chain.
     """
-    only_ways_in = checkpoint(
+    only_ways_in = (
         edges.groupBy(F.col("target").alias("node"))
         .agg(F.count("*").alias("ways"), F.min("source").alias("before"), F.min("length").alias("lead"))
         .filter(F.col("ways") == 1)
         .join(reached, "node", "left_anti")
     )
-    return checkpoint(
+    return (
         edges.join(only_ways_in, F.col("source") == F.col("node"), "left")
         .groupBy(F.coalesce("before", "source").alias("source"), "target")
         .agg(F.min(F.col("length") + F.coalesce("lead", F.lit(0))).alias("length"))
@@ -78,126 +75,35 @@ def _skip_chains(edges: DataFrame, reached: DataFrame) -> DataFrame:
     )
 
 
+def _one_hop_further(edges: DataFrame, reached: DataFrame) -> DataFrame:
+    """Follow the edges of the nodes whose distance has just ``improved``."""
+    frontier = reached.filter("improved").withColumnRenamed("node", "source")
+    offers = edges.join(frontier, "source").select("target", F.col("hops") + F.col("length"), F.lit(None))
+    fewest = F.min("hops")
+    return (
+        reached.select("node", "hops", F.col("hops").alias("known"))
+        .union(offers)
+        .groupBy("node")
+        .agg(fewest.alias("hops"), (~fewest.eqNullSafe(F.min("known"))).alias("improved"))
+    )
+
+
 def hop_distances(edges: DataFrame, starts: DataFrame) -> DataFrame:
     """The fewest ``hops`` along directed edges from any of the ``starts`` to each reachable ``node``.
 
-    Each pass follows the edges of the nodes whose distance has just improved. Sites are shallow,
-    but a crawler that walks through ids leaves a long chain, so a search that goes on for long
-    starts to skip along chains.
-    """
-    edges = checkpoint(edges.select("source", "target", F.lit(1).alias("length")))
-    reached = frontier = checkpoint(starts.select("node", F.lit(0).alias("hops")))
-    for passes in count():
-        if frontier.isEmpty():
-            return reached
-        if passes >= _PASSES_BEFORE_SKIPPING:
-            edges = _skip_chains(edges, reached)
-        offers = edges.join(frontier.toDF("source", "hops"), "source").select(
-            "target", F.col("hops") + F.col("length"), F.lit(None)
-        )
-        best = checkpoint(
-            reached.withColumn("known", F.col("hops"))
-            .union(offers)
-            .groupBy("node")
-            .agg(F.min("hops").alias("hops"), F.min("known").alias("known"))
-        )
-        reached = best.drop("known")
-        frontier = best.filter(~F.col("hops").eqNullSafe(F.col("known"))).drop("known")
-
-
-def _walk_links(edges: DataFrame, damping: float, edges_per_shard: int) -> DataFrame:
-    """Edges with the ``share`` of its source's score that each passes on, plus one row per node.
-
-    That row leads from the node to itself and passes nothing on. It carries the node's earlier
-    scores and its number of ``shards`` through a step, so each step reads the last one only once.
-    """
-    weight = F.col("weight")
-    links = checkpoint(
-        with_group_totals(edges, ["source"], "target", total=(F.sum, weight), degree=(F.sum, F.lit(1))).select(
-            "source",
-            "target",
-            (weight / F.col("total") * damping).alias("share"),
-            F.ceil(F.col("degree") / edges_per_shard).alias("shards"),
-        )
-    )
-    own_rows = (
-        links.select("source", "shards")
-        .union(links.select("target", F.lit(1)))
-        .groupBy("source")
-        .agg(F.max("shards").alias("shards"))
-        .withColumns({"target": F.col("source"), "share": F.lit(0.0), "shard": F.lit(0)})
-    )
-    sharded = links.withColumns({"shard": F.pmod(F.xxhash64("target"), "shards"), "shards": F.lit(None)})
-    return sharded.unionByName(own_rows)
-
-
-def _walk(links: DataFrame, keys: list[str], scores: DataFrame) -> DataFrame:
-    """Take several steps from the scores ``x0``, keeping the outcome of each as ``x1``, ``x2``, ..."""
-    for step in range(_STEPS_PER_CHECKPOINT):
-        if "shard" in keys:
-            scores = scores.withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
-        earlier = [F.expr(f"max(x{i}) FILTER (WHERE shards IS NOT NULL) AS x{i}") for i in range(step + 1)]
-        received = F.sum(F.col("share") * F.col(f"x{step}"))
-        scores = (
-            links.join(scores.drop("shards").hint("merge"), keys)
-            .groupBy(F.col("target").alias("source"))
-            .agg(F.max("shards").alias("shards"), *earlier, (received + 1).alias(f"x{step + 1}"))
-        )
-    return scores
-
-
-def _extrapolate(trail: DataFrame) -> tuple[Column, float]:
-    """The best scores that a :func:`_walk` offers, and the most that the step to them changed any.
-
-    They are the blend of the steps whose changes cancel best (reduced rank extrapolation), or the
-    last step if that is closer, so convergence is never slower than plain iteration.
-    """
-    steps = range(_STEPS_PER_CHECKPOINT)
-    changes = [f"(x{i + 1} - x{i})" for i in steps]
-    pairs = np.triu_indices(len(steps))
-    products = np.zeros((len(steps), len(steps)))
-    products[pairs] = trail.selectExpr(*[f"sum({changes[i]} * {changes[j]})" for i, j in zip(*pairs)]).first()
-    products += np.triu(products, 1).T
-    scale = np.sqrt(products.diagonal())
-
-    blends = [np.eye(len(steps))[-1]]
-    if scale.all():
-        weights = np.linalg.solve(products / np.outer(scale, scale) + 1e-12 * np.eye(len(steps)), 1 / scale) / scale
-        blends.append(weights / weights.sum())
-
-    def blended(weights: np.ndarray, terms: list[str]) -> Column:
-        return sum(F.expr(term) * float(weight) for term, weight in zip(terms, weights))
-
-    left = [F.abs(blended(weights, changes)) for weights in blends]
-    outcomes = trail.agg(*[F.struct(F.sum(change), F.max(change)) for change in left]).first()
-    (_, largest_change), weights = min(zip(outcomes, blends), key=lambda option: option[0][0])
-    return blended(weights, [f"x{i + 1}" for i in steps]), largest_change
-
-
-def page_rank(
-    edges: DataFrame, damping: float = 0.85, tolerance: float = 0.001, edges_per_shard: int = EDGES_PER_SHARD
-) -> DataFrame:
-    """Each ``node``'s PageRank ``score`` over edges with a ``weight``; the scores add up to 1.
-
-    The loop solves ``x = 1 + damping * (shares of x received)``, which is PageRank up to a common
-    factor, dead ends included. If a step changes no node by more than ``e``, every node is within
-    the fraction ``e`` of its limit, and scaling to a sum of 1 about doubles that. So ``tolerance``
-    bounds the relative error of every single score.
+    Sites are shallow, but a crawler that walks through ids leaves a long chain, so a search that
+    goes on for long starts to skip along chains.
     """
-    links = _walk_links(edges, damping, edges_per_shard)
-    most_shards = links.agg(F.max("shards")).first()[0]
-    if most_shards is None:
-        return links.select(F.col("source").alias("node"), F.col("share").alias("score"))
-
-    # The edges are shuffled and sorted once. After that only scores move between tasks.
-    keys = ["source", "shard"] if most_shards > 1 else ["source"]
-    links = links.repartition(*keys).sortWithinPartitions(*keys).persist()
-    try:
-        trail, score, largest_change = links.filter(F.col("shards").isNotNull()), F.lit(1.0), np.inf
-        while largest_change > tolerance / (2 + tolerance):
-            trail = checkpoint(_walk(links, keys, trail.select("source", "shards", score.alias("x0"))))
-            score, largest_change = _extrapolate(trail)
-    finally:
-        links.unpersist()
-    total = trail.agg(F.sum(score)).first()[0]
-    return trail.select(F.col("source").alias("node"), (score / total).alias("score"))
+    with scratch_tables(edges.sparkSession) as keep:
+        edges = keep(edges.select("source", "target", F.lit(1).alias("length")))
+        reached = keep(starts.select("node", F.lit(0).alias("hops"), F.lit(True).alias("improved")))
+        for passes in count():
+            if reached.filter("improved").isEmpty():
+                break
+            if passes == _PASSES_BEFORE_SKIPPING:
+                # Up to here every edge has length one, so the distances found are final.
+                edges = edges.join(reached, F.col("target") == F.col("node"), "left_anti")
+            if passes >= _PASSES_BEFORE_SKIPPING:
+                edges = keep(_skip_chains(edges, reached))
+            reached = keep(_one_hop_further(edges, reached))
+        return checkpoint(reached.drop("improved"))

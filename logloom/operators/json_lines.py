@@ -59,12 +59,12 @@ def field_profile(lines: DataFrame) -> DataFrame:
     backwards = F.reverse(json_values.parse_entries(F.col("raw_line")))
     return (
         lines.select("file_path", _computed_once(backwards).alias("entries"))
-        .select("file_path", F.col("entries.key").alias("names"), F.posexplode("entries").alias("index", "entry"))
+        .withColumn("names", F.col("entries.key"))
+        .select("file_path", "names", F.posexplode("entries").alias("index", "entry"))
         .filter(F.array_position("names", F.col("entry.key")) == F.col("index") + 1)
-        .groupBy(
-            json_values.as_text(F.col("entry.key")).alias("field_name"),
-            json_values.json_type(F.col("entry.value")).alias("json_type"),
-        )
-        .agg(F.count("*").alias("line_count"), F.min("file_path").alias("first_file"))
+        .groupBy("file_path", "entry.key", json_values.json_type(F.col("entry.value")).alias("json_type"))
+        .count()
+        .groupBy(json_values.as_text(F.col("key")).alias("field_name"), kind)
+        .agg(F.sum("count").alias("line_count"), F.min("file_path").alias("first_file"))
         .withColumn("is_expected", expected)
     )

@@ -9,19 +9,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from logloom.functions import classify
 from logloom.functions.measures import beyond_deviations, mean_above, spread, spread_mean, spread_stddev, wide
-from logloom.functions.times import HOUR, epoch_micros, floor_to, from_epoch_micros
-from logloom.operators.sliced import SLICE_SECONDS, with_running_totals
+from logloom.functions.times import HOUR, MICROS, epoch_micros, floor_to, from_epoch_micros
+from logloom.operators.sliced import BEFORE_HERE, SLICE_SECONDS, UP_TO_HERE
 from logloom.operators.tallies import LATENCY, avg_response_time, request_count, tally
 
 
-def _durations_so_far(keys: Sequence[str]):
-    by_duration = Window.partitionBy(*keys).orderBy("response_time_ms")
-    return by_duration.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+def _durations_so_far(keys: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy(*keys).orderBy("response_time_ms").rowsBetween(*UP_TO_HERE)
 
 
 def with_positions(histogram: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -152,35 +151,31 @@ def latency_regressions(
 def peak_concurrency(silver: DataFrame, slice_seconds: int = SLICE_SECONDS) -> DataFrame:
     """The most requests in flight at once in each hour, and when that first happened.
 
-    Every request adds one at its start and takes one away at its end; the running total of those
-    changes, taken slice by slice, is the load.
+    Every request adds one at its start and takes one away at its end, and the running total of
+    those changes is the load. Each time slice opens with the balance of all earlier ones, so it
+    can keep its own running total.
     """
-    start = F.col("start")
-    changes = F.array(
-        F.struct(start.alias("at"), F.lit(1).alias("change")),
-        F.struct((start + F.col("response_time_ms").cast("long") * 1000).alias("at"), F.lit(-1).alias("change")),
-    )
-    instants = (
+    at, start = F.col("at"), epoch_micros(F.col("timestamp"))
+    end = start + F.col("response_time_ms").cast("long") * 1000
+    changes = (
         silver.filter(F.col("response_time_ms") > 0)
-        .withColumn("start", epoch_micros(F.col("timestamp")))
-        .select(F.inline(changes))
-        .groupBy("at")
-        .agg(F.sum("change").alias("change"), F.count_if(F.col("change") > 0).alias("starts"))
-        .withColumn("slice", floor_to(F.col("at"), slice_seconds * 1_000_000))
+        .select(F.stack(F.lit(2), start, F.lit(1), end, F.lit(-1)).alias("at", "change"))
+        .withColumn("slice", floor_to(at, slice_seconds * MICROS))
     )
-    return (
-        with_running_totals(instants, [], ["at"], in_flight=F.col("change"))
+    net = F.sum("change")
+    instants = changes.groupBy("slice", "at").agg(net.alias("change"), F.count_if(F.col("change") > 0).alias("starts"))
+    openings = changes.groupBy("slice").agg(net.alias("change")).select(
+        "slice", F.col("slice") - 1, net.over(Window.orderBy("slice").rowsBetween(*BEFORE_HERE)), F.lit(0)
+    )
+    levels = (
+        instants.union(openings)
+        .withColumn("in_flight", net.over(Window.partitionBy("slice").orderBy(at).rowsBetween(*UP_TO_HERE)))
         .filter(F.col("starts") > 0)
-        .groupBy(floor_to(F.col("at"), HOUR * 1_000_000).alias("hour"))
-        .agg(
-            F.sum("starts").alias("started_requests"),
-            F.max("in_flight").alias("peak_in_flight"),
-            F.max_by("at", F.struct("in_flight", -F.col("at"))).alias("peak_at"),
-        )
-        .select(
-            from_epoch_micros(F.col("hour")).alias("hour_start"),
-            "started_requests",
-            "peak_in_flight",
-            from_epoch_micros(F.col("peak_at")).alias("peak_at"),
-        )
+        .groupBy(floor_to(at, HOUR * MICROS).alias("hour"), "in_flight")
+        .agg(F.sum("starts").alias("starts"), F.min(at).alias("at"))
+    )
+    return levels.groupBy(from_epoch_micros(F.col("hour")).alias("hour_start")).agg(
+        F.sum("starts").alias("started_requests"),
+        F.max("in_flight").alias("peak_in_flight"),
+        from_epoch_micros(F.max_by(at, "in_flight")).alias("peak_at"),
     )

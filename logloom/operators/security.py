@@ -8,9 +8,17 @@ from pyspark.sql import functions as F
 from logloom.functions import classify
 from logloom.functions.measures import percent, rate_at_least
 from logloom.functions.text import ipv4_number
-from logloom.functions.times import MINUTE, epoch_micros, floor_to, from_epoch_micros, time_slice
+from logloom.functions.times import MICROS, MINUTE, epoch_micros, from_epoch_micros
 from logloom.operators.graphs import connected_components
-from logloom.operators.sliced import SLICE_SECONDS, with_group_totals, with_running_totals
+from logloom.operators.sliced import (
+    BEFORE_HERE,
+    SLICE_SECONDS,
+    in_ranges,
+    in_time_slices,
+    with_group_totals,
+    with_running_totals,
+    within_slice,
+)
 from logloom.operators.tallies import rate, request_count, tally
 from logloom.workspace import checkpoint
 
@@ -52,20 +60,12 @@ def top_ips_per_country(silver: DataFrame, top: int = 3) -> DataFrame:
 
 
 def bandwidth_concentration(silver: DataFrame) -> DataFrame:
-    """Rank all addresses by bytes served, with the cumulative share of the bandwidth.
-
-    The ranking is cut into ranges of equal size. Their borders come from a sample, so they are
-    fixed by a checkpoint before ranks are built on them.
-    """
+    """Rank all addresses by bytes served, with the cumulative share of the bandwidth."""
     order = [F.desc("total_bytes"), "ip_address"]
-    ranges = checkpoint(
-        silver.filter(F.col("bytes_sent") > 0)
-        .groupBy("ip_address")
-        .agg(F.sum("bytes_sent").alias("total_bytes"))
-        .repartitionByRange(*order)
-        .withColumn("slice", F.spark_partition_id())
+    addresses = silver.filter(F.col("bytes_sent") > 0).groupBy("ip_address").agg(F.sum("bytes_sent").alias("total_bytes"))
+    ranked = with_running_totals(
+        checkpoint(in_ranges(addresses, order)), [], order, ip_rank=F.lit(1), served=F.col("total_bytes")
     )
-    ranked = with_running_totals(ranges, [], order, ip_rank=F.lit(1), served=F.col("total_bytes"))
     share = percent(F.col("served"), F.col("served_final"))
     return ranked.select("ip_address", "total_bytes", "ip_rank", share.alias("cumulative_pct"))
 
@@ -75,70 +75,61 @@ def request_bursts(
 ) -> DataFrame:
     """Addresses that would break a rate limit of ``limit`` requests in any ``span_seconds``.
 
-    A request adds to its address's load when it arrives and leaves it one span later. If it leaves
-    in the next time slice, it is entered again just before that slice begins. Every slice can then
-    keep its own running total, at a cost linear in the requests however dense the burst is.
+    A request's load is the running count now less the running count one span ago. Unlike a sliding
+    frame, that costs the same for every request however dense the burst is.
     """
-    span, width = span_seconds * 1_000_000, max(slice_seconds, span_seconds) * 1_000_000
-    at, count, nothing = F.col("at"), F.col("n_requests"), F.lit(0).cast("long")
-    own_slice, leaving_slice = floor_to(at, width), floor_to(at + span, width)
-
-    def change(*fields):
-        return F.struct(*[field.alias(name) for field, name in zip(fields, ("slice", "at", "change", "arrived"))])
-
-    changes = F.array(
-        change(own_slice, at, count, count),
-        change(leaving_slice, at + span, -count, nothing),
-        F.when(leaving_slice != own_slice, change(leaving_slice, leaving_slice - 1, count, nothing)),
-    )
-    # At equal times leavers come first: a request exactly one span old no longer counts.
-    so_far = (
-        Window.partitionBy("ip_address", "slice")
-        .orderBy("at", "change")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    at, count = F.col("at"), F.col("n_requests")
+    by_time = within_slice(["ip_address"]).orderBy(at)
+    now, a_span_ago = (
+        F.sum(count).over(by_time.rangeBetween(Window.unboundedPreceding, -ago * MICROS)) for ago in (0, span_seconds)
     )
+    instants = tally(silver, ["ip_address", epoch_micros(F.col("timestamp")).alias("at")])
     return (
-        tally(silver, ["ip_address", epoch_micros(F.col("timestamp")).alias("at")])
-        .select("ip_address", F.inline(changes))
-        .filter(F.col("change").isNotNull())
-        .withColumn("load", F.sum("change").over(so_far))
-        .filter((F.col("arrived") > 0) & (F.col("load") > limit))
+        in_time_slices(instants, span_seconds, slice_seconds)
+        .withColumn("load", now - F.coalesce(a_span_ago, F.lit(0)))
+        .filter(~F.col("in_margin") & (F.col("load") > limit))
         .groupBy("ip_address")
         .agg(
             F.max("load").alias("peak_requests"),
             from_epoch_micros(F.max_by(at, F.struct("load", -at))).alias("peak_at"),
-            F.sum("arrived").alias("requests_over_limit"),
+            F.sum(count).alias("requests_over_limit"),
         )
     )
 
 
-def client_error_streaks(silver: DataFrame, at_least: int = 10, slice_seconds: int = SLICE_SECONDS) -> DataFrame:
-    """Unbroken runs of refused requests from one address, and the status that ended each.
-
-    Within a time slice the requests are cut into pieces, each being some refusals and the request
-    that ends them. Only a slice's first piece and its unended last piece can belong to a longer
-    streak, so only those are joined up across the slices.
-    """
-    before = (Window.unboundedPreceding, -1)
-    refused, time = classify.is_client_error(), F.col("timestamp")
-    in_slice = Window.partitionBy("ip_address", "slice").orderBy(time, "log_id", F.asc_nulls_last("status_code"))
-    at_border = (F.col("piece") == 0) | ~F.col("ended")
-    long_enough = F.col("request_count") >= at_least
-    pieces = checkpoint(
-        tally(silver, ["ip_address", "timestamp", "log_id", "status_code"])
-        .withColumn("slice", time_slice(time, slice_seconds))
-        .withColumn("piece", F.count_if(~refused).over(in_slice.rowsBetween(*before)))
+def _refusal_pieces(silver: DataFrame) -> DataFrame:
+    """Cut each slice of an address's requests into pieces: some refusals, and the request that ends them."""
+    refused, time, status = classify.is_client_error(), F.col("timestamp"), F.col("status_code")
+    order = [time, "log_id", status.asc_nulls_last()]
+    in_slice = within_slice(["ip_address"]).orderBy(*order)
+    return (
+        in_ranges(silver.select("ip_address", time, "log_id", status), ["ip_address", *order])
+        .withColumns({
+            "piece": F.count_if(~refused).over(in_slice.rowsBetween(*BEFORE_HERE)),
+            "may_end_streak": F.lag(refused, default=True).over(in_slice),
+        })
+        .filter(refused | F.col("may_end_streak"))
         .groupBy("ip_address", "slice", "piece")
         .agg(
             F.min(F.when(refused, time)).alias("started_at"),
             F.max(F.when(refused, time)).alias("ended_at"),
-            F.sum(F.when(refused, F.col("n_requests"))).alias("request_count"),
-            F.max(F.when(~refused, F.col("status_code"))).alias("next_status"),
+            F.count_if(refused).alias("request_count"),
+            F.max(F.when(~refused, status)).alias("next_status"),
             F.max(~refused).alias("ended"),
         )
-        .filter(at_border | long_enough)
     )
-    across = Window.partitionBy("ip_address").orderBy("slice", "piece").rowsBetween(*before)
+
+
+def client_error_streaks(silver: DataFrame, at_least: int = 10) -> DataFrame:
+    """Unbroken runs of refused requests from one address, and the status that ended each.
+
+    Only a slice's first piece and its unended last piece can belong to a longer streak, so only
+    those are joined up across the slices.
+    """
+    at_border = (F.col("piece") == 0) | ~F.col("ended")
+    long_enough = F.col("request_count") >= at_least
+    pieces = checkpoint(_refusal_pieces(silver).filter(at_border | long_enough))
+    across = Window.partitionBy("ip_address").orderBy("slice", "piece").rowsBetween(*BEFORE_HERE)
     joined = (
         pieces.filter(at_border)
         .withColumn("streak", F.count_if("ended").over(across))
@@ -226,6 +217,5 @@ def scanner_rings(silver: DataFrame, max_probers: int = 10) -> DataFrame:
         .select(F.array_min("probers").alias("source"), F.explode("probers").alias("target"))
     )
     members = connected_components(links).withColumnRenamed("node", "ip_address")
-    return with_group_totals(
-        members, ["component"], "ip_address", ring_id=(F.min, F.col("ip_address")), ring_size=(F.sum, F.lit(1))
-    ).select("ip_address", "ring_id", "ring_size")
+    rings = with_group_totals(members, ["component"], "ip_address", ring_id=F.min("ip_address"), ring_size=F.count("*"))
+    return rings.select("ip_address", "ring_id", "ring_size")

@@ -1,52 +1,63 @@
 """Window computations that never hand a whole group to one task.
 
 A plain window by address would send a gateway's entire traffic to a single task. Here each group
-is cut into slices that are processed in parallel, and only one or two rows per slice meet in the
-step that looks across the slices.
+is cut into slices that are processed in parallel. There are two ways to cut:
+
+* by the clock, for rows that were first summed up per key and instant, so that the resolution of
+  the clock bounds a slice;
+* into ranges of equal size, for rows of which any number can share an instant.
+
+What lies beyond a slice is supplied by repeating a margin of its neighbour, or by a second step
+over one or two rows per slice.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from logloom.functions.times import MINUTE, time_slice
+from logloom.functions.times import MICROS, MINUTE, floor_to
 
-# A key with a third of a month's rows puts about one row in 13,000 into each slice of this length.
+# On a millisecond clock, a slice of this length holds at most 600,000 instants of a key.
 SLICE_SECONDS = 10 * MINUTE
 
-# How many ways a group is split where its rows have no order to slice by.
-SHARDS = 1024
+# Any group but the so many largest holds less than a thousandth of the rows.
+LARGE_GROUPS = 1000
 
+UP_TO_HERE = (Window.unboundedPreceding, Window.currentRow)
+BEFORE_HERE = (Window.unboundedPreceding, -1)
 
-def with_next(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    columns: Sequence[str],
-    slice_seconds: int = SLICE_SECONDS,
-) -> DataFrame:
-    """Add ``next``: a struct with ``columns`` of the key's following row, or null after its last.
 
-    ``order`` begins with a time and must tell the rows of a key apart.
+def in_ranges(rows: DataFrame, order: Sequence[str | Column]) -> DataFrame:
+    """Add ``slice``, which cuts the rows into ranges of about equal size and rises with ``order``.
+
+    Even exact copies are spread out, by the part of the input they came from. The borders are
+    drawn from a sample, so whatever is read twice from the result needs a checkpoint first.
     """
-    row = F.struct(*columns)
-    in_slice = Window.partitionBy(*keys, "slice").orderBy(*order)
-    linked = rows.withColumn("slice", time_slice(F.col(order[0]), slice_seconds)).withColumns({
-        "next": F.lead(row).over(in_slice),
-        "opens_slice": F.row_number().over(in_slice) == 1,
-    })
-    closes_slice = F.col("next").isNull()
-    bridged = (
-        linked.filter(F.col("opens_slice") | closes_slice)
-        .withColumn("beyond", F.lead(row).over(Window.partitionBy(*keys).orderBy(*order)))
-        .filter(closes_slice)
-        .withColumn("next", F.col("beyond"))
+    return (
+        rows.withColumn("slice", F.spark_partition_id())
+        .repartitionByRange(*order, "slice")
+        .withColumn("slice", F.spark_partition_id())
     )
-    result = [*rows.columns, "next"]
-    return linked.filter(~closes_slice).select(*result).union(bridged.select(*result))
+
+
+def in_time_slices(instants: DataFrame, margin_seconds: int, slice_seconds: int = SLICE_SECONDS) -> DataFrame:
+    """Add the ``slice`` of each row's time ``at``, given in microseconds, with a margin of repeats.
+
+    If moving a row by ``margin_seconds`` takes it into another slice, it appears there as well,
+    marked as ``in_margin``. A positive margin thus lets rows look back, a negative one ahead.
+    """
+    width = max(slice_seconds, abs(margin_seconds)) * MICROS
+    own, moved = floor_to(F.col("at"), width), floor_to(F.col("at") + margin_seconds * MICROS, width)
+    slices = F.when(moved == own, F.array(own)).otherwise(F.array(own, moved))
+    return instants.withColumn("slice", F.explode(slices)).withColumn("in_margin", F.col("slice") != own)
+
+
+def within_slice(keys: Sequence[str]) -> WindowSpec:
+    """A window over one key's rows in one slice. The leading hash spares the sort most text comparisons."""
+    return Window.partitionBy(F.xxhash64(*keys, "slice"), *keys, "slice")
 
 
 def with_running_totals(
@@ -54,13 +65,12 @@ def with_running_totals(
 ) -> DataFrame:
     """Add each amount's running total per key as ``<name>``, and its final total as ``<name>_final``.
 
-    ``rows`` has a ``slice`` column that never falls as ``order`` rises. Keys must not be null.
+    ``rows`` is read twice, and has a ``slice`` that never falls as ``order`` rises. Keys must not be null.
     """
     parts = [*keys, "slice"]
-    up_to_here = (Window.unboundedPreceding, Window.currentRow)
     whole_key = Window.partitionBy(*keys)
-    slices_so_far = whole_key.orderBy("slice").rowsBetween(*up_to_here)
-    rows_so_far = Window.partitionBy(*parts).orderBy(*order).rowsBetween(*up_to_here)
+    slices_so_far = whole_key.orderBy("slice").rowsBetween(*UP_TO_HERE)
+    rows_so_far = Window.partitionBy(*parts).orderBy(*order).rowsBetween(*UP_TO_HERE)
 
     subtotals = rows.groupBy(*parts).agg(*[F.sum(amount).alias(name) for name, amount in amounts.items()])
     carried = subtotals.select(
@@ -74,21 +84,27 @@ def with_running_totals(
 
 
 def with_group_totals(
-    rows: DataFrame,
-    keys: Sequence[str],
-    spread_by: str,
-    **totals: tuple[Callable[[Column], Column], Column],
+    rows: DataFrame, keys: Sequence[str], spread_by: str, large_groups: int = LARGE_GROUPS, **totals: Column
 ) -> DataFrame:
-    """Add aggregates of each row's whole group, such as ``size=(F.sum, F.lit(1))``.
+    """Add aggregates of each row's whole group, such as ``size=F.count("*")``. ``rows`` is read twice.
 
-    The function must be one that can be applied to its own results: a sum, a minimum or a maximum.
-    Groups are salted by the hash of ``spread_by``. Keys must not be null.
+    The largest groups get their totals by a broadcast, which their fixed number bounds, and stay
+    spread out by ``spread_by``. A window serves all the others. Keys must not be null.
     """
-    parts = [*keys, "shard"]
-    salted = rows.withColumn("shard", F.pmod(F.xxhash64(spread_by), F.lit(SHARDS)))
-    subtotals = salted.groupBy(*parts).agg(*[fold(value).alias(name) for name, (fold, value) in totals.items()])
-    whole_key = Window.partitionBy(*keys)
-    per_shard = subtotals.select(
-        *parts, *[fold(F.col(name)).over(whole_key).alias(name) for name, (fold, _) in totals.items()]
+    named = [total.alias(name) for name, total in totals.items()]
+    large = (
+        rows.groupBy(*keys)
+        .agg(F.count("*").alias("members"), F.struct(*named).alias("large"))
+        .orderBy(F.desc("members"))
+        .limit(large_groups)
+        .drop("members")
+    )
+    is_large = F.col("large").isNotNull()
+    group = Window.partitionBy(*keys, F.when(is_large, F.xxhash64(spread_by)))
+    return (
+        rows.join(F.broadcast(large), list(keys), "left")
+        .withColumns({
+            name: F.when(is_large, F.col("large")[name]).otherwise(total.over(group)) for name, total in totals.items()
+        })
+        .drop("large")
     )
-    return salted.join(per_shard, parts).drop("shard")

@@ -1,21 +1,30 @@
 """What visitors do over time: sessions, moves between endpoints, funnels and retries.
 
 A visitor is a pair of address and user agent. One visitor may cause a large part of all traffic,
-so requests are only ever put in order within a short time slice.
+so requests are only ever put in order within a slice (see ``sliced``).
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from logloom.functions import classify
 from logloom.functions.measures import percent
-from logloom.functions.times import MINUTE, seconds, seconds_between, time_slice
-from logloom.operators import graphs
-from logloom.operators.sliced import SLICE_SECONDS, with_group_totals, with_next
+from logloom.functions.times import MICROS, MINUTE, epoch_micros, seconds, time_slice
+from logloom.operators.graphs import hop_distances
+from logloom.operators.page_rank import page_rank
+from logloom.operators.sliced import (
+    BEFORE_HERE,
+    SLICE_SECONDS,
+    in_ranges,
+    in_time_slices,
+    with_group_totals,
+    within_slice,
+)
+from logloom.workspace import checkpoint
 
 VISITOR = ("ip_address", "user_agent")
 REQUEST_ORDER = ("timestamp", "log_id", "endpoint")
@@ -44,7 +53,7 @@ def session_fragments(requests: DataFrame, max_pause_seconds: int, *measures: Co
 def join_fragments(fragments: DataFrame, max_pause_seconds: int, *measures: Column) -> DataFrame:
     """Join a visitor's fragments or sessions wherever they overlap or lie within the pause."""
     earlier = Window.partitionBy(*VISITOR).orderBy("session_start", "session_end")
-    reached = F.max("session_end").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
+    reached = F.max("session_end").over(earlier.rowsBetween(*BEFORE_HERE))
     return (
         fragments.withColumn("after_pause", F.col("session_start") - reached > seconds(max_pause_seconds))
         .withColumn("session", F.count_if("after_pause").over(earlier))
@@ -81,21 +90,48 @@ def visitor_sessions(silver: DataFrame, max_pause_seconds: int = MAX_PAUSE_SECON
     )
 
 
+def _move_target(in_order: WindowSpec, max_pause_seconds: int) -> Column:
+    """The endpoint of the next request, if it is another one and follows within the pause."""
+    endpoint, time = (F.lead(name).over(in_order) for name in ("endpoint", "timestamp"))
+    return F.when((endpoint != F.col("endpoint")) & (time - F.col("timestamp") <= seconds(max_pause_seconds)), endpoint)
+
+
 def moves(silver: DataFrame, max_pause_seconds: int = MAX_PAUSE_SECONDS) -> DataFrame:
-    """How often (``weight``) visitors went straight from one endpoint (``source``) to another (``target``)."""
-    requests = silver.select(*VISITOR, *REQUEST_ORDER).distinct()
+    """How often (``weight``) visitors went straight from one endpoint (``source``) to another (``target``).
+
+    One pass counts the moves within the slices and keeps each visitor's first and last request of
+    a slice apart. Those few rows then give the moves from slice to slice.
+    """
+    requests = in_ranges(silver.select(*VISITOR, *REQUEST_ORDER), [*VISITOR, *REQUEST_ORDER])
+    in_slice = within_slice(VISITOR).orderBy(*REQUEST_ORDER)
+    border = F.when(F.col("is_first") | F.col("is_last"), F.struct(*VISITOR, "timestamp", "slice", "is_last"))
+    within = checkpoint(
+        requests.withColumns({
+            "target": _move_target(in_slice, max_pause_seconds),
+            "is_first": F.lag("timestamp").over(in_slice).isNull(),
+            "is_last": F.lead("timestamp").over(in_slice).isNull(),
+        })
+        .groupBy("endpoint", "target", border.alias("border"))
+        .count()
+    )
+    across_slices = Window.partitionBy(*VISITOR).orderBy("slice", "is_last")
+    across = (
+        within.filter(F.col("border").isNotNull())
+        .select("endpoint", "count", "border.*")
+        .withColumn("target", _move_target(across_slices, max_pause_seconds))
+        .filter("is_last")
+    )
     return (
-        with_next(requests, VISITOR, REQUEST_ORDER, ["timestamp", "endpoint"])
-        .filter(F.col("next.endpoint") != F.col("endpoint"))
-        .filter(F.col("next.timestamp") - F.col("timestamp") <= seconds(max_pause_seconds))
-        .groupBy(F.col("endpoint").alias("source"), F.col("next.endpoint").alias("target"))
-        .agg(F.count("*").alias("weight"))
+        within.unionByName(across, allowMissingColumns=True)
+        .filter(F.col("target").isNotNull())
+        .groupBy(F.col("endpoint").alias("source"), "target")
+        .agg(F.sum("count").alias("weight"))
     )
 
 
 def endpoint_transitions(silver: DataFrame) -> DataFrame:
     """Where visitors go next from each endpoint, as counts and as shares of its departures."""
-    return with_group_totals(moves(silver), ["source"], "target", departures=(F.sum, F.col("weight"))).select(
+    return with_group_totals(checkpoint(moves(silver)), ["source"], "target", departures=F.sum("weight")).select(
         F.col("source").alias("from_endpoint"),
         F.col("target").alias("to_endpoint"),
         F.col("weight").alias("move_count"),
@@ -105,13 +141,13 @@ def endpoint_transitions(silver: DataFrame) -> DataFrame:
 
 def endpoint_rank(silver: DataFrame) -> DataFrame:
     """How central each endpoint is to visitors' paths: its PageRank over the observed moves."""
-    return graphs.page_rank(moves(silver)).withColumnRenamed("node", "endpoint")
+    return page_rank(moves(silver)).withColumnRenamed("node", "endpoint")
 
 
 def click_depth(silver: DataFrame, front_page: str = "/") -> DataFrame:
     """The fewest observed moves from the front page to each endpoint; null if it is never reached."""
     endpoints = silver.select(F.col("endpoint").alias("node")).distinct()
-    depths = graphs.hop_distances(moves(silver), endpoints.filter(F.col("node") == front_page))
+    depths = hop_distances(moves(silver), endpoints.filter(F.col("node") == front_page))
     return endpoints.join(depths, "node", "left").toDF("endpoint", "depth")
 
 
@@ -169,22 +205,36 @@ def funnel(
     )
 
 
-def error_retries(silver: DataFrame, within_seconds: int = 5 * MINUTE) -> DataFrame:
-    """Per endpoint, how often a server error was retried by the same address, and with what luck."""
-    caller = ["ip_address", "endpoint"]
-    instants = silver.groupBy(*caller, "timestamp").agg(
-        F.count_if(classify.is_server_error()).alias("errors"), F.max(classify.is_success()).alias("served")
+def error_retries(
+    silver: DataFrame, within_seconds: int = 5 * MINUTE, slice_seconds: int = SLICE_SECONDS
+) -> DataFrame:
+    """Per endpoint, how often a server error was retried by the same address, and with what luck.
+
+    Errors are rare, so only the slices that hold one are put in order.
+    """
+    caller, failed = ["ip_address", "endpoint"], classify.is_server_error() & ~F.col("in_margin")
+    requests = in_time_slices(silver.withColumn("at", epoch_micros(F.col("timestamp"))), -within_seconds, slice_seconds)
+    # Two slices that share a hash only make the filter let more through.
+    requests = requests.withColumn("slice_hash", F.xxhash64(*caller, "slice"))
+    instants = (
+        requests.join(requests.filter(failed).select("slice_hash").distinct(), "slice_hash", "left_semi")
+        .groupBy(*caller, "slice", "at")
+        .agg(F.count_if(failed).alias("errors"), F.max(classify.is_success()).alias("served"))
     )
-    errors, wait = F.col("errors"), seconds_between(F.col("timestamp"), F.col("next.timestamp"))
-    retried = F.when(wait <= within_seconds, errors).otherwise(0)
+    in_order = within_slice(caller).orderBy("at")
+    errors, wait = F.col("errors"), F.col("wait")
+    retried = F.when(wait <= within_seconds * MICROS, errors).otherwise(0)
     return (
-        with_next(instants, caller, ["timestamp"], ["timestamp", "served"])
+        instants.withColumns({
+            "wait": F.lead("at").over(in_order) - F.col("at"),
+            "recovered": F.lead("served").over(in_order),
+        })
         .filter(errors > 0)
         .groupBy("endpoint")
         .agg(
             F.sum(errors).alias("error_count"),
             F.sum(retried).alias("retried_count"),
-            F.sum(F.when(F.col("next.served"), retried).otherwise(0)).alias("recovered_count"),
-            F.try_divide(F.sum(retried * wait).cast("double"), F.sum(retried)).alias("avg_wait_seconds"),
+            F.sum(F.when(F.col("recovered"), retried).otherwise(0)).alias("recovered_count"),
+            F.try_divide(F.sum(retried * (wait / MICROS)), F.sum(retried)).alias("avg_wait_seconds"),
         )
     )

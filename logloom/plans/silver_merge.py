@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logloom import schemas
-from logloom.operators.cleaning import latest_deliveries, to_silver, valid_web_logs, with_processed_at
+from logloom.operators.cleaning import delivery_version, latest_deliveries, to_silver, valid_web_logs, with_processed_at
 from logloom.plans.medallion import SILVER_PARTITIONS
 from logloom.sources.partitioned_table import PartitionedTable
 
@@ -18,7 +18,7 @@ def silver_table(spark: SparkSession, path: str) -> PartitionedTable:
     that no delivery has touched.
     """
     schema = with_processed_at(to_silver(spark.createDataFrame([], schemas.LOG_DELIVERIES))).schema
-    return PartitionedTable(spark, path, schema, SILVER_PARTITIONS, never_null="log_id")
+    return PartitionedTable(spark, path, schema, SILVER_PARTITIONS)
 
 
 def start_silver(table: PartitionedTable, web_logs: DataFrame) -> None:
@@ -27,16 +27,15 @@ def start_silver(table: PartitionedTable, web_logs: DataFrame) -> None:
     table.start_with(with_processed_at(to_silver(web_logs)).withColumns(undelivered))
 
 
-def _keep_latest(stored: DataFrame, delivered: DataFrame) -> DataFrame:
-    # Rows without a delivery sort first and so always lose. A delivery seen before keeps its stored row.
-    versions = stored.withColumn("is_stored", F.lit(True)).unionByName(delivered.withColumn("is_stored", F.lit(False)))
-    return latest_deliveries(versions, then_by=["is_stored"])
-
-
 def merge_deliveries(table: PartitionedTable, deliveries: DataFrame) -> None:
     """Let each request's latest valid delivery replace its stored rows, or add it if there are none.
 
-    Deliveries can be merged in any order and any number of times with the same outcome.
+    A delivery that is no newer than the stored one is dropped first, so deliveries can be merged in
+    any order and any number of times with the same outcome.
     """
-    winners = latest_deliveries(valid_web_logs(deliveries))
-    table.merge(with_processed_at(to_silver(winners)), ["log_id"], _keep_latest)
+    table.finish_interrupted_change()
+    delivered = table.read().filter(F.col("delivery_id").isNotNull())
+    stored = delivered.select(F.col("log_id").alias("stored_id"), delivery_version().alias("stored_version"))
+    outdated = (F.col("log_id") == F.col("stored_id")) & (delivery_version() <= F.col("stored_version"))
+    winners = latest_deliveries(valid_web_logs(deliveries)).join(stored, outdated, "left_anti")
+    table.merge(with_processed_at(to_silver(winners)), ["log_id"])

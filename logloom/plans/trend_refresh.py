@@ -2,49 +2,61 @@
 
 The trend keeps additive totals beside its figures, so a load only adds the requests it brings and
 takes away those it replaces. To know which those are, every load leaves a narrow record of its
-requests in ``ledger/load=<id>``. The ledger is only ever added to, never rewritten.
+requests in ``ledger/load=<date>``. The ledger is only ever added to, never rewritten.
 """
 
 from __future__ import annotations
 
 import logging
-from datetime import date, timedelta
-from functools import partial
+from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from logloom.functions.times import wall_clock
+from logloom.functions.times import between_days
 from logloom.operators.cleaning import latest_deliveries, to_silver
-from logloom.operators.tallies import LATENCY, avg_response_time, rate, tally
+from logloom.operators.tallies import LATENCY, avg_response_time, rate, tally, total_requests
 from logloom.sources import storage
 from logloom.sources.partitioned_table import PartitionedTable
+from logloom.workspace import checkpoint
 
 logger = logging.getLogger(__name__)
 
-# Loads are named by their date and compared as text; the starting logs come before all of them.
-_START = "0-start"
+# Loads are named by their day of arrival. The starting logs come before all of them.
+_START = date.min
 
 _MEASURES = (*LATENCY, "n_successes")
 _TOTALS = "n_requests bigint, n_timed bigint, sum_ms bigint, n_successes bigint"
-_LEDGER = f"log_id string, date date, {_TOTALS}, load string"
+_LEDGER = f"log_id string, date date, {_TOTALS}, load date"
 _TREND = f"date date, total_requests bigint, avg_response_time double, success_rate double, {_TOTALS}"
 
 
-def _with_figures(days: DataFrame) -> DataFrame:
-    """Add the trend's figures to daily totals. A day left without requests becomes a placeholder."""
-    requests = F.nullif("n_requests", F.lit(0)).alias("total_requests")
-    return days.select("*", requests, avg_response_time(), rate("n_successes").alias("success_rate"))
-
-
-def _changed_days(changes: DataFrame, stored: DataFrame) -> DataFrame:
-    """The new rows of the dates that have changes."""
-    both = stored.withColumn("changed", F.lit(False)).unionByName(
-        changes.withColumn("changed", F.lit(True)), allowMissingColumns=True
+def _trend_rows(totals: DataFrame) -> DataFrame:
+    """Add up totals per date, and give the dates that are left with requests their figures."""
+    days = tally(totals, ["date"], *_MEASURES).filter(F.col("n_requests") > 0)
+    return days.select("*", total_requests(), avg_response_time(), rate("n_successes").alias("success_rate"))
+
+
+def _changes(ledger: DataFrame, pending: Sequence[date]) -> DataFrame:
+    """What each pending ``load`` adds to each ``date``, less what it takes away, if applied in order."""
+    load, request = F.col("load"), Window.partitionBy("log_id")
+    is_pending = load.isin(*pending)
+    later_loads = request.orderBy(F.desc(load)).rangeBetween(Window.unboundedPreceding, -1)
+    versions = (
+        ledger.join(ledger.filter(is_pending).select("log_id"), "log_id", "left_semi")
+        .withColumns({
+            "counted_load": F.max(F.when(~is_pending, load)).over(request),
+            "replaced_by": F.min(load).over(later_loads),
+        })
+        .filter(F.col("counted_load").isNull() | (load >= F.col("counted_load")))
     )
-    sums = [F.sum(name).alias(name) for name in ("n_requests", *_MEASURES)]
-    return _with_figures(both.groupBy("date").agg(F.max("changed").alias("changed"), *sums).filter("changed"))
+    # A version enters with its own load and leaves with the one that replaces it.
+    entries = F.stack(F.lit(2), load, F.lit(1), F.col("replaced_by"), F.lit(-1)).alias("booked_in", "sign")
+    signed = [(F.col(name) * F.col("sign")).alias(name) for name in ("n_requests", *_MEASURES)]
+    bookings = versions.select("*", entries).select(F.col("booked_in").alias("load"), "date", *signed)
+    return tally(bookings.filter(is_pending), ["load", "date"], *_MEASURES)
 
 
 class DailyTrend:
@@ -53,7 +65,7 @@ class DailyTrend:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark = spark
         self._ledger_path = f"{folder}/ledger"
-        self._table = PartitionedTable(spark, f"{folder}/trend", StructType.fromDDL(_TREND), ["date"], "total_requests")
+        self._table = PartitionedTable(spark, f"{folder}/trend", StructType.fromDDL(_TREND), ["date"])
 
     def read(self) -> DataFrame:
         """Requests, mean latency and success rate for each date that has requests."""
@@ -61,46 +73,43 @@ class DailyTrend:
 
     def applied_loads(self) -> list[date]:
         """The days whose deliveries the trend includes."""
-        return [date.fromisoformat(load) for load in self._table.applied_changes() if load != _START]
+        return [load for load in map(date.fromisoformat, self._table.applied_changes()) if load != _START]
 
     def start(self, web_logs: DataFrame) -> None:
         """Store the trend of the web logs, unless an earlier run has already done so."""
-        if not self._table.has_applied(_START):
-            requests = self._record(to_silver(web_logs), _START)
-            self._table.start_with(_with_figures(tally(requests, ["date"], *_MEASURES)), _START)
+        if not self._table.has_applied(str(_START)):
+            requests = tally(to_silver(web_logs), ["log_id", "date"], *_MEASURES)
+            recorded = storage.store(requests, f"{self._ledger_path}/load={_START}")
+            self._table.start_with(_trend_rows(recorded), str(_START))
 
     def refresh(self, deliveries: DataFrame, through: date = date.max) -> list[date]:
         """Apply the deliveries in loads by day of arrival, and return the days that were new.
 
         A day is applied once and for all, so ``through`` should be the last day that is complete.
+        However many loads are due, the ledger is searched only once.
         """
         self._table.finish_interrupted_change()
-        valid, received = to_silver(deliveries), F.col("received_at")
-        days = {day for (day,) in valid.select(F.to_date(received)).distinct().collect() if day <= through}
-        pending = sorted(days - set(self.applied_loads()))
-        for day in pending:
-            load, midnight = day.isoformat(), wall_clock(day)
-            arrived = valid.filter((received >= midnight) & (received < midnight + timedelta(days=1)))
-            changes = self._changes(self._record(latest_deliveries(arrived), load), load)
-            self._table.replace_partitions(partial(_changed_days, changes), load)
-            logger.info("applied the deliveries of %s", day)
+        valid, applied = to_silver(deliveries).withColumn("load", F.to_date("received_at")), self.applied_loads()
+        days = {row.load for row in valid.select("load").distinct().collect()}
+        pending = sorted(day for day in days.difference(applied) if day <= through)
+        if not pending:
+            return []
+
+        in_period = between_days(F.col("received_at"), pending[0], pending[-1])
+        self._record(valid.filter(in_period & F.col("load").isin(pending)))
+        ledger = storage.read_table(self._spark, self._ledger_path, StructType.fromDDL(_LEDGER))
+        changes = checkpoint(_changes(ledger.filter(F.col("load").isin(_START, *applied, *pending)), pending))
+        for load in pending:
+            self._apply(changes.filter(F.col("load") == load), load)
         return pending
 
-    def _record(self, requests: DataFrame, load: str) -> DataFrame:
-        return storage.store(tally(requests, ["log_id", "date"], *_MEASURES), f"{self._ledger_path}/load={load}")
-
-    def _changes(self, delivered: DataFrame, load: str) -> DataFrame:
-        """The totals that the load adds and, with a minus sign, those of the versions it replaces."""
-        history = (
-            storage.read_table(self._spark, self._ledger_path, StructType.fromDDL(_LEDGER))
-            .filter(F.col("load").isin(load, *self._table.applied_changes()))
-            .join(delivered.select("log_id"), "log_id", "left_semi")
-        )
-        version, request = F.col("load"), Window.partitionBy("log_id")
-        counts_now = version == F.max(version).over(request)
-        counted_before = version.eqNullSafe(F.max(F.when(version != load, version)).over(request))
-        return (
-            history.withColumn("sign", counts_now.cast("int") - counted_before.cast("int"))
-            .filter(F.col("sign") != 0)
-            .select("date", *[(F.col(name) * F.col("sign")).alias(name) for name in ("n_requests", *_MEASURES)])
-        )
+    def _record(self, deliveries: DataFrame) -> None:
+        counted = deliveries.select("log_id", "load", "received_at", "delivery_id", "date", "status_code", "response_time_ms")
+        winners = latest_deliveries(counted, keys=["log_id", "load"])
+        storage.replace_partitions(tally(winners, ["log_id", "load", "date"], *_MEASURES), self._ledger_path, ["load"])
+
+    def _apply(self, changes: DataFrame, load: date) -> None:
+        affected = self._table.read().join(changes, "date", "left_semi")
+        rows = _trend_rows(affected.unionByName(changes, allowMissingColumns=True))
+        self._table.replace_partitions(changes.select("date"), rows, str(load))
+        logger.info("applied the deliveries of %s", load)

@@ -2,29 +2,31 @@
 
 from __future__ import annotations
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that holds ``path``, and the path as that file system takes it."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder lies at ``path``."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
 def mark(spark: SparkSession, path: str) -> None:
     """Create an empty file. Having no content, it is never seen half written."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     file_system.createNewFile(location)
 
 
 def names_in(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
     """The sorted names in ``folder`` that match a glob; none if there is no such folder."""
-    file_system, location = _locate(spark, folder)
+    file_system, location = locate(spark, folder)
     if not file_system.exists(location):
         return []
     wanted = spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern)

@@ -1,8 +1,8 @@
 """Changing a partitioned Parquet table so that a stop loses and doubles nothing.
 
-A change rewrites only the partitions whose content differs. Their new content is first written in
-full to ``_changes/staged`` and only then copied over them, so a copy that was interrupted can
-simply be made again. A table has one writer at a time.
+A change rewrites only the partitions that it touches. Their new content is first written in full
+to ``_changes/staged`` and only then copied over them, so a copy that was interrupted can simply be
+made again. The table stays plain Parquet for any reader, and has one writer at a time.
 """
 
 from __future__ import annotations
@@ -18,20 +18,16 @@ from pyspark.sql.types import StructType
 from logloom.sources import files, storage
 from logloom.workspace import checkpoint
 
-_READY = "_ready-"
-
+# Joins the stored rows of some keys and the changes to those keys into their new rows.
+Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
-def _take_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    return changes
+_READY = "_ready-"
 
 
 @dataclass(frozen=True)
 class PartitionedTable:
     """A Parquet table that can be changed by key or by partition.
 
-    Spark replaces a partition only with at least one row. A partition that loses its last row
-    therefore keeps a placeholder, a row whose ``never_null`` column is null, which :meth:`read` hides.
-
     A change with a ``change_id`` happens only once. One without must be harmless to repeat.
     """
 
@@ -39,12 +35,10 @@ class PartitionedTable:
     path: str
     schema: StructType
     partition_by: Sequence[str]
-    never_null: str
 
     def read(self) -> DataFrame:
         """The table's rows; none if it was never written."""
-        rows = storage.read_if_written(self.spark, self.path, self.schema)
-        return rows.filter(F.col(self.never_null).isNotNull())
+        return storage.read_if_written(self.spark, self.path, self.schema)
 
     def has_applied(self, change_id: str) -> bool:
         """Whether the change with this id is completely in the table."""
@@ -60,21 +54,25 @@ class PartitionedTable:
             storage.write_table(self._conform(rows), self.path, self.partition_by)
             self._mark_applied(change_id)
 
-    def replace_partitions(self, content: Callable[[DataFrame], DataFrame], change_id: str | None = None) -> None:
-        """Replace the partitions that ``content(stored rows)`` has rows or placeholders for."""
+    def replace_partitions(self, partitions: DataFrame, rows: DataFrame, change_id: str | None = None) -> None:
+        """Make ``rows`` the content of the partitions they lie in, and empty the other listed ``partitions``."""
         if self._is_due(change_id):
-            storage.write_table(self._conform(content(self.read())), self._staged)
-            self._commit(change_id)
+            # A row without content stands for each listed partition, so that an emptied one is staged too.
+            listed = partitions.withColumn("is_row", F.lit(False))
+            staged = self._conform(rows).withColumn("is_row", F.lit(True))
+            storage.write_table(staged.unionByName(listed, allowMissingColumns=True), self._staged)
+            files.mark(self.spark, f"{self._staged}/{_READY}{change_id or uuid.uuid4().hex}")
+            self.finish_interrupted_change()
 
     def merge(
         self,
         changes: DataFrame,
         keys: Sequence[str],
-        combine: Callable[[DataFrame, DataFrame], DataFrame] = _take_changes,
+        combine: Combine | None = None,
         change_id: str | None = None,
         scope: Column | None = None,
     ) -> None:
-        """Replace the stored rows of the keys in ``changes`` with ``combine(those rows, changes)``.
+        """Replace the stored rows of the keys in ``changes`` with those changes, or with what ``combine`` gives.
 
         Null keys match each other. ``scope`` is an optional condition on the partition columns that
         holds wherever rows can change, and saves searching the other partitions.
@@ -86,35 +84,21 @@ class PartitionedTable:
         same_key = [F.col(name).eqNullSafe(F.col(f"changed_{name}")) for name in keys]
         stored = self.read() if scope is None else self.read().filter(scope)
 
-        # Only the key columns are read table-wide; whole rows come from the partitions with a match.
-        old = stored.join(changed_keys, same_key, "left_semi")
-        holding = [name for (name,) in old.select(*self.partition_by).distinct().select(self._name()).collect()]
-        old = old.filter(self._name().isin(holding))
-        if holding:
-            old = checkpoint(old)
-        new = checkpoint(self._conform(combine(old, changes)))
-
-        receives_rows = self._differing_partitions(old, new)
-        if not receives_rows:
-            if change_id is not None:
-                self._mark_applied(change_id)
-            return
-        touched = self._name().isin(list(receives_rows))
+        # Only the key columns are read table-wide; whole rows come from the touched partitions.
+        holding = checkpoint(stored.join(changed_keys, same_key, "left_semi").select(*self.partition_by).distinct())
+        if combine:
+            replaced = stored.filter(self._is_among(holding)).join(changed_keys, same_key, "left_semi")
+            changes = checkpoint(combine(replaced, changes))
+        touched = self._is_among(holding.union(changes.select(*self.partition_by)).distinct())
         kept = stored.filter(touched).join(changed_keys, same_key, "left_anti")
-        staged = storage.store(kept.unionByName(new.filter(touched)), self._staged)
-        if not all(receives_rows.values()):
-            emptied = old.filter(touched).select(*self.partition_by).subtract(staged.select(*self.partition_by))
-            placeholders = staged.limit(0).unionByName(emptied, allowMissingColumns=True)
-            placeholders.write.parquet(self._staged, mode="append")
-        self._commit(change_id)
+        self.replace_partitions(holding, kept.union(self._conform(changes)), change_id)
 
     def finish_interrupted_change(self) -> None:
         """Copy fully staged partitions into the table, if that has not been completed yet."""
         for marker in files.names_in(self.spark, self._staged, f"{_READY}*"):
             change_id = marker.removeprefix(_READY)
             if not self.has_applied(change_id):
-                staged = storage.read_table(self.spark, self._staged, self.schema)
-                storage.replace_partitions(staged, self.path, self.partition_by)
+                self._publish_staged()
                 self._mark_applied(change_id)
 
     @property
@@ -129,27 +113,20 @@ class PartitionedTable:
         self.finish_interrupted_change()
         return change_id is None or not self.has_applied(change_id)
 
-    def _commit(self, change_id: str | None) -> None:
-        files.mark(self.spark, f"{self._staged}/{_READY}{change_id or uuid.uuid4().hex}")
-        self.finish_interrupted_change()
+    def _publish_staged(self) -> None:
+        staged = storage.read_table(self.spark, self._staged, StructType(list(self.schema)).add("is_row", "boolean"))
+        storage.replace_partitions(staged.filter("is_row").drop("is_row"), self.path, self.partition_by)
+        partitions = staged.groupBy(*self.partition_by).agg(F.max("is_row").alias("has_rows"))
+        for emptied in partitions.filter(~F.col("has_rows")).drop("has_rows").collect():
+            storage.empty_partition(self.spark, self.path, self.schema, emptied.asDict())
 
     def _mark_applied(self, change_id: str) -> None:
         files.mark(self.spark, f"{self._applied}/{change_id}")
 
-    def _name(self) -> Column:
-        """The name of a row's partition. A list of them is no longer than a listing of the table."""
-        return F.to_json(F.struct(*self.partition_by))
-
-    def _differing_partitions(self, old: DataFrame, new: DataFrame) -> dict[str, bool]:
-        """The partitions in which the two sets of rows differ, and whether each has any new row."""
-        signed = old.withColumn("sign", F.lit(-1)).unionByName(new.withColumn("sign", F.lit(1)))
-        partitions = (
-            signed.groupBy(*self.schema.names)
-            .agg((F.sum("sign") != 0).alias("differs"), (F.max("sign") > 0).alias("is_new"))
-            .groupBy(*self.partition_by)
-            .agg(F.max("differs").alias("differs"), F.max("is_new").alias("has_new"))
-        )
-        return dict(partitions.filter("differs").select(self._name(), "has_new").collect())
+    def _is_among(self, partitions: DataFrame) -> Column:
+        """A condition that prunes all other partitions. Its list is no longer than a listing of the table."""
+        name = F.to_json(F.struct(*self.partition_by))
+        return name.isin([row[0] for row in partitions.select(name).collect()])
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.select(*[F.col(field.name).cast(field.dataType) for field in self.schema.fields])

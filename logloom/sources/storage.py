@@ -62,13 +62,15 @@ def clustered(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
 
 
 def write_table(
-    rows: DataFrame, path: str, partition_by: Sequence[str] = (), fmt: str = DEFAULT_FORMAT
+    rows: DataFrame, path: str, partition_by: Sequence[str] = (), fmt: str = DEFAULT_FORMAT, cluster: bool = True
 ) -> None:
-    """Store ``rows`` at ``path`` in place of all earlier content and its schema."""
-    (
-        clustered(rows, partition_by)
-        .write.options(partitionOverwriteMode="static", overwriteSchema="true")
-        .save(path, format=fmt, mode="overwrite", partitionBy=list(partition_by) or None)
+    """Store ``rows`` at ``path`` in place of all earlier content and its schema.
+
+    Turning ``cluster`` off saves a shuffle where each task already holds only a few partitions.
+    """
+    writer = (clustered(rows, partition_by) if cluster else rows).write
+    writer.options(partitionOverwriteMode="static", overwriteSchema="true").save(
+        path, format=fmt, mode="overwrite", partitionBy=list(partition_by) or None
     )
 
 
@@ -78,11 +80,22 @@ def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str])
     writer.parquet(path, mode="overwrite", partitionBy=list(partition_by))
 
 
+def empty_partition(spark: SparkSession, path: str, schema: StructType, partition: Mapping[str, object]) -> None:
+    """Replace one partition of a Parquet table with no rows, which :func:`replace_partitions` cannot."""
+    values = ", ".join(f"{name} = :{name}" for name in partition)
+    spark.sql(
+        f"INSERT OVERWRITE {{table}} PARTITION ({values}) SELECT * FROM {{nothing}}",
+        args=dict(partition),
+        table=spark.read.schema(schema).parquet(path),
+        nothing=no_rows(spark, schema).drop(*partition),
+    )
+
+
 def store(
-    rows: DataFrame, path: str, partition_by: Sequence[str] = (), fmt: str = DEFAULT_FORMAT
+    rows: DataFrame, path: str, partition_by: Sequence[str] = (), fmt: str = DEFAULT_FORMAT, cluster: bool = True
 ) -> DataFrame:
     """Write a table and return it as read back, so that later steps start from the files."""
-    write_table(rows, path, partition_by, fmt)
+    write_table(rows, path, partition_by, fmt, cluster)
     return read_table(rows.sparkSession, path, rows.schema, fmt)
 
 

@@ -19,16 +19,17 @@ from logloom.functions import classify
 from logloom.operators.cleaning import latest_deliveries, valid_web_logs
 from logloom.operators.visits import MAX_PAUSE_SECONDS, VISITOR, join_fragments, session_fragments
 from logloom.sources.partitioned_table import PartitionedTable
-from logloom.streaming.job import StreamJob, refusal
+from logloom.streaming.job import StreamJob, refusal, upsert_batch
 from logloom.workspace import checkpoint
 
 _SESSIONS = (
     "ip_address string, user_agent string, session_start timestamp_ntz, session_end timestamp_ntz, "
     "request_count bigint, end_date date"
 )
-_ADDRESS = "ip_address string, request_count bigint, error_attempts bigint"
-_RUNNING_COUNTS = f"{_ADDRESS}, earliest array<timestamp_ntz>, last_seen timestamp_ntz, bucket int"
-_WATCHLIST = f"{_ADDRESS}, crossed_at timestamp_ntz, last_seen timestamp_ntz, bucket int"
+_ADDRESSES = (
+    "ip_address string, request_count bigint, error_attempts bigint, crossed_at timestamp_ntz, "
+    "last_seen timestamp_ntz, earliest array<timestamp_ntz>, listed boolean, bucket int"
+)
 
 
 class CurrentRequests(StreamJob):
@@ -38,7 +39,7 @@ class CurrentRequests(StreamJob):
         super().__init__(spark, folder)
         added = StructType.fromDDL("delivery_count bigint, received_date date")
         schema = StructType([*schemas.LOG_DELIVERIES.fields, *added.fields])
-        self._requests = PartitionedTable(spark, f"{folder}/requests", schema, ["received_date"], "log_id")
+        self._requests = PartitionedTable(spark, f"{folder}/requests", schema, ["received_date"])
 
     def writer(self, source: DataFrame) -> DataStreamWriter:
         return source.writeStream.foreachBatch(self._store)
@@ -48,12 +49,10 @@ class CurrentRequests(StreamJob):
 
     def _store(self, batch: DataFrame, batch_id: int) -> None:
         def latest(deliveries: DataFrame) -> DataFrame:
-            return latest_deliveries(deliveries, F.sum("delivery_count").alias("delivery_count"))
+            return latest_deliveries(deliveries, delivery_count=F.sum("delivery_count"))
 
-        arrived = batch.withColumns({"delivery_count": F.lit(1), "received_date": F.to_date("received_at")})
-        self._requests.merge(
-            latest(arrived), ["log_id"], lambda stored, new: latest(stored.unionByName(new)), f"batch-{batch_id}"
-        )
+        arrived = latest(batch.withColumns({"delivery_count": F.lit(1), "received_date": F.to_date("received_at")}))
+        upsert_batch(self._requests, batch_id, arrived, ["log_id"], lambda old, new: latest(old.unionByName(new)))
 
 
 class LiveSessions(StreamJob):
@@ -62,9 +61,7 @@ class LiveSessions(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, max_pause_seconds: int = MAX_PAUSE_SECONDS) -> None:
         super().__init__(spark, folder)
         self._max_pause_seconds = max_pause_seconds
-        self._sessions = PartitionedTable(
-            spark, f"{folder}/sessions", StructType.fromDDL(_SESSIONS), ["end_date"], "request_count"
-        )
+        self._sessions = PartitionedTable(spark, f"{folder}/sessions", StructType.fromDDL(_SESSIONS), ["end_date"])
 
     def writer(self, source: DataFrame) -> DataStreamWriter:
         return source.filter(refusal().isNull()).select(*VISITOR, "timestamp").writeStream.foreachBatch(self._store)
@@ -73,71 +70,71 @@ class LiveSessions(StreamJob):
         return self._sessions.read().drop("end_date")
 
     def _store(self, batch: DataFrame, batch_id: int) -> None:
-        fragments = checkpoint(session_fragments(batch, self._max_pause_seconds))
+        sessions = checkpoint(self._joined(session_fragments(batch, self._max_pause_seconds)))
         # Sessions that ended more than a pause before the batch begins are out of its reach.
         reach = F.to_date(F.min("session_start") - timedelta(seconds=self._max_pause_seconds))
-        in_reach = F.col("end_date") >= fragments.agg(reach).first()[0]
-        self._sessions.merge(fragments, VISITOR, self._join, f"batch-{batch_id}", scope=in_reach)
+        in_reach = F.col("end_date") >= sessions.agg(reach).first()[0]
+        upsert_batch(
+            self._sessions, batch_id, sessions, VISITOR, lambda old, new: self._joined(old.unionByName(new)), in_reach
+        )
 
-    def _join(self, stored: DataFrame, fragments: DataFrame) -> DataFrame:
-        sessions = join_fragments(stored.drop("end_date").unionByName(fragments), self._max_pause_seconds)
-        return sessions.withColumn("end_date", F.to_date("session_end"))
+    def _joined(self, fragments: DataFrame) -> DataFrame:
+        return join_fragments(fragments, self._max_pause_seconds).withColumn("end_date", F.to_date("session_end"))
 
 
 class AddressWatchlist(StreamJob):
     """Lists the addresses with more than so many requests, and when each crossed that line.
 
-    Rows may arrive in any order, so every address keeps its ``more_than + 1`` earliest times.
+    One table holds the running counts of all addresses, and its ``listed=true`` partitions are the
+    watchlist. Rows may arrive in any order, so every address keeps its ``more_than + 1`` earliest times.
     """
 
     def __init__(self, spark: SparkSession, folder: str, more_than: int = 50, buckets: int = 16) -> None:
         super().__init__(spark, folder)
         self._crossing = more_than + 1
         self._buckets = buckets
-        self._counts, self._watchlist = (
-            PartitionedTable(spark, f"{folder}/{name}", StructType.fromDDL(schema), ["bucket"], "ip_address")
-            for name, schema in (("running_counts", _RUNNING_COUNTS), ("watchlist", _WATCHLIST))
-        )
+        schema = StructType.fromDDL(_ADDRESSES)
+        self._addresses = PartitionedTable(spark, f"{folder}/addresses", schema, ["listed", "bucket"])
 
     def writer(self, source: DataFrame) -> DataStreamWriter:
         requests = valid_web_logs(source).select("ip_address", "timestamp", "status_code")
         return requests.writeStream.foreachBatch(self._store)
 
     def read(self) -> DataFrame:
-        return self._watchlist.read().drop("bucket")
+        return self._addresses.read().filter("listed").drop("earliest", "listed", "bucket")
 
     def _store(self, batch: DataFrame, batch_id: int) -> None:
-        self._counts.merge(self._summarize(batch), ["bucket", "ip_address"], self._add_up, f"batch-{batch_id}")
-        listed = (
-            self._counts.read()
-            .filter(F.col("request_count") >= self._crossing)
-            .join(batch.select("ip_address").distinct(), "ip_address", "left_semi")
-            .withColumn("crossed_at", F.element_at("earliest", self._crossing))
-        )
-        self._watchlist.merge(listed, ["bucket", "ip_address"], change_id=f"batch-{batch_id}")
+        upsert_batch(self._addresses, batch_id, self._summarize(batch), ["ip_address"], self._add_up)
 
     def _summarize(self, requests: DataFrame) -> DataFrame:
+        totals = requests.groupBy("ip_address").agg(
+            F.count("*").alias("request_count"),
+            F.count_if(classify.is_client_error()).alias("error_attempts"),
+            F.max("timestamp").alias("last_seen"),
+        )
         # Spark applies the rank limit before the shuffle too, so a hot address sends few rows.
         position = F.row_number().over(Window.partitionBy("ip_address").orderBy("timestamp"))
         earliest = (
             requests.withColumn("position", position)
             .filter(F.col("position") <= self._crossing)
             .groupBy("ip_address")
-            .agg(F.collect_list("timestamp").alias("earliest"))
+            .agg(F.sort_array(F.collect_list("timestamp")).alias("earliest"))
         )
-        totals = requests.groupBy("ip_address").agg(
-            F.count("*").alias("request_count"),
-            F.count_if(classify.is_client_error()).alias("error_attempts"),
-            F.max("timestamp").alias("last_seen"),
-        )
-        bucket = F.pmod(F.xxhash64("ip_address"), F.lit(self._buckets)).cast("int")
-        return totals.join(earliest, "ip_address").withColumn("bucket", bucket)
+        return self._placed(totals.join(earliest, "ip_address"))
 
     def _add_up(self, stored: DataFrame, summaries: DataFrame) -> DataFrame:
         times = F.sort_array(F.flatten(F.collect_list("earliest")))
-        return stored.unionByName(summaries).groupBy("bucket", "ip_address").agg(
+        addresses = stored.unionByName(summaries).groupBy("ip_address").agg(
             F.sum("request_count").alias("request_count"),
             F.sum("error_attempts").alias("error_attempts"),
-            F.slice(times, 1, self._crossing).alias("earliest"),
             F.max("last_seen").alias("last_seen"),
+            F.slice(times, 1, self._crossing).alias("earliest"),
         )
+        return self._placed(addresses)
+
+    def _placed(self, addresses: DataFrame) -> DataFrame:
+        return addresses.withColumns({
+            "crossed_at": F.get("earliest", self._crossing - 1),
+            "listed": F.col("request_count") >= self._crossing,
+            "bucket": F.pmod(F.hash("ip_address"), F.lit(self._buckets)),
+        })

@@ -1,7 +1,7 @@
 """Streams that count timely deliveries in event-time windows.
 
 Spark keeps the running counts, a few rows per window, and emits those that changed; the jobs
-write them over the stored ones, which is harmless to repeat.
+write them over the stored ones.
 
 By default no window is ever closed, so any read order gives the same tables. For a source that is
 read in order of arrival, ``forget_after`` sets a watermark that frees the state of old windows. It
@@ -11,6 +11,7 @@ drops nothing as long as it is at least twice the allowed delay, such as ``"2 ho
 from __future__ import annotations
 
 import logging
+from abc import abstractmethod
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ from logloom.functions.measures import rate_above
 from logloom.functions.times import epoch_micros, from_epoch_micros
 from logloom.operators.routes import with_route
 from logloom.sources.partitioned_table import PartitionedTable
-from logloom.streaming.job import StreamJob, refusal
+from logloom.streaming.job import StreamJob, refusal, upsert_batch
 from logloom.workspace import checkpoint, session_setting
 
 logger = logging.getLogger(__name__)
@@ -42,7 +43,7 @@ def _with_window_bounds(counts: DataFrame) -> DataFrame:
 
 
 def _daily_table(spark: SparkSession, path: str, columns: str) -> PartitionedTable:
-    return PartitionedTable(spark, path, StructType.fromDDL(f"{columns}, date date"), ["date"], "request_count")
+    return PartitionedTable(spark, path, StructType.fromDDL(f"{columns}, date date"), ["date"])
 
 
 class _WindowJob(StreamJob):
@@ -52,6 +53,19 @@ class _WindowJob(StreamJob):
         super().__init__(spark, folder)
         self._forget_after = forget_after
 
+    @abstractmethod
+    def _count(self, source: DataFrame) -> DataFrame:
+        """The running counts per ``window``."""
+
+    @abstractmethod
+    def _store(self, counts: DataFrame, batch_id: int) -> None:
+        """Bring the tables up to date with the counts that a micro-batch has changed."""
+
+    def writer(self, source: DataFrame) -> DataStreamWriter:
+        changed = _with_window_bounds(self._count(source)).writeStream.outputMode("update")
+        # Computing a batch is what advances the state, so it is done once, even if it is already stored.
+        return changed.foreachBatch(lambda counts, batch_id: self._store(checkpoint(counts), batch_id))
+
     def start(self, source: DataFrame, **trigger) -> StreamingQuery:
         # A query copies the session's settings as it starts and keeps them for good.
         with session_setting(source.sparkSession, "spark.sql.shuffle.partitions", _STATE_PARTITIONS):
@@ -71,17 +85,16 @@ class HourlyTraffic(_WindowJob):
         self._traffic = _daily_table(spark, f"{folder}/traffic", _TRAFFIC)
         self._refused = _daily_table(spark, f"{folder}/refused", _REFUSED)
 
-    def writer(self, source: DataFrame) -> DataStreamWriter:
+    def _count(self, source: DataFrame) -> DataFrame:
         # A refused row has no usable time of its own and is counted in the hour of its arrival.
         timely = F.col("refusal").isNull()
         time = F.when(timely, F.col("timestamp")).otherwise(F.col("received_at"))
-        counts = (
+        return (
             self._with_event_time(source.withColumn("refusal", refusal()), time)
             .withColumn("status_category", F.when(timely, classify.status_category()))
             .groupBy(F.window("event_time", "1 hour"), "refusal", "status_category")
             .agg(F.count("*").alias("request_count"))
         )
-        return _with_window_bounds(counts).writeStream.outputMode("update").foreachBatch(self._store)
 
     def read(self) -> DataFrame:
         return self._traffic.read().drop("date")
@@ -96,10 +109,10 @@ class HourlyTraffic(_WindowJob):
         logger.info("deliveries left out: %s", self.refused())
         return traffic
 
-    def _store(self, batch: DataFrame, batch_id: int) -> None:
-        counts, timely = checkpoint(batch), F.col("refusal").isNull()
-        self._traffic.merge(counts.filter(timely), ["date", "window_start", "status_category"])
-        self._refused.merge(counts.filter(~timely), ["date", "window_start", "refusal"])
+    def _store(self, counts: DataFrame, batch_id: int) -> None:
+        timely = F.col("refusal").isNull()
+        upsert_batch(self._traffic, batch_id, counts.filter(timely), ["window_start", "status_category"])
+        upsert_batch(self._refused, batch_id, counts.filter(~timely), ["window_start", "refusal"])
 
 
 class ErrorAlerts(_WindowJob):
@@ -121,18 +134,18 @@ class ErrorAlerts(_WindowJob):
         self._error_pct = error_pct
         self._alerts = _daily_table(spark, f"{folder}/alerts", _ALERTS)
 
-    def writer(self, source: DataFrame) -> DataStreamWriter:
+    def _count(self, source: DataFrame) -> DataFrame:
         requests = with_route(source.filter(refusal().isNull()), self._routes)
-        counts = (
+        return (
             self._with_event_time(requests, F.col("timestamp"))
             .groupBy(F.window("event_time", "1 hour", "15 minutes"), "service")
             .agg(F.count("*").alias("request_count"), F.count_if(classify.is_server_error()).alias("error_count"))
         )
-        return _with_window_bounds(counts).writeStream.outputMode("update").foreachBatch(self._store)
 
     def read(self) -> DataFrame:
         return self._alerts.read().drop("date")
 
-    def _store(self, batch: DataFrame, batch_id: int) -> None:
+    def _store(self, counts: DataFrame, batch_id: int) -> None:
         alarming = rate_above(F.col("error_count"), F.col("request_count"), self._error_pct)
-        self._alerts.merge(batch, ["date", "window_start", "service"], lambda _, counts: counts.filter(alarming))
+        changed = counts.filter(alarming) if batch_id == 0 else counts
+        upsert_batch(self._alerts, batch_id, changed, ["window_start", "service"], lambda _, new: new.filter(alarming))

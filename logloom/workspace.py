@@ -10,11 +10,14 @@ import re
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
+from logloom.sources import files, storage
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _SETTINGS_LOCK = threading.RLock()
@@ -45,6 +48,22 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Give a loop a function that writes rows to a new folder and reads them back, until the block ends.
+
+    A loop that joins its state with itself needs this instead of :func:`checkpoint`. A checkpoint
+    inherits the optimizer's size estimate, which every such join squares, and after a dozen passes
+    planning stalls on numbers with millions of digits. A table has its true size.
+    """
+    folder, numbers = new_run_folder(spark, "scratch"), count()
+    try:
+        yield lambda rows: storage.store(rows, f"{folder}/{next(numbers)}")
+    finally:
+        file_system, own_folder = files.locate(spark, folder)
+        file_system.delete(own_folder, True)
+
+
 @contextmanager
 def session_setting(spark: SparkSession, name: str, value: str | int | bool) -> Iterator[None]:
     """Change one setting of the session for the length of a block, and put the old value back."""

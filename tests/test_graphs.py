@@ -9,6 +9,7 @@ import pytest
 from pytest import approx
 
 from logloom.operators import graphs
+from logloom.operators.page_rank import page_rank
 from logloom.queries.visits import ENDPOINT_TRANSITIONS_SQL, endpoint_rank
 from tests.support import run_sql
 
@@ -47,7 +48,7 @@ def test_endpoint_rank_is_within_a_thousandth_of_the_exact_solution(spark, awkwa
     ],
 )
 def test_page_rank_on_odd_graphs(spark, edges):
-    scores = dict(graphs.page_rank(edge_table(spark, edges), edges_per_shard=5).collect())
+    scores = dict(page_rank(edge_table(spark, edges), edges_per_shard=5).collect())
     assert scores == approx(exact_page_rank(edges), rel=1e-3)
 
 
