@@ -77,4 +77,4 @@ def as_text(value: Column) -> Column:
 
 def as_int(value: Column) -> Column:
     """A marked value that is a plain, unquoted 32-bit integer; null for any other."""
-    return value.try_cast("int")
+    return F.when(~value.startswith(_MARK), value.try_cast("int"))

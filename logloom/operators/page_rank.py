@@ -14,6 +14,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logloom.session import shuffle_partitions
 from logloom.workspace import checkpoint
 
 # A node with more outgoing edges than this has them split into shards, which can lie in different tasks.
@@ -100,8 +101,7 @@ def page_rank(
     """Each ``node``'s ``score``, off by at most the fraction ``tolerance``. The scores add up to 1."""
     edges = checkpoint(edges)
     nodes = _numbered_nodes(edges, edges_per_shard)
-    most_partitions = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    partitions = min(edges.count() // edges_per_shard + 1, most_partitions)
+    partitions = min(edges.count() // edges_per_shard + 1, shuffle_partitions(edges.sparkSession))
     # The edges are shuffled and sorted once. After that only residuals move between tasks.
     links = _links(edges, nodes, damping).repartition(partitions, "id", "shard").sortWithinPartitions("id", "shard")
     state = nodes.select("id", "shards", F.lit(0.0).alias("score"), F.lit(1.0).alias("residual"))

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from logloom.functions.times import MICROS, MINUTE, floor_to
+from logloom.session import shuffle_partitions
 
 # On a millisecond clock, a slice of this length holds at most 600,000 instants of a key.
 SLICE_SECONDS = 10 * MINUTE
@@ -33,13 +34,16 @@ BEFORE_HERE = (Window.unboundedPreceding, -1)
 def in_ranges(rows: DataFrame, order: Sequence[str | Column]) -> DataFrame:
     """Add ``slice``, which cuts the rows into ranges of about equal size and rises with ``order``.
 
-    Even exact copies are spread out, by the part of the input they came from. The borders are
-    drawn from a sample, so whatever is read twice from the result needs a checkpoint first.
+    Each slice has a task of its own, and windows and aggregates by slice leave it there. Even exact
+    copies are spread out, by the part of the input they came from. The borders are drawn from a
+    sample, so whatever is read twice from the result needs a checkpoint first.
     """
+    slices = shuffle_partitions(rows.sparkSession)
     return (
         rows.withColumn("slice", F.spark_partition_id())
-        .repartitionByRange(*order, "slice")
+        .repartitionByRange(slices, *order, "slice")
         .withColumn("slice", F.spark_partition_id())
+        .repartitionById(slices, F.col("slice"))
     )
 
 

@@ -43,7 +43,7 @@ def _changes(ledger: DataFrame, pending: Sequence[date]) -> DataFrame:
     """What each pending ``load`` adds to each ``date``, less what it takes away, if applied in order."""
     load, request = F.col("load"), Window.partitionBy("log_id")
     is_pending = load.isin(*pending)
-    later_loads = request.orderBy(F.desc(load)).rangeBetween(Window.unboundedPreceding, -1)
+    later_loads = request.orderBy(F.unix_date(load).desc()).rangeBetween(Window.unboundedPreceding, -1)
     versions = (
         ledger.join(ledger.filter(is_pending).select("log_id"), "log_id", "left_semi")
         .withColumns({
@@ -98,7 +98,8 @@ class DailyTrend:
         in_period = between_days(F.col("received_at"), pending[0], pending[-1])
         self._record(valid.filter(in_period & F.col("load").isin(pending)))
         ledger = storage.read_table(self._spark, self._ledger_path, StructType.fromDDL(_LEDGER))
-        changes = checkpoint(_changes(ledger.filter(F.col("load").isin(_START, *applied, *pending)), pending))
+        known = F.col("load").isin([str(load) for load in (_START, *applied, *pending)])
+        changes = checkpoint(_changes(ledger.filter(known), pending))
         for load in pending:
             self._apply(changes.filter(F.col("load") == load), load)
         return pending

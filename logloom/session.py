@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -12,13 +13,37 @@ SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Loops and streams leave checkpoints behind that nothing refers to any more.
+    # Loops leave checkpoints behind that nothing refers to any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python line behind every column expression slows down building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The jobs run unattended and serve no web page. Spark's event log records the same figures.
+    "spark.ui.enabled": "false",
 }
 
 
 def start_session(app_name: str = "logloom", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session. Master, memory and ``spark.checkpoint.dir`` are left to the launcher."""
     return SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many parts the session cuts a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+@contextmanager
+def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change one setting of the session for the length of a block.
+
+    Of several overlapping blocks that ask for the same value, the first puts the old one back.
+    """
+    before = spark.conf.get(name)
+    if before == value:
+        yield
+        return
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)

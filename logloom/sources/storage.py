@@ -15,6 +15,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from logloom.session import session_setting
 from logloom.sources import files
 
 DEFAULT_FORMAT = "parquet"
@@ -61,23 +62,24 @@ def clustered(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     return rows.hint("rebalance", *partition_by) if partition_by else rows
 
 
-def write_table(
-    rows: DataFrame, path: str, partition_by: Sequence[str] = (), fmt: str = DEFAULT_FORMAT, cluster: bool = True
-) -> None:
-    """Store ``rows`` at ``path`` in place of all earlier content and its schema.
+def _overwrite(rows: DataFrame, path: str, partition_by: Sequence[str], fmt: str, **options: str) -> None:
+    writer = clustered(rows, partition_by).write.format(fmt).mode("overwrite").options(**options)
+    if not partition_by:
+        writer.save(path)
+        return
+    # A file takes time however few rows it has, so small partitions must not all be left to one task.
+    with session_setting(rows.sparkSession, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "1b"):
+        writer.partitionBy(*partition_by).save(path)
 
-    Turning ``cluster`` off saves a shuffle where each task already holds only a few partitions.
-    """
-    writer = (clustered(rows, partition_by) if cluster else rows).write
-    writer.options(partitionOverwriteMode="static", overwriteSchema="true").save(
-        path, format=fmt, mode="overwrite", partitionBy=list(partition_by) or None
-    )
+
+def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = (), fmt: str = DEFAULT_FORMAT) -> None:
+    """Store ``rows`` at ``path`` in place of all earlier content and its schema."""
+    _overwrite(rows, path, partition_by, fmt, partitionOverwriteMode="static", overwriteSchema="true")
 
 
 def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Replace the partitions of a Parquet table that ``rows`` lie in, and leave the others alone."""
-    writer = clustered(rows, partition_by).write.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path, mode="overwrite", partitionBy=list(partition_by))
+    _overwrite(rows, path, partition_by, "parquet", partitionOverwriteMode="dynamic")
 
 
 def empty_partition(spark: SparkSession, path: str, schema: StructType, partition: Mapping[str, object]) -> None:
@@ -91,11 +93,9 @@ def empty_partition(spark: SparkSession, path: str, schema: StructType, partitio
     )
 
 
-def store(
-    rows: DataFrame, path: str, partition_by: Sequence[str] = (), fmt: str = DEFAULT_FORMAT, cluster: bool = True
-) -> DataFrame:
+def store(rows: DataFrame, path: str, partition_by: Sequence[str] = (), fmt: str = DEFAULT_FORMAT) -> DataFrame:
     """Write a table and return it as read back, so that later steps start from the files."""
-    write_table(rows, path, partition_by, fmt, cluster)
+    write_table(rows, path, partition_by, fmt)
     return read_table(rows.sparkSession, path, rows.schema, fmt)
 
 

@@ -22,9 +22,10 @@ from logloom.functions import classify
 from logloom.functions.measures import rate_above
 from logloom.functions.times import epoch_micros, from_epoch_micros
 from logloom.operators.routes import with_route
+from logloom.session import session_setting
 from logloom.sources.partitioned_table import PartitionedTable
 from logloom.streaming.job import StreamJob, refusal, upsert_batch
-from logloom.workspace import checkpoint, session_setting
+from logloom.workspace import checkpoint
 
 logger = logging.getLogger(__name__)
 
@@ -68,7 +69,7 @@ class _WindowJob(StreamJob):
 
     def start(self, source: DataFrame, **trigger) -> StreamingQuery:
         # A query copies the session's settings as it starts and keeps them for good.
-        with session_setting(source.sparkSession, "spark.sql.shuffle.partitions", _STATE_PARTITIONS):
+        with session_setting(source.sparkSession, "spark.sql.shuffle.partitions", str(_STATE_PARTITIONS)):
             return super().start(source, **trigger)
 
     def _with_event_time(self, rows: DataFrame, time: Column) -> DataFrame:

@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import re
 import tempfile
-import threading
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -20,8 +19,6 @@ from logloom.sources import files, storage
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_SETTINGS_LOCK = threading.RLock()
-
 
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's shared scratch folder. Only a single-machine session may go without one."""
@@ -50,11 +47,11 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """Give a loop a function that writes rows to a new folder and reads them back, until the block ends.
+    """Give a block a function that writes rows to a new folder and reads them back, until the block ends.
 
-    A loop that joins its state with itself needs this instead of :func:`checkpoint`. A checkpoint
-    inherits the optimizer's size estimate, which every such join squares, and after a dozen passes
-    planning stalls on numbers with millions of digits. A table has its true size.
+    Unlike a :func:`checkpoint`, such a table is removed at a known time, which matters to a stream,
+    and tells the optimizer its true size, which matters to a loop: a checkpoint inherits an estimate
+    that each self-join squares, until planning stalls on numbers with millions of digits.
     """
     folder, numbers = new_run_folder(spark, "scratch"), count()
     try:
@@ -62,15 +59,3 @@ def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFr
     finally:
         file_system, own_folder = files.locate(spark, folder)
         file_system.delete(own_folder, True)
-
-
-@contextmanager
-def session_setting(spark: SparkSession, name: str, value: str | int | bool) -> Iterator[None]:
-    """Change one setting of the session for the length of a block, and put the old value back."""
-    with _SETTINGS_LOCK:
-        before = spark.conf.get(name)
-        spark.conf.set(name, value)
-        try:
-            yield
-        finally:
-            spark.conf.set(name, before)

@@ -13,8 +13,8 @@ from logloom import schemas
 from logloom.plans import batch_analysis, medallion, silver_merge
 from logloom.plans.json_loads import ArchiveBackfill, ingest_month
 from logloom.plans.trend_refresh import DailyTrend
+from logloom.session import session_setting
 from logloom.sources import files, json_archive, samples, storage
-from logloom.workspace import session_setting
 from tests.support import Stopped, at, data_files, delivery, frame, request, rows_of, stop_at
 
 

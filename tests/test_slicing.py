@@ -1,4 +1,4 @@
-"""Operators that cut hot keys into time slices give the same result wherever the cuts fall."""
+"""Operators that cut hot keys into slices give the same result wherever the cuts fall."""
 
 from __future__ import annotations
 
@@ -8,8 +8,9 @@ from logloom.operators import latency, security, visits
 from logloom.operators.cleaning import to_silver
 from logloom.queries.health import PEAK_CONCURRENCY_SQL
 from logloom.queries.inputs import silver
-from logloom.queries.security import CLIENT_ERROR_STREAKS_SQL, REQUEST_BURSTS_SQL
-from logloom.queries.visits import PURCHASE_FUNNEL_SQL
+from logloom.queries.security import BANDWIDTH_CONCENTRATION_SQL, CLIENT_ERROR_STREAKS_SQL, REQUEST_BURSTS_SQL
+from logloom.queries.visits import ENDPOINT_TRANSITIONS_SQL, PURCHASE_FUNNEL_SQL
+from logloom.session import session_setting
 from tests.support import assert_matches_sql, at, frame, request, rows_of, run_sql
 
 
@@ -18,7 +19,6 @@ from tests.support import assert_matches_sql, at, frame, request, rows_of, run_s
     ("operator", "sql"),
     [
         pytest.param(security.request_bursts, REQUEST_BURSTS_SQL, id="bursts"),
-        pytest.param(security.client_error_streaks, CLIENT_ERROR_STREAKS_SQL, id="streaks"),
         pytest.param(latency.peak_concurrency, PEAK_CONCURRENCY_SQL, id="concurrency"),
         pytest.param(visits.funnel, PURCHASE_FUNNEL_SQL, id="funnel"),
     ],
@@ -28,6 +28,21 @@ def test_slice_length_does_not_matter(spark, awkward_data, operator, sql, slice_
     assert_matches_sql(operator(silver(spark, awkward_data), slice_seconds=slice_seconds), awkward_data, sql)
 
 
+@pytest.mark.parametrize("ranges", [1, 3, 97])
+@pytest.mark.parametrize(
+    ("operator", "sql"),
+    [
+        pytest.param(security.client_error_streaks, CLIENT_ERROR_STREAKS_SQL, id="streaks"),
+        pytest.param(security.bandwidth_concentration, BANDWIDTH_CONCENTRATION_SQL, id="bandwidth"),
+        pytest.param(visits.endpoint_transitions, ENDPOINT_TRANSITIONS_SQL, id="transitions"),
+    ],
+)
+def test_number_of_ranges_does_not_matter(spark, awkward_data, operator, sql, ranges):
+    assert run_sql(awkward_data, sql).num_rows > 1
+    with session_setting(spark, "spark.sql.shuffle.partitions", str(ranges)):
+        assert_matches_sql(operator(silver(spark, awkward_data).repartition(3)), awkward_data, sql)
+
+
 def test_a_pause_of_exactly_thirty_minutes_does_not_end_a_session(spark):
     times = {"/a": at(0), "/b": at(1800), "/c": at(3600, microseconds=1)}
     logs = to_silver(frame(spark, "web_logs", [request(endpoint=path, timestamp=t) for path, t in times.items()]))
