@@ -12,21 +12,23 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logloom import queries
+from logloom import queries, schemas
 from logloom.plans import batch_analysis, medallion, silver_merge
-from logloom.plans.json_loads import ArchiveBackfill
+from logloom.plans.json_loads import ArchiveBackfill, ingest_month
 from logloom.plans.trend_refresh import DailyTrend
+from logloom.queries import inputs
 from logloom.session import start_session
-from logloom.sources import samples, storage
-from logloom.sources.tables import load, load_stream
+from logloom.sources import files, samples, storage
+from logloom.sources.tables import load, load_stream, table_path
 from logloom.streaming.ingest import JsonIngest, SilverIngest
 from logloom.streaming.keyed import AddressWatchlist, CurrentRequests, LiveSessions
-from logloom.streaming.windows import ErrorAlerts, HourlyTraffic
+from logloom.streaming.windows import ErrorAlerts, HourlyTraffic, SpikeAlerts
 
 # Each streaming job with the input table that it follows.
 _STREAMS = {
     "traffic": (HourlyTraffic, "log_deliveries"),
     "alerts": (ErrorAlerts, "log_deliveries"),
+    "spikes": (SpikeAlerts, "log_deliveries"),
     "silver": (SilverIngest, "log_deliveries"),
     "requests": (CurrentRequests, "log_deliveries"),
     "sessions": (LiveSessions, "log_deliveries"),
@@ -37,23 +39,42 @@ _STREAMS = {
 
 def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Every function of ``(spark, data_dir)`` in the ``queries`` package, by name."""
-    modules = [
-        importlib.import_module(f"{queries.__name__}.{module.name}") for module in pkgutil.iter_modules(queries.__path__)
-    ]
+    found = pkgutil.iter_modules(queries.__path__, prefix=f"{queries.__name__}.")
+    modules = [importlib.import_module(module.name) for module in found]
     return {
         name: function
         for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
-        if module is not queries.inputs
+        if module is not inputs
         and function.__module__ == module.__name__
         and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
     }
 
 
+def _stored_if_asked(answer: DataFrame, args: argparse.Namespace) -> DataFrame:
+    return storage.store(answer, args.output, fmt=args.format) if args.output else answer
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """answer one query, and store the answer if asked to"""
-    answer = all_queries()[args.name](spark, args.data)
-    return storage.store(answer, args.output, fmt=args.format) if args.output else answer
+    return _stored_if_asked(all_queries()[args.name](spark, args.data), args)
+
+
+def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """run Spark SQL over the input tables and their cleaned views, and store the answer if asked to"""
+    present = [name for name in schemas.TABLES if files.exists(spark, table_path(args.data, name))]
+    for name in present:
+        load(spark, args.data, name).createOrReplaceTempView(name)
+    for name, cleaned in (("web_logs", inputs.silver), ("access_logs", inputs.clean_access)):
+        if name in present:
+            cleaned(spark, args.data).createOrReplaceTempView(f"{name}_cleaned")
+    return _stored_if_asked(spark.sql(args.statement), args)
+
+
+def _month(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """turn one month of the JSON files below --data into a table of access logs"""
+    logs = ingest_month(spark, args.data, args.year, args.month, f"{args.output}/bad_lines")
+    return storage.store(logs, table_path(args.output, "access_logs"))
 
 
 def _batch(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -93,7 +114,11 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """run a streaming job until it has caught up, or for good with --every"""
     kind, table = _STREAMS[args.name]
-    lookups = [load(spark, args.data, "site_routes")] if kind is ErrorAlerts else []
+    lookups = []
+    if kind is ErrorAlerts:
+        lookups = [load(spark, args.data, "site_routes")]
+    elif kind is SpikeAlerts:
+        lookups = [inputs.silver(spark, args.data)]
     job, source = kind(spark, args.output, *lookups), load_stream(spark, args.data, table)
     if not args.every:
         return job.catch_up(source)
@@ -115,17 +140,22 @@ def _parser() -> argparse.ArgumentParser:
         source.add_argument("--data", help="folder with the input tables as <name>.parquet")
         if with_samples:
             source.add_argument("--sample-rows", type=int, help="use so many made-up rows instead")
-        sub.add_argument("--output", required=run is not _query, help="folder for the stored tables")
+        sub.add_argument("--output", required=run not in (_query, _sql), help="folder for the stored tables")
         return sub
 
     query = command("query", _query)
     query.add_argument("name", choices=all_queries(), metavar="NAME")
-    for sub in (query, command("batch", _batch, True), command("medallion", _medallion, True)):
+    sql = command("sql", _sql)
+    sql.add_argument("statement", help="such as 'SELECT count(*) FROM web_logs_cleaned WHERE is_bot'")
+    for sub in (query, sql, command("batch", _batch, True), command("medallion", _medallion, True)):
         sub.add_argument("--format", default=storage.DEFAULT_FORMAT, help="parquet, orc or delta")
     command("merge", _merge)
     command("trend", _trend).add_argument(
         "--through", type=date.fromisoformat, required=True, help="the last day whose deliveries are complete"
     )
+    month = command("month", _month)
+    month.add_argument("year", type=int)
+    month.add_argument("month", type=int, choices=range(1, 13), metavar="month")
     command("backfill", _backfill)
     stream = command("stream", _stream)
     stream.add_argument("name", choices=_STREAMS)

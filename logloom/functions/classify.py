@@ -25,6 +25,8 @@ PERFORMANCE_BOUNDS_MS = (500, 2000)
 FIRST_REDIRECT, FIRST_CLIENT_ERROR, FIRST_SERVER_ERROR = STATUS_BOUNDS
 FAST_MS, SLOW_MS = PERFORMANCE_BOUNDS_MS
 
+NOT_FOUND = 404
+
 
 def _band(column: str, bounds: Sequence[int], labels: Sequence[str]) -> Column:
     bands = [F.when(F.col(column) < bound, label) for bound, label in zip(bounds, labels)]

@@ -76,6 +76,11 @@ def time_slice(time: Column, step_seconds: int) -> Column:
     return floor_to(epoch_micros(time), step_seconds * MICROS)
 
 
+def hour_start(day: Column, hour_of_day: Column) -> Column:
+    """The time at which that hour of the date begins."""
+    return day.cast("timestamp_ntz") + seconds(hour_of_day * HOUR)
+
+
 def week_start(day: Column) -> Column:
     """The Monday of the week that holds the date."""
     return F.trunc(day, "week")

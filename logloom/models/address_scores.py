@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from logloom.functions.times import wall_clock
 from logloom.models.behaviour import FEATURES, behaviour
+from logloom.operators.security import latest_verdicts
 from logloom.sources.storage import run_together
 from logloom.workspace import checkpoint
 
@@ -48,16 +49,6 @@ def with_score(model: LogisticRegressionModel, addresses: DataFrame, name: str =
     return addresses.withColumn(name, 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept)))))
 
 
-def latest_verdicts(reviews: DataFrame) -> DataFrame:
-    """Each address's latest decided verdict as ``label``, with its ``reviewed_at``."""
-    latest = F.max(F.struct("reviewed_at", "review_id", "is_abusive"))
-    return (
-        reviews.filter(F.col("is_abusive").isNotNull())
-        .groupBy("ip_address")
-        .agg(latest["is_abusive"].alias("label"), latest["reviewed_at"].alias("reviewed_at"))
-    )
-
-
 @dataclass(frozen=True)
 class AbuseScores:
     """Every address's score, the model behind it, and its area under the ROC curve on the test split.

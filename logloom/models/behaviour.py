@@ -21,7 +21,7 @@ def _traits() -> dict[str, Column]:
     endpoint, status = F.col("endpoint"), F.col("status_code")
     return {
         "client_error_share": classify.is_client_error(),
-        "not_found_share": status == 404,
+        "not_found_share": status == classify.NOT_FOUND,
         "denied_share": status.isin(*_DENIED),
         "throttled_share": status == 429,
         "redirect_share": F.col("status_category") == "REDIRECT",

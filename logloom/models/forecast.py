@@ -7,7 +7,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from logloom.functions.times import HOUR, seconds
+from logloom.functions.times import hour_start
 from logloom.operators.tallies import tally
 
 _DAY_HOURS = 24
@@ -46,7 +46,7 @@ def traffic_forecast(silver: DataFrame, learn_from: date, forecast_from: date, d
         })
         .filter(~known)
         .select(
-            (F.col("date").cast("timestamp_ntz") + seconds(F.col("hour_of_day") * HOUR)).alias("hour_start"),
+            hour_start(F.col("date"), F.col("hour_of_day")).alias("hour_start"),
             count.alias("actual_requests"),
             "previous_week_requests",
             "forecast_requests",

@@ -1,22 +1,18 @@
-"""Finding slow and failing endpoints, unusual hours and the places where errors gather."""
+"""Finding slow and failing endpoints, and hours with unusual traffic."""
 
 from __future__ import annotations
 
 from datetime import date
-from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logloom.functions import classify
 from logloom.functions.measures import beyond_deviations, mean_above, rate_above, spread, spread_mean, wide
-from logloom.functions.times import HOUR, between_days, seconds
+from logloom.functions.times import between_days
 from logloom.operators.latency import exact_percentile, with_positions
 from logloom.operators.tallies import LATENCY, avg_response_time, rate, request_count, tally
 from logloom.schemas import WEB_LOGS
-from logloom.workspace import checkpoint
-
-HOTSPOT_ATTRIBUTES = ("date", "country", "endpoint", "user_agent")
 
 
 def endpoints_above_site_mean(clean: DataFrame, factor: float = 3, error_pct: float = 10) -> DataFrame:
@@ -86,84 +82,24 @@ def endpoint_drilldown(silver: DataFrame, endpoint: str, first_day: date, last_d
     ).select(*WEB_LOGS.names)
 
 
+def _hourly_moments() -> dict[str, Column]:
+    count = F.col("n_requests")
+    return {"count": F.count("*"), "total": F.sum(count), "squares": F.sum(wide(count) * count)}
+
+
+def usual_traffic(silver: DataFrame) -> DataFrame:
+    """At most 24 rows: the ``usual`` spread of the requests in each ``hour_of_day``, over the dates with any."""
+    hours = tally(silver, ["date", "hour_of_day"])
+    return hours.groupBy("hour_of_day").agg(spread(**_hourly_moments()).alias("usual"))
+
+
 def traffic_spikes(silver: DataFrame, deviations: float = 2) -> DataFrame:
     """Hours with over so many standard deviations more requests than is usual at that time of day."""
     same_hour = Window.partitionBy("hour_of_day")
-    count = F.col("n_requests")
     return (
         tally(silver, ["date", "hour_of_day"])
-        .withColumns({
-            "days": F.count("*").over(same_hour),
-            "total": F.sum(count).over(same_hour),
-            "squares": F.sum(wide(count) * count).over(same_hour),
-        })
-        .withColumn("usual", spread(F.col("days"), F.col("total"), F.col("squares")))
-        .filter(beyond_deviations(count, F.col("usual"), deviations))
+        .withColumns({name: moment.over(same_hour) for name, moment in _hourly_moments().items()})
+        .withColumn("usual", spread(F.col("count"), F.col("total"), F.col("squares")))
+        .filter(beyond_deviations(F.col("n_requests"), F.col("usual"), deviations))
         .select("date", "hour_of_day", request_count(), spread_mean(F.col("usual")).alias("usual_count"))
     )
-
-
-def error_incidents(silver: DataFrame, error_pct: float = 5) -> DataFrame:
-    """Runs of adjacent hours in which over ``error_pct`` of an endpoint type's requests failed."""
-    hour = F.col("date").cast("timestamp_ntz") + seconds(F.col("hour_of_day") * HOUR)
-    bad_hours = (
-        tally(silver, ["endpoint_type", "date", "hour_of_day"], "n_server_errors")
-        .filter(rate_above(F.col("n_server_errors"), F.col("n_requests"), error_pct))
-        .withColumn("hour", hour)
-    )
-    # Stepping back one hour per earlier bad hour lands all hours of a run on the same time.
-    position = F.row_number().over(Window.partitionBy("endpoint_type").orderBy("hour"))
-    return (
-        bad_hours.withColumn("run", F.col("hour") - seconds(HOUR) * position)
-        .groupBy("endpoint_type", "run")
-        .agg(
-            F.min("hour").alias("started_at"),
-            (F.max("hour") + seconds(HOUR)).alias("ended_at"),
-            F.sum("n_requests").alias("request_count"),
-            F.sum("n_server_errors").alias("error_count"),
-            F.max(rate("n_server_errors")).alias("peak_error_rate"),
-        )
-        .drop("run")
-    )
-
-
-def _segment(fixed: tuple[str, ...]) -> Column:
-    """A struct of all hotspot attributes, with null for those that are not fixed."""
-    return F.struct(*[F.when(F.lit(name in fixed), F.col(name)).alias(name) for name in HOTSPOT_ATTRIBUTES])
-
-
-def _segments(max_size: int) -> Column:
-    """Every segment of up to ``max_size`` attributes that a row's non-null values can form."""
-    choices = [fixed for size in range(1, max_size + 1) for fixed in combinations(HOTSPOT_ATTRIBUTES, size)]
-    known = {fixed: F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in fixed)) for fixed in choices}
-    return F.array(*[F.when(known[fixed], _segment(fixed)) for fixed in choices])
-
-
-def error_hotspots(silver: DataFrame, more_than: int = 50, error_pct: float = 5) -> DataFrame:
-    """The simplest combinations of date, country, endpoint and agent in which server errors gather.
-
-    A segment fixes up to three of those attributes. It is hot with more than ``more_than`` requests
-    of which over ``error_pct`` failed, and is reported unless a part of it is already hot.
-    """
-    choices = [fixed for size in (1, 2, 3) for fixed in combinations(HOTSPOT_ATTRIBUTES, size)]
-    unfixed = F.bit_count(F.grouping_id())
-    nulls = sum(F.isnull(name).cast("int") for name in HOTSPOT_ATTRIBUTES)
-    hot = checkpoint(
-        tally(silver, HOTSPOT_ATTRIBUTES, "n_server_errors")
-        .groupingSets(choices, *HOTSPOT_ATTRIBUTES)
-        .agg(
-            F.sum("n_requests").alias("request_count"),
-            F.sum("n_server_errors").alias("error_count"),
-            unfixed.alias("unfixed"),
-        )
-        .filter(F.col("unfixed") == nulls)
-        .filter(F.col("request_count") > more_than)
-        .filter(rate_above(F.col("error_count"), F.col("request_count"), error_pct))
-        .withColumn("segment", _segment(HOTSPOT_ATTRIBUTES))
-    )
-    explained = (
-        hot.select("segment", F.explode(_segments(2)).alias("part"))
-        .filter(F.col("part") != F.col("segment"))
-        .join(hot.select(F.col("segment").alias("part")), "part", "left_semi")
-    )
-    return hot.join(explained, "segment", "left_anti").select(*HOTSPOT_ATTRIBUTES, "request_count", "error_count")

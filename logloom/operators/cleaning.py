@@ -14,6 +14,7 @@ from pyspark.sql.types import StringType
 
 from logloom import schemas
 from logloom.functions import classify
+from logloom.functions.evaluation import computed_once
 from logloom.functions.text import empty_as_null
 from logloom.functions.times import parse_log_time
 
@@ -31,7 +32,7 @@ def request_time(logs: DataFrame) -> Column:
 def enrich_access_logs(logs: DataFrame) -> DataFrame:
     """Add the parsed time, the bot flag and the classes to every row, valid or not."""
     schemas.require_columns(logs, schemas.ACCESS_LOGS.names)
-    return logs.withColumn("timestamp_parsed", request_time(logs)).withColumns({
+    return logs.withColumn("timestamp_parsed", computed_once(request_time(logs))).withColumns({
         "is_bot": classify.is_bot(),
         "endpoint_type": classify.access_endpoint_type(),
         "status_category": classify.access_status_category(),

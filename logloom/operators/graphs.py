@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from logloom.workspace import checkpoint, scratch_tables
 
 # Skipping along chains costs several passes, so it is kept for searches that outlast an ordinary site.
-_PASSES_BEFORE_SKIPPING = 12
+_PASSES_BEFORE_SKIPPING = 6
 
 
 def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
@@ -97,13 +97,15 @@ def hop_distances(edges: DataFrame, starts: DataFrame) -> DataFrame:
     with scratch_tables(edges.sparkSession) as keep:
         edges = keep(edges.select("source", "target", F.lit(1).alias("length")))
         reached = keep(starts.select("node", F.lit(0).alias("hops"), F.lit(True).alias("improved")))
+        settled = reached.limit(0)
         for passes in count():
             if reached.filter("improved").isEmpty():
                 break
             if passes == _PASSES_BEFORE_SKIPPING:
                 # Up to here every edge has length one, so the distances found are final.
-                edges = edges.join(reached, F.col("target") == F.col("node"), "left_anti")
+                edges = keep(edges.join(reached, F.col("target") == F.col("node"), "left_anti"))
+                settled, reached = reached.filter(~F.col("improved")), reached.filter("improved")
             if passes >= _PASSES_BEFORE_SKIPPING:
                 edges = keep(_skip_chains(edges, reached))
             reached = keep(_one_hop_further(edges, reached))
-        return checkpoint(reached.drop("improved"))
+        return checkpoint(settled.union(reached).drop("improved"))

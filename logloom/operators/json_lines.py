@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
 from logloom.functions import json_values
+from logloom.functions.evaluation import computed_once
 from logloom.operators.cleaning import enrich_access_logs
 from logloom.schemas import ACCESS_LOGS
 
@@ -20,11 +21,6 @@ _INTEGER_FIELDS = [field.name for field in ACCESS_LOGS.fields if field.dataType
 _TEXT_FIELDS = [name for name in ACCESS_LOGS.names if name not in _INTEGER_FIELDS]
 
 
-def _computed_once(value: Column) -> Column:
-    """Keep Spark from copying a costly expression into every filter and column that uses it."""
-    return F.explode(F.array(value))
-
-
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add the six access log columns and ``reason``, which is null for a good line.
 
@@ -37,7 +33,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     reason = F.when(fields.isNull(), F.when(line.rlike(r"\S"), NOT_AN_OBJECT).otherwise(BLANK))
     for name in _INTEGER_FIELDS:
         reason = reason.when(fields[name].isNotNull() & values[name].isNull(), BAD_INTEGER)
-    parsed = lines.withColumn("fields", _computed_once(json_values.parse_fields(line, ACCESS_LOGS.names)))
+    parsed = lines.withColumn("fields", computed_once(json_values.parse_fields(line, ACCESS_LOGS.names)))
     return parsed.select(
         *lines.columns, *[values[name].alias(name) for name in ACCESS_LOGS.names], reason.alias("reason")
     )
@@ -58,7 +54,7 @@ def field_profile(lines: DataFrame) -> DataFrame:
     # Read backwards, the first occurrence of a repeated name is the one that counts.
     backwards = F.reverse(json_values.parse_entries(F.col("raw_line")))
     return (
-        lines.select("file_path", _computed_once(backwards).alias("entries"))
+        lines.select("file_path", computed_once(backwards).alias("entries"))
         .withColumn("names", F.col("entries.key"))
         .select("file_path", "names", F.posexplode("entries").alias("index", "entry"))
         .filter(F.array_position("names", F.col("entry.key")) == F.col("index") + 1)

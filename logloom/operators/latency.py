@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from logloom.functions import classify
+from logloom.functions.evaluation import computed_once
 from logloom.functions.measures import beyond_deviations, mean_above, spread, spread_mean, spread_stddev, wide
 from logloom.functions.times import HOUR, MICROS, epoch_micros, floor_to, from_epoch_micros
 from logloom.operators.sliced import BEFORE_HERE, SLICE_SECONDS, UP_TO_HERE
@@ -81,7 +82,7 @@ def response_outliers(silver: DataFrame, deviations: float = 3) -> DataFrame:
     duration = F.col("response_time_ms")
     z_score = F.try_divide(duration - spread_mean(F.col("site")), spread_stddev(F.col("site")))
     return (
-        silver.select("*", F.explode(F.array(site)).alias("site"))
+        silver.withColumn("site", computed_once(site))
         .filter(beyond_deviations(duration, F.col("site"), deviations))
         .select("log_id", "ip_address", "timestamp", "endpoint", "response_time_ms", z_score.alias("z_score"))
     )

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import re
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logloom.functions import classify
@@ -10,7 +12,7 @@ from logloom.functions.measures import percent
 from logloom.functions.text import route_template
 from logloom.operators.tallies import LATENCY, avg_response_time, rate, tally, total_requests
 
-# Up to this many routes are matched by one expression; more are matched by joins.
+# Up to this many routes are matched by one pattern; more are matched by joins.
 MAX_INLINED_ROUTES = 128
 
 
@@ -32,33 +34,32 @@ def route_template_stats(silver: DataFrame) -> DataFrame:
     )
 
 
+def _with_route_of_many(requests: DataFrame, routes: DataFrame) -> DataFrame:
+    """Join once per prefix length, shortest first, so that a longer match replaces a shorter one."""
+    by_length = routes.select(F.length("path_prefix").alias("length"), F.struct("*").alias("candidate"))
+    routed = requests.withColumn("route", F.lit(None).cast(routes.schema.simpleString()))
+    for length in sorted(row.length for row in by_length.select("length").distinct().collect()):
+        candidates = by_length.filter(F.col("length") == length).select("candidate")
+        routed = (
+            routed.join(candidates, F.col("endpoint").substr(1, length) == F.col("candidate.path_prefix"), "left")
+            .withColumn("route", F.coalesce("candidate", "route"))
+            .drop("candidate")
+        )
+    return routed.select(*requests.columns, "route.*")
+
+
 def with_route(requests: DataFrame, routes: DataFrame, max_inlined: int = MAX_INLINED_ROUTES) -> DataFrame:
     """Add the columns of the route with the longest ``path_prefix`` that starts the endpoint.
 
-    They are null where no route matches. ``requests`` may be a stream. A route table of checked,
-    small size becomes an expression. A larger one is joined once per prefix length, and Spark
-    broadcasts or shuffles each of those parts according to its size.
+    They are null where no route matches. ``requests`` may be a stream, which has to be restarted
+    when the prefixes change. A route table that proves small is matched by one pattern and broadcast.
     """
-    endpoint, route_type = F.col("endpoint"), routes.schema.simpleString()
-    no_route = F.lit(None).cast(route_type)
-    few = routes.take(max_inlined + 1)
-    if len(few) <= max_inlined:
-        matches = [
-            F.when(endpoint.startswith(route.path_prefix), F.struct(*map(F.lit, route)).cast(route_type))
-            for route in sorted(few, key=lambda route: -len(route.path_prefix))
-        ]
-        routed = requests.withColumn("route", F.coalesce(*matches, no_route))
-    else:
-        by_length = routes.select(F.length("path_prefix").alias("length"), F.struct("*").alias("candidate"))
-        routed = requests.withColumn("route", no_route)
-        for length in sorted(row.length for row in by_length.select("length").distinct().collect()):
-            candidates = by_length.filter(F.col("length") == length).select("candidate")
-            routed = (
-                routed.join(candidates, endpoint.substr(1, length) == F.col("candidate.path_prefix"), "left")
-                .withColumn("route", F.coalesce("candidate", "route"))
-                .drop("candidate")
-            )
-    return routed.select(*requests.columns, "route.*")
+    prefixes = [route.path_prefix for route in routes.select("path_prefix").take(max_inlined + 1)]
+    if len(prefixes) > max_inlined:
+        return _with_route_of_many(requests, routes)
+    longest_first = "|".join(re.escape(prefix) for prefix in sorted(prefixes, key=len, reverse=True))
+    matched = F.regexp_extract("endpoint", rf"\A({longest_first})", 1)
+    return requests.join(F.broadcast(routes), matched == F.col("path_prefix"), "left")
 
 
 def service_slo_report(silver: DataFrame, routes: DataFrame) -> DataFrame:
@@ -81,3 +82,22 @@ def service_slo_report(silver: DataFrame, routes: DataFrame) -> DataFrame:
         .fillna(0, ["total_requests", "error_count"])
         .withColumn("within_slo_pct", F.when(F.col("slo_ms").isNotNull(), F.col("within_slo_pct")))
     )
+
+
+def error_budget(silver: DataFrame, routes: DataFrame, allowed_pct: float = 1, period_days: int = 28) -> DataFrame:
+    """Each service's days against an objective that allows ``allowed_pct`` server errors.
+
+    ``burn_rate`` is the day's error rate as a multiple of the allowed one. ``budget_left_pct`` is what
+    remains of the errors allowed in the ``period_days`` up to that day, and is negative once overspent.
+    """
+    requests, errors = F.col("n_requests"), F.col("n_server_errors")
+    period = Window.partitionBy("service").orderBy(F.unix_date("date")).rangeBetween(1 - period_days, 0)
+    spent = percent(F.sum(errors).over(period), F.sum(requests).over(period)) / allowed_pct
+    return tally(with_route(silver, routes), ["service", "date"], "n_server_errors").select(
+        "service",
+        "date",
+        total_requests(),
+        errors.alias("error_count"),
+        (rate("n_server_errors") / allowed_pct).alias("burn_rate"),
+        ((1 - spent) * 100).alias("budget_left_pct"),
+    )

@@ -1,14 +1,15 @@
-"""Spotting abusive addresses in silver rows, and the networks and rings they belong to."""
+"""Spotting abusive addresses in silver rows, and the rings they belong to."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logloom.functions import classify
 from logloom.functions.measures import percent, rate_at_least
-from logloom.functions.text import ipv4_number
-from logloom.functions.times import MICROS, MINUTE, epoch_micros, from_epoch_micros
+from logloom.functions.times import DAY, MICROS, MINUTE, epoch_micros, from_epoch_micros, time_slice
 from logloom.operators.graphs import connected_components
 from logloom.operators.sliced import (
     BEFORE_HERE,
@@ -20,14 +21,9 @@ from logloom.operators.sliced import (
     within_slice,
 )
 from logloom.operators.tallies import rate, request_count, tally
+from logloom.operators.visits import VISITOR
 from logloom.workspace import checkpoint
 
-NOT_FOUND = 404
-
-# Address ranges are indexed on grids whose cells span 2 to the power of these many addresses.
-_GRID_BITS = (0, 8, 16, 24)
-_LAST_IPV4 = 2**32 - 1
-
 
 def suspicious_ips(silver: DataFrame, more_than: int = 50, error_pct: float = 20) -> DataFrame:
     """Addresses with more than so many requests, at least ``error_pct`` of them errors."""
@@ -44,6 +40,46 @@ def suspicious_ips(silver: DataFrame, more_than: int = 50, error_pct: float = 20
     )
 
 
+def latest_verdicts(reviews: DataFrame) -> DataFrame:
+    """Each address's latest decided verdict as ``label``, with its ``reviewed_at``."""
+    latest = F.max(F.struct("reviewed_at", "review_id", "is_abusive"))
+    return (
+        reviews.filter(F.col("is_abusive").isNotNull())
+        .groupBy("ip_address")
+        .agg(latest["is_abusive"].alias("label"), latest["reviewed_at"].alias("reviewed_at"))
+    )
+
+
+def suspicion_thresholds(
+    silver: DataFrame,
+    reviews: DataFrame,
+    request_limits: Sequence[int] = (0, 10, 20, 50, 100),
+    error_pcts: Sequence[int] = (5, 10, 20, 35, 50),
+) -> DataFrame:
+    """How well :func:`suspicious_ips` agrees with the analysts' verdicts under each pair of limits.
+
+    Only addresses with both requests and a verdict count. All pairs are tried in a single pass.
+    """
+    flagged = (F.col("n_requests") > F.col("more_than")) & (
+        F.col("n_errors") * 100 >= F.col("n_requests") * F.col("error_pct")
+    )
+    caught, abusive = F.count_if(flagged & F.col("label")), F.count_if("label")
+    return (
+        tally(silver, ["ip_address"], "n_errors")
+        .join(latest_verdicts(reviews), "ip_address")
+        .withColumn("more_than", F.explode(F.lit(list(request_limits))))
+        .withColumn("error_pct", F.explode(F.lit(list(error_pcts))))
+        .groupBy("more_than", "error_pct")
+        .agg(
+            F.count_if(flagged).alias("flagged_ips"),
+            caught.alias("caught_ips"),
+            abusive.alias("abusive_ips"),
+            percent(caught, F.count_if(flagged)).alias("precision_pct"),
+            percent(caught, abusive).alias("recall_pct"),
+        )
+    )
+
+
 def top_ips_per_country(silver: DataFrame, top: int = 3) -> DataFrame:
     """Each country's most active addresses; ties go to the smaller address.
 
@@ -62,7 +98,8 @@ def top_ips_per_country(silver: DataFrame, top: int = 3) -> DataFrame:
 def bandwidth_concentration(silver: DataFrame) -> DataFrame:
     """Rank all addresses by bytes served, with the cumulative share of the bandwidth."""
     order = [F.desc("total_bytes"), "ip_address"]
-    addresses = silver.filter(F.col("bytes_sent") > 0).groupBy("ip_address").agg(F.sum("bytes_sent").alias("total_bytes"))
+    served = silver.filter(F.col("bytes_sent") > 0)
+    addresses = served.groupBy("ip_address").agg(F.sum("bytes_sent").alias("total_bytes"))
     ranked = with_running_totals(
         checkpoint(in_ranges(addresses, order)), [], order, ip_rank=F.lit(1), served=F.col("total_bytes")
     )
@@ -149,49 +186,37 @@ def client_error_streaks(silver: DataFrame, at_least: int = 10) -> DataFrame:
     )
 
 
-def _ranges_by_cell(networks: DataFrame) -> DataFrame:
-    """List each distinct range under the at most 257 cells it touches on the grid of its size."""
-    first, last = F.greatest("range_start", F.lit(0)), F.least("range_end", F.lit(_LAST_IPV4))
-    bits = F.greatest(*[F.when(last - first + 1 >= 2**size, size) for size in _GRID_BITS])
-    cells = F.sequence(*[F.call_function("shiftright", end, F.col("bits")) for end in (first, last)])
-    return (
-        networks.filter(first <= last)
-        .groupBy("range_start", "range_end")
-        .agg(F.min("network_id").alias("network_id"))
-        .withColumn("bits", bits)
-        .withColumn("cell", F.explode(cells))
-    )
-
-
-def network_traffic(silver: DataFrame, networks: DataFrame) -> DataFrame:
-    """Requests, addresses and errors per owning network; one row of nulls holds the unowned rest.
+def polling_clients(
+    silver: DataFrame,
+    pause_range_seconds: tuple[int, int] = (5, 10 * MINUTE),
+    min_pauses: int = 20,
+    tolerance_pct: int = 10,
+    regular_pct: float = 50,
+) -> DataFrame:
+    """Visitors that call by the clock, which gives a script away whatever its user agent says.
 
-    An address belongs to the narrowest range that includes it. The range lookup is an equi-join on
-    grid cells, made once per distinct address.
+    Pauses are taken in whole seconds. Only those in the given range count, since shorter ones belong
+    to one page view and longer ones to another visit. A visitor is listed if at least ``regular_pct``
+    of them lie within ``tolerance_pct`` of their median, the ``interval_seconds``.
     """
-    number = F.col("number")
-    cells = F.array(*[
-        F.struct(F.lit(bits).alias("bits"), F.shiftright(number, bits).alias("cell")) for bits in _GRID_BITS
-    ])
-    probes = (
-        tally(silver, ["ip_address"], "n_errors")
-        .withColumn("number", ipv4_number(F.col("ip_address")))
-        .select("*", F.inline_outer(F.when(number.isNotNull(), cells)))
+    at, pause, count, interval = F.col("at"), F.col("pause"), F.col("count"), F.col("interval_seconds")
+    shortest, longest = pause_range_seconds
+    active_seconds = silver.select(*VISITOR, time_slice(F.col("timestamp"), 1).alias("at")).distinct()
+    histogram = (
+        in_time_slices(active_seconds, longest, slice_seconds=DAY)
+        .withColumn("pause", (at - F.lag(at).over(within_slice(VISITOR).orderBy(at))) / MICROS)
+        .filter(~F.col("in_margin") & pause.between(shortest, longest))
+        .groupBy(*VISITOR, pause)
+        .count()
     )
-    width = F.col("range_end").cast("decimal(20,0)") - F.col("range_start")
-    fit = F.when(number.between(F.col("range_start"), F.col("range_end")), F.struct(width, "network_id"))
+    on_time = F.abs(pause - interval) * 100 <= interval * tolerance_pct
+    regular, pauses = F.col("regular"), F.col("pause_count")
     return (
-        probes.join(_ranges_by_cell(networks), ["bits", "cell"], "left")
-        .groupBy("ip_address", "n_requests", "n_errors")
-        .agg(F.min(fit)["network_id"].alias("network_id"))
-        .groupBy("network_id")
-        .agg(
-            F.sum("n_requests").alias("total_requests"),
-            F.count("*").alias("distinct_ips"),
-            F.sum("n_errors").alias("error_count"),
-        )
-        .join(networks, "network_id", "left")
-        .select("network_id", "network_name", "network_kind", "total_requests", "distinct_ips", "error_count")
+        histogram.withColumn("interval_seconds", F.percentile(pause, 0.5, count).over(Window.partitionBy(*VISITOR)))
+        .groupBy(*VISITOR, interval)
+        .agg(F.sum(count).alias("pause_count"), F.sum(F.when(on_time, count).otherwise(0)).alias("regular"))
+        .filter((pauses >= min_pauses) & rate_at_least(regular, pauses, regular_pct))
+        .select(*VISITOR, interval, pauses, percent(regular, pauses).alias("regular_pct"))
     )
 
 
@@ -204,8 +229,8 @@ def scanner_rings(silver: DataFrame, max_probers: int = 10) -> DataFrame:
     """
     status = F.col("status_code")
     answers = (
-        silver.filter((status < classify.FIRST_CLIENT_ERROR) | (status == NOT_FOUND))
-        .select("endpoint", F.when(status == NOT_FOUND, F.col("ip_address")).alias("prober"))
+        silver.filter((status < classify.FIRST_CLIENT_ERROR) | (status == classify.NOT_FOUND))
+        .select("endpoint", F.when(status == classify.NOT_FOUND, F.col("ip_address")).alias("prober"))
         .distinct()
     )
     links = (

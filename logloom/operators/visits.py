@@ -1,4 +1,4 @@
-"""What visitors do over time: sessions, moves between endpoints, funnels and retries.
+"""What visitors do over time: sessions, funnels and retries.
 
 A visitor is a pair of address and user agent. One visitor may cause a large part of all traffic,
 so requests are only ever put in order within a slice (see ``sliced``).
@@ -8,23 +8,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logloom.functions import classify
 from logloom.functions.measures import percent
-from logloom.functions.times import MICROS, MINUTE, epoch_micros, seconds, time_slice
-from logloom.operators.graphs import hop_distances
-from logloom.operators.page_rank import page_rank
-from logloom.operators.sliced import (
-    BEFORE_HERE,
-    SLICE_SECONDS,
-    in_ranges,
-    in_time_slices,
-    with_group_totals,
-    within_slice,
-)
-from logloom.workspace import checkpoint
+from logloom.functions.text import route_template
+from logloom.functions.times import MICROS, MINUTE, epoch_micros, seconds, seconds_between, time_slice
+from logloom.operators.sliced import BEFORE_HERE, SLICE_SECONDS, in_time_slices, within_slice
 
 VISITOR = ("ip_address", "user_agent")
 REQUEST_ORDER = ("timestamp", "log_id", "endpoint")
@@ -90,67 +81,22 @@ def visitor_sessions(silver: DataFrame, max_pause_seconds: int = MAX_PAUSE_SECON
     )
 
 
-def _move_target(in_order: WindowSpec, max_pause_seconds: int) -> Column:
-    """The endpoint of the next request, if it is another one and follows within the pause."""
-    endpoint, time = (F.lead(name).over(in_order) for name in ("endpoint", "timestamp"))
-    return F.when((endpoint != F.col("endpoint")) & (time - F.col("timestamp") <= seconds(max_pause_seconds)), endpoint)
-
-
-def moves(silver: DataFrame, max_pause_seconds: int = MAX_PAUSE_SECONDS) -> DataFrame:
-    """How often (``weight``) visitors went straight from one endpoint (``source``) to another (``target``).
-
-    One pass counts the moves within the slices and keeps each visitor's first and last request of
-    a slice apart. Those few rows then give the moves from slice to slice.
-    """
-    requests = in_ranges(silver.select(*VISITOR, *REQUEST_ORDER), [*VISITOR, *REQUEST_ORDER])
-    in_slice = within_slice(VISITOR).orderBy(*REQUEST_ORDER)
-    border = F.when(F.col("is_first") | F.col("is_last"), F.struct(*VISITOR, "timestamp", "slice", "is_last"))
-    within = checkpoint(
-        requests.withColumns({
-            "target": _move_target(in_slice, max_pause_seconds),
-            "is_first": F.lag("timestamp").over(in_slice).isNull(),
-            "is_last": F.lead("timestamp").over(in_slice).isNull(),
-        })
-        .groupBy("endpoint", "target", border.alias("border"))
-        .count()
-    )
-    across_slices = Window.partitionBy(*VISITOR).orderBy("slice", "is_last")
-    across = (
-        within.filter(F.col("border").isNotNull())
-        .select("endpoint", "count", "border.*")
-        .withColumn("target", _move_target(across_slices, max_pause_seconds))
-        .filter("is_last")
-    )
+def landing_pages(silver: DataFrame) -> DataFrame:
+    """The visits that begin on each route: how many end there and then, meet an error, and how long they last."""
+    visits, length = F.count("*"), seconds_between(F.col("session_start"), F.col("session_end"))
     return (
-        within.unionByName(across, allowMissingColumns=True)
-        .filter(F.col("target").isNotNull())
-        .groupBy(F.col("endpoint").alias("source"), "target")
-        .agg(F.sum("count").alias("weight"))
-    )
-
-
-def endpoint_transitions(silver: DataFrame) -> DataFrame:
-    """Where visitors go next from each endpoint, as counts and as shares of its departures."""
-    return with_group_totals(checkpoint(moves(silver)), ["source"], "target", departures=F.sum("weight")).select(
-        F.col("source").alias("from_endpoint"),
-        F.col("target").alias("to_endpoint"),
-        F.col("weight").alias("move_count"),
-        percent(F.col("weight"), F.col("departures")).alias("share_pct"),
+        visitor_sessions(silver)
+        .groupBy(route_template(F.col("entry_endpoint")).alias("route"))
+        .agg(
+            visits.alias("visits"),
+            percent(F.count_if(F.col("request_count") == 1), visits).alias("bounce_pct"),
+            percent(F.count_if(F.col("error_count") > 0), visits).alias("with_errors_pct"),
+            F.avg("request_count").alias("avg_requests"),
+            (F.sum(length).cast("double") / visits).alias("avg_seconds"),
+        )
     )
 
 
-def endpoint_rank(silver: DataFrame) -> DataFrame:
-    """How central each endpoint is to visitors' paths: its PageRank over the observed moves."""
-    return page_rank(moves(silver)).withColumnRenamed("node", "endpoint")
-
-
-def click_depth(silver: DataFrame, front_page: str = "/") -> DataFrame:
-    """The fewest observed moves from the front page to each endpoint; null if it is never reached."""
-    endpoints = silver.select(F.col("endpoint").alias("node")).distinct()
-    depths = hop_distances(moves(silver), endpoints.filter(F.col("node") == front_page))
-    return endpoints.join(depths, "node", "left").toDF("endpoint", "depth")
-
-
 def funnel(
     silver: DataFrame, steps: Sequence[str] = PURCHASE_STEPS, slice_seconds: int = SLICE_SECONDS
 ) -> DataFrame:

@@ -27,9 +27,12 @@ def ingest_month(spark: SparkSession, archive: str, year: int, month: int, bad_l
 
     Bad lines never stop the job. Unless blank, they are stored unchanged at ``bad_lines_path``.
     """
-    lines = json_lines.parse_lines(json_archive.read_month(spark, archive, year, month))
-    storage.write_table(lines.filter(F.col("reason") != json_lines.BLANK).select("raw_line", "reason"), bad_lines_path)
-    return lines.filter(F.col("reason").isNull()).select(*schemas.ACCESS_LOGS.names)
+    reason = F.col("reason")
+    parsed = json_lines.parse_lines(json_archive.read_month(spark, archive, year, month))
+    # Parsing costs far more than keeping its outcome, for which only the bad lines need their text.
+    lines = checkpoint(parsed.withColumn("raw_line", F.when(reason.isNotNull(), F.col("raw_line"))))
+    storage.write_table(lines.filter(reason != json_lines.BLANK).select("raw_line", "reason"), bad_lines_path)
+    return lines.filter(reason.isNull()).select(*schemas.ACCESS_LOGS.names)
 
 
 def _requests_of(cleaned: DataFrame) -> DataFrame:

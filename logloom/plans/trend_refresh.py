@@ -105,9 +105,10 @@ class DailyTrend:
         return pending
 
     def _record(self, deliveries: DataFrame) -> None:
-        counted = deliveries.select("log_id", "load", "received_at", "delivery_id", "date", "status_code", "response_time_ms")
-        winners = latest_deliveries(counted, keys=["log_id", "load"])
-        storage.replace_partitions(tally(winners, ["log_id", "load", "date"], *_MEASURES), self._ledger_path, ["load"])
+        keys = ["log_id", "load"]
+        counted = deliveries.select(*keys, "received_at", "delivery_id", "date", "status_code", "response_time_ms")
+        requests = tally(latest_deliveries(counted, keys), [*keys, "date"], *_MEASURES)
+        storage.replace_partitions(requests, self._ledger_path, ["load"])
 
     def _apply(self, changes: DataFrame, load: date) -> None:
         affected = self._table.read().join(changes, "date", "left_semi")

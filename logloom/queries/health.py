@@ -6,9 +6,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logloom.operators import anomalies, latency
+from logloom.operators import anomalies, changes, hotspots, incidents, latency, routes
 from logloom.plans.medallion import offer_to_sql
-from logloom.queries.inputs import LOG_COLUMNS_SQL, SERVER_ERRORS_SQL, SILVER_SQL, silver
+from logloom.queries.inputs import LOG_COLUMNS_SQL, ROUTE_SQL, SERVER_ERRORS_SQL, SERVICE_SQL, SILVER_SQL, silver
+from logloom.sources.tables import load
 
 
 def anomalies_2sigma(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +73,7 @@ QUALIFY request_count > usual_count + 2 * stddev_samp(request_count) OVER same_h
 
 def error_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consecutive hours of high server error rates, joined into incidents."""
-    return anomalies.error_incidents(silver(spark, data_dir))
+    return incidents.error_incidents(silver(spark, data_dir))
 
 
 ERROR_INCIDENTS_SQL = f"""
@@ -89,9 +90,39 @@ SELECT endpoint_type, started_at, max(began) + INTERVAL 1 HOUR AS ended_at, sum(
 FROM runs GROUP BY endpoint_type, started_at"""
 
 
+def incident_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many addresses each incident hit and which route failed most, for the post-mortem."""
+    return incidents.incident_impact(silver(spark, data_dir))
+
+
+INCIDENT_IMPACT_SQL = f"""
+WITH errors AS (
+    SELECT endpoint_type, started_at, ip_address, {ROUTE_SQL} AS route
+    FROM {SILVER_SQL} JOIN ({ERROR_INCIDENTS_SQL}) USING (endpoint_type)
+    WHERE status_category = 'SERVER_ERROR' AND "timestamp" >= started_at AND "timestamp" < ended_at)
+SELECT endpoint_type, started_at, count(*) AS error_count, count(DISTINCT ip_address) AS affected_ips,
+       count(DISTINCT route) AS failing_routes, first(route ORDER BY n DESC, route) AS worst_route,
+       max(n) AS worst_route_errors
+FROM (SELECT *, count(*) OVER (PARTITION BY endpoint_type, started_at, route) AS n FROM errors) GROUP BY ALL"""
+
+
+def error_budget(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How fast each service uses up the 1 percent of server errors that it is allowed in 28 days."""
+    return routes.error_budget(silver(spark, data_dir), load(spark, data_dir, "site_routes"))
+
+
+ERROR_BUDGET_SQL = f"""
+WITH days AS (
+    SELECT service, date, count(*) AS total_requests, {SERVER_ERRORS_SQL} AS error_count
+    FROM (SELECT *, {SERVICE_SQL} AS service FROM {SILVER_SQL}) GROUP BY service, date)
+SELECT *, 100 * error_count / total_requests AS burn_rate,
+       100 - 10000 * sum(error_count) OVER period / sum(total_requests) OVER period AS budget_left_pct
+FROM days WINDOW period AS (PARTITION BY service ORDER BY date RANGE INTERVAL 27 DAYS PRECEDING)"""
+
+
 def error_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The simplest combinations of day, country, endpoint and agent that explain server errors."""
-    return anomalies.error_hotspots(silver(spark, data_dir))
+    return hotspots.error_hotspots(silver(spark, data_dir))
 
 
 ERROR_HOTSPOTS_SQL = f"""
@@ -127,6 +158,23 @@ GROUP BY days.endpoint, days.date, days.n, days.ms
 HAVING days.n >= 5 AND sum(past.n) >= 5 AND days.ms * sum(past.n) > 3 * sum(past.ms) * days.n"""
 
 
+def latency_change_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why the site is slower or faster than a week ago: each service's speed, or its share of traffic."""
+    return changes.latency_change_causes(silver(spark, data_dir), load(spark, data_dir, "site_routes"))
+
+
+LATENCY_CHANGE_CAUSES_SQL = f"""
+WITH timed AS (SELECT date, {SERVICE_SQL} AS service, response_time_ms AS ms FROM {SILVER_SQL} WHERE ms IS NOT NULL),
+sides AS (SELECT * FROM timed UNION ALL BY NAME SELECT date + 7 AS date, service, ms AS past_ms FROM timed),
+site AS (
+    SELECT date, count(ms) AS n, count(past_ms) AS past_n, avg(past_ms) AS past_mean
+    FROM sides GROUP BY date HAVING n > 0 AND past_n > 0)
+SELECT date, service, avg(ms) AS avg_response_time, avg(past_ms) AS earlier_response_time,
+       count(ms) / n * coalesce(avg(ms) - avg(past_ms), 0) AS speed_effect_ms,
+       (count(ms) / n - count(past_ms) / past_n) * (coalesce(avg(past_ms), avg(ms)) - past_mean) AS mix_effect_ms
+FROM sides JOIN site USING (date) GROUP BY date, service, n, past_n, past_mean"""
+
+
 def latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact median and tail latency, and the fast, normal and slow mix, per day and endpoint type."""
     return latency.latency_percentiles(silver(spark, data_dir))

@@ -31,6 +31,14 @@ LOG_COLUMNS_SQL = (
     'log_id, ip_address, "timestamp", endpoint, status_code, response_time_ms, user_agent, country, bytes_sent'
 )
 
+ROUTE_SQL = """
+    array_to_string(list_transform(string_split(regexp_extract(endpoint, '^[^?#]*'), '/'),
+        lambda part: CASE WHEN regexp_full_match(part, '[0-9]+') THEN '{id}' ELSE part END), '/')"""
+
+SERVICE_SQL = "(SELECT arg_max(service, length(path_prefix)) FROM site_routes WHERE starts_with(endpoint, path_prefix))"
+
+AGENT_FAMILY_SQL = "nullif(regexp_extract(user_agent, '^ *([^/ ]*)', 1), '')"
+
 # Aggregates over cleaned rows of either feed.
 SUCCESSES_SQL = "count(*) FILTER (status_code < 300)"
 CLIENT_ERRORS_SQL = "count(*) FILTER (status_code BETWEEN 400 AND 499)"

@@ -9,14 +9,16 @@ from logloom.queries.inputs import (
     CLIENT_ERRORS_SQL,
     DELIVERED_SILVER_SQL,
     SERVER_ERRORS_SQL,
+    SERVICE_SQL,
     SILVER_SQL,
     clean_access_sql,
+    silver,
 )
 from logloom.queries.visits import with_session_start_sql
 from logloom.sources.tables import load, load_stream
 from logloom.streaming.ingest import JsonIngest, SilverIngest
 from logloom.streaming.keyed import AddressWatchlist, CurrentRequests, LiveSessions
-from logloom.streaming.windows import ErrorAlerts, HourlyTraffic
+from logloom.streaming.windows import ErrorAlerts, HourlyTraffic, SpikeAlerts
 from logloom.workspace import new_run_folder
 
 _TIMELY_SQL = f"""(
@@ -76,15 +78,30 @@ def stream_error_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 STREAM_ERROR_ALERTS_SQL = f"""
 WITH requests AS (
-    SELECT status_code,
-           (SELECT arg_max(service, length(path_prefix)) FROM site_routes
-            WHERE starts_with(endpoint, path_prefix)) AS service,
+    SELECT status_code, {SERVICE_SQL} AS service,
            time_bucket(INTERVAL 15 MINUTE, "timestamp") - to_minutes(unnest([0, 15, 30, 45])) AS window_start
     FROM {_TIMELY_SQL})
 SELECT window_start, service, count(*) AS request_count, {SERVER_ERRORS_SQL} AS error_count
 FROM requests GROUP BY window_start, service HAVING 20 * error_count > request_count"""
 
 
+def stream_traffic_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live alerts for hours with far more requests than the stored web logs lead one to expect."""
+    job = SpikeAlerts(spark, new_run_folder(spark, "live-spikes"), silver(spark, data_dir))
+    return job.catch_up(load_stream(spark, data_dir, "log_deliveries"))
+
+
+STREAM_TRAFFIC_SPIKES_SQL = f"""
+WITH usual AS (
+    SELECT hour_of_day, avg(n) AS usual_count, stddev_samp(n) AS deviation
+    FROM (SELECT date, hour_of_day, count(*) AS n FROM {SILVER_SQL} GROUP BY ALL) GROUP BY ALL),
+live AS (
+    SELECT date_trunc('hour', "timestamp") AS window_start, hour_of_day, count(*) AS request_count
+    FROM {_TIMELY_SQL} GROUP BY ALL)
+SELECT window_start, request_count, usual_count FROM live JOIN usual USING (hour_of_day)
+WHERE request_count > usual_count + 2 * deviation + 1e-9"""
+
+
 def stream_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visitor sessions built from the live feed while its requests arrive out of order."""
     job = LiveSessions(spark, new_run_folder(spark, "live-sessions"))

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logloom import schemas
-from logloom.operators import cleaning, quality
+from logloom.operators import changes, cleaning, quality
 from logloom.plans.medallion import quarantine
-from logloom.queries.inputs import CLEAN_ACCESS_SQL, PARSED_TIME_SQL, SILVER_SQL, silver
+from logloom.queries.inputs import AGENT_FAMILY_SQL, CLEAN_ACCESS_SQL, PARSED_TIME_SQL, SILVER_SQL, silver
 from logloom.sources.tables import load, load_unchecked
 from logloom.workspace import new_run_folder
 
@@ -132,6 +132,30 @@ FROM (SELECT country, lag("timestamp") OVER (PARTITION BY country ORDER BY "time
 WHERE gap_seconds > 3600"""
 
 
+def feed_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each day's statuses, countries and agents have moved from those of the week before."""
+    return changes.feed_drift(silver(spark, data_dir))
+
+
+FEED_DRIFT_SQL = f"""
+WITH seen AS (
+    SELECT date, unnest(['status_code', 'country', 'agent_family']) AS dimension,
+           unnest([status_code::VARCHAR, country, {AGENT_FAMILY_SQL}]) AS item
+    FROM {SILVER_SQL}),
+counts AS (
+    SELECT days.date, dimension, item, count(*) FILTER (seen.date = days.date) AS n,
+           count(*) FILTER (seen.date < days.date) AS past_n
+    FROM (SELECT DISTINCT date FROM seen) days JOIN seen ON days.date - seen.date BETWEEN 0 AND 7 GROUP BY 1, 2, 3),
+shares AS (
+    SELECT *, 100 * n / sum(n) OVER day AS pct, 100 * past_n / sum(past_n) OVER day AS past_pct,
+           n * sum(past_n) OVER day - past_n * sum(n) OVER day AS gain
+    FROM counts WINDOW day AS (PARTITION BY date, dimension) QUALIFY sum(past_n) OVER day > 0)
+SELECT date, dimension, (sum(n) OVER day)::BIGINT AS total_requests, sum(abs(pct - past_pct)) OVER day / 2 AS drift_pct,
+       item AS risen_value, pct AS share_pct, past_pct AS earlier_share_pct
+FROM shares WINDOW day AS (PARTITION BY date, dimension)
+QUALIFY row_number() OVER (PARTITION BY date, dimension ORDER BY gain DESC, item NULLS FIRST) = 1"""
+
+
 def delivery_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late the live feed's rows arrive, hour by hour, to decide how long streams must wait."""
     return quality.delivery_lateness(load(spark, data_dir, "log_deliveries"))

@@ -5,7 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from logloom.operators import gold, routes, trends
-from logloom.queries.inputs import ERRORS_SQL, SERVER_ERRORS_SQL, SILVER_SQL, SUCCESSES_SQL, silver
+from logloom.queries.inputs import (
+    AGENT_FAMILY_SQL,
+    ERRORS_SQL,
+    ROUTE_SQL,
+    SERVER_ERRORS_SQL,
+    SILVER_SQL,
+    SUCCESSES_SQL,
+    silver,
+)
 from logloom.sources.tables import load
 
 
@@ -105,7 +113,7 @@ def agent_families(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 AGENT_FAMILIES_SQL = f"""
-SELECT nullif(regexp_extract(user_agent, '^ *([^/ ]*)', 1), '') AS agent_family, is_bot, count(*) AS total_requests,
+SELECT {AGENT_FAMILY_SQL} AS agent_family, is_bot, count(*) AS total_requests,
        count(DISTINCT ip_address) AS distinct_ips, sum(bytes_sent)::BIGINT AS total_bytes_sent
 FROM {SILVER_SQL} GROUP BY ALL"""
 
@@ -116,9 +124,7 @@ def route_template_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 ROUTE_TEMPLATE_STATS_SQL = f"""
-SELECT array_to_string(list_transform(string_split(regexp_extract(endpoint, '^[^?#]*'), '/'),
-           lambda part: CASE WHEN regexp_full_match(part, '[0-9]+') THEN '{{id}}' ELSE part END), '/') AS route,
-       count(*) AS total_requests, count(DISTINCT endpoint) AS distinct_endpoints,
+SELECT {ROUTE_SQL} AS route, count(*) AS total_requests, count(DISTINCT endpoint) AS distinct_endpoints,
        avg(response_time_ms) AS avg_response_time, 100 * {SERVER_ERRORS_SQL} / count(*) AS error_rate
 FROM {SILVER_SQL} GROUP BY route"""
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logloom.operators import security
+from logloom.operators import networks, security
 from logloom.queries.inputs import ERRORS_SQL, SILVER_SQL, silver
 from logloom.sources.tables import load
 
@@ -19,6 +19,28 @@ SELECT ip_address, count(*) AS request_count, {ERRORS_SQL} AS error_count, 100 *
 FROM {SILVER_SQL} GROUP BY ip_address HAVING request_count > 50 AND 5 * error_count >= request_count"""
 
 
+def suspicion_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision and recall of the suspicious-address rule under other limits, by the analysts' verdicts."""
+    return security.suspicion_thresholds(silver(spark, data_dir), load(spark, data_dir, "ip_reviews"))
+
+
+SUSPICION_THRESHOLDS_SQL = f"""
+WITH verdicts AS (
+    SELECT ip_address, last(is_abusive ORDER BY reviewed_at, review_id) AS abusive
+    FROM ip_reviews WHERE is_abusive IS NOT NULL GROUP BY ALL),
+judged AS (
+    SELECT abusive, count(*) AS n, {ERRORS_SQL} AS errors
+    FROM {SILVER_SQL} JOIN verdicts USING (ip_address) GROUP BY ip_address, abusive),
+limits AS (SELECT *, unnest([5, 10, 20, 35, 50]) AS error_pct FROM (SELECT unnest([0, 10, 20, 50, 100]) AS more_than)),
+outcomes AS (
+    SELECT more_than, error_pct, count(n) AS flagged_ips, count(*) FILTER (abusive) AS caught_ips,
+           (SELECT count(*) FROM judged WHERE abusive) AS abusive_ips
+    FROM limits LEFT JOIN judged ON n > more_than AND 100 * errors >= error_pct * n GROUP BY more_than, error_pct)
+SELECT *, 100 * caught_ips / nullif(flagged_ips, 0) AS precision_pct,
+       100 * caught_ips / nullif(abusive_ips, 0) AS recall_pct
+FROM outcomes WHERE EXISTS (FROM judged)"""
+
+
 def top_ip_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three most active addresses of every country."""
     return security.top_ips_per_country(silver(spark, data_dir))
@@ -76,9 +98,25 @@ SELECT ip_address, (row_number() OVER (PARTITION BY ip_address ORDER BY run))::I
 FROM refused GROUP BY ip_address, run HAVING count(*) >= 10"""
 
 
+def polling_clients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visitors that call at a fixed interval, and so are scripts whatever their user agent says."""
+    return security.polling_clients(silver(spark, data_dir))
+
+
+POLLING_CLIENTS_SQL = f"""
+WITH calls AS (SELECT ip_address, user_agent, epoch(date_trunc('second', "timestamp")) AS moment FROM {SILVER_SQL}),
+pauses AS (
+    SELECT *, moment - lag(moment) OVER (PARTITION BY ip_address, user_agent ORDER BY moment) AS pause
+    FROM calls QUALIFY pause BETWEEN 5 AND 600)
+SELECT ip_address, user_agent, interval_seconds, count(*) AS pause_count,
+       100 * count(*) FILTER (10 * abs(pause - interval_seconds) <= interval_seconds) / count(*) AS regular_pct
+FROM (SELECT *, median(pause) OVER (PARTITION BY ip_address, user_agent) AS interval_seconds FROM pauses)
+GROUP BY ip_address, user_agent, interval_seconds HAVING pause_count >= 20 AND regular_pct >= 50"""
+
+
 def network_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests and errors per network that owns the addresses, to find abusive ranges."""
-    return security.network_traffic(silver(spark, data_dir), load(spark, data_dir, "ip_networks"))
+    return networks.network_traffic(silver(spark, data_dir), load(spark, data_dir, "ip_networks"))
 
 
 NETWORK_TRAFFIC_SQL = f"""

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logloom.operators import visits
-from logloom.queries.inputs import ERRORS_SQL, SILVER_SQL, silver
+from logloom.operators import navigation, visits
+from logloom.queries.inputs import ERRORS_SQL, ROUTE_SQL, SILVER_SQL, silver
 
 _MOVES_SQL = f"""(
     SELECT lag(endpoint) OVER visit AS from_endpoint, endpoint AS to_endpoint FROM {SILVER_SQL}
@@ -35,9 +35,21 @@ SELECT ip_address, user_agent, session_start, max("timestamp") AS session_end,
 FROM {with_session_start_sql(SILVER_SQL)} GROUP BY ALL"""
 
 
+def landing_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The routes on which visits begin, with their bounce rate and the length of those visits."""
+    return visits.landing_pages(silver(spark, data_dir))
+
+
+LANDING_PAGES_SQL = f"""
+SELECT {ROUTE_SQL} AS route, count(*) AS visits, 100 * avg((request_count = 1)::INT) AS bounce_pct,
+       100 * avg((error_count > 0)::INT) AS with_errors_pct, avg(request_count) AS avg_requests,
+       avg(date_diff('microsecond', session_start, session_end)) / 1e6 AS avg_seconds
+FROM (SELECT *, entry_endpoint AS endpoint FROM ({VISITOR_SESSIONS_SQL})) GROUP BY route"""
+
+
 def endpoint_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where visitors go next from each endpoint."""
-    return visits.endpoint_transitions(silver(spark, data_dir))
+    return navigation.endpoint_transitions(silver(spark, data_dir))
 
 
 ENDPOINT_TRANSITIONS_SQL = f"""
@@ -46,14 +58,27 @@ SELECT from_endpoint, to_endpoint, count(*) AS move_count,
 FROM {_MOVES_SQL} GROUP BY from_endpoint, to_endpoint"""
 
 
+def broken_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The working pages from which visitors run into pages that do not exist."""
+    return navigation.broken_links(silver(spark, data_dir))
+
+
+BROKEN_LINKS_SQL = f"""
+WITH served AS (SELECT endpoint FROM {SILVER_SQL} WHERE status_code < 400)
+SELECT from_endpoint, to_endpoint AS missing_endpoint, count(*) AS move_count FROM {_MOVES_SQL}
+WHERE from_endpoint IN (FROM served)
+  AND to_endpoint IN (SELECT endpoint FROM {SILVER_SQL} WHERE status_code = 404 EXCEPT FROM served)
+GROUP BY ALL"""
+
+
 def endpoint_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """How central each endpoint is to visitors' paths, and so where failure hurts most."""
-    return visits.endpoint_rank(silver(spark, data_dir))
+    return navigation.endpoint_rank(silver(spark, data_dir))
 
 
 def click_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many observed steps separate each endpoint from the front page."""
-    return visits.click_depth(silver(spark, data_dir))
+    return navigation.click_depth(silver(spark, data_dir))
 
 
 CLICK_DEPTH_SQL = f"""

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from logloom.sources import files, storage
-from logloom.workspace import checkpoint
+from logloom.workspace import scratch_tables
 
 # Joins the stored rows of some keys and the changes to those keys into their new rows.
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
@@ -79,19 +79,20 @@ class PartitionedTable:
         """
         if not self._is_due(change_id):
             return
-        changes = checkpoint(changes)
-        changed_keys = changes.select(*[F.col(name).alias(f"changed_{name}") for name in keys])
-        same_key = [F.col(name).eqNullSafe(F.col(f"changed_{name}")) for name in keys]
         stored = self.read() if scope is None else self.read().filter(scope)
-
-        # Only the key columns are read table-wide; whole rows come from the touched partitions.
-        holding = checkpoint(stored.join(changed_keys, same_key, "left_semi").select(*self.partition_by).distinct())
-        if combine:
-            replaced = stored.filter(self._is_among(holding)).join(changed_keys, same_key, "left_semi")
-            changes = checkpoint(combine(replaced, changes))
-        touched = self._is_among(holding.union(changes.select(*self.partition_by)).distinct())
-        kept = stored.filter(touched).join(changed_keys, same_key, "left_anti")
-        self.replace_partitions(holding, kept.union(self._conform(changes)), change_id)
+        same_key = [F.col(name).eqNullSafe(F.col(f"changed_{name}")) for name in keys]
+        with scratch_tables(self.spark) as keep:
+            changes = keep(changes)
+            changed_keys = changes.select(*[F.col(name).alias(f"changed_{name}") for name in keys])
+
+            # Only the key columns are read table-wide; whole rows come from the touched partitions.
+            holding = keep(stored.join(changed_keys, same_key, "left_semi").select(*self.partition_by).distinct())
+            if combine:
+                replaced = stored.filter(self._is_among(holding)).join(changed_keys, same_key, "left_semi")
+                changes = keep(combine(replaced, changes))
+            touched = self._is_among(holding.union(changes.select(*self.partition_by)).distinct())
+            kept = stored.filter(touched).join(changed_keys, same_key, "left_anti")
+            self.replace_partitions(holding, kept.union(self._conform(changes)), change_id)
 
     def finish_interrupted_change(self) -> None:
         """Copy fully staged partitions into the table, if that has not been completed yet."""
@@ -100,6 +101,8 @@ class PartitionedTable:
             if not self.has_applied(change_id):
                 self._publish_staged()
                 self._mark_applied(change_id)
+            # The staged copy can be as large as the table, so it is not kept until the next change.
+            storage.write_table(storage.no_rows(self.spark, self.schema), self._staged)
 
     @property
     def _staged(self) -> str:

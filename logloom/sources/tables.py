@@ -17,9 +17,14 @@ def with_wall_clock_times(table: DataFrame) -> DataFrame:
     return table.withColumns({name: F.col(name).cast("timestamp_ntz") for name in zoned})
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where an input table lies, as one file or as a folder of files."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def load_unchecked(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table with whatever columns it has."""
-    return with_wall_clock_times(spark.read.parquet(f"{data_dir}/{name}.parquet"))
+    return with_wall_clock_times(spark.read.parquet(table_path(data_dir, name)))
 
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -20,7 +20,7 @@ from logloom.operators.cleaning import latest_deliveries, valid_web_logs
 from logloom.operators.visits import MAX_PAUSE_SECONDS, VISITOR, join_fragments, session_fragments
 from logloom.sources.partitioned_table import PartitionedTable
 from logloom.streaming.job import StreamJob, refusal, upsert_batch
-from logloom.workspace import checkpoint
+from logloom.workspace import scratch_tables
 
 _SESSIONS = (
     "ip_address string, user_agent string, session_start timestamp_ntz, session_end timestamp_ntz, "
@@ -70,13 +70,15 @@ class LiveSessions(StreamJob):
         return self._sessions.read().drop("end_date")
 
     def _store(self, batch: DataFrame, batch_id: int) -> None:
-        sessions = checkpoint(self._joined(session_fragments(batch, self._max_pause_seconds)))
-        # Sessions that ended more than a pause before the batch begins are out of its reach.
-        reach = F.to_date(F.min("session_start") - timedelta(seconds=self._max_pause_seconds))
-        in_reach = F.col("end_date") >= sessions.agg(reach).first()[0]
-        upsert_batch(
-            self._sessions, batch_id, sessions, VISITOR, lambda old, new: self._joined(old.unionByName(new)), in_reach
-        )
+        def rejoined(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+            return self._joined(stored.unionByName(arrived))
+
+        with scratch_tables(self.spark) as keep:
+            sessions = keep(self._joined(session_fragments(batch, self._max_pause_seconds)))
+            # Sessions that ended more than a pause before the batch begins are out of its reach.
+            reach = F.to_date(F.min("session_start") - timedelta(seconds=self._max_pause_seconds))
+            in_reach = F.col("end_date") >= sessions.agg(reach.cast("string")).first()[0]
+            upsert_batch(self._sessions, batch_id, sessions, VISITOR, rejoined, in_reach)
 
     def _joined(self, fragments: DataFrame) -> DataFrame:
         return join_fragments(fragments, self._max_pause_seconds).withColumn("end_date", F.to_date("session_end"))

@@ -19,19 +19,21 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from logloom.functions import classify
-from logloom.functions.measures import rate_above
+from logloom.functions.measures import beyond_deviations, rate_above, spread_mean
 from logloom.functions.times import epoch_micros, from_epoch_micros
+from logloom.operators.anomalies import usual_traffic
 from logloom.operators.routes import with_route
 from logloom.session import session_setting
 from logloom.sources.partitioned_table import PartitionedTable
 from logloom.streaming.job import StreamJob, refusal, upsert_batch
-from logloom.workspace import checkpoint
+from logloom.workspace import checkpoint, scratch_tables
 
 logger = logging.getLogger(__name__)
 
 _TRAFFIC = "window_start timestamp_ntz, window_end timestamp_ntz, status_category string, request_count bigint"
 _REFUSED = "window_start timestamp_ntz, refusal string, request_count bigint"
 _ALERTS = "window_start timestamp_ntz, service string, request_count bigint, error_count bigint"
+_SPIKES = "window_start timestamp_ntz, request_count bigint, usual_count double"
 
 # Rows are counted before the shuffle, so the state is tiny however much traffic there is, while
 # every state partition costs several files per micro-batch.
@@ -63,15 +65,18 @@ class _WindowJob(StreamJob):
         """Bring the tables up to date with the counts that a micro-batch has changed."""
 
     def writer(self, source: DataFrame) -> DataStreamWriter:
-        changed = _with_window_bounds(self._count(source)).writeStream.outputMode("update")
-        # Computing a batch is what advances the state, so it is done once, even if it is already stored.
-        return changed.foreachBatch(lambda counts, batch_id: self._store(checkpoint(counts), batch_id))
+        return _with_window_bounds(self._count(source)).writeStream.outputMode("update").foreachBatch(self._run_batch)
 
     def start(self, source: DataFrame, **trigger) -> StreamingQuery:
         # A query copies the session's settings as it starts and keeps them for good.
         with session_setting(source.sparkSession, "spark.sql.shuffle.partitions", str(_STATE_PARTITIONS)):
             return super().start(source, **trigger)
 
+    def _run_batch(self, counts: DataFrame, batch_id: int) -> None:
+        # Computing a batch is what advances the state, so it is done once, even if it is already stored.
+        with scratch_tables(self.spark) as keep:
+            self._store(keep(counts), batch_id)
+
     def _with_event_time(self, rows: DataFrame, time: Column) -> DataFrame:
         # Watermarks need a zoned timestamp, so the wall-clock time is read as UTC and turned back later.
         timed = rows.withColumn("event_time", F.timestamp_micros(epoch_micros(time)))
@@ -150,3 +155,42 @@ class ErrorAlerts(_WindowJob):
         alarming = rate_above(F.col("error_count"), F.col("request_count"), self._error_pct)
         changed = counts.filter(alarming) if batch_id == 0 else counts
         upsert_batch(self._alerts, batch_id, changed, ["window_start", "service"], lambda _, new: new.filter(alarming))
+
+
+class SpikeAlerts(_WindowJob):
+    """Lists the live hours with over so many standard deviations more requests than is usual.
+
+    What is usual for each time of day is learned once, from the silver rows in ``history``. An hour is
+    listed as soon as its count passes the limit, often well before it ends.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        history: DataFrame,
+        deviations: float = 2,
+        forget_after: str | None = None,
+    ) -> None:
+        super().__init__(spark, folder, forget_after)
+        self._usual = checkpoint(usual_traffic(history))
+        self._deviations = deviations
+        self._spikes = _daily_table(spark, f"{folder}/spikes", _SPIKES)
+
+    def _count(self, source: DataFrame) -> DataFrame:
+        return (
+            self._with_event_time(source.filter(refusal().isNull()), F.col("timestamp"))
+            .groupBy(F.window("event_time", "1 hour"))
+            .agg(F.count("*").alias("request_count"))
+        )
+
+    def read(self) -> DataFrame:
+        return self._spikes.read().drop("date")
+
+    def _store(self, counts: DataFrame, batch_id: int) -> None:
+        spikes = (
+            counts.join(F.broadcast(self._usual), F.hour("window_start") == F.col("hour_of_day"))
+            .filter(beyond_deviations(F.col("request_count"), F.col("usual"), self._deviations))
+            .withColumn("usual_count", spread_mean(F.col("usual")))
+        )
+        upsert_batch(self._spikes, batch_id, spikes, ["window_start"])

@@ -16,12 +16,14 @@ ADDRESSES = [
     "10.0.0.256", " 10.0.0.2", "10.0.0.2\n", "10.0.0.2:80", "2001:db8::1", "١٠.0.0.2", "～", "\U0001f600", "", None,
 ]
 ENDPOINTS = [
-    "/", "/catalog", "/basket", "/basket/pay", "/basket/receipt", "/api", "/api/", "/api/items/7", "/v1/api/x", "/API/x",
-    "/admin", "/administrator", "/admin ", "/1/22/x3/4", "12", "/a/٣", "/a/5\n", "//5/", "/a?next=/5", "/a#5?x", "?q",
+    "/", "/catalog", "/basket", "/basket/pay", "/basket/receipt", "/api", "/api/", "/api/items/7", "/v1/api/x",
+    "/API/x", "/admin", "/administrator", "/admin ",
+    "/1/22/x3/4", "12", "/a/٣", "/a/5\n", "//5/", "/a?next=/5", "/a#5?x", "?q",
     "/100%_", "/100xy", "/café", "/café", "/long/" + "9/" * 4000, "", None,
 ]
 AGENTS = [
-    "Browser/1.0", "Browser/1.0", "SomeBot/2", "somebot/2", "  Padded Bot", "\tTab/1", "/slash", " ", 'a"b\nc', "", None,
+    "Browser/1.0", "Browser/1.0", "SomeBot/2", "somebot/2", "  Padded Bot", "\tTab/1", "/slash", " ", 'a"b\nc',
+    "", None,
 ]
 COUNTRIES = ["CA", "CA", "ca", "NA", "", None]
 STATUSES = [200] * 12 + [-1, 0, 201, 299, 300, 399, 400, 404, 499, 500, 999, None]

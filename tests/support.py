@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from logloom import schemas
+from logloom.operators.cleaning import to_silver
 
 NOON = datetime(2024, 12, 16, 12)
 
@@ -45,6 +46,11 @@ def request(**values) -> dict:
     } | values
 
 
+def many(count: int, **values) -> list[dict]:
+    """So many requests that differ only in their ids."""
+    return [request(**values) for _ in range(count)]
+
+
 def delivery(**values) -> dict:
     """A delivery of such a row, received at once unless told otherwise."""
     row = request(**values)
@@ -60,6 +66,11 @@ def frame(spark, name: str, rows: list[dict]) -> DataFrame:
     return spark.createDataFrame(arrow_table(name, rows), schemas.TABLES[name].toNullable())
 
 
+def silver_of(spark, rows: list[dict]) -> DataFrame:
+    """Web log rows turned into silver rows."""
+    return to_silver(frame(spark, "web_logs", rows))
+
+
 def write_tables(folder: Path, tables: dict[str, list[dict]]) -> str:
     """Make a data folder; tables that are not given have no rows."""
     for name in schemas.TABLES:

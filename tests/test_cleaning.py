@@ -66,7 +66,10 @@ def test_access_logs_have_their_own_classes(spark):
 
 
 def test_only_exact_real_times_survive_cleaning(spark):
-    good = {"2024-02-29 23:59:59": datetime(2024, 2, 29, 23, 59, 59), "2025-03-09 02:30:00": datetime(2025, 3, 9, 2, 30)}
+    good = {
+        "2024-02-29 23:59:59": datetime(2024, 2, 29, 23, 59, 59),
+        "2025-03-09 02:30:00": datetime(2025, 3, 9, 2, 30),
+    }
     logs = frame(spark, "access_logs", [{"timestamp": value} for value in [*good, *BAD_TIMES]])
     assert labels(cleaning.clean_access_logs(logs), "timestamp", "timestamp_parsed") == good
     assert cleaning.clean_counts(logs).first() == (len(BAD_TIMES) + 2, 2)

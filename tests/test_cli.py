@@ -8,7 +8,7 @@ import pytest
 
 from logloom import cli, schemas, workspace
 from logloom.operators.quality import rule_report
-from logloom.sources import samples
+from logloom.sources import files, samples
 
 
 def test_list_describes_every_query(capsys):
@@ -24,6 +24,18 @@ def test_query_is_stored_and_shown(spark, awkward_data, tmp_path, capsys):
     assert spark.read.parquet(str(tmp_path)).count() == 4
 
 
+def test_a_month_of_json_files_can_be_loaded_and_queried_with_sql(spark, tmp_path):
+    folder = tmp_path / "logs/year=2024/month=03"
+    folder.mkdir(parents=True)
+    # The damaged line is made up for the test.
+    (folder / "a.json").write_text('{"timestamp":"2024-03-01 09:00:00"}\n{"timestamp":"soon"}\n{"cut\n')
+    cli.main(["month", "2024", "3", "--data", f"{tmp_path}/logs", "--output", f"{tmp_path}/data"])
+
+    statement = "SELECT hour_of_day, (SELECT count(*) FROM access_logs) AS raw_rows FROM access_logs_cleaned"
+    cli.main(["sql", statement, "--data", f"{tmp_path}/data", "--output", f"{tmp_path}/answer"])
+    assert spark.read.parquet(f"{tmp_path}/answer").collect() == [(9, 2)]
+
+
 def test_batch_job_runs_on_sample_rows(spark, tmp_path):
     cli.main(["batch", "--sample-rows", "300", "--output", str(tmp_path)])
     assert spark.read.parquet(f"{tmp_path}/processed_data").count() == 300
@@ -38,8 +50,17 @@ def test_samples_are_repeatable_and_pass_the_quality_rules(spark):
 
 def test_a_cluster_must_name_its_shared_folder():
     def cluster(settings: dict) -> SimpleNamespace:
-        return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+        context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+        return SimpleNamespace(conf=settings, sparkContext=context)
 
     assert workspace.new_run_folder(cluster({"spark.checkpoint.dir": "/shared/"}), "job").startswith("/shared/logloom/")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         workspace.new_run_folder(cluster({}), "job")
+
+
+def test_scratch_tables_are_gone_after_their_block(spark):
+    with workspace.scratch_tables(spark) as keep:
+        [written] = keep(spark.range(3, numPartitions=1)).inputFiles()
+        assert files.exists(spark, written)
+    assert not files.exists(spark, written)
+    assert files.exists(spark, workspace.shared_folder(spark))

@@ -22,7 +22,7 @@ from logloom.operators.cleaning import to_silver
 from logloom.queries import estimates
 from logloom.queries.inputs import SILVER_SQL, silver
 from logloom.sources.tables import load
-from tests.support import area_under_curve, assert_matches_sql, frame, request, run_sql
+from tests.support import area_under_curve, assert_matches_sql, frame, request, rows_of, run_sql
 
 TEST_FROM = date(2025, 1, 22)
 
@@ -67,7 +67,7 @@ def test_bot_scores_find_declared_bots_by_behaviour(spark, site_data):
 def test_behaviour_ignores_the_agent(spark, awkward_data):
     requests = silver(spark, awkward_data)
     disguised = to_silver(requests.withColumn("user_agent", F.lit("Other/1")))
-    plain, changed = (sorted(behaviour(rows).select("ip_address", *FEATURES).collect()) for rows in (requests, disguised))
+    plain, changed = (rows_of(behaviour(rows), "ip_address", *FEATURES) for rows in (requests, disguised))
     assert plain == changed
     assert all(math.isfinite(value) for row in plain for value in row[1:])
 
@@ -175,7 +175,9 @@ def test_route_discovery_recovers_the_templates_that_made_the_urls(spark):
         "/users/{name}": lambda: f"/users/{word()}",
         "/guides/{slug}": lambda: "/guides/" + "-".join(word() for _ in range(draw.randint(2, 4))),
         "/reset/{token}": lambda: f"/reset/a{draw.getrandbits(64):x}7",
-        "/shops/{id}/items/{id}/photo.png": lambda: f"/shops/{draw.getrandbits(20)}/items/{draw.getrandbits(9)}/photo.png",
+        "/shops/{id}/items/{id}/photo.png": lambda: (
+            f"/shops/{draw.getrandbits(20)}/items/{draw.getrandbits(9)}/photo.png"
+        ),
         "": lambda: "?",
     }
     rows = [request(endpoint=make()) for make in makers.values() for _ in range(80)]
@@ -189,4 +191,5 @@ def test_route_discovery_accounts_for_every_request(spark, request, data):
     totals = estimates.route_template_discovery(spark, data_dir).agg(
         F.sum("total_requests").alias("requests"), F.sum("distinct_endpoints").alias("endpoints")
     )
-    assert_matches_sql(totals, data_dir, f"SELECT count(*) requests, count(DISTINCT endpoint) endpoints FROM {SILVER_SQL}")
+    counted = f"SELECT count(*) AS requests, count(DISTINCT endpoint) AS endpoints FROM {SILVER_SQL}"
+    assert_matches_sql(totals, data_dir, counted)

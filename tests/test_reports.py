@@ -12,7 +12,7 @@ from pytest import approx
 from logloom.operators import access_reports, anomalies, gold, latency, quality, routes, security
 from logloom.operators.cleaning import clean_access_logs, to_silver
 from logloom.sources.tables import load
-from tests.support import at, frame, request, rows_of
+from tests.support import at, frame, many, request, rows_of, silver_of
 
 
 @pytest.fixture(scope="module")
@@ -27,14 +27,6 @@ def six_requests(spark):
     ])
 
 
-def silver_of(spark, rows):
-    return to_silver(frame(spark, "web_logs", rows))
-
-
-def many(count: int, **values) -> list[dict]:
-    return [request(**values) for _ in range(count)]
-
-
 def test_access_reports(six_requests):
     clean = clean_access_logs(six_requests)
     assert access_reports.traffic_by_hour(clean).collect() == [(12, 6, 2000.0, 1)]

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
-from logloom.operators import latency, security, visits
+from logloom.operators import latency, navigation, security, sliced, visits
 from logloom.operators.cleaning import to_silver
 from logloom.queries.health import PEAK_CONCURRENCY_SQL
 from logloom.queries.inputs import silver
@@ -34,7 +36,7 @@ def test_slice_length_does_not_matter(spark, awkward_data, operator, sql, slice_
     [
         pytest.param(security.client_error_streaks, CLIENT_ERROR_STREAKS_SQL, id="streaks"),
         pytest.param(security.bandwidth_concentration, BANDWIDTH_CONCENTRATION_SQL, id="bandwidth"),
-        pytest.param(visits.endpoint_transitions, ENDPOINT_TRANSITIONS_SQL, id="transitions"),
+        pytest.param(navigation.endpoint_transitions, ENDPOINT_TRANSITIONS_SQL, id="transitions"),
     ],
 )
 def test_number_of_ranges_does_not_matter(spark, awkward_data, operator, sql, ranges):
@@ -43,12 +45,26 @@ def test_number_of_ranges_does_not_matter(spark, awkward_data, operator, sql, ra
         assert_matches_sql(operator(silver(spark, awkward_data).repartition(3)), awkward_data, sql)
 
 
+@pytest.mark.parametrize("time", ["id", "0"], ids=["one busy key", "exact copies"])
+def test_no_range_gets_a_whole_hot_key(spark, time):
+    rows = spark.range(240_000, numPartitions=24).selectExpr("if(id % 3 = 0, -1, id) AS key", f"{time} AS time")
+    tasks = sliced.in_ranges(rows, ["key", "time"]).select(F.spark_partition_id().alias("task"))
+    assert max(rows_of(tasks).values()) < 240_000 / 5
+
+
+def test_group_totals_are_the_same_for_large_and_small_groups(spark):
+    rows = spark.range(3000).selectExpr("if(id % 3 = 0, -1, id % 40) AS key", "id")
+    expected = rows.withColumn("total", F.sum("id").over(Window.partitionBy("key")))
+    totalled = sliced.with_group_totals(rows, ["key"], "id", large_groups=3, total=F.sum("id"))
+    assert rows_of(totalled) == rows_of(expected)
+
+
 def test_a_pause_of_exactly_thirty_minutes_does_not_end_a_session(spark):
     times = {"/a": at(0), "/b": at(1800), "/c": at(3600, microseconds=1)}
     logs = to_silver(frame(spark, "web_logs", [request(endpoint=path, timestamp=t) for path, t in times.items()]))
     sessions = rows_of(visits.visitor_sessions(logs), "entry_endpoint", "exit_endpoint", "request_count")
     assert set(sessions) == {("/a", "/b", 2), ("/c", "/c", 1)}
-    assert visits.moves(logs).collect() == [("/a", "/b", 1)]
+    assert navigation.moves(logs).collect() == [("/a", "/b", 1)]
 
 
 def test_a_request_exactly_one_span_old_no_longer_adds_to_a_burst(spark):

@@ -13,8 +13,8 @@ from logloom.sources import storage
 from logloom.sources.tables import load, load_stream
 from logloom.streaming.ingest import JsonIngest, SilverIngest, lines_from_kafka
 from logloom.streaming.keyed import AddressWatchlist, CurrentRequests, LiveSessions
-from logloom.streaming.windows import ErrorAlerts, HourlyTraffic
-from tests.support import arrow_table, assert_matches_sql, at, delivery, frame, rows_of, stop_at
+from logloom.streaming.windows import ErrorAlerts, HourlyTraffic, SpikeAlerts
+from tests.support import arrow_table, assert_matches_sql, at, delivery, frame, request, rows_of, silver_of, stop_at
 
 
 class Feed:
@@ -54,7 +54,9 @@ def test_shuffled_batches_with_a_replay_give_the_one_right_table(spark, awkward_
         commit.unlink()
     stored = kind(spark, f"{tmp_path}/job", *lookups).catch_up(feed.add(rows[1::2]))
 
-    assert_matches_sql(stored.drop("received_at", "processed_at") if kind is SilverIngest else stored, awkward_data, sql)
+    if kind is SilverIngest:
+        stored = stored.drop("received_at", "processed_at")
+    assert_matches_sql(stored, awkward_data, sql)
 
 
 def test_a_late_row_joins_two_sessions_across_a_crash(spark, tmp_path, monkeypatch):
@@ -78,6 +80,15 @@ def test_later_rows_withdraw_an_alert(spark, tmp_path):
     assert job.catch_up(feed.add([delivery() for _ in range(19)])).isEmpty()
 
 
+def test_an_hour_becomes_a_spike_once_its_count_passes_the_limit(spark, tmp_path):
+    # Noon has had 1, 2 and 3 requests, so the mean plus two deviations is exactly 4.
+    past = [request(timestamp=at(days=-days)) for days in (1, 2, 3) for _ in range(days)]
+    feed, job = Feed(spark, tmp_path), SpikeAlerts(spark, f"{tmp_path}/job", silver_of(spark, past))
+    assert job.catch_up(feed.add([delivery() for _ in range(4)])).isEmpty()
+    assert job.catch_up(feed.add([delivery(), delivery(timestamp=at(hours=1))])).collect() == [(at(0), 5, 2.0)]
+    assert job.catch_up(feed.add([delivery()])).collect() == [(at(0), 6, 2.0)]
+
+
 def test_traffic_reports_refusals_and_a_watermark_frees_state_without_losing_rows(spark, tmp_path):
     feed, job = Feed(spark, tmp_path), HourlyTraffic(spark, f"{tmp_path}/job", forget_after="2 hours")
     now, later = at(0), at(hours=9)
