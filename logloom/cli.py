@@ -24,6 +24,8 @@ from logloom.streaming.ingest import JsonIngest, SilverIngest
 from logloom.streaming.keyed import AddressWatchlist, CurrentRequests, LiveSessions
 from logloom.streaming.windows import ErrorAlerts, HourlyTraffic, SpikeAlerts
 
+_DATA_HELP = "folder with the input tables as <name>.parquet"
+
 # Each streaming job with the input table that it follows.
 _STREAMS = {
     "traffic": (HourlyTraffic, "log_deliveries"),
@@ -72,8 +74,8 @@ def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _month(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """turn one month of the JSON files below --data into a table of access logs"""
-    logs = ingest_month(spark, args.data, args.year, args.month, f"{args.output}/bad_lines")
+    """turn one month of archived JSON files into a table of access logs"""
+    logs = ingest_month(spark, args.archive, args.year, args.month, f"{args.output}/bad_lines")
     return storage.store(logs, table_path(args.output, "access_logs"))
 
 
@@ -90,12 +92,17 @@ def _medallion(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _merge(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """merge the deliveries into the silver table at --output"""
-    table = silver_merge.silver_table(spark, args.output)
+    """merge the deliveries into the silver layer that the medallion command has built"""
+    table = silver_merge.silver_table(spark, medallion.silver_path(args.output))
     silver_merge.merge_deliveries(table, load(spark, args.data, "log_deliveries"))
     return table.read()
 
 
+def _gold(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """rebuild the gold layer from the stored silver layer, as after a merge"""
+    return medallion.refresh_gold(spark, args.output, args.format).summary()
+
+
 def _trend(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """bring the stored daily trend up to date with the deliveries"""
     trend = DailyTrend(spark, args.output)
@@ -133,31 +140,37 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="list the queries")
 
-    def command(name: str, run: Callable, with_samples: bool = False) -> argparse.ArgumentParser:
-        sub = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+    def command(name: str, run: Callable, *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        sub = commands.add_parser(name, help=run.__doc__, description=run.__doc__, parents=shared)
         sub.set_defaults(run=run)
-        source = sub.add_mutually_exclusive_group(required=True)
-        source.add_argument("--data", help="folder with the input tables as <name>.parquet")
-        if with_samples:
-            source.add_argument("--sample-rows", type=int, help="use so many made-up rows instead")
-        sub.add_argument("--output", required=run not in (_query, _sql), help="folder for the stored tables")
         return sub
 
-    query = command("query", _query)
-    query.add_argument("name", choices=all_queries(), metavar="NAME")
-    sql = command("sql", _sql)
-    sql.add_argument("statement", help="such as 'SELECT count(*) FROM web_logs_cleaned WHERE is_bot'")
-    for sub in (query, sql, command("batch", _batch, True), command("medallion", _medallion, True)):
-        sub.add_argument("--format", default=storage.DEFAULT_FORMAT, help="parquet, orc or delta")
-    command("merge", _merge)
-    command("trend", _trend).add_argument(
-        "--through", type=date.fromisoformat, required=True, help="the last day whose deliveries are complete"
-    )
-    month = command("month", _month)
+    data, data_or_samples, output, answer, fmt = (argparse.ArgumentParser(add_help=False) for _ in range(5))
+    data.add_argument("--data", required=True, help=_DATA_HELP)
+    source = data_or_samples.add_mutually_exclusive_group(required=True)
+    source.add_argument("--data", help=_DATA_HELP)
+    source.add_argument("--sample-rows", type=int, help="use so many made-up rows instead")
+    output.add_argument("--output", required=True, help="folder for the stored tables")
+    answer.add_argument("--output", help="folder to store the answer in, replacing its content")
+    fmt.add_argument("--format", default=storage.DEFAULT_FORMAT, help="parquet, orc or delta")
+
+    command("query", _query, data, answer, fmt).add_argument("name", choices=all_queries(), metavar="NAME")
+    command("sql", _sql, data, answer, fmt).add_argument("statement", help="such as 'SELECT * FROM web_logs_cleaned'")
+    command("batch", _batch, data_or_samples, output, fmt)
+    command("medallion", _medallion, data_or_samples, output, fmt)
+    command("merge", _merge, data, output)
+    command("gold", _gold, output, fmt)
+    command("backfill", _backfill, data, output)
+
+    trend = command("trend", _trend, data, output)
+    trend.add_argument("--through", type=date.fromisoformat, required=True, help="the last complete day of deliveries")
+
+    month = command("month", _month, output)
+    month.add_argument("--archive", required=True, help="folder with the year=YYYY/month=MM folders")
     month.add_argument("year", type=int)
     month.add_argument("month", type=int, choices=range(1, 13), metavar="month")
-    command("backfill", _backfill)
-    stream = command("stream", _stream)
+
+    stream = command("stream", _stream, data, output)
     stream.add_argument("name", choices=_STREAMS)
     stream.add_argument("--every", metavar="INTERVAL", help="keep running, with a micro-batch every '1 minute', say")
     return parser

@@ -66,6 +66,8 @@ def endpoints_above_peers(silver: DataFrame, deviations: float = 2, error_pct: f
             verdict.alias("anomaly_type"),
         )
         .filter(F.col("anomaly_type").isNotNull())
+        # Sorting reads its input twice. With this it rereads the few anomalies, not the histogram.
+        .hint("rebalance")
         .orderBy(F.desc("error_rate"), F.desc("avg_response_time"), "endpoint")
     )
 

@@ -52,7 +52,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         labels = merges.pop()
         for merged in reversed(merges):
             relabelled = merged.join(labels.toDF("component", "final"), "component", "left")
-            labels = keep(relabelled.select("node", F.coalesce("final", "component").alias("component")))
+            labels = relabelled.select("node", F.coalesce("final", "component").alias("component"))
         return checkpoint(labels)
 
 

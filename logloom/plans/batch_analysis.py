@@ -10,8 +10,10 @@ from pyspark.sql import DataFrame
 from logloom import schemas
 from logloom.operators import access_reports, anomalies
 from logloom.operators.cleaning import clean_access_logs
+from logloom.operators.tallies import LATENCY, tally
 from logloom.plans.summary import table_sizes
 from logloom.sources import storage
+from logloom.workspace import checkpoint
 
 logger = logging.getLogger(__name__)
 
@@ -31,13 +33,14 @@ class BatchRun:
 
 
 def analyse(clean: DataFrame) -> dict[str, DataFrame]:
-    """The job's five reports over cleaned access logs, not yet computed."""
+    """The job's five reports over cleaned access logs. The two about endpoints share one scan."""
+    endpoints = checkpoint(tally(clean, ["endpoint", "endpoint_type"], *LATENCY, "n_successes", "n_server_errors"))
     return {
         "traffic_by_hour": access_reports.traffic_by_hour(clean),
-        "endpoint_stats": access_reports.endpoint_stats(clean),
+        "endpoint_stats": access_reports.endpoint_stats(endpoints),
         "top_ips": access_reports.top_ips(clean),
         "performance_by_type": access_reports.performance_by_type(clean),
-        "anomalies": anomalies.endpoints_above_site_mean(clean),
+        "anomalies": anomalies.endpoints_above_site_mean(endpoints),
     }
 
 

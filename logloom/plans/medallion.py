@@ -9,7 +9,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from logloom import schemas
@@ -49,6 +49,16 @@ class MedallionRun:
         )
 
 
+def bronze_path(root: str) -> str:
+    """Where the job keeps the bronze table."""
+    return f"{root}/bronze/{BRONZE_TABLE}"
+
+
+def silver_path(root: str) -> str:
+    """Where the job keeps the silver table."""
+    return f"{root}/silver/{SILVER_TABLE}"
+
+
 def load_bronze(web_logs: DataFrame, path: str, fmt: str = storage.DEFAULT_FORMAT) -> DataFrame:
     """Land the feed uncleaned and return it as read back. Refused input leaves the old table intact."""
     logs = schemas.require_schema(with_wall_clock_times(web_logs), schemas.WEB_LOGS)
@@ -73,21 +83,17 @@ def offer_to_sql(silver: DataFrame, view: str = SILVER_TABLE) -> DataFrame:
     return silver
 
 
-def run_medallion(web_logs: DataFrame, root: str, fmt: str = storage.DEFAULT_FORMAT) -> MedallionRun:
-    """Build ``bronze``, ``silver`` and ``gold`` below ``root`` and report the dashboard figures."""
-    bronze = load_bronze(web_logs, f"{root}/bronze/{BRONZE_TABLE}", fmt)
-    silver = offer_to_sql(load_silver(bronze, f"{root}/silver/{SILVER_TABLE}", fmt))
-
-    # Five of the eight reports on silver share this one scan of it.
-    totals = checkpoint(gold.site_tally(silver))
-    tables = {
+def _gold_tables(silver: DataFrame, totals: DataFrame) -> dict[str, DataFrame]:
+    """The four gold tables by name, not yet computed. ``totals`` is the ``site_tally`` of ``silver``."""
+    return {
         "traffic_by_hour": gold.traffic_by_hour_type(totals),
         "endpoint_performance": gold.endpoint_performance(silver),
         "geo_analysis": gold.geo_analysis(totals),
         "anomalies": anomalies.endpoints_above_peers(silver),
     }
-    stored = storage.store_all(tables, f"{root}/gold", fmt)
 
+
+def _report_dashboard(bronze: DataFrame, silver: DataFrame, totals: DataFrame) -> dict[str, list[Row]]:
     # The longest of these has one row per day.
     figures = {
         "bronze_profile": quality.feed_profile(bronze),
@@ -99,4 +105,27 @@ def run_medallion(web_logs: DataFrame, root: str, fmt: str = storage.DEFAULT_FOR
     dashboard = storage.run_together(silver.sparkSession, {name: rows.collect for name, rows in figures.items()})
     for name, rows in dashboard.items():
         logger.info("%s: %s", name, [row.asDict() for row in rows])
-    return MedallionRun(bronze, silver, stored, dashboard)
+    return dashboard
+
+
+def _finish(bronze: DataFrame, silver: DataFrame, root: str, fmt: str) -> MedallionRun:
+    # Five of the eight reports on silver share this one scan of it.
+    totals = checkpoint(gold.site_tally(offer_to_sql(silver)))
+    steps = {
+        "gold": lambda: storage.store_all(_gold_tables(silver, totals), f"{root}/gold", fmt),
+        "dashboard": lambda: _report_dashboard(bronze, silver, totals),
+    }
+    return MedallionRun(bronze, silver, **storage.run_together(silver.sparkSession, steps))
+
+
+def run_medallion(web_logs: DataFrame, root: str, fmt: str = storage.DEFAULT_FORMAT) -> MedallionRun:
+    """Build ``bronze``, ``silver`` and ``gold`` below ``root`` and report the dashboard figures."""
+    bronze = load_bronze(web_logs, bronze_path(root), fmt)
+    return _finish(bronze, load_silver(bronze, silver_path(root), fmt), root, fmt)
+
+
+def refresh_gold(spark: SparkSession, root: str, fmt: str = storage.DEFAULT_FORMAT) -> MedallionRun:
+    """Rebuild only ``gold`` and the dashboard figures, as after deliveries were merged into silver."""
+    bronze = storage.read_table(spark, bronze_path(root), schemas.WEB_LOGS, fmt)
+    silver_schema = cleaning.with_processed_at(cleaning.to_silver(bronze)).schema
+    return _finish(bronze, storage.read_table(spark, silver_path(root), silver_schema, fmt), root, fmt)

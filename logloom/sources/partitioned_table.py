@@ -63,6 +63,8 @@ class PartitionedTable:
             storage.write_table(staged.unionByName(listed, allowMissingColumns=True), self._staged)
             files.mark(self.spark, f"{self._staged}/{_READY}{change_id or uuid.uuid4().hex}")
             self.finish_interrupted_change()
+            # The copy that was just staged can be as large as the table, and has served its purpose.
+            storage.write_table(storage.no_rows(self.spark, self.schema), self._staged)
 
     def merge(
         self,
@@ -101,8 +103,6 @@ class PartitionedTable:
             if not self.has_applied(change_id):
                 self._publish_staged()
                 self._mark_applied(change_id)
-            # The staged copy can be as large as the table, so it is not kept until the next change.
-            storage.write_table(storage.no_rows(self.spark, self.schema), self._staged)
 
     @property
     def _staged(self) -> str:

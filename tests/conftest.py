@@ -18,6 +18,9 @@ def spark():
         "logloom tests",
         {
             "spark.master": "local[*]",
+            # The tables are tiny, so the time goes into planning and the quick compiler alone is faster.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.memory": "2g",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.shuffle.partitions": "8",

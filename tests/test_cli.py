@@ -9,6 +9,7 @@ import pytest
 from logloom import cli, schemas, workspace
 from logloom.operators.quality import rule_report
 from logloom.sources import files, samples
+from tests.support import delivery, request, rows_of, write_tables
 
 
 def test_list_describes_every_query(capsys):
@@ -29,7 +30,7 @@ def test_a_month_of_json_files_can_be_loaded_and_queried_with_sql(spark, tmp_pat
     folder.mkdir(parents=True)
     # The damaged line is made up for the test.
     (folder / "a.json").write_text('{"timestamp":"2024-03-01 09:00:00"}\n{"timestamp":"soon"}\n{"cut\n')
-    cli.main(["month", "2024", "3", "--data", f"{tmp_path}/logs", "--output", f"{tmp_path}/data"])
+    cli.main(["month", "2024", "3", "--archive", f"{tmp_path}/logs", "--output", f"{tmp_path}/data"])
 
     statement = "SELECT hour_of_day, (SELECT count(*) FROM access_logs) AS raw_rows FROM access_logs_cleaned"
     cli.main(["sql", statement, "--data", f"{tmp_path}/data", "--output", f"{tmp_path}/answer"])
@@ -41,6 +42,16 @@ def test_batch_job_runs_on_sample_rows(spark, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/processed_data").count() == 300
 
 
+def test_gold_shows_a_correction_after_merge_and_refresh(spark, tmp_path):
+    tables = {"web_logs": [request(log_id="a"), request()], "log_deliveries": [delivery(log_id="a", country="SE")]}
+    data, lake = write_tables(tmp_path, tables), f"{tmp_path}/lake"
+    cli.main(["medallion", "--data", data, "--output", lake])
+    cli.main(["merge", "--data", data, "--output", lake])
+    cli.main(["gold", "--output", lake])
+    countries = rows_of(spark.read.parquet(f"{lake}/gold/geo_analysis"), "country", "total_requests")
+    assert set(countries) == {("NL", 1), ("SE", 1)}
+
+
 def test_samples_are_repeatable_and_pass_the_quality_rules(spark):
     logs = schemas.require_schema(samples.sample_web_logs(spark, 1000), schemas.WEB_LOGS)
     assert all(row.passed for row in rule_report(logs, expected_rows=1000).collect())
