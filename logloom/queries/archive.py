@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from logloom.operators import json_lines
 from logloom.plans.json_loads import ArchiveBackfill, ingest_month
@@ -42,11 +41,9 @@ GOOD_LINES_SQL = f"""(
 
 
 def json_ingest(spark: SparkSession, data_dir: str, year: int = 2024, month: int = 12) -> DataFrame:
-    """Restore one month of the archive to JSON files and read its good lines as access logs."""
+    """Restore the archive to JSON files in month folders, and read one month's good lines as access logs."""
     folder = new_run_folder(spark, "json-month")
-    recorded_in = f"{json_archive.RECORDED_ROOT}/{json_archive.month_folder(year, month)}/"
-    lines = load(spark, data_dir, "log_lines").filter(F.col("file_path").startswith(recorded_in))
-    json_archive.restore(lines, f"{folder}/logs")
+    json_archive.restore(load(spark, data_dir, "log_lines"), f"{folder}/logs")
     return ingest_month(spark, f"{folder}/logs", year, month, f"{folder}/bad_lines")
 
 

@@ -13,14 +13,9 @@ from logloom.sources import files, storage
 RECORDED_ROOT = "logs"
 
 
-def month_folder(year: int, month: int) -> str:
-    """Where one month's files lie below the archive's root."""
-    return f"year={year:04d}/month={month:02d}"
-
-
 def read_month(spark: SparkSession, root: str, year: int, month: int) -> DataFrame:
     """The ``raw_line`` of every line in one month's files. No other folder is even listed."""
-    folder = f"{root}/{month_folder(year, month)}"
+    folder = f"{root}/year={year:04d}/month={month:02d}"
     if not files.exists(spark, folder):
         return storage.no_rows(spark, "raw_line string")
     return spark.read.text(folder, lineSep="\n", recursiveFileLookup=True).toDF("raw_line")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -19,6 +21,11 @@ def test_list_describes_every_query(capsys):
     assert all(line.endswith(".") for line in lines)
 
 
+def test_every_query_is_documented():
+    catalogue = (Path(__file__).parents[1] / "docs/queries.md").read_text(encoding="utf-8")
+    assert sorted(re.findall(r"(?m)^### `(\w+)`", catalogue)) == sorted(cli.all_queries())
+
+
 def test_query_is_stored_and_shown(spark, awkward_data, tmp_path, capsys):
     cli.main(["query", "status_distribution", "--data", awkward_data, "--output", str(tmp_path)])
     assert "SERVER_ERROR" in capsys.readouterr().out
