@@ -1,14 +1,14 @@
-"""Finding slow and failing endpoints, and hours with unusual traffic."""
+"""Finding slow and failing endpoints, and fetching their requests."""
 
 from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logloom.functions import classify
-from logloom.functions.measures import beyond_deviations, mean_above, rate_above, spread, spread_mean, wide
+from logloom.functions.measures import mean_above, rate_above
 from logloom.functions.times import between_days
 from logloom.operators.latency import exact_percentile, with_positions
 from logloom.operators.tallies import LATENCY, avg_response_time, rate, request_count, tally
@@ -82,26 +82,3 @@ def endpoint_drilldown(silver: DataFrame, endpoint: str, first_day: date, last_d
         & F.col("date").between(first_day, last_day)
         & between_days(F.col("timestamp"), first_day, last_day)
     ).select(*WEB_LOGS.names)
-
-
-def _hourly_moments() -> dict[str, Column]:
-    count = F.col("n_requests")
-    return {"count": F.count("*"), "total": F.sum(count), "squares": F.sum(wide(count) * count)}
-
-
-def usual_traffic(silver: DataFrame) -> DataFrame:
-    """At most 24 rows: the ``usual`` spread of the requests in each ``hour_of_day``, over the dates with any."""
-    hours = tally(silver, ["date", "hour_of_day"])
-    return hours.groupBy("hour_of_day").agg(spread(**_hourly_moments()).alias("usual"))
-
-
-def traffic_spikes(silver: DataFrame, deviations: float = 2) -> DataFrame:
-    """Hours with over so many standard deviations more requests than is usual at that time of day."""
-    same_hour = Window.partitionBy("hour_of_day")
-    return (
-        tally(silver, ["date", "hour_of_day"])
-        .withColumns({name: moment.over(same_hour) for name, moment in _hourly_moments().items()})
-        .withColumn("usual", spread(F.col("count"), F.col("total"), F.col("squares")))
-        .filter(beyond_deviations(F.col("n_requests"), F.col("usual"), deviations))
-        .select("date", "hour_of_day", request_count(), spread_mean(F.col("usual")).alias("usual_count"))
-    )

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from logloom.functions.measures import percent, wide
 from logloom.functions.text import agent_family
+from logloom.operators.latency import timed
 from logloom.operators.routes import with_route
 from logloom.operators.sliced import with_group_totals
 from logloom.operators.tallies import tally
@@ -75,8 +76,7 @@ def latency_change_causes(silver: DataFrame, routes: DataFrame, days_before: int
     traffic shifting to or from a service that is slower than the site. A date's effects add up to its
     whole change. Requests without a duration are left out.
     """
-    timed = with_route(silver.filter(F.col("response_time_ms").isNotNull()), routes)
-    days = tally(timed, ["date", "service"], "sum_ms")
+    days = tally(with_route(timed(silver), routes), ["date", "service"], "sum_ms")
     services = _beside_earlier_days(days, ["service"], [days_before], "n_requests", "sum_ms")
 
     # A date has one row per service.

@@ -1,40 +1,48 @@
-"""Outages: runs of hours in which too many of an endpoint type's requests failed, and whom they hit."""
+"""Incidents: runs of adjacent hours in which a part of the site failed or was slow, and whom they hit."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logloom.functions import classify
 from logloom.functions.measures import rate_above
 from logloom.functions.text import route_template
 from logloom.functions.times import HOUR, hour_start, seconds
+from logloom.operators.latency import exact_percentile, timed, with_positions
+from logloom.operators.routes import with_route
 from logloom.operators.tallies import rate, tally
 
 _INCIDENT = ["endpoint_type", "started_at"]
 _CLOCK_HOUR = ["endpoint_type", "date", "hour_of_day"]
 
 
-def _bad_hours(silver: DataFrame, error_pct: float) -> DataFrame:
-    """The tally of each ``hour`` with over ``error_pct`` server errors, and when its incident ``started_at``."""
-    hour, in_order = F.col("hour"), Window.partitionBy("endpoint_type").orderBy("hour")
-    opens = ~F.lag(hour).over(in_order).eqNullSafe(hour - seconds(HOUR))
+def _in_runs(hours: DataFrame, key: str) -> DataFrame:
+    """Add when each ``hour`` begins, and when the key's run of adjacent hours ``started_at``."""
+    hour, in_order = F.col("hour"), Window.partitionBy(key).orderBy("hour")
     return (
-        tally(silver, _CLOCK_HOUR, "n_server_errors")
-        .filter(rate_above(F.col("n_server_errors"), F.col("n_requests"), error_pct))
-        .withColumn("hour", hour_start(F.col("date"), F.col("hour_of_day")))
-        .withColumn("opens", opens)
+        hours.withColumn("hour", hour_start(F.col("date"), F.col("hour_of_day")))
+        .withColumn("opens", ~F.lag(hour).over(in_order).eqNullSafe(hour - seconds(HOUR)))
         .withColumn("started_at", F.max(F.when(F.col("opens"), hour)).over(in_order))
     )
 
 
+def _ended_at() -> Column:
+    return (F.max("hour") + seconds(HOUR)).alias("ended_at")
+
+
+def _bad_hours(silver: DataFrame, error_pct: float) -> DataFrame:
+    hours = tally(silver, _CLOCK_HOUR, "n_server_errors")
+    return _in_runs(hours.filter(rate_above(F.col("n_server_errors"), F.col("n_requests"), error_pct)), "endpoint_type")
+
+
 def error_incidents(silver: DataFrame, error_pct: float = 5) -> DataFrame:
     """Runs of adjacent hours in which over ``error_pct`` of an endpoint type's requests failed."""
     return (
         _bad_hours(silver, error_pct)
         .groupBy(*_INCIDENT)
         .agg(
-            (F.max("hour") + seconds(HOUR)).alias("ended_at"),
+            _ended_at(),
             F.sum("n_requests").alias("request_count"),
             F.sum("n_server_errors").alias("error_count"),
             F.max(rate("n_server_errors")).alias("peak_error_rate"),
@@ -65,3 +73,31 @@ def incident_impact(silver: DataFrame, error_pct: float = 5) -> DataFrame:
             F.max(route_errors).alias("worst_route_errors"),
         )
     )
+
+
+def slowdown_incidents(silver: DataFrame, routes: DataFrame, factor: float = 3, min_requests: int = 5) -> DataFrame:
+    """Runs of adjacent hours in which a service's median latency was over ``factor`` times its usual one.
+
+    The usual latency is the median of the hourly medians, so neither single slow requests nor the
+    incidents themselves move it. Hours with fewer than ``min_requests`` durations are not judged.
+    """
+    keys, median = ["service", "date", "hour_of_day"], F.col("median_ms")
+    histogram = tally(with_route(timed(silver), routes), [*keys, "response_time_ms"])
+    slow_hours = (
+        with_positions(histogram, keys)
+        .groupBy(*keys)
+        .agg(F.sum("n_requests").alias("n_requests"), exact_percentile(0.5).alias("median_ms"))
+        .filter(F.col("n_requests") >= min_requests)
+        .withColumn("usual_ms", F.median(median).over(Window.partitionBy("service")))
+        .filter(median > F.col("usual_ms") * factor)
+    )
+    return (
+        _in_runs(slow_hours, "service")
+        .groupBy("service", "started_at")
+        .agg(
+            _ended_at(),
+            F.sum("n_requests").alias("request_count"),
+            F.max(median).alias("peak_median_ms"),
+            F.max("usual_ms").alias("usual_ms"),
+        )
+    )

@@ -26,12 +26,12 @@ def _durations_so_far(keys: Sequence[str]) -> WindowSpec:
 
 def with_positions(histogram: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Prepare a tally by ``keys`` and ``response_time_ms`` for :func:`exact_percentile`."""
-    timed = F.when(F.col("response_time_ms").isNotNull(), F.col("n_requests"))
+    counted = F.when(F.col("response_time_ms").isNotNull(), F.col("n_requests"))
     so_far = _durations_so_far(keys)
     whole_group = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return histogram.withColumns({
-        "timed_so_far": F.sum(timed).over(so_far),
-        "timed_in_all": F.sum(timed).over(whole_group),
+        "timed_so_far": F.sum(counted).over(so_far),
+        "timed_in_all": F.sum(counted).over(whole_group),
     })
 
 
@@ -59,7 +59,8 @@ def latency_percentiles(silver: DataFrame) -> DataFrame:
     return with_positions(histogram, keys).groupBy(*keys).agg(*class_counts, *percentiles)
 
 
-def _timed(silver: DataFrame) -> DataFrame:
+def timed(silver: DataFrame) -> DataFrame:
+    """The requests that have a response time."""
     return silver.filter(F.col("response_time_ms").isNotNull())
 
 
@@ -78,7 +79,7 @@ def response_outliers(silver: DataFrame, deviations: float = 3) -> DataFrame:
 
     The statistics are a scalar subquery, so the requests themselves are filtered, never shuffled.
     """
-    site = tally(_timed(silver), ["response_time_ms"]).agg(spread(**_moments())).scalar()
+    site = tally(timed(silver), ["response_time_ms"]).agg(spread(**_moments())).scalar()
     duration = F.col("response_time_ms")
     z_score = F.try_divide(duration - spread_mean(F.col("site")), spread_stddev(F.col("site")))
     return (
@@ -101,7 +102,7 @@ def sigma_clipped_baseline(silver: DataFrame, deviations: float = 3) -> DataFram
     keys = ["endpoint_type"]
     so_far = _durations_so_far(keys)
     cutoffs = (
-        tally(_timed(silver), [*keys, "response_time_ms"])
+        tally(timed(silver), [*keys, "response_time_ms"])
         .withColumns({name: moment.over(so_far) for name, moment in _moments().items()})
         .withColumn("kept", spread(F.col("count"), F.col("total"), F.col("squares")))
     )
@@ -130,7 +131,7 @@ def latency_regressions(
     days_before = Window.partitionBy("endpoint").orderBy("day_number").rangeBetween(-baseline_days, -1)
     count, base_ms, base_count = F.col("n_requests"), F.col("baseline_ms"), F.col("baseline_count")
     return (
-        tally(_timed(silver), ["endpoint", "date"], *LATENCY)
+        tally(timed(silver), ["endpoint", "date"], *LATENCY)
         .withColumn("day_number", F.unix_date("date"))
         .withColumns({
             "baseline_count": F.sum(count).over(days_before),

@@ -77,22 +77,22 @@ def click_depth(silver: DataFrame, front_page: str = "/") -> DataFrame:
 
 
 def broken_links(silver: DataFrame) -> DataFrame:
-    """Moves from a page that works to one that answers 404 and has never been served.
+    """Moves from a page that is mostly served to one that mostly answers 404, most frequent first.
 
-    Logs name no referrer, so this is the best sign of where a dead link sits. Scanners mostly go from
-    one missing path to the next, and so stay out of the list.
+    Logs name no referrer, so this is the best sign of where a dead link sits. Of a scanner's run of
+    probes, only the first can appear.
     """
-    status = F.col("status_code")
-    endpoints = (
-        silver.filter((status < classify.FIRST_CLIENT_ERROR) | (status == classify.NOT_FOUND))
-        .groupBy("endpoint")
-        .agg((F.min(status) == classify.NOT_FOUND).alias("missing"))
+    status, requests = F.col("status_code"), F.count("*")
+    state = F.when(F.count_if(status < classify.FIRST_CLIENT_ERROR) * 2 > requests, "working").when(
+        F.count_if(status == classify.NOT_FOUND) * 2 > requests, "missing"
     )
-    working, missing = endpoints.filter(~F.col("missing")), endpoints.filter("missing")
+    endpoints = silver.groupBy("endpoint").agg(state.alias("state"))
+    working, missing = (endpoints.filter(F.col("state") == name).select("endpoint") for name in ("working", "missing"))
     return (
         moves(silver)
-        .join(missing.select(F.col("endpoint").alias("target")), "target", "left_semi")
-        .join(working.select(F.col("endpoint").alias("source")), "source", "left_semi")
+        .join(missing.toDF("target"), "target", "left_semi")
+        .join(working.toDF("source"), "source", "left_semi")
         .select("source", "target", "weight")
         .toDF("from_endpoint", "missing_endpoint", "move_count")
+        .orderBy(F.desc("move_count"), "from_endpoint", "missing_endpoint")
     )

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from logloom.functions.text import digit_shape
 from logloom.functions.times import HOUR, MINUTE, floor_time, parse_log_time, seconds, seconds_between, time_slice
-from logloom.operators.cleaning import ESSENTIAL_COLUMNS, request_time
-from logloom.schemas import ACCESS_LOGS
+from logloom.operators.cleaning import ESSENTIAL_COLUMNS, is_valid, request_time, valid_web_logs
+from logloom.schemas import ACCESS_LOGS, WEB_LOGS
 
 # What a healthy feed is expected to hold: these statuses, and durations within this range.
 ALLOWED_STATUS_CODES = (200, 201, 301, 400, 404, 500)
@@ -166,3 +166,28 @@ def delivery_lateness(deliveries: DataFrame) -> DataFrame:
             F.max(delay).cast("decimal(20,6)").cast("double").alias("max_delay_seconds"),
         )
     )
+
+
+def delivery_outcomes(deliveries: DataFrame, web_logs: DataFrame) -> DataFrame:
+    """Deliveries per day of arrival by what they mean for the valid web logs, to preview a merge.
+
+    A valid delivery is a RESEND if the logs hold the very same row, a CORRECTION if they hold its
+    ``log_id`` with other values only, and otherwise NEW.
+    """
+    row, stored = F.struct(*WEB_LOGS.names).alias("row"), valid_web_logs(web_logs)
+    known_ids = stored.select("log_id", F.lit(True).alias("known_id")).distinct()
+    known_rows = stored.select(row, F.lit(True).alias("known_row")).distinct()
+    outcome = (
+        F.when(~F.col("valid"), "INVALID")
+        .when(F.col("known_row"), "RESEND")
+        .when(F.col("known_id"), "CORRECTION")
+        .otherwise("NEW")
+    )
+    return (
+        deliveries.groupBy(F.to_date("received_at").alias("received_date"), "log_id", row, is_valid().alias("valid"))
+        .count()
+        .join(known_ids, "log_id", "left")
+        .join(known_rows, "row", "left")
+        .groupBy("received_date", outcome.alias("outcome"))
+        .agg(F.sum("count").alias("deliveries"), F.count_distinct("log_id").alias("requests"))
+    )

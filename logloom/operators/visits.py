@@ -16,6 +16,7 @@ from logloom.functions.measures import percent
 from logloom.functions.text import route_template
 from logloom.functions.times import MICROS, MINUTE, epoch_micros, seconds, seconds_between, time_slice
 from logloom.operators.sliced import BEFORE_HERE, SLICE_SECONDS, in_time_slices, within_slice
+from logloom.operators.tallies import tally, total_requests
 
 VISITOR = ("ip_address", "user_agent")
 REQUEST_ORDER = ("timestamp", "log_id", "endpoint")
@@ -97,6 +98,19 @@ def landing_pages(silver: DataFrame) -> DataFrame:
     )
 
 
+def exit_rates(silver: DataFrame, max_pause_seconds: int = MAX_PAUSE_SECONDS) -> DataFrame:
+    """How often an answer of each speed and status was the last one of its visit."""
+    answer = ["performance_class", "status_category"]
+    fragments = session_fragments(silver, max_pause_seconds, F.max(F.struct(*REQUEST_ORDER, *answer)).alias("last"))
+    last_answers = join_fragments(fragments, max_pause_seconds, F.max("last").alias("last")).select("last.*")
+    exits = F.coalesce("count", F.lit(0))
+    return (
+        tally(silver, answer)
+        .join(last_answers.groupBy(*answer).count(), answer, "left")
+        .select(*answer, total_requests(), exits.alias("exits"), percent(exits, F.col("n_requests")).alias("exit_pct"))
+    )
+
+
 def funnel(
     silver: DataFrame, steps: Sequence[str] = PURCHASE_STEPS, slice_seconds: int = SLICE_SECONDS
 ) -> DataFrame:

@@ -68,8 +68,8 @@ class DailyTrend:
         self._table = PartitionedTable(spark, f"{folder}/trend", StructType.fromDDL(_TREND), ["date"])
 
     def read(self) -> DataFrame:
-        """Requests, mean latency and success rate for each date that has requests."""
-        return self._table.read().select("date", "total_requests", "avg_response_time", "success_rate")
+        """Requests, mean latency and success rate for each date that has requests, in order."""
+        return self._table.read().select("date", "total_requests", "avg_response_time", "success_rate").orderBy("date")
 
     def applied_loads(self) -> list[date]:
         """The days whose deliveries the trend includes."""

@@ -6,9 +6,17 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logloom.operators import anomalies, changes, hotspots, incidents, latency, routes
+from logloom.operators import anomalies, changes, hotspots, incidents, latency, routes, spikes
 from logloom.plans.medallion import offer_to_sql
-from logloom.queries.inputs import LOG_COLUMNS_SQL, ROUTE_SQL, SERVER_ERRORS_SQL, SERVICE_SQL, SILVER_SQL, silver
+from logloom.queries.inputs import (
+    AGENT_FAMILY_SQL,
+    LOG_COLUMNS_SQL,
+    ROUTE_SQL,
+    SERVER_ERRORS_SQL,
+    SERVICE_SQL,
+    SILVER_SQL,
+    silver,
+)
 from logloom.sources.tables import load
 
 
@@ -61,7 +69,7 @@ FROM {SILVER_SQL} QUALIFY z_score > 3"""
 
 def traffic_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hours with unusually many requests for their time of day."""
-    return anomalies.traffic_spikes(silver(spark, data_dir))
+    return spikes.traffic_spikes(silver(spark, data_dir))
 
 
 TRAFFIC_SPIKES_SQL = f"""
@@ -71,6 +79,26 @@ WINDOW same_hour AS (PARTITION BY hour_of_day)
 QUALIFY request_count > usual_count + 2 * stddev_samp(request_count) OVER same_hour + 1e-9"""
 
 
+def spike_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The address, agent, country and route behind each traffic spike, to tell a rush from a runaway client."""
+    return spikes.spike_causes(silver(spark, data_dir))
+
+
+SPIKE_CAUSES_SQL = f"""
+WITH seen AS (
+    SELECT date, hour_of_day, unnest(['ip_address', 'agent_family', 'country', 'route']) AS dimension,
+           unnest([ip_address, {AGENT_FAMILY_SQL}, country, {ROUTE_SQL}]) AS item
+    FROM {SILVER_SQL}),
+counts AS (
+    SELECT *, count(*) AS n, sum(count(*)) OVER (PARTITION BY hour_of_day, dimension, item) AS total,
+           count(DISTINCT date) OVER (PARTITION BY hour_of_day) AS days
+    FROM seen GROUP BY date, hour_of_day, dimension, item)
+SELECT date, hour_of_day, dimension, item AS top_value, n AS request_count, total / days AS usual_count,
+       100 * (n - total / days) / (spike.request_count - spike.usual_count) AS surplus_pct
+FROM counts JOIN ({TRAFFIC_SPIKES_SQL}) spike USING (date, hour_of_day)
+QUALIFY row_number() OVER (PARTITION BY date, hour_of_day, dimension ORDER BY total - n * days, item NULLS FIRST) = 1"""
+
+
 def error_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consecutive hours of high server error rates, joined into incidents."""
     return incidents.error_incidents(silver(spark, data_dir))
@@ -106,6 +134,24 @@ SELECT endpoint_type, started_at, count(*) AS error_count, count(DISTINCT ip_add
 FROM (SELECT *, count(*) OVER (PARTITION BY endpoint_type, started_at, route) AS n FROM errors) GROUP BY ALL"""
 
 
+def slowdown_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Consecutive hours in which a service answered over three times slower than it usually does."""
+    return incidents.slowdown_incidents(silver(spark, data_dir), load(spark, data_dir, "site_routes"))
+
+
+SLOWDOWN_INCIDENTS_SQL = f"""
+WITH hours AS (
+    SELECT service, date_trunc('hour', "timestamp") AS began, count(ms) AS n, median(ms) AS median_ms
+    FROM (SELECT *, response_time_ms::DOUBLE AS ms, {SERVICE_SQL} AS service FROM {SILVER_SQL})
+    GROUP BY 1, 2 HAVING n >= 5),
+slow AS (
+    SELECT *, median(median_ms) OVER (PARTITION BY service) AS usual_ms FROM hours QUALIFY median_ms > 3 * usual_ms),
+runs AS (SELECT *, began - to_hours(row_number() OVER (PARTITION BY service ORDER BY began)) AS run FROM slow)
+SELECT service, min(began) AS started_at, max(began) + INTERVAL 1 HOUR AS ended_at, sum(n)::BIGINT AS request_count,
+       max(median_ms) AS peak_median_ms, usual_ms
+FROM runs GROUP BY service, run, usual_ms"""
+
+
 def error_budget(spark: SparkSession, data_dir: str) -> DataFrame:
     """How fast each service uses up the 1 percent of server errors that it is allowed in 28 days."""
     return routes.error_budget(silver(spark, data_dir), load(spark, data_dir, "site_routes"))

@@ -10,7 +10,14 @@ from pyspark.sql import functions as F
 from logloom import schemas
 from logloom.operators import changes, cleaning, quality
 from logloom.plans.medallion import quarantine
-from logloom.queries.inputs import AGENT_FAMILY_SQL, CLEAN_ACCESS_SQL, PARSED_TIME_SQL, SILVER_SQL, silver
+from logloom.queries.inputs import (
+    AGENT_FAMILY_SQL,
+    CLEAN_ACCESS_SQL,
+    LOG_COLUMNS_SQL,
+    PARSED_TIME_SQL,
+    SILVER_SQL,
+    silver,
+)
 from logloom.sources.tables import load, load_unchecked
 from logloom.workspace import new_run_folder
 
@@ -168,3 +175,20 @@ SELECT date_trunc('hour', received_at) AS received_hour,
        count(*) AS deliveries, max(delay) AS max_delay_seconds
 FROM (SELECT received_at, date_diff('microsecond', "timestamp", received_at) / 1e6 AS delay FROM log_deliveries)
 GROUP BY ALL"""
+
+
+def delivery_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each day's deliveries are new, resent, corrected or invalid, as a preview of a merge."""
+    return quality.delivery_outcomes(load(spark, data_dir, "log_deliveries"), load(spark, data_dir, "web_logs"))
+
+
+DELIVERY_OUTCOMES_SQL = f"""
+WITH stored AS (
+    SELECT log_id, json_array({LOG_COLUMNS_SQL}) AS content FROM web_logs
+    WHERE "timestamp" IS NOT NULL AND ip_address IS NOT NULL AND endpoint IS NOT NULL)
+SELECT received_at::DATE AS received_date,
+       CASE WHEN "timestamp" IS NULL OR ip_address IS NULL OR endpoint IS NULL THEN 'INVALID'
+            WHEN json_array({LOG_COLUMNS_SQL}) IN (SELECT content FROM stored) THEN 'RESEND'
+            WHEN log_id IN (SELECT log_id FROM stored) THEN 'CORRECTION' ELSE 'NEW' END AS outcome,
+       count(*) AS deliveries, count(DISTINCT log_id) AS requests
+FROM log_deliveries GROUP BY 1, 2"""

@@ -47,6 +47,22 @@ SELECT {ROUTE_SQL} AS route, count(*) AS visits, 100 * avg((request_count = 1)::
 FROM (SELECT *, entry_endpoint AS endpoint FROM ({VISITOR_SESSIONS_SQL})) GROUP BY route"""
 
 
+def exit_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often a visit ends after a fast, slow or failed answer, to see what bad service costs."""
+    return visits.exit_rates(silver(spark, data_dir))
+
+
+EXIT_RATES_SQL = f"""
+WITH answers AS (
+    SELECT *, coalesce(lead("timestamp") OVER visit > "timestamp" + INTERVAL 30 MINUTE, true) AS is_last
+    FROM {SILVER_SQL}
+    WINDOW visit AS (
+        PARTITION BY ip_address, user_agent ORDER BY "timestamp", log_id, endpoint, performance_class, status_category))
+SELECT performance_class, status_category, count(*) AS total_requests, count(*) FILTER (is_last) AS exits,
+       100 * avg(is_last::INT) AS exit_pct
+FROM answers GROUP BY ALL"""
+
+
 def endpoint_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where visitors go next from each endpoint."""
     return navigation.endpoint_transitions(silver(spark, data_dir))
@@ -64,11 +80,14 @@ def broken_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 BROKEN_LINKS_SQL = f"""
-WITH served AS (SELECT endpoint FROM {SILVER_SQL} WHERE status_code < 400)
+WITH endpoints AS (
+    SELECT endpoint, count(*) FILTER (status_code < 400) / count(*) AS served,
+           count(*) FILTER (status_code = 404) / count(*) AS not_found
+    FROM {SILVER_SQL} GROUP BY ALL)
 SELECT from_endpoint, to_endpoint AS missing_endpoint, count(*) AS move_count FROM {_MOVES_SQL}
-WHERE from_endpoint IN (FROM served)
-  AND to_endpoint IN (SELECT endpoint FROM {SILVER_SQL} WHERE status_code = 404 EXCEPT FROM served)
-GROUP BY ALL"""
+WHERE from_endpoint IN (SELECT endpoint FROM endpoints WHERE served > 0.5)
+  AND to_endpoint IN (SELECT endpoint FROM endpoints WHERE not_found > 0.5)
+GROUP BY ALL ORDER BY move_count DESC"""
 
 
 def endpoint_rank(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,8 +21,8 @@ from pyspark.sql.types import StructType
 from logloom.functions import classify
 from logloom.functions.measures import beyond_deviations, rate_above, spread_mean
 from logloom.functions.times import epoch_micros, from_epoch_micros
-from logloom.operators.anomalies import usual_traffic
 from logloom.operators.routes import with_route
+from logloom.operators.spikes import usual_traffic
 from logloom.session import session_setting
 from logloom.sources.partitioned_table import PartitionedTable
 from logloom.streaming.job import StreamJob, refusal, upsert_batch

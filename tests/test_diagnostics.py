@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pytest import approx
 
-from logloom.operators import changes, hotspots, incidents, navigation, routes, security, visits
-from tests.support import at, frame, many, request, rows_of, silver_of
+from logloom.operators import changes, hotspots, incidents, navigation, quality, routes, security, spikes, visits
+from tests.support import at, delivery, frame, many, request, rows_of, silver_of
 
 
 def services(spark, *names: str):
@@ -26,6 +26,37 @@ def test_an_incident_runs_past_midnight_and_names_its_worst_route(spark):
     assert incidents.incident_impact(silver).collect() == [("WEB", at(hours=11), 3, 2, 2, "/item/{id}", 2)]
 
 
+def test_a_slowdown_needs_a_slow_median_and_enough_requests(spark):
+    hours = [[100] * 5] * 5 + [[100, 100, 100, 9000, 9000], [300] * 5, [301] * 5, [800] * 6, [9000] * 4 + [None]]
+    rows = [request(timestamp=at(hours=n), response_time_ms=ms) for n, hour in enumerate(hours) for ms in hour]
+    found = incidents.slowdown_incidents(silver_of(spark, rows), services(spark))
+    assert found.collect() == [(None, at(hours=7), at(hours=9), 11, 800, 100)]
+
+
+def test_a_spike_is_put_down_to_what_grew_and_not_to_what_is_largest(spark):
+    rows = [request(timestamp=at(days=day), ip_address="regular") for day in range(10) for _ in range(30)]
+    rows += many(10, ip_address="runaway", endpoint="/item/7")
+    assert {row.dimension: row[3:] for row in spikes.spike_causes(silver_of(spark, rows)).collect()} == {
+        "ip_address": ("runaway", 10, 1, 100),
+        "route": ("/item/{id}", 10, 1, 100),
+        "agent_family": ("Browser", 40, 31, 100),
+        "country": ("NL", 40, 31, 100),
+    }
+
+
+def test_deliveries_are_held_against_every_valid_stored_version(spark):
+    stored = [request(log_id="a", country=None), request(log_id="a"), request(log_id="broken", endpoint=None)]
+    sent = [delivery(log_id="a", country=country) for country in (None, "NL", "")]
+    sent += [delivery(log_id="broken"), delivery(log_id="a", timestamp=None)]
+    outcomes = quality.delivery_outcomes(frame(spark, "log_deliveries", sent), frame(spark, "web_logs", stored))
+    assert {row.outcome: row[2:] for row in outcomes.collect()} == {
+        "RESEND": (2, 1),
+        "CORRECTION": (1, 1),
+        "NEW": (1, 1),
+        "INVALID": (1, 1),
+    }
+
+
 def test_a_hotspot_with_the_fewest_possible_errors_is_found(spark):
     place = {"endpoint": "/pay", "user_agent": "Old/1"}
     rows = many(3, status_code=500, **place) + many(48, **place)
@@ -101,7 +132,8 @@ def test_visits_count_for_the_route_they_begin_on(spark):
     assert visits.landing_pages(silver_of(spark, rows)).collect() == [("/item/{id}", 2, 50, 50, 1.5, 45)]
 
 
-def test_a_link_is_broken_only_from_a_working_page_to_one_never_served(spark):
-    steps = [("/", 200), ("/dead", 404), ("/probe", 404), ("/", 200), ("/flaky", 404), ("/flaky", 200)]
+def test_a_stray_answer_neither_hides_a_broken_link_nor_makes_one(spark):
+    steps = [("/", 200), ("/dead", 404), ("/dead", 404), ("/dead", 200), ("/probe", 404)]
+    steps += [("/", 200), ("/flaky", 404), ("/flaky", 200)]
     rows = [request(endpoint=path, status_code=status, timestamp=at(n)) for n, (path, status) in enumerate(steps)]
     assert rows_of(navigation.broken_links(silver_of(spark, rows))) == {("/", "/dead", 1): 1}
