@@ -86,7 +86,7 @@ def broken_links(silver: DataFrame) -> DataFrame:
     state = F.when(F.count_if(status < classify.FIRST_CLIENT_ERROR) * 2 > requests, "working").when(
         F.count_if(status == classify.NOT_FOUND) * 2 > requests, "missing"
     )
-    endpoints = silver.groupBy("endpoint").agg(state.alias("state"))
+    endpoints = checkpoint(silver.groupBy("endpoint").agg(state.alias("state")))
     working, missing = (endpoints.filter(F.col("state") == name).select("endpoint") for name in ("working", "missing"))
     return (
         moves(silver)

@@ -174,9 +174,9 @@ def delivery_outcomes(deliveries: DataFrame, web_logs: DataFrame) -> DataFrame:
     A valid delivery is a RESEND if the logs hold the very same row, a CORRECTION if they hold its
     ``log_id`` with other values only, and otherwise NEW.
     """
-    row, stored = F.struct(*WEB_LOGS.names).alias("row"), valid_web_logs(web_logs)
-    known_ids = stored.select("log_id", F.lit(True).alias("known_id")).distinct()
-    known_rows = stored.select(row, F.lit(True).alias("known_row")).distinct()
+    row, stored = F.struct(*WEB_LOGS.names).alias("row"), valid_web_logs(web_logs).select(*WEB_LOGS.names)
+    known_ids = stored.select("log_id").distinct().withColumn("known_id", F.lit(True))
+    known_rows = stored.distinct().select("log_id", row, F.lit(True).alias("known_row"))
     outcome = (
         F.when(~F.col("valid"), "INVALID")
         .when(F.col("known_row"), "RESEND")
@@ -184,10 +184,11 @@ def delivery_outcomes(deliveries: DataFrame, web_logs: DataFrame) -> DataFrame:
         .otherwise("NEW")
     )
     return (
-        deliveries.groupBy(F.to_date("received_at").alias("received_date"), "log_id", row, is_valid().alias("valid"))
+        deliveries.groupBy(F.to_date("received_at").alias("received_date"), *WEB_LOGS.names)
         .count()
+        .select("received_date", "log_id", row, is_valid().alias("valid"), "count")
         .join(known_ids, "log_id", "left")
-        .join(known_rows, "row", "left")
+        .join(known_rows, ["log_id", "row"], "left")
         .groupBy("received_date", outcome.alias("outcome"))
         .agg(F.sum("count").alias("deliveries"), F.count_distinct("log_id").alias("requests"))
     )

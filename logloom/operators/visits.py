@@ -17,6 +17,7 @@ from logloom.functions.text import route_template
 from logloom.functions.times import MICROS, MINUTE, epoch_micros, seconds, seconds_between, time_slice
 from logloom.operators.sliced import BEFORE_HERE, SLICE_SECONDS, in_time_slices, within_slice
 from logloom.operators.tallies import tally, total_requests
+from logloom.workspace import checkpoint
 
 VISITOR = ("ip_address", "user_agent")
 REQUEST_ORDER = ("timestamp", "log_id", "endpoint")
@@ -26,6 +27,9 @@ MAX_PAUSE_SECONDS = 30 * MINUTE
 
 PURCHASE_STEPS = ("/catalog", "/basket", "/basket/pay", "/basket/receipt")
 
+# A slice is broadcast as an 8-byte hash.
+MAX_BROADCAST_SLICES = 5_000_000
+
 
 def session_fragments(requests: DataFrame, max_pause_seconds: int, *measures: Column) -> DataFrame:
     """Sum up each visitor's requests per period too short to hold a pause that ends a session."""
@@ -166,20 +170,26 @@ def funnel(
 
 
 def error_retries(
-    silver: DataFrame, within_seconds: int = 5 * MINUTE, slice_seconds: int = SLICE_SECONDS
+    silver: DataFrame,
+    within_seconds: int = 5 * MINUTE,
+    slice_seconds: int = SLICE_SECONDS,
+    max_broadcast_slices: int = MAX_BROADCAST_SLICES,
 ) -> DataFrame:
     """Per endpoint, how often a server error was retried by the same address, and with what luck.
 
-    Errors are rare, so only the slices that hold one are put in order.
+    Only the slices that hold an error matter. If they prove few enough to broadcast, all others are
+    left out before the shuffle.
     """
     caller, failed = ["ip_address", "endpoint"], classify.is_server_error() & ~F.col("in_margin")
     requests = in_time_slices(silver.withColumn("at", epoch_micros(F.col("timestamp"))), -within_seconds, slice_seconds)
     # Two slices that share a hash only make the filter let more through.
-    requests = requests.withColumn("slice_hash", F.xxhash64(*caller, "slice"))
-    instants = (
-        requests.join(requests.filter(failed).select("slice_hash").distinct(), "slice_hash", "left_semi")
-        .groupBy(*caller, "slice", "at")
-        .agg(F.count_if(failed).alias("errors"), F.max(classify.is_success()).alias("served"))
+    slice_hash = F.xxhash64(*caller, "slice")
+    failing = checkpoint(requests.filter(failed).select(slice_hash.alias("failing")).distinct())
+    if failing.count() <= max_broadcast_slices:
+        requests = requests.join(F.broadcast(failing), slice_hash == F.col("failing"), "left_semi")
+
+    instants = requests.groupBy(*caller, "slice", "at").agg(
+        F.count_if(failed).alias("errors"), F.max(classify.is_success()).alias("served")
     )
     in_order = within_slice(caller).orderBy("at")
     errors, wait = F.col("errors"), F.col("wait")

@@ -24,6 +24,16 @@ Combine = Callable[[DataFrame, DataFrame], DataFrame]
 _READY = "_ready-"
 
 
+def _with_file(stored: DataFrame) -> DataFrame:
+    return stored.withColumn("file", F.hash(F.input_file_name()))
+
+
+def _match(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """A semi or anti join in which null keys match each other."""
+    wanted = others.select(*[F.col(name).alias(f"wanted_{name}") for name in keys])
+    return rows.join(wanted, [F.col(name).eqNullSafe(F.col(f"wanted_{name}")) for name in keys], how)
+
+
 @dataclass(frozen=True)
 class PartitionedTable:
     """A Parquet table that can be changed by key or by partition.
@@ -82,18 +92,21 @@ class PartitionedTable:
         if not self._is_due(change_id):
             return
         stored = self.read() if scope is None else self.read().filter(scope)
-        same_key = [F.col(name).eqNullSafe(F.col(f"changed_{name}")) for name in keys]
         with scratch_tables(self.spark) as keep:
             changes = keep(changes)
-            changed_keys = changes.select(*[F.col(name).alias(f"changed_{name}") for name in keys])
+            # Only the key columns are read table-wide, and copies of a key collapse before they are joined.
+            located = _with_file(stored).select("file", *keys, *self.partition_by).distinct()
+            outdated = keep(_match(located, changes, keys, "left_semi"))
+            holding = outdated.select(*self.partition_by).distinct()
+
+            def rows_in(partitions: DataFrame, how: str) -> DataFrame:
+                # Matching by file as well keeps a hot key as widely spread as it is stored.
+                rows = _with_file(stored.filter(self._is_among(partitions)))
+                return _match(rows, outdated, ["file", *keys], how).drop("file")
 
-            # Only the key columns are read table-wide; whole rows come from the touched partitions.
-            holding = keep(stored.join(changed_keys, same_key, "left_semi").select(*self.partition_by).distinct())
             if combine:
-                replaced = stored.filter(self._is_among(holding)).join(changed_keys, same_key, "left_semi")
-                changes = keep(combine(replaced, changes))
-            touched = self._is_among(holding.union(changes.select(*self.partition_by)).distinct())
-            kept = stored.filter(touched).join(changed_keys, same_key, "left_anti")
+                changes = keep(combine(rows_in(holding, "left_semi"), changes))
+            kept = rows_in(holding.union(changes.select(*self.partition_by)).distinct(), "left_anti")
             self.replace_partitions(holding, kept.union(self._conform(changes)), change_id)
 
     def finish_interrupted_change(self) -> None:

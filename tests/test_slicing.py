@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -11,7 +13,7 @@ from logloom.operators.cleaning import to_silver
 from logloom.queries.health import PEAK_CONCURRENCY_SQL
 from logloom.queries.inputs import silver
 from logloom.queries.security import BANDWIDTH_CONCENTRATION_SQL, CLIENT_ERROR_STREAKS_SQL, REQUEST_BURSTS_SQL
-from logloom.queries.visits import ENDPOINT_TRANSITIONS_SQL, PURCHASE_FUNNEL_SQL
+from logloom.queries.visits import ENDPOINT_TRANSITIONS_SQL, ERROR_RETRIES_SQL, PURCHASE_FUNNEL_SQL
 from logloom.session import session_setting
 from tests.support import assert_matches_sql, at, frame, request, rows_of, run_sql
 
@@ -23,6 +25,7 @@ from tests.support import assert_matches_sql, at, frame, request, rows_of, run_s
         pytest.param(security.request_bursts, REQUEST_BURSTS_SQL, id="bursts"),
         pytest.param(latency.peak_concurrency, PEAK_CONCURRENCY_SQL, id="concurrency"),
         pytest.param(visits.funnel, PURCHASE_FUNNEL_SQL, id="funnel"),
+        pytest.param(partial(visits.error_retries, max_broadcast_slices=0), ERROR_RETRIES_SQL, id="all retries"),
     ],
 )
 def test_slice_length_does_not_matter(spark, awkward_data, operator, sql, slice_seconds):
