@@ -6,12 +6,10 @@ on convergence, never on a fixed count.
 
 from __future__ import annotations
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logloom.workspace import checkpoint, scratch_tables
+from logloom.workspace import Keep, checkpoint, scratch_tables
 
 # Skipping along chains costs several passes, so it is kept for searches that outlast an ordinary site.
 _PASSES_BEFORE_SKIPPING = 6
@@ -59,19 +57,23 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _skip_chains(edges: DataFrame, reached: DataFrame) -> DataFrame:
     """Move the start of every edge back over an unreached node that has only one way in.
 
-    Distances stay the same and edges do not multiply, but each call halves the length of a chain.
+    The way in from the edge's own target does not count, as no shortest path turns back. Distances
+    stay the same and edges do not multiply, but each call halves the length of a chain.
     """
-    only_ways_in = (
+    way = F.struct("source", "length")
+    chain_links = (
         edges.groupBy(F.col("target").alias("node"))
-        .agg(F.count("*").alias("ways"), F.min("source").alias("before"), F.min("length").alias("lead"))
-        .filter(F.col("ways") == 1)
+        .agg(F.count("*").alias("ways"), F.min(way).alias("one"), F.max(way).alias("other"))
+        .filter(F.col("ways") <= 2)
         .join(reached, "node", "left_anti")
     )
+    one, other, target = F.col("one"), F.col("other"), F.col("target")
+    way_in = F.when((F.col("ways") == 1) | (other["source"] == target), one).when(one["source"] == target, other)
     return (
-        edges.join(only_ways_in, F.col("source") == F.col("node"), "left")
-        .groupBy(F.coalesce("before", "source").alias("source"), "target")
-        .agg(F.min(F.col("length") + F.coalesce("lead", F.lit(0))).alias("length"))
-        .filter(F.col("source") != F.col("target"))
+        edges.join(chain_links, F.col("source") == F.col("node"), "left")
+        .groupBy(F.coalesce(way_in["source"], "source").alias("source"), target)
+        .agg(F.min(F.col("length") + F.coalesce(way_in["length"], F.lit(0))).alias("length"))
+        .filter(F.col("source") != target)
     )
 
 
@@ -88,24 +90,35 @@ def _one_hop_further(edges: DataFrame, reached: DataFrame) -> DataFrame:
     )
 
 
+def _is_settled(reached: DataFrame) -> bool:
+    return reached.filter("improved").isEmpty()
+
+
+def _finish_along_chains(edges: DataFrame, reached: DataFrame, keep: Keep) -> DataFrame:
+    """Complete a search that has only followed edges of length one, and whose distances are thus final."""
+    edges = keep(edges.join(reached, F.col("target") == F.col("node"), "left_anti"))
+    behind, reached = reached.filter(~F.col("improved")), reached.filter("improved")
+    # No shortest path is longer than all edges together, but skipping around a cycle would go on doubling.
+    is_possible = F.col("length") <= edges.count()
+    while not _is_settled(reached):
+        edges = keep(_skip_chains(edges, reached).filter(is_possible))
+        reached = keep(_one_hop_further(edges, reached))
+    return behind.union(reached)
+
+
 def hop_distances(edges: DataFrame, starts: DataFrame) -> DataFrame:
     """The fewest ``hops`` along directed edges from any of the ``starts`` to each reachable ``node``.
 
-    Sites are shallow, but a crawler that walks through ids leaves a long chain, so a search that
-    goes on for long starts to skip along chains.
+    Sites are shallow, but paging and crawlers that walk through ids leave long chains, so a search
+    that goes on for long starts to skip along chains.
     """
     with scratch_tables(edges.sparkSession) as keep:
-        edges = keep(edges.select("source", "target", F.lit(1).alias("length")))
+        edges = keep(edges.select("source", "target", F.lit(1).cast("long").alias("length")))
         reached = keep(starts.select("node", F.lit(0).alias("hops"), F.lit(True).alias("improved")))
-        settled = reached.limit(0)
-        for passes in count():
-            if reached.filter("improved").isEmpty():
-                break
-            if passes == _PASSES_BEFORE_SKIPPING:
-                # Up to here every edge has length one, so the distances found are final.
-                edges = keep(edges.join(reached, F.col("target") == F.col("node"), "left_anti"))
-                settled, reached = reached.filter(~F.col("improved")), reached.filter("improved")
-            if passes >= _PASSES_BEFORE_SKIPPING:
-                edges = keep(_skip_chains(edges, reached))
+        for _ in range(_PASSES_BEFORE_SKIPPING):
             reached = keep(_one_hop_further(edges, reached))
-        return checkpoint(settled.union(reached).drop("improved"))
+            if _is_settled(reached):
+                break
+        else:
+            reached = _finish_along_chains(edges, reached, keep)
+        return checkpoint(reached.select("node", F.col("hops").cast("int")))

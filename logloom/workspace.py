@@ -18,6 +18,9 @@ from logloom.sources import files, storage
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Writes rows to a scratch table and returns them as read back.
+Keep = Callable[[DataFrame], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's shared scratch folder. Only a single-machine session may go without one."""
@@ -45,7 +48,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def scratch_tables(spark: SparkSession) -> Iterator[Keep]:
     """Give a block a function that writes rows to a new folder and reads them back, until the block ends.
 
     Unlike a :func:`checkpoint`, such a table is removed at a known time, which matters to a stream,

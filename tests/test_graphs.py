@@ -67,13 +67,22 @@ def test_components_of_a_long_chain_a_star_and_random_pairs(spark):
     assert {frozenset(node for node in labels if labels[node] == label) for label in labels.values()} == expected
 
 
-def test_hop_distances_equal_breadth_first_search(spark):
+def tangle_with_a_chain() -> list[tuple]:
     draw = random.Random(8)
     edges = [(f"{draw.randrange(60)}", f"{draw.randrange(60)}", 1) for _ in range(130)]
     edges += [(f"chain {n}", f"chain {n + 1}", 1) for n in range(400)] + [("0", "chain 0", 1)]
     edges += [("chain 100", "chain 130", 1), ("chain 300", "chain 200", 1), ("chain 400", "5", 1)]
-    edges += [(f"loop {n}", f"loop {(n + 1) % 5}", 1) for n in range(5)] + [("loop 0", "chain 50", 1)]
+    return edges + [(f"loop {n}", f"loop {(n + 1) % 5}", 1) for n in range(5)] + [("loop 0", "chain 50", 1)]
 
+
+def pages_walked_both_ways() -> list[tuple]:
+    edges = [(f"{n}", f"{n + 1}", 1) for n in range(3000)] + [("700", "2900", 1), ("1500", "side", 1)]
+    return edges + [(target, source, 1) for source, target, _ in edges] + [("1999", "dead end", 1)]
+
+
+@pytest.mark.parametrize("graph", [tangle_with_a_chain, pages_walked_both_ways])
+def test_hop_distances_equal_breadth_first_search(spark, graph):
+    edges = graph()
     expected, frontier = {}, {"0"}
     for hops in range(len(edges)):
         expected |= dict.fromkeys(frontier, hops)
