@@ -45,6 +45,11 @@ def clean_lines(lines: DataFrame) -> DataFrame:
     return enrich_access_logs(parse_lines(lines)).withColumn("reason", F.coalesce("reason", untimed))
 
 
+def without_good_text(parsed: DataFrame) -> DataFrame:
+    """Keep ``raw_line`` only where there is a ``reason``, which halves what has to be held after parsing."""
+    return parsed.withColumn("raw_line", F.when(F.col("reason").isNotNull(), F.col("raw_line")))
+
+
 def field_profile(lines: DataFrame) -> DataFrame:
     """Which top-level fields occur with which JSON types, since which file, and if that is declared."""
     name, kind = F.col("field_name"), F.col("json_type")

@@ -29,8 +29,8 @@ def ingest_month(spark: SparkSession, archive: str, year: int, month: int, bad_l
     """
     reason = F.col("reason")
     parsed = json_lines.parse_lines(json_archive.read_month(spark, archive, year, month))
-    # Parsing costs far more than keeping its outcome, for which only the bad lines need their text.
-    lines = checkpoint(parsed.withColumn("raw_line", F.when(reason.isNotNull(), F.col("raw_line"))))
+    # Parsing costs far more than keeping its outcome.
+    lines = checkpoint(json_lines.without_good_text(parsed))
     storage.write_table(lines.filter(reason != json_lines.BLANK).select("raw_line", "reason"), bad_lines_path)
     return lines.filter(reason.isNull()).select(*schemas.ACCESS_LOGS.names)
 
@@ -82,7 +82,8 @@ class ArchiveBackfill:
     def _load(self, lines: DataFrame, chosen: DataFrame) -> None:
         load = self._finished_loads()
         # The limit on the files of a load bounds this broadcast.
-        cleaned = json_lines.clean_lines(lines.join(F.broadcast(chosen), "file_path", "left_semi")).persist()
+        lines = lines.join(F.broadcast(chosen), "file_path", "left_semi")
+        cleaned = json_lines.without_good_text(json_lines.clean_lines(lines)).persist()
         try:
             stored = storage.store(_requests_of(cleaned), f"{self._folder}/requests/load={load}", ["date"])
             rejected = storage.store(

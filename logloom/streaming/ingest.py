@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from logloom import schemas
 from logloom.operators.cleaning import to_silver, with_processed_at
-from logloom.operators.json_lines import clean_lines
+from logloom.operators.json_lines import clean_lines, without_good_text
 from logloom.plans.medallion import SILVER_PARTITIONS
 from logloom.sources import storage
 from logloom.streaming.job import StreamJob
@@ -47,7 +47,7 @@ class JsonIngest(StreamJob):
     """
 
     def writer(self, source: DataFrame) -> DataStreamWriter:
-        return clean_lines(source).writeStream.foreachBatch(self._store)
+        return without_good_text(clean_lines(source)).writeStream.foreachBatch(self._store)
 
     def read(self) -> DataFrame:
         return storage.read_if_written(self.spark, f"{self.folder}/requests", StructType.fromDDL(_REQUESTS))

@@ -22,7 +22,7 @@ from logloom.operators.cleaning import to_silver
 from logloom.queries import estimates
 from logloom.queries.inputs import SILVER_SQL, silver
 from logloom.sources.tables import load
-from tests.support import area_under_curve, assert_matches_sql, frame, request, rows_of, run_sql
+from tests.support import area_under_curve, assert_matches_sql, frame, request, rows_of, run_sql, silver_of
 
 TEST_FROM = date(2025, 1, 22)
 
@@ -73,7 +73,7 @@ def test_behaviour_ignores_the_agent(spark, awkward_data):
 
 
 def test_a_single_address_without_verdicts_is_still_scored(spark, tmp_path):
-    requests = to_silver(frame(spark, "web_logs", [request(status_code=None, bytes_sent=None, user_agent=None)]))
+    requests = silver_of(spark, [request(status_code=None, bytes_sent=None, user_agent=None)])
     learned = address_scores.learn_abuse(requests, frame(spark, "ip_reviews", []), TEST_FROM, f"{tmp_path}/model")
     assert learned.test_auc is None
     assert 0 <= learned.scores.first().score <= 1
@@ -116,7 +116,7 @@ def test_clusters_are_tight_and_settled(spark, request, data):
 def test_five_distinct_points_fill_five_clusters_however_unequal(spark):
     rows = [request(ip_address=f"same {n}") for n in range(300)]
     rows += [request(ip_address=f"close {size}") for size in (200, 201, 202, 203) for _ in range(size)]
-    clustered = clusters.behaviour_clusters(to_silver(frame(spark, "web_logs", rows)))
+    clustered = clusters.behaviour_clusters(silver_of(spark, rows))
     assert sorted(row.addresses for row in clusters.cluster_profiles(clustered).collect()) == [1, 1, 1, 1, 300]
 
 
@@ -153,9 +153,9 @@ def test_expected_latency_beats_the_median_on_later_requests(spark, site_data):
 
 def test_stored_latency_model_scores_requests_unlike_any_it_saw(spark, tmp_path):
     seen = [request(endpoint=path, response_time_ms=ms) for path, ms in (("/a/1", 10), ("/b/1", 1000))] * 200
-    learn_latency(to_silver(frame(spark, "web_logs", seen)), f"{tmp_path}/model")
+    learn_latency(silver_of(spark, seen), f"{tmp_path}/model")
     strange = request(endpoint="", status_code=None, country=None, user_agent=None, bytes_sent=None)
-    new = to_silver(frame(spark, "web_logs", [request(endpoint="/a/2"), request(endpoint="/b/2"), strange]))
+    new = silver_of(spark, [request(endpoint="/a/2"), request(endpoint="/b/2"), strange])
     scored = with_expected_ms(PipelineModel.load(f"{tmp_path}/model"), new).select("endpoint", "expected_ms")
     assert dict(scored.collect()) == approx({"/a/2": 10, "/b/2": 1000, "": 100}, rel=0.1)
 
@@ -181,7 +181,7 @@ def test_route_discovery_recovers_the_templates_that_made_the_urls(spark):
         "": lambda: "?",
     }
     rows = [request(endpoint=make()) for make in makers.values() for _ in range(80)]
-    templates = route_discovery.discover_routes(to_silver(frame(spark, "web_logs", rows)))
+    templates = route_discovery.discover_routes(silver_of(spark, rows))
     assert dict(templates.select("template", "total_requests").collect()) == dict.fromkeys(makers, 80)
 
 

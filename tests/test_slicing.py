@@ -9,13 +9,12 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from logloom.operators import latency, navigation, security, sliced, visits
-from logloom.operators.cleaning import to_silver
 from logloom.queries.health import PEAK_CONCURRENCY_SQL
 from logloom.queries.inputs import silver
 from logloom.queries.security import BANDWIDTH_CONCENTRATION_SQL, CLIENT_ERROR_STREAKS_SQL, REQUEST_BURSTS_SQL
 from logloom.queries.visits import ENDPOINT_TRANSITIONS_SQL, ERROR_RETRIES_SQL, PURCHASE_FUNNEL_SQL
 from logloom.session import session_setting
-from tests.support import assert_matches_sql, at, frame, request, rows_of, run_sql
+from tests.support import assert_matches_sql, at, request, rows_of, run_sql, silver_of
 
 
 @pytest.mark.parametrize("slice_seconds", [7, 86_400])
@@ -64,7 +63,7 @@ def test_group_totals_are_the_same_for_large_and_small_groups(spark):
 
 def test_a_pause_of_exactly_thirty_minutes_does_not_end_a_session(spark):
     times = {"/a": at(0), "/b": at(1800), "/c": at(3600, microseconds=1)}
-    logs = to_silver(frame(spark, "web_logs", [request(endpoint=path, timestamp=t) for path, t in times.items()]))
+    logs = silver_of(spark, [request(endpoint=path, timestamp=t) for path, t in times.items()])
     sessions = rows_of(visits.visitor_sessions(logs), "entry_endpoint", "exit_endpoint", "request_count")
     assert set(sessions) == {("/a", "/b", 2), ("/c", "/c", 1)}
     assert navigation.moves(logs).collect() == [("/a", "/b", 1)]
@@ -76,7 +75,7 @@ def test_a_request_exactly_one_span_old_no_longer_adds_to_a_burst(spark):
         for address, last in (("inside", 629.999), ("outside", 630))
         for offset in [570] * 20 + [last]
     ]
-    assert security.request_bursts(to_silver(frame(spark, "web_logs", rows))).collect() == [
+    assert security.request_bursts(silver_of(spark, rows)).collect() == [
         ("inside", 21, at(629.999), 1)
     ]
 
@@ -88,5 +87,5 @@ def test_funnel_steps_at_the_same_instant_do_not_follow_each_other(spark):
         for visitor, offsets in journeys.items()
         for step, offset in zip(visits.PURCHASE_STEPS, offsets)
     ]
-    reached = visits.funnel(to_silver(frame(spark, "web_logs", rows))).select("step", "visitors")
+    reached = visits.funnel(silver_of(spark, rows)).select("step", "visitors")
     assert dict(reached.collect()) == {1: 3, 2: 2, 3: 1, 4: 1}
