@@ -6,32 +6,44 @@ executor costs only its running tasks.
 
 from __future__ import annotations
 
-import tempfile
 import uuid
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
+from logloom.session import session_setting
 from logloom.sources import files, storage
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-# Writes rows to a scratch table and returns them as read back.
-Keep = Callable[[DataFrame], DataFrame]
+# These hold while an intermediate result is computed, whatever the caller's session says.
+_SKEW_SETTINGS = (
+    "spark.sql.adaptive.enabled",
+    "spark.sql.adaptive.skewJoin.enabled",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin",
+)
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+_single_machine_folder: str | None = None
+
+
+def set_single_machine_folder(folder: str | None) -> None:
+    """Let a launcher name the scratch folder of ``local`` sessions that were started without one."""
+    global _single_machine_folder
+    _single_machine_folder = folder
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The cluster's shared scratch folder. Only a single-machine session may go without one."""
+    """The cluster's shared scratch folder."""
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if folder:
-        return folder
-    if not context.master.startswith("local"):
+    if not folder and context.master.partition("[")[0] == "local":
+        folder = _single_machine_folder
+    if not folder:
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="logloom-"))
-    return context.getCheckpointDir()
+    return folder
 
 
 def new_run_folder(spark: SparkSession, job: str) -> str:
@@ -39,12 +51,51 @@ def new_run_folder(spark: SparkSession, job: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/logloom/{job}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def materializing(spark: SparkSession) -> Iterator[None]:
+    """Within the block, skewed joins are split, and shuffle files go as soon as their result is stored."""
+    with ExitStack() as settings:
+        for name in (*_SKEW_SETTINGS, _SHUFFLE_CLEANUP_SETTING):
+            settings.enter_context(session_setting(spark, name, "true"))
+        yield
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now, keep them in the shared folder and cut their lineage."""
     context = rows.sparkSession.sparkContext
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(shared_folder(rows.sparkSession))
-    return rows.checkpoint()
+    with materializing(rows.sparkSession):
+        return rows.checkpoint()
+
+
+class Keep:
+    """Writes rows to a scratch table of their own and returns them as read back."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folder = new_run_folder(spark, "scratch")
+        self._numbers = count()
+        self._paths: dict[DataFrame, str] = {}
+
+    def __call__(self, rows: DataFrame) -> DataFrame:
+        path = f"{self._folder}/{next(self._numbers)}"
+        with materializing(rows.sparkSession):
+            table = storage.store(rows, path)
+        self._paths[table] = path
+        return table
+
+    def release(self, table: DataFrame) -> None:
+        """Remove a table that this object wrote and that nothing will read again."""
+        self._remove(self._paths.pop(table))
+
+    def release_all(self) -> None:
+        """Remove all tables that this object wrote."""
+        self._remove(self._folder)
+
+    def _remove(self, own_path: str) -> None:
+        file_system, location = files.locate(self._spark, own_path)
+        file_system.delete(location, True)
 
 
 @contextmanager
@@ -55,9 +106,8 @@ def scratch_tables(spark: SparkSession) -> Iterator[Keep]:
     and tells the optimizer its true size, which matters to a loop: a checkpoint inherits an estimate
     that each self-join squares, until planning stalls on numbers with millions of digits.
     """
-    folder, numbers = new_run_folder(spark, "scratch"), count()
+    keep = Keep(spark)
     try:
-        yield lambda rows: storage.store(rows, f"{folder}/{next(numbers)}")
+        yield keep
     finally:
-        file_system, own_folder = files.locate(spark, folder)
-        file_system.delete(own_folder, True)
+        keep.release_all()

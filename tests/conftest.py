@@ -12,12 +12,13 @@ from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     # A zone with daylight saving, to show that no result depends on the session's zone.
     session = start_session(
         "logloom tests",
         {
             "spark.master": "local[*]",
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             # The tables are tiny, so the time goes into planning and the quick compiler alone is faster.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.driver.memory": "2g",
@@ -35,7 +36,9 @@ def spark():
 
 @pytest.fixture(scope="session")
 def site_data() -> str:
-    """A month of a small site's logs."""
+    """A month of a small site's logs, and a small corpus."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of the sample data")
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
