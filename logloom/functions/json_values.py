@@ -1,11 +1,12 @@
 """Strict JSON parsing with ``from_json`` that keeps the type each value was written in.
 
-On its own ``from_json`` ignores whatever follows the first value of a line, and once a field is
-read as text the string ``"200"`` looks like the number ``200``. Two rewrites of the line close both
-gaps without leaving the JVM:
+On its own ``from_json`` ignores whatever follows the first value of a line, respells numbers, and once
+a field is read as text the string ``"200"`` looks like the number ``200``. Three rewrites of the line
+close these gaps without leaving the JVM:
 
 * a space is put behind every unescaped quote. Behind a closing quote it means nothing, but it marks
   the start of every string, so the first character of a parsed value tells its type;
+* a number that would not keep its spelling, such as ``1e400``, becomes a string with a mark of its own;
 * the line is put into an array, followed by a seal. The seal has the only unmarked name, so it is
   found in second place only if the line was exactly one JSON value.
 """
@@ -20,12 +21,18 @@ from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructFi
 
 _MARK = " "
 _SEAL = "seal"
-_STRING_BODY = r'((?:[^"\\]++|\\.)*+)'
+_NUMBER_MARK = "#"
+_STRING_REST = r'(?:[^"\\]++|\\.)*+"'
+_SHORT_INTEGER = r"(?:0|-?[1-9][0-9]{0,17}+)(?![0-9.eE])"
+_NUMBER_VALUE = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][-+]?[0-9]++)?+(?=\s*+[,\]}])"
+# Each match goes on where the last one ended, so it knows whether it is inside a string.
+_UP_TO_NUMBER = rf'\G((?:[^"0-9-]++|"{_STRING_REST}|{_SHORT_INTEGER})*+)({_NUMBER_VALUE})'
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def _parse(line: Column, shape: DataType) -> Column:
     marked = F.replace(F.replace(line, F.lit('"'), F.lit(f'"{_MARK}')), F.lit(rf'\"{_MARK}'), F.lit(r'\"'))
+    marked = F.regexp_replace(marked, _UP_TO_NUMBER, f'$1"{_NUMBER_MARK}$2"')
     envelope = F.concat(F.lit('{"values":['), marked, F.lit(f',{{"{_SEAL}":true}}]}}'))
     schema = StructType([StructField("values", ArrayType(shape)), StructField("damage", StringType())])
     parsed = F.from_json(envelope, schema, {**_STRICT, "columnNameOfCorruptRecord": "damage"})
@@ -63,18 +70,18 @@ def json_type(value: Column) -> Column:
         .when(value.startswith("{"), "object")
         .when(value.startswith("["), "array")
         .when(value.isin("true", "false"), "boolean")
-        .when(value.rlike(r"\A-?[0-9]+\z"), "integer")
+        .when(value.rlike(rf"\A{_NUMBER_MARK}?-?[0-9]+\z"), "integer")
         .otherwise("number")
     )
 
 
 def as_text(value: Column) -> Column:
-    """A marked string decoded, and any other marked value as its JSON text."""
-    return F.when(value.startswith(_MARK), F.substr(value, F.lit(2))).otherwise(
-        F.regexp_replace(value, f'"{_MARK}{_STRING_BODY}"', '"$1"')
-    )
+    """A marked string decoded, and any other marked value as compact JSON text with its numbers as written."""
+    is_scalar = value.startswith(_MARK) | value.startswith(_NUMBER_MARK)
+    inner_marks = f'("){_MARK}({_STRING_REST})|"{_NUMBER_MARK}([^"]*+)"'
+    return F.when(is_scalar, F.substr(value, F.lit(2))).otherwise(F.regexp_replace(value, inner_marks, "$1$2$3"))
 
 
 def as_int(value: Column) -> Column:
     """A marked value that is a plain, unquoted 32-bit integer; null for any other."""
-    return F.when(~value.startswith(_MARK), value.try_cast("int"))
+    return F.when(value == f"{_NUMBER_MARK}-0", 0).when(~value.startswith(_MARK), value.try_cast("int"))

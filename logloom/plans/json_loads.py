@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -68,40 +69,52 @@ class ArchiveBackfill:
     def run(self, lines: DataFrame, files_per_load: int = 50_000) -> int:
         """Load all files that are not finished yet, and return how many there were."""
         schemas.require_schema(lines, schemas.LOG_LINES)
-        sizes = lines.groupBy("file_path").agg(F.count("*").alias("line_count"))
-        pending = checkpoint(sizes.join(self.accounts(), "file_path", "left_anti"))
+        pending = checkpoint(lines.select("file_path").distinct().join(self.accounts(), "file_path", "left_anti"))
         file_count = pending.count()
         for _ in range(0, file_count, files_per_load):
             chosen = pending.orderBy("file_path").limit(files_per_load)
             first, last = chosen.agg(F.min("file_path"), F.max("file_path")).first()
-            self._load(lines.filter(F.col("file_path").between(first, last)), chosen)
+            in_range = lines.filter(F.col("file_path").between(first, last))
+            # The limit on the files of a load bounds this broadcast.
+            self._load(in_range.join(F.broadcast(chosen), "file_path", "left_semi"), keep_blank=True)
             logger.info("finished the files from %s to %s", first, last)
             pending = pending.filter(F.col("file_path") > last)
         return file_count
 
-    def _load(self, lines: DataFrame, chosen: DataFrame) -> None:
-        load = self._finished_loads()
-        # The limit on the files of a load bounds this broadcast.
-        lines = lines.join(F.broadcast(chosen), "file_path", "left_semi")
+    def run_files(self, root: str, patterns: Iterable[str], files_per_load: int = 50_000) -> int:
+        """Load the unfinished files below ``root`` that the ``patterns`` name, and return how many there were.
+
+        See ``json_archive.find_files`` for the patterns. Blank lines are counted, but not kept.
+        """
+        found = json_archive.find_files(self._spark, root, patterns)
+        finished = {row.file_path for row in self.accounts().select("file_path").toLocalIterator()}
+        pending = [path for path in found if path not in finished]
+        for start in range(0, len(pending), files_per_load):
+            paths = pending[start : start + files_per_load]
+            lines = json_archive.read_files(self._spark, root, paths)
+            self._load(lines.withColumn("line_id", F.lit(None).cast("long")), keep_blank=False)
+            logger.info("finished the files from %s to %s", paths[0], paths[-1])
+        return len(pending)
+
+    def _load(self, lines: DataFrame, keep_blank: bool) -> None:
+        load, reason, time = self._finished_loads(), F.col("reason"), F.col("timestamp_parsed")
         cleaned = json_lines.without_good_text(json_lines.clean_lines(lines)).persist()
         try:
             stored = storage.store(_requests_of(cleaned), f"{self._folder}/requests/load={load}", ["date"])
-            rejected = storage.store(
-                cleaned.filter(F.col("reason").isNotNull()).select(*schemas.LOG_LINES.names, "reason"),
-                f"{self._folder}/rejected/load={load}",
+            rejected = cleaned.filter(reason.isNotNull() if keep_blank else reason != json_lines.BLANK)
+            storage.write_table(rejected.select(*schemas.LOG_LINES.names, reason), f"{self._folder}/rejected/load={load}")
+            read = cleaned.groupBy("file_path").agg(
+                F.count("*").alias("line_count"),
+                F.count_if(reason != json_lines.BAD_TIMESTAMP).alias("bad_lines"),
+                F.count_if(reason == json_lines.BAD_TIMESTAMP).alias("bad_timestamps"),
             )
+            kept = stored.groupBy("file_path").agg(
+                F.count("*").alias("stored_rows"), F.min(time).alias("first_timestamp"), F.max(time).alias("last_timestamp")
+            )
+            accounts = read.join(kept, "file_path", "left").fillna(0, ["stored_rows"])
+            storage.write_table(accounts, f"{self._folder}/accounts/load={load}")
         finally:
             cleaned.unpersist()
-
-        reason, time = F.col("reason"), F.col("timestamp_parsed")
-        outcomes = stored.unionByName(rejected, allowMissingColumns=True).groupBy("file_path").agg(
-            F.count_if(reason != json_lines.BAD_TIMESTAMP).alias("bad_lines"),
-            F.count_if(reason == json_lines.BAD_TIMESTAMP).alias("bad_timestamps"),
-            F.count(time).alias("stored_rows"),
-            F.min(time).alias("first_timestamp"),
-            F.max(time).alias("last_timestamp"),
-        )
-        storage.write_table(chosen.join(outcomes, "file_path"), f"{self._folder}/accounts/load={load}")
         files.mark(self._spark, f"{self._folder}/finished/{load}")
 
     def _finished_loads(self) -> int:

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from logloom.functions import classify
 from logloom.operators import json_lines
 from logloom.plans.json_loads import ArchiveBackfill, ingest_month
-from logloom.queries.inputs import clean_access_sql
+from logloom.queries.inputs import SERVER_ERRORS_SQL, clean_access_sql
 from logloom.sources import json_archive
 from logloom.sources.tables import load
 from logloom.workspace import new_run_folder
@@ -41,9 +45,10 @@ GOOD_LINES_SQL = f"""(
 
 
 def json_ingest(spark: SparkSession, data_dir: str, year: int = 2024, month: int = 12) -> DataFrame:
-    """Restore the archive to JSON files in month folders, and read one month's good lines as access logs."""
+    """Restore one month of the archive to JSON files in its folder, and read their good lines as access logs."""
     folder = new_run_folder(spark, "json-month")
-    json_archive.restore(load(spark, data_dir, "log_lines"), f"{folder}/logs")
+    in_month = F.col("file_path").startswith(f"{json_archive.RECORDED_ROOT}/{json_archive.month_folder(year, month)}/")
+    json_archive.restore(load(spark, data_dir, "log_lines").filter(in_month), f"{folder}/logs")
     return ingest_month(spark, f"{folder}/logs", year, month, f"{folder}/bad_lines")
 
 
@@ -69,6 +74,40 @@ LEFT JOIN {clean_access_sql("good")} kept ON kept.line_id = lines.line_id
 GROUP BY ALL"""
 
 
+def json_glob_load(
+    spark: SparkSession,
+    data_dir: str,
+    patterns: Sequence[str] = ("logs/year=2024/month=12/*", "logs/year=*/month=*/*.json"),
+) -> DataFrame:
+    """Restore the archive's files, load those that the patterns name, and count the rows by folder and date."""
+    folder = new_run_folder(spark, "json-files")
+    json_archive.restore_files(load(spark, data_dir, "log_lines"), f"{folder}/archive")
+    backfill = ArchiveBackfill(spark, f"{folder}/tables")
+    backfill.run_files(f"{folder}/archive", patterns)
+
+    by_file = backfill.requests().groupBy("file_path", "date").agg(
+        F.count("*").alias("rows"), F.count_if(classify.is_server_error()).alias("errors")
+    )
+    folders = [
+        json_archive.unescaped(F.regexp_extract("file_path", f"/{name}=([^/]*)", 1)).alias(f"folder_{name}")
+        for name in ("year", "month")
+    ]
+    return by_file.groupBy(*folders, "date").agg(
+        F.sum("rows").alias("stored_rows"), F.count("*").alias("file_count"), F.sum("errors").alias("error_count")
+    )
+
+
+JSON_GLOB_LOAD_SQL = f"""
+WITH log_lines AS MATERIALIZED (
+    SELECT row_number() OVER () AS line_id, * FROM (
+        SELECT file_path, unnest(string_split(raw_line, chr(10))) AS raw_line FROM log_lines
+        WHERE regexp_full_match(file_path, 'logs/year=2024/month=12/[^/]*|logs/year=[^/]*/month=[^/]*/[^/]*[.]json')))
+SELECT regexp_extract(file_path, '/year=([^/]*)', 1) AS folder_year,
+       regexp_extract(file_path, '/month=([^/]*)', 1) AS folder_month, timestamp_parsed::DATE AS date,
+       count(*) AS stored_rows, count(DISTINCT file_path) AS file_count, {SERVER_ERRORS_SQL} AS error_count
+FROM {clean_access_sql(GOOD_LINES_SQL)} GROUP BY ALL"""
+
+
 def json_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which fields and types occur in the archive, since which file, and whether they are declared."""
     return json_lines.field_profile(load(spark, data_dir, "log_lines"))

@@ -1,4 +1,4 @@
-"""Small marker files on any Hadoop file system, by which jobs record their progress."""
+"""Listing and naming files on any Hadoop file system, and the markers by which jobs record their progress."""
 
 from __future__ import annotations
 
@@ -31,3 +31,39 @@ def names_in(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
         return []
     wanted = spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern)
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location, wanted))
+
+
+def names_below(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The names of whatever matches a glob that reaches into the subfolders of ``folder``."""
+    file_system, glob = locate(spark, f"{folder}/{pattern}")
+    return [entry.getPath().getName() for entry in file_system.globStatus(glob) or ()]
+
+
+def first_data_file(spark: SparkSession, folder: str) -> str | None:
+    """The name of some file below ``folder`` that Spark would read, found without listing all of them."""
+    file_system, location = locate(spark, folder)
+    unseen = [location] if file_system.exists(location) else []
+    while unseen:
+        for entry in file_system.listStatus(unseen.pop()):
+            path = entry.getPath()
+            if not path.getName().startswith(("_", ".")):
+                if entry.isFile():
+                    return path.getName()
+                unseen.append(path)
+    return None
+
+
+def absolute_folder(spark: SparkSession, folder: str) -> str:
+    """The path of a folder within its file system, ending in a slash."""
+    file_system, location = locate(spark, folder)
+    return file_system.makeQualified(location).toUri().getPath().rstrip("/") + "/"
+
+
+def publish(spark: SparkSession, written: str, path: str) -> None:
+    """Give a file that was just written its final ``path``, which must be free."""
+    file_system, location = locate(spark, path)
+    if file_system.exists(location):
+        raise FileExistsError(path)
+    file_system.mkdirs(location.getParent())
+    if not file_system.rename(locate(spark, written)[1], location):
+        raise OSError(f"cannot name {written} {path}")

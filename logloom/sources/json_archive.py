@@ -1,40 +1,125 @@
-"""An archive of JSON-lines files in ``year=YYYY/month=MM`` folders."""
+"""An archive of JSON-lines files, usually in ``year=YYYY/month=MM`` folders.
+
+Only a line feed ends a line. As everywhere in Spark, a byte order mark that opens a file is not part
+of its first line, and files whose names begin with ``_`` or ``.`` are not data.
+"""
 
 from __future__ import annotations
 
 import re
+import uuid
+from collections.abc import Iterable, Sequence
+from urllib.parse import quote, unquote, urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from logloom.sources import files, storage
 
 # The folder that the ``file_path`` of an archived line begins with.
 RECORDED_ROOT = "logs"
 
+_BYTE_ORDER_MARK = "﻿"
+_LINES = "raw_line string"
+
+# Where a name begins that Spark would skip, and where one ends that it would not read as plain text.
+_HIDDEN_NAME = re.compile(r"(?<![^/])(?=[._/]|\Z)")
+_SPECIAL_SUFFIX = re.compile(r"\.(?:gz|gzip|bz2|deflate|lz4|snappy|zst|zstd|_COPYING_)\Z", re.IGNORECASE)
+
+
+def month_folder(year: int, month: int) -> str:
+    """Where a month's files lie within the archive."""
+    return f"year={year:04d}/month={month:02d}"
+
 
 def read_month(spark: SparkSession, root: str, year: int, month: int) -> DataFrame:
     """The ``raw_line`` of every line in one month's files. No other folder is even listed."""
-    folder = f"{root}/year={year:04d}/month={month:02d}"
-    if not files.exists(spark, folder):
-        return storage.no_rows(spark, "raw_line string")
-    return spark.read.text(folder, lineSep="\n", recursiveFileLookup=True).toDF("raw_line")
+    folder = month_folder(year, month)
+    verbatim = storage.read_if_written(spark, f"{root}/_verbatim/{folder}", StructType.fromDDL(_LINES))
+    if not files.exists(spark, f"{root}/{folder}"):
+        return verbatim
+    return verbatim.union(spark.read.text(f"{root}/{folder}", lineSep="\n", recursiveFileLookup=True))
 
 
 def restore(lines: DataFrame, root: str, recorded_root: str = RECORDED_ROOT) -> None:
     """Write a table of lines out as files below ``root``, each into the month of its ``file_path``.
 
     Lines that were not recorded in a month folder of ``recorded_root`` are not part of the archive.
+    A text file would not give back a line that holds a line feed or begins with a byte order mark,
+    so those are kept in a table below ``_verbatim``, where :func:`read_month` finds them.
     """
     layout = rf"\A{re.escape(recorded_root)}/year=([0-9]{{4}})/month=([0-9]{{2}})/"
-    (
-        lines.filter(F.col("file_path").rlike(layout))
-        .select(
-            # JSON treats both characters alike, but only a line feed would split the line in two.
-            F.translate("raw_line", "\n", "\r"),
-            F.regexp_extract("file_path", layout, 1).alias("year"),
-            F.regexp_extract("file_path", layout, 2).alias("month"),
-        )
-        .write.partitionBy("year", "month")
-        .text(root, lineSep="\n")
+    placed = lines.filter(F.col("file_path").rlike(layout)).select(
+        "raw_line",
+        F.regexp_extract("file_path", layout, 1).alias("year"),
+        F.regexp_extract("file_path", layout, 2).alias("month"),
     )
+    is_fragile = F.col("raw_line").contains("\n") | F.col("raw_line").startswith(_BYTE_ORDER_MARK)
+    placed.filter(~is_fragile).write.partitionBy("year", "month").text(root, lineSep="\n")
+    placed.filter(is_fragile).write.partitionBy("year", "month").parquet(f"{root}/_verbatim")
+
+
+def _safe_path(file_path: str) -> str:
+    """A recorded path as one that stays below its root and that Spark reads as plain text.
+
+    Unusual characters are percent-encoded, and a plus sign disarms names such as ``..`` or ``a.gz``.
+    """
+    return _SPECIAL_SUFFIX.sub(r"\g<0>+", _HIDDEN_NAME.sub("+", quote(file_path, safe="/=")))
+
+
+def restore_files(lines: DataFrame, root: str) -> None:
+    """Write a table of lines out as the files that they came from, each at its ``file_path`` below a new ``root``.
+
+    A line that begins with a byte order mark gets a blank line before it, which keeps the mark in it.
+    """
+    spark, unnamed = lines.sparkSession, f"{root}/_unnamed-{uuid.uuid4().hex}"
+    line, part = F.col("raw_line"), F.sha2("file_path", 256).alias("part")
+    text = F.when(line.startswith(_BYTE_ORDER_MARK), F.concat(F.lit("\n"), line)).otherwise(line)
+    by_file = lines.select(part, "line_id", text.alias("text")).repartition("part")
+    ordered = by_file.sortWithinPartitions("part", "line_id").drop("line_id")
+    ordered.write.partitionBy("part").option("maxRecordsPerFile", 0).text(unnamed, lineSep="\n")
+    # Spark names the files that it writes, so each is then given its own name.
+    for row in lines.select("file_path").distinct().select("file_path", part).toLocalIterator():
+        [name] = files.names_in(spark, f"{unnamed}/part={row.part}", "part-*")
+        files.publish(spark, f"{unnamed}/part={row.part}/{name}", f"{root}/{_safe_path(row.file_path)}")
+
+
+def _literally(path: str) -> str:
+    """A glob that matches just this path."""
+    return re.sub(r"([*?\[\]{}\\])", r"\\\1", path)
+
+
+def find_files(spark: SparkSession, root: str, patterns: Iterable[str]) -> list[str]:
+    """The files that any of the ``patterns`` names, each once and in order. All paths are relative to ``root``.
+
+    A pattern is a file, a folder with everything below it, or the whole path of files with ``*`` for any
+    characters but ``/``. One that names nothing is no error.
+    """
+    found, prefix = set(), files.absolute_folder(spark, root)
+    for pattern in patterns:
+        glob = f"{_literally(root)}/" + "*".join(map(_literally, pattern.split("*")))
+        try:
+            listed = spark.read.text(glob, recursiveFileLookup=True).inputFiles()
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            continue
+        whole_path = re.compile("[^/]*".join(map(re.escape, pattern.split("*"))))
+        paths = (unquote(urlsplit(address).path).removeprefix(prefix) for address in listed)
+        found.update(path for path in paths if "*" not in pattern or whole_path.fullmatch(path))
+    return sorted(found)
+
+
+def unescaped(path: Column) -> Column:
+    """A path, or a part of one, without its percent-encoding."""
+    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+
+
+def read_files(spark: SparkSession, root: str, paths: Sequence[str]) -> DataFrame:
+    """The ``file_path`` and ``raw_line`` of every line in these files, whose paths are relative to ``root``."""
+    lines = spark.read.text([_literally(f"{root}/{path}") for path in paths], lineSep="\n", recursiveFileLookup=True)
+    absolute = unescaped(F.regexp_replace(F.input_file_name(), r"\A[^/]*(?://[^/]*)?", ""))
+    relative = F.substr(absolute, F.lit(len(files.absolute_folder(spark, root)) + 1))
+    return lines.select(relative.alias("file_path"), F.col("value").alias("raw_line"))

@@ -72,6 +72,19 @@ def test_lines_are_judged_and_decoded_alike(lines):
         assert (row.reason, row.status_code, decoded) == (None, status, endpoint), row.raw_line
 
 
+def test_numbers_in_text_fields_keep_their_spelling(spark):
+    spellings = [
+        "1733000000.123", "0.12345678901234567890123", "1e400", "1E+2", "-0", "-0.0", "1.50", "9" * 1500,
+        '[1.0,{"1.0":"#2.50","b":-1e-7},"\\"3.0"]',
+    ]
+    rows = [
+        {"line_id": number, "file_path": "f", "raw_line": f'{{"a":"\\\\","endpoint": {text} ,"status_code":-0}}'}
+        for number, text in enumerate([*spellings, "01.5", "1.", "1.5.5", "{1.5:1}"])
+    ]
+    parsed = json_lines.parse_lines(frame(spark, "log_lines", rows)).orderBy("line_id")
+    assert parsed.select("endpoint", "status_code").collect() == [(text, 0) for text in spellings] + [(None, None)] * 4
+
+
 def test_fields_and_their_types_are_counted_alike(lines, texts):
     expected = Counter(
         (name, TYPE_NAMES[type(value)]) for text in texts for name, value in (strict_object(text) or {}).items()
