@@ -21,6 +21,9 @@ from logloom.functions.times import parse_log_time
 # A web log row without one of these cannot be attributed to a time, a caller or a page.
 ESSENTIAL_COLUMNS = ("timestamp", "ip_address", "endpoint")
 
+# What orders the deliveries of a request: the time of arrival, and then the number.
+DELIVERY_VERSION = ("received_at", "delivery_id")
+
 
 def request_time(logs: DataFrame) -> Column:
     """The time of each request, whether ``timestamp`` is typed or text; null if it is invalid."""
@@ -109,14 +112,9 @@ def deduplicate(logs: DataFrame) -> DataFrame:
     return first_per_key(logs, "log_id", ["timestamp"])
 
 
-def delivery_version() -> Column:
-    """What orders the deliveries of a request: the time of arrival, and then the number."""
-    return F.struct("received_at", "delivery_id")
-
-
 def latest_deliveries(deliveries: DataFrame, keys: Sequence[str] = ("log_id",), **totals: Column) -> DataFrame:
     """Keep each request's latest delivery, with ``totals`` over all its deliveries as further columns."""
     carried = F.struct(*[name for name in deliveries.columns if name not in (*keys, *totals)])
     named = [total.alias(name) for name, total in totals.items()]
-    latest = deliveries.groupBy(*keys).agg(F.max_by(carried, delivery_version()).alias("latest"), *named)
+    latest = deliveries.groupBy(*keys).agg(F.max_by(carried, F.struct(*DELIVERY_VERSION)).alias("latest"), *named)
     return latest.select(*keys, "latest.*", *totals)

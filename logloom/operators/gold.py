@@ -2,24 +2,41 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logloom.functions.text import agent_family
-from logloom.operators.tallies import LATENCY, avg_response_time, rate, request_count, tally, total_requests
+from logloom.operators.tallies import LATENCY, avg_response_time, rate, request_count, tally, total_requests, totals
 
 BYTES_PER_MB = 1024**2
 BYTES_PER_GB = 1024**3
 
 CUBE_DIMENSIONS = ("date", "country", "endpoint_type", "status_category")
 
+# The keys of the tallies that can stand in for the silver rows, by what the reports on them are about.
+TALLY_KEYS = {
+    "site": (*CUBE_DIMENSIONS, "hour_of_day"),
+    "endpoints": ("endpoint", "endpoint_type", "response_time_ms", "status_code"),
+    "addresses": ("ip_address",),
+}
 
-def site_tally(silver: DataFrame) -> DataFrame:
-    """A few hundred rows per hour that can stand in for the silver rows.
 
-    They answer every report of this module that names no endpoint, address or agent.
-    """
-    return tally(silver, [*CUBE_DIMENSIONS, "hour_of_day"], *LATENCY, "sum_bytes", "n_successes", "n_bots")
+def shared_tallies(
+    silver: DataFrame, subjects: Sequence[str] = ("site", "endpoints"), by: Sequence[str] = ()
+) -> DataFrame:
+    """The tallies for several ``subjects`` from one scan, each also split ``by`` some columns."""
+    sets = [list(dict.fromkeys([*by, *TALLY_KEYS[subject]])) for subject in subjects]
+    keys = dict.fromkeys(key for keys in sets for key in keys)
+    subject = F.coalesce(*[F.when(F.grouping(TALLY_KEYS[name][-1]) == 0, name) for name in subjects])
+    sums = totals(silver, *LATENCY, "sum_bytes", "n_successes", "n_errors", "n_bots", "n_slow")
+    return silver.groupingSets(sets, *keys).agg(subject.alias("subject"), *sums)
+
+
+def about(tallies: DataFrame, subject: str) -> DataFrame:
+    """One of the :func:`shared_tallies`, which the reports on that subject accept in place of silver rows."""
+    return tallies.filter(F.col("subject") == subject)
 
 
 def status_distribution(silver: DataFrame) -> DataFrame:

@@ -34,12 +34,15 @@ LATENCY = ("n_timed", "sum_ms")
 
 def tally(logs: DataFrame, keys: Sequence[str | Column], *measures: str) -> DataFrame:
     """Total ``n_requests`` and the named measures per key, from requests or from a finer tally."""
+    return logs.groupBy(*keys).agg(*totals(logs, *measures))
+
+
+def totals(logs: DataFrame, *measures: str) -> list[Column]:
+    """The aggregates of a :func:`tally` of these rows."""
     names = ["n_requests", *measures]
     if "n_requests" in logs.columns:
-        totals = [F.sum(name).alias(name) for name in names]
-    else:
-        totals = [_MEASURES[name]().alias(name) for name in names]
-    return logs.groupBy(*keys).agg(*totals)
+        return [F.sum(name).alias(name) for name in names]
+    return [_MEASURES[name]().alias(name) for name in names]
 
 
 def total_requests() -> Column:

@@ -8,45 +8,54 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from logloom import schemas
 from logloom.operators import anomalies, cleaning, gold, quality
 from logloom.plans.summary import table_sizes
 from logloom.sources import storage
 from logloom.sources.tables import with_wall_clock_times
-from logloom.workspace import checkpoint
+from logloom.workspace import scratch_tables
 
 logger = logging.getLogger(__name__)
 
 BRONZE_TABLE = "web_logs"
 SILVER_TABLE = "web_logs_cleaned"
+GOLD_TABLES = ("traffic_by_hour", "endpoint_performance", "geo_analysis", "anomalies")
 BRONZE_PARTITIONS = ("country",)
 SILVER_PARTITIONS = ("date", "country")
 
 
 @dataclass(frozen=True)
-class MedallionRun:
-    """The three layers as read back, and the dashboard figures that the run reported."""
+class Layers:
+    """The three stored layers, as read back."""
 
     bronze: DataFrame
     silver: DataFrame
     gold: dict[str, DataFrame]
-    dashboard: dict[str, list[Row]]
 
-    def summary(self) -> DataFrame:
+    def by_layer(self) -> dict[str, dict[str, DataFrame]]:
+        """All six tables by layer and name."""
+        return {"bronze": {BRONZE_TABLE: self.bronze}, "silver": {SILVER_TABLE: self.silver}, "gold": self.gold}
+
+    def summary(self, with_latency: bool = False) -> DataFrame:
         """One row per stored table with its layer, its rows and the requests they cover."""
+        layers = [
+            table_sizes(tables, "table_name", with_latency).select(F.lit(layer).alias("layer"), "*")
+            for layer, tables in self.by_layer().items()
+        ]
+        return reduce(DataFrame.union, layers)
 
-        def layer(name: str, tables: dict[str, DataFrame]) -> DataFrame:
-            return table_sizes(tables, "table_name").select(F.lit(name).alias("layer"), "*")
 
-        return (
-            layer("bronze", {BRONZE_TABLE: self.bronze})
-            .union(layer("silver", {SILVER_TABLE: self.silver}))
-            .union(layer("gold", self.gold))
-        )
+@dataclass(frozen=True)
+class MedallionRun(Layers):
+    """The layers that a run stored, and the dashboard figures that it reported."""
+
+    dashboard: dict[str, list[Row]]
 
 
 def bronze_path(root: str) -> str:
@@ -59,6 +68,29 @@ def silver_path(root: str) -> str:
     return f"{root}/silver/{SILVER_TABLE}"
 
 
+def gold_path(root: str) -> str:
+    """The folder in which the job keeps the gold tables."""
+    return f"{root}/gold"
+
+
+def silver_schema(spark: SparkSession, feed: StructType) -> StructType:
+    """The columns of the silver rows that are made from a feed."""
+    return cleaning.with_processed_at(cleaning.to_silver(storage.no_rows(spark, feed))).schema
+
+
+def open_layers(spark: SparkSession, root: str) -> Layers:
+    """The tables that are stored below ``root`` now, in whichever format that is."""
+    paths = {name: f"{gold_path(root)}/{name}" for name in GOLD_TABLES}
+    fmt = storage.stored_format(spark, paths[GOLD_TABLES[0]]) or storage.DEFAULT_FORMAT
+    reports = {name: storage.read_table(spark, path, fmt=fmt) for name, path in paths.items()}
+    return Layers(*_open_requests(spark, root, fmt), reports)
+
+
+def _open_requests(spark: SparkSession, root: str, fmt: str) -> tuple[DataFrame, DataFrame]:
+    bronze = storage.read_table(spark, bronze_path(root), schemas.WEB_LOGS, fmt)
+    return bronze, storage.read_table(spark, silver_path(root), silver_schema(spark, schemas.WEB_LOGS), fmt)
+
+
 def load_bronze(web_logs: DataFrame, path: str, fmt: str = storage.DEFAULT_FORMAT) -> DataFrame:
     """Land the feed uncleaned and return it as read back. Refused input leaves the old table intact."""
     logs = schemas.require_schema(with_wall_clock_times(web_logs), schemas.WEB_LOGS)
@@ -67,9 +99,7 @@ def load_bronze(web_logs: DataFrame, path: str, fmt: str = storage.DEFAULT_FORMA
 
 def load_silver(bronze: DataFrame, path: str, fmt: str = storage.DEFAULT_FORMAT) -> DataFrame:
     """Store the valid bronze rows, enriched and stamped with the time, and return them as read back."""
-    silver = storage.store(cleaning.with_processed_at(cleaning.to_silver(bronze)), path, SILVER_PARTITIONS, fmt)
-    logger.info("silver holds %d rows", silver.count())
-    return silver
+    return storage.store(cleaning.with_processed_at(cleaning.to_silver(bronze)), path, SILVER_PARTITIONS, fmt)
 
 
 def quarantine(web_logs: DataFrame, path: str, fmt: str = storage.DEFAULT_FORMAT) -> DataFrame:
@@ -83,39 +113,43 @@ def offer_to_sql(silver: DataFrame, view: str = SILVER_TABLE) -> DataFrame:
     return silver
 
 
-def _gold_tables(silver: DataFrame, totals: DataFrame) -> dict[str, DataFrame]:
-    """The four gold tables by name, not yet computed. ``totals`` is the ``site_tally`` of ``silver``."""
-    return {
-        "traffic_by_hour": gold.traffic_by_hour_type(totals),
-        "endpoint_performance": gold.endpoint_performance(silver),
-        "geo_analysis": gold.geo_analysis(totals),
-        "anomalies": anomalies.endpoints_above_peers(silver),
-    }
+def store_gold(tallies: DataFrame, root: str, fmt: str = storage.DEFAULT_FORMAT) -> dict[str, DataFrame]:
+    """Store the four gold tables, given the ``shared_tallies`` of all silver rows, and return them as read back."""
+    site, endpoints = gold.about(tallies, "site"), gold.about(tallies, "endpoints")
+    tables = (
+        gold.traffic_by_hour_type(site),
+        gold.endpoint_performance(endpoints),
+        gold.geo_analysis(site),
+        anomalies.endpoints_above_peers(endpoints),
+    )
+    return storage.store_all(dict(zip(GOLD_TABLES, tables)), gold_path(root), fmt)
 
 
-def _report_dashboard(bronze: DataFrame, silver: DataFrame, totals: DataFrame) -> dict[str, list[Row]]:
+def _report_dashboard(bronze: DataFrame, tallies: DataFrame) -> dict[str, list[Row]]:
+    site = gold.about(tallies, "site")
     # The longest of these has one row per day.
     figures = {
         "bronze_profile": quality.feed_profile(bronze),
-        "status_distribution": gold.status_distribution(totals),
-        "kpis": gold.kpis(totals),
-        "top_ten_ips": gold.busiest_ips(silver),
-        "daily_trends": gold.daily_trends(totals),
+        "status_distribution": gold.status_distribution(site),
+        "kpis": gold.kpis(site),
+        "top_ten_ips": gold.busiest_ips(gold.about(tallies, "addresses")),
+        "daily_trends": gold.daily_trends(site),
     }
-    dashboard = storage.run_together(silver.sparkSession, {name: rows.collect for name, rows in figures.items()})
+    dashboard = storage.run_together(bronze.sparkSession, {name: rows.collect for name, rows in figures.items()})
     for name, rows in dashboard.items():
         logger.info("%s: %s", name, [row.asDict() for row in rows])
     return dashboard
 
 
 def _finish(bronze: DataFrame, silver: DataFrame, root: str, fmt: str) -> MedallionRun:
-    # Five of the eight reports on silver share this one scan of it.
-    totals = checkpoint(gold.site_tally(offer_to_sql(silver)))
-    steps = {
-        "gold": lambda: storage.store_all(_gold_tables(silver, totals), f"{root}/gold", fmt),
-        "dashboard": lambda: _report_dashboard(bronze, silver, totals),
-    }
-    return MedallionRun(bronze, silver, **storage.run_together(silver.sparkSession, steps))
+    with scratch_tables(silver.sparkSession) as keep:
+        # All eight reports on silver share this one scan of it.
+        tallies = keep(gold.shared_tallies(offer_to_sql(silver), list(gold.TALLY_KEYS)))
+        steps = {
+            "gold": lambda: store_gold(tallies, root, fmt),
+            "dashboard": lambda: _report_dashboard(bronze, tallies),
+        }
+        return MedallionRun(bronze, silver, **storage.run_together(silver.sparkSession, steps))
 
 
 def run_medallion(web_logs: DataFrame, root: str, fmt: str = storage.DEFAULT_FORMAT) -> MedallionRun:
@@ -124,8 +158,7 @@ def run_medallion(web_logs: DataFrame, root: str, fmt: str = storage.DEFAULT_FOR
     return _finish(bronze, load_silver(bronze, silver_path(root), fmt), root, fmt)
 
 
-def refresh_gold(spark: SparkSession, root: str, fmt: str = storage.DEFAULT_FORMAT) -> MedallionRun:
+def refresh_gold(spark: SparkSession, root: str) -> MedallionRun:
     """Rebuild only ``gold`` and the dashboard figures, as after deliveries were merged into silver."""
-    bronze = storage.read_table(spark, bronze_path(root), schemas.WEB_LOGS, fmt)
-    silver_schema = cleaning.with_processed_at(cleaning.to_silver(bronze)).schema
-    return _finish(bronze, storage.read_table(spark, silver_path(root), silver_schema, fmt), root, fmt)
+    fmt = storage.stored_format(spark, bronze_path(root)) or storage.DEFAULT_FORMAT
+    return _finish(*_open_requests(spark, root, fmt), root, fmt)

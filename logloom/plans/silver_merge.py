@@ -2,40 +2,40 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logloom import schemas
-from logloom.operators.cleaning import delivery_version, latest_deliveries, to_silver, valid_web_logs, with_processed_at
-from logloom.plans.medallion import SILVER_PARTITIONS
+from logloom.operators.cleaning import DELIVERY_VERSION, latest_deliveries, to_silver, valid_web_logs, with_processed_at
+from logloom.plans.medallion import SILVER_PARTITIONS, silver_schema
+from logloom.sources import storage
 from logloom.sources.partitioned_table import PartitionedTable
 
 
-def silver_table(spark: SparkSession, path: str) -> PartitionedTable:
+def silver_table(spark: SparkSession, path: str, fmt: str | None = None) -> PartitionedTable:
     """The silver table at ``path``, whether the layered job wrote it or :func:`start_silver`.
 
     ``delivery_id`` and ``received_at`` say which delivery a row came with, and are null for rows
-    that no delivery has touched.
+    that no delivery has touched. The format is by default the one that the table has.
     """
-    schema = with_processed_at(to_silver(spark.createDataFrame([], schemas.LOG_DELIVERIES))).schema
-    return PartitionedTable(spark, path, schema, SILVER_PARTITIONS)
+    fmt = fmt or storage.stored_format(spark, path) or storage.DEFAULT_FORMAT
+    return PartitionedTable(spark, path, silver_schema(spark, schemas.LOG_DELIVERIES), SILVER_PARTITIONS, fmt)
 
 
 def start_silver(table: PartitionedTable, web_logs: DataFrame) -> None:
     """Fill the table with the valid web logs, unless an earlier run has already done so."""
-    undelivered = {"delivery_id": F.lit(None), "received_at": F.lit(None)}
+    undelivered = dict.fromkeys(DELIVERY_VERSION, F.lit(None))
     table.start_with(with_processed_at(to_silver(web_logs)).withColumns(undelivered))
 
 
-def merge_deliveries(table: PartitionedTable, deliveries: DataFrame) -> None:
+def merge_deliveries(table: PartitionedTable, deliveries: DataFrame, since: date | None = None) -> None:
     """Let each request's latest valid delivery replace its stored rows, or add it if there are none.
 
-    A delivery that is no newer than the stored one is dropped first, so deliveries can be merged in
-    any order and any number of times with the same outcome.
+    A delivery that is no newer than the stored one is ignored, so deliveries can be merged in any
+    order and any number of times with the same outcome. If requests stored under a date before
+    ``since`` are known never to be delivered again, those dates are not searched.
     """
-    table.finish_interrupted_change()
-    delivered = table.read().filter(F.col("delivery_id").isNotNull())
-    stored = delivered.select(F.col("log_id").alias("stored_id"), delivery_version().alias("stored_version"))
-    outdated = (F.col("log_id") == F.col("stored_id")) & (delivery_version() <= F.col("stored_version"))
-    winners = latest_deliveries(valid_web_logs(deliveries)).join(stored, outdated, "left_anti")
-    table.merge(with_processed_at(to_silver(winners)), ["log_id"])
+    winners = with_processed_at(to_silver(latest_deliveries(valid_web_logs(deliveries))))
+    table.merge(winners, ["log_id"], DELIVERY_VERSION, scope=None if since is None else F.col("date") >= since)

@@ -10,14 +10,23 @@ from pyspark.sql import functions as F
 
 # Aggregated tables say in one of these columns how many requests a row covers.
 _REQUEST_COLUMNS = ("total_requests", "request_count")
+_LATENCY_COLUMNS = ("response_time_ms", "avg_response_time")
 
 
-def _size(table: DataFrame) -> DataFrame:
+def _size(table: DataFrame, with_latency: bool) -> DataFrame:
     covered = next((F.col(name) for name in _REQUEST_COLUMNS if name in table.columns), F.lit(1))
-    return table.agg(F.count("*").alias("row_count"), F.coalesce(F.sum(covered), F.lit(0)).alias("request_total"))
+    latency = [name for name in _LATENCY_COLUMNS if with_latency and name in table.columns]
+    return table.agg(
+        F.count("*").alias("row_count"),
+        F.coalesce(F.sum(covered), F.lit(0)).alias("request_total"),
+        *[F.avg(name).alias("mean_response_time") for name in latency],
+    )
 
 
-def table_sizes(tables: Mapping[str, DataFrame], name_column: str) -> DataFrame:
-    """One row per table with its name, its ``row_count`` and the ``request_total`` its rows cover."""
-    sizes = [_size(table).select(F.lit(name).alias(name_column), "*") for name, table in tables.items()]
+def table_sizes(tables: Mapping[str, DataFrame], name_column: str, with_latency: bool = False) -> DataFrame:
+    """One row per table with its name, its ``row_count`` and the ``request_total`` its rows cover.
+
+    ``with_latency`` adds ``mean_response_time``, in which every row of a table weighs the same.
+    """
+    sizes = [_size(table, with_latency).select(F.lit(name).alias(name_column), "*") for name, table in tables.items()]
     return reduce(DataFrame.union, sizes)

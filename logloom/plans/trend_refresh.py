@@ -2,13 +2,14 @@
 
 The trend keeps additive totals beside its figures, so a load only adds the requests it brings and
 takes away those it replaces. To know which those are, every load leaves a narrow record of its
-requests in ``ledger/load=<date>``. The ledger is only ever added to, never rewritten.
+requests in ``ledger/load=<number>``. The ledger is only ever added to, never rewritten. A request
+counts in its latest version, so a day whose deliveries have grown is simply applied again.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -16,20 +17,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from logloom.functions.times import between_days
-from logloom.operators.cleaning import latest_deliveries, to_silver
+from logloom.operators.cleaning import DELIVERY_VERSION, latest_deliveries, to_silver
 from logloom.operators.tallies import LATENCY, avg_response_time, rate, tally, total_requests
+from logloom.plans.loads import Load, day_of, pending_loads
 from logloom.sources import storage
 from logloom.sources.partitioned_table import PartitionedTable
-from logloom.workspace import checkpoint
+from logloom.workspace import scratch_tables
 
 logger = logging.getLogger(__name__)
 
-# Loads are named by their day of arrival. The starting logs come before all of them.
-_START = date.min
+# The starting logs are load number 0.
+_START = "start"
 
 _MEASURES = (*LATENCY, "n_successes")
 _TOTALS = "n_requests bigint, n_timed bigint, sum_ms bigint, n_successes bigint"
-_LEDGER = f"log_id string, date date, {_TOTALS}, load date"
+_LEDGER = f"log_id string, received_at timestamp_ntz, delivery_id bigint, date date, {_TOTALS}, load int"
 _TREND = f"date date, total_requests bigint, avg_response_time double, success_rate double, {_TOTALS}"
 
 
@@ -39,18 +41,18 @@ def _trend_rows(totals: DataFrame) -> DataFrame:
     return days.select("*", total_requests(), avg_response_time(), rate("n_successes").alias("success_rate"))
 
 
-def _changes(ledger: DataFrame, pending: Sequence[date]) -> DataFrame:
+def _changes(ledger: DataFrame, first_pending: int) -> DataFrame:
     """What each pending ``load`` adds to each ``date``, less what it takes away, if applied in order."""
-    load, request = F.col("load"), Window.partitionBy("log_id")
-    is_pending = load.isin(*pending)
-    later_loads = request.orderBy(F.unix_date(load).desc()).rangeBetween(Window.unboundedPreceding, -1)
+    load, version, is_pending = F.col("load"), F.struct(*DELIVERY_VERSION), F.col("load") >= first_pending
+    earlier_loads, later_loads = (
+        Window.partitionBy("log_id").orderBy(order).rangeBetween(Window.unboundedPreceding, -1)
+        for order in (load, load.desc())
+    )
     versions = (
         ledger.join(ledger.filter(is_pending).select("log_id"), "log_id", "left_semi")
-        .withColumns({
-            "counted_load": F.max(F.when(~is_pending, load)).over(request),
-            "replaced_by": F.min(load).over(later_loads),
-        })
-        .filter(F.col("counted_load").isNull() | (load >= F.col("counted_load")))
+        .withColumn("is_newer", F.coalesce(version > F.max(version).over(earlier_loads), F.lit(True)))
+        .filter("is_newer")
+        .withColumn("replaced_by", F.min(load).over(later_loads))
     )
     # A version enters with its own load and leaves with the one that replaces it.
     entries = F.stack(F.lit(2), load, F.lit(1), F.col("replaced_by"), F.lit(-1)).alias("booked_in", "sign")
@@ -73,45 +75,46 @@ class DailyTrend:
 
     def applied_loads(self) -> list[date]:
         """The days whose deliveries the trend includes."""
-        return [load for load in map(date.fromisoformat, self._table.applied_changes()) if load != _START]
+        return sorted({day_of(load_id) for load_id in self._table.applied_changes() if load_id != _START})
 
     def start(self, web_logs: DataFrame) -> None:
         """Store the trend of the web logs, unless an earlier run has already done so."""
-        if not self._table.has_applied(str(_START)):
+        if not self._table.has_applied(_START):
             requests = tally(to_silver(web_logs), ["log_id", "date"], *_MEASURES)
-            recorded = storage.store(requests, f"{self._ledger_path}/load={_START}")
-            self._table.start_with(_trend_rows(recorded), str(_START))
+            recorded = storage.store(requests, f"{self._ledger_path}/load=0")
+            self._table.start_with(_trend_rows(recorded), _START)
 
     def refresh(self, deliveries: DataFrame, through: date = date.max) -> list[date]:
-        """Apply the deliveries in loads by day of arrival, and return the days that were new.
+        """Apply the deliveries received ``through`` that day in daily loads, and return the days that had news.
 
-        A day is applied once and for all, so ``through`` should be the last day that is complete.
         However many loads are due, the ledger is searched only once.
         """
         self._table.finish_interrupted_change()
-        valid, applied = to_silver(deliveries).withColumn("load", F.to_date("received_at")), self.applied_loads()
-        days = {row.load for row in valid.select("load").distinct().collect()}
-        pending = sorted(day for day in days.difference(applied) if day <= through)
-        if not pending:
+        valid, applied = to_silver(deliveries), set(self._table.applied_changes())
+        due = [load for load in pending_loads(valid, applied) if load.day <= through]
+        if not due:
             return []
 
-        in_period = between_days(F.col("received_at"), pending[0], pending[-1])
-        self._record(valid.filter(in_period & F.col("load").isin(pending)))
+        pending = dict(enumerate(due, len(applied | {_START})))
+        self._record(valid.filter(between_days(F.col("received_at"), due[0].day, due[-1].day)), pending)
         ledger = storage.read_table(self._spark, self._ledger_path, StructType.fromDDL(_LEDGER))
-        known = F.col("load").isin([str(load) for load in (_START, *applied, *pending)])
-        changes = checkpoint(_changes(ledger.filter(known), pending))
-        for load in pending:
-            self._apply(changes.filter(F.col("load") == load), load)
-        return pending
-
-    def _record(self, deliveries: DataFrame) -> None:
+        with scratch_tables(self._spark) as keep:
+            # A run that was stopped may have recorded loads with later numbers, which it never applied.
+            changes = keep(_changes(ledger.filter(F.col("load") <= max(pending)), min(pending)))
+            for number, load in pending.items():
+                self._apply(changes.filter(F.col("load") == number), load)
+        return [load.day for load in due]
+
+    def _record(self, deliveries: DataFrame, loads: Mapping[int, Load]) -> None:
+        numbers = F.create_map(*[F.lit(part) for number, load in loads.items() for part in (load.day, number)])
         keys = ["log_id", "load"]
-        counted = deliveries.select(*keys, "received_at", "delivery_id", "date", "status_code", "response_time_ms")
-        requests = tally(latest_deliveries(counted, keys), [*keys, "date"], *_MEASURES)
+        counted = deliveries.withColumn("load", numbers[F.to_date("received_at")]).dropna(subset="load")
+        counted = counted.select(*keys, *DELIVERY_VERSION, "date", "status_code", "response_time_ms")
+        requests = tally(latest_deliveries(counted, keys), [*keys, *DELIVERY_VERSION, "date"], *_MEASURES)
         storage.replace_partitions(requests, self._ledger_path, ["load"])
 
-    def _apply(self, changes: DataFrame, load: date) -> None:
+    def _apply(self, changes: DataFrame, load: Load) -> None:
         affected = self._table.read().join(changes, "date", "left_semi")
         rows = _trend_rows(affected.unionByName(changes, allowMissingColumns=True))
-        self._table.replace_partitions(changes.select("date"), rows, str(load))
-        logger.info("applied the deliveries of %s", load)
+        self._table.replace_partitions(changes.select("date"), rows, load.load_id)
+        logger.info("applied the deliveries of %s", load.day)

@@ -1,31 +1,32 @@
-"""Changing a partitioned Parquet table so that a stop loses and doubles nothing.
+"""Changing a partitioned Parquet or ORC table so that a stop loses and doubles nothing.
 
-A change rewrites only the partitions that it touches. Their new content is first written in full
-to ``_changes/staged`` and only then copied over them, so a copy that was interrupted can simply be
-made again. The table stays plain Parquet for any reader, and has one writer at a time.
+New rows are appended. Only a partition that has to lose a row is rewritten: its new content is first
+written in full to ``_changes/staged`` and only then copied over it, so a copy that was interrupted can
+simply be made again. The table stays plain files for any reader, and has one writer at a time.
 """
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from logloom.sources import files, storage
-from logloom.workspace import scratch_tables
-
-# Joins the stored rows of some keys and the changes to those keys into their new rows.
-Combine = Callable[[DataFrame, DataFrame], DataFrame]
+from logloom.workspace import materializing, scratch_tables
 
 _READY = "_ready-"
 
+_LISTING = "path string, modificationTime timestamp, length long, content binary"
+
+# Staged rows with this column go to one file per partition and value.
+_FILE_NUMBER = "file_number"
+
 
 def _with_file(stored: DataFrame) -> DataFrame:
-    return stored.withColumn("file", F.hash(F.input_file_name()))
+    return stored.withColumn("file", F.xxhash64(F.input_file_name()))
 
 
 def _match(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -34,9 +35,16 @@ def _match(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) ->
     return rows.join(wanted, [F.col(name).eqNullSafe(F.col(f"wanted_{name}")) for name in keys], how)
 
 
+def _newer(changes: DataFrame, stored: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:
+    """The changes whose version is later than that of all stored rows of their key. Null is the earliest."""
+    known = stored.groupBy(F.struct(*keys).alias("key")).agg(F.max(F.struct(*version)).alias("version"))
+    is_known = (F.struct(*keys) == F.col("key")) & (F.struct(*version) <= F.col("version"))
+    return changes.join(known, is_known, "left_anti")
+
+
 @dataclass(frozen=True)
 class PartitionedTable:
-    """A Parquet table that can be changed by key or by partition.
+    """A table that can be changed by key or by partition. Another format than it has is refused at once.
 
     A change with a ``change_id`` happens only once. One without must be harmless to repeat.
     """
@@ -45,10 +53,28 @@ class PartitionedTable:
     path: str
     schema: StructType
     partition_by: Sequence[str]
+    fmt: str = storage.DEFAULT_FORMAT
+
+    def __post_init__(self) -> None:
+        storage.require_file_format(self.spark, self.path, self.fmt)
 
     def read(self) -> DataFrame:
         """The table's rows; none if it was never written."""
-        return storage.read_if_written(self.spark, self.path, self.schema)
+        return storage.read_if_written(self.spark, self.path, self.schema, self.fmt)
+
+    def data_files(self) -> DataFrame:
+        """The partition, ``length`` in bytes and ``file`` (a hash of its path) of each file, from the listing alone."""
+        schema = StructType([*StructType.fromDDL(_LISTING), *(self.schema[name] for name in self.partition_by)])
+        if files.first_data_file(self.spark, self.path):
+            listing = storage.read_table(self.spark, self.path, schema, "binaryFile")
+        else:
+            listing = storage.no_rows(self.spark, schema)
+        return _with_file(listing.select(*self.partition_by, "length"))
+
+    def is_among(self, partitions: DataFrame) -> Column:
+        """A condition that prunes all other partitions. Its list is no longer than a listing of the table."""
+        name = F.to_json(F.struct(*self.partition_by))
+        return name.isin([row[0] for row in partitions.select(name).distinct().collect()])
 
     def has_applied(self, change_id: str) -> bool:
         """Whether the change with this id is completely in the table."""
@@ -58,64 +84,95 @@ class PartitionedTable:
         """The ids of all changes that are completely in the table."""
         return files.names_in(self.spark, self._applied)
 
+    def mark_applied(self, change_id: str) -> None:
+        """Record a change. The record lasts until the table is written anew."""
+        files.mark(self.spark, f"{self._applied}/{change_id}")
+
     def start_with(self, rows: DataFrame, change_id: str = "start") -> None:
         """Make ``rows`` the table's whole content."""
         if not self.has_applied(change_id):
-            storage.write_table(self._conform(rows), self.path, self.partition_by)
-            self._mark_applied(change_id)
+            storage.write_table(self._conform(rows), self.path, self.partition_by, self.fmt)
+            self.mark_applied(change_id)
+
+    def append(self, rows: DataFrame) -> None:
+        """Add rows in new files. A stop can leave some of them added, so add only what the table lacks."""
+        self.finish_interrupted_change()
+        storage.append(self._conform(rows), self.path, self.partition_by, self.fmt)
 
-    def replace_partitions(self, partitions: DataFrame, rows: DataFrame, change_id: str | None = None) -> None:
+    def replace_partitions(self, partitions: DataFrame, rows: DataFrame, change_id: str = "") -> None:
         """Make ``rows`` the content of the partitions they lie in, and empty the other listed ``partitions``."""
-        if self._is_due(change_id):
-            # A row without content stands for each listed partition, so that an emptied one is staged too.
-            listed = partitions.withColumn("is_row", F.lit(False))
-            staged = self._conform(rows).withColumn("is_row", F.lit(True))
-            storage.write_table(staged.unionByName(listed, allowMissingColumns=True), self._staged)
-            files.mark(self.spark, f"{self._staged}/{_READY}{change_id or uuid.uuid4().hex}")
-            self.finish_interrupted_change()
-            # The copy that was just staged can be as large as the table, and has served its purpose.
-            storage.write_table(storage.no_rows(self.spark, self.schema), self._staged)
+        self.finish_interrupted_change()
+        if not (change_id and self.has_applied(change_id)):
+            self._replace(partitions, self._conform(rows), change_id)
+
+    def empty(self, partitions: Sequence[Mapping[str, object]]) -> None:
+        """Leave no rows in the partitions with these values of the leading partition columns."""
+        storage.empty_partitions(self.spark, self.path, self.schema, self.partition_by, partitions, self.fmt)
 
     def merge(
         self,
         changes: DataFrame,
         keys: Sequence[str],
-        combine: Combine | None = None,
-        change_id: str | None = None,
+        version: Sequence[str] = (),
         scope: Column | None = None,
+        keep_if: Column | None = None,
     ) -> None:
-        """Replace the stored rows of the keys in ``changes`` with those changes, or with what ``combine`` gives.
+        """Let ``changes``, one per key, replace all stored rows of their keys, or be added. Null keys match.
 
-        Null keys match each other. ``scope`` is an optional condition on the partition columns that
-        holds wherever rows can change, and saves searching the other partitions.
+        With ``version`` columns, a change that is no later than a stored row is ignored. One that fails
+        ``keep_if`` only removes rows. ``scope`` is a condition on the partition columns that holds
+        wherever stored rows of these keys can lie, and saves searching the other partitions.
         """
-        if not self._is_due(change_id):
-            return
+        self.finish_interrupted_change()
         stored = self.read() if scope is None else self.read().filter(scope)
         with scratch_tables(self.spark) as keep:
             changes = keep(changes)
-            # Only the key columns are read table-wide, and copies of a key collapse before they are joined.
-            located = _with_file(stored).select("file", *keys, *self.partition_by).distinct()
-            outdated = keep(_match(located, changes, keys, "left_semi"))
-            holding = outdated.select(*self.partition_by).distinct()
-
-            def rows_in(partitions: DataFrame, how: str) -> DataFrame:
+            # The one search reads only these columns, and copies of a key collapse before they are joined.
+            located = _with_file(stored).select(*dict.fromkeys(["file", *keys, *version, *self.partition_by]))
+            outdated = keep(_match(located.distinct(), changes, keys, "left_semi"))
+            if version:
+                changes = _newer(changes, outdated, keys, version)
+                outdated = keep(_match(outdated, changes, keys, "left_semi"))
+            changes = self._conform(changes if keep_if is None else changes.filter(keep_if))
+
+            if not outdated.isEmpty():
+                # A row that moves leaves its old partition and enters its new one in the same step.
+                replacing = _match(changes, outdated, keys, "left_semi")
+                holding = outdated.select(*self.partition_by).distinct()
+                touched = stored.filter(self.is_among(holding.union(replacing.select(*self.partition_by))))
                 # Matching by file as well keeps a hot key as widely spread as it is stored.
-                rows = _with_file(stored.filter(self._is_among(partitions)))
-                return _match(rows, outdated, ["file", *keys], how).drop("file")
+                kept = _match(_with_file(touched), outdated, ["file", *keys], "left_anti").drop("file")
+                self._replace(holding, kept.union(replacing))
+            self.append(_match(changes, outdated, keys, "left_anti"))
 
-            if combine:
-                changes = keep(combine(rows_in(holding, "left_semi"), changes))
-            kept = rows_in(holding.union(changes.select(*self.partition_by)).distinct(), "left_anti")
-            self.replace_partitions(holding, kept.union(self._conform(changes)), change_id)
+    def compact(self, target_bytes: int = 128 << 20) -> None:
+        """Rewrite the partitions that have more files than their size calls for, into files of ``target_bytes``."""
+        self.finish_interrupted_change()
+        partition = Window.partitionBy(*self.partition_by)
+        is_scattered = F.count("*").over(partition) > F.ceil(F.sum("length").over(partition) / target_bytes)
+        bytes_before = F.sum("length").over(partition.orderBy("length", "file")) - F.col("length")
+        with scratch_tables(self.spark) as keep:
+            listed = self.data_files().withColumns({
+                "is_scattered": is_scattered,
+                _FILE_NUMBER: F.floor(bytes_before / target_bytes),
+            })
+            plan = keep(listed.filter("is_scattered"))
+            if not plan.isEmpty():
+                rows = _with_file(self.read().filter(self.is_among(plan)))
+                numbered = rows.join(plan.select("file", _FILE_NUMBER), "file", "left").drop("file")
+                self._replace(plan.select(*self.partition_by).distinct(), numbered)
 
     def finish_interrupted_change(self) -> None:
         """Copy fully staged partitions into the table, if that has not been completed yet."""
         for marker in files.names_in(self.spark, self._staged, f"{_READY}*"):
             change_id = marker.removeprefix(_READY)
-            if not self.has_applied(change_id):
+            if not files.exists(self.spark, f"{self._staged}/_published"):
                 self._publish_staged()
-                self._mark_applied(change_id)
+                if change_id:
+                    self.mark_applied(change_id)
+                files.mark(self.spark, f"{self._staged}/_published")
+                # The staged copy can be as large as the table, and has served its purpose.
+                storage.write_table(storage.no_rows(self.spark, self.schema), f"{self._staged}/rows", fmt=self.fmt)
 
     @property
     def _staged(self) -> str:
@@ -125,24 +182,24 @@ class PartitionedTable:
     def _applied(self) -> str:
         return f"{self.path}/_changes/applied"
 
-    def _is_due(self, change_id: str | None) -> bool:
+    def _replace(self, partitions: DataFrame, rows: DataFrame, change_id: str = "") -> None:
+        # Writing no rows clears the markers of the change before.
+        storage.write_table(storage.no_rows(self.spark, self.schema), self._staged, fmt=self.fmt)
+        # A row without content stands for each listed partition, so that an emptied one is staged too.
+        listed = partitions.withColumn("is_row", F.lit(False))
+        staged = rows.withColumn("is_row", F.lit(True)).unionByName(listed, allowMissingColumns=True)
+        with materializing(staged.sparkSession):
+            storage.write_table(staged, f"{self._staged}/rows", fmt=self.fmt)
+        files.mark(self.spark, f"{self._staged}/{_READY}{change_id}")
         self.finish_interrupted_change()
-        return change_id is None or not self.has_applied(change_id)
 
     def _publish_staged(self) -> None:
-        staged = storage.read_table(self.spark, self._staged, StructType(list(self.schema)).add("is_row", "boolean"))
-        storage.replace_partitions(staged.filter("is_row").drop("is_row"), self.path, self.partition_by)
+        staged = storage.read_table(self.spark, f"{self._staged}/rows", fmt=self.fmt)
+        file_by = _FILE_NUMBER if _FILE_NUMBER in staged.columns else None
+        rows = staged.filter("is_row").drop("is_row")
+        storage.replace_partitions(rows, self.path, self.partition_by, self.fmt, file_by)
         partitions = staged.groupBy(*self.partition_by).agg(F.max("is_row").alias("has_rows"))
-        for emptied in partitions.filter(~F.col("has_rows")).drop("has_rows").collect():
-            storage.empty_partition(self.spark, self.path, self.schema, emptied.asDict())
-
-    def _mark_applied(self, change_id: str) -> None:
-        files.mark(self.spark, f"{self._applied}/{change_id}")
-
-    def _is_among(self, partitions: DataFrame) -> Column:
-        """A condition that prunes all other partitions. Its list is no longer than a listing of the table."""
-        name = F.to_json(F.struct(*self.partition_by))
-        return name.isin([row[0] for row in partitions.select(name).collect()])
+        self.empty([row.asDict() for row in partitions.filter(~F.col("has_rows")).drop("has_rows").collect()])
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.select(*[F.col(field.name).cast(field.dataType) for field in self.schema.fields])

@@ -1,7 +1,7 @@
 """Writing whole tables and reading them back.
 
 ``fmt`` is any Spark data source that keeps column types: ``parquet``, ``orc``, or ``delta`` where
-its connector is installed.
+its connector is installed. Only the first two can be changed partition by partition.
 """
 
 from __future__ import annotations
@@ -20,6 +20,9 @@ from logloom.sources import files
 
 DEFAULT_FORMAT = "parquet"
 
+# Formats whose tables are nothing but files in partition folders.
+FILE_FORMATS = ("parquet", "orc")
+
 # Formats that keep the schema in a log of their own and refuse one from the reader.
 _SELF_DESCRIBING_FORMATS = ("delta",)
 
@@ -49,9 +52,25 @@ def read_table(
     return reader.load(path).select(*schema.names)
 
 
-def read_if_written(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a Parquet table that has no rows as long as nothing was written to it."""
-    return read_table(spark, path, schema) if files.exists(spark, path) else no_rows(spark, schema)
+def read_if_written(spark: SparkSession, path: str, schema: StructType, fmt: str = DEFAULT_FORMAT) -> DataFrame:
+    """Read a table that has no rows as long as nothing was written to it."""
+    return read_table(spark, path, schema, fmt) if files.exists(spark, path) else no_rows(spark, schema)
+
+
+def stored_format(spark: SparkSession, path: str) -> str | None:
+    """The format of the table at ``path``; None if there is no data."""
+    if files.exists(spark, f"{path}/_delta_log"):
+        return "delta"
+    name = files.first_data_file(spark, path)
+    return name and name.rpartition(".")[2]
+
+
+def require_file_format(spark: SparkSession, path: str, fmt: str) -> None:
+    """Raise unless ``fmt`` is one of the :data:`FILE_FORMATS`, and whatever lies at ``path`` has it."""
+    if fmt not in FILE_FORMATS:
+        raise ValueError(f"a table can be changed in place as {' or '.join(FILE_FORMATS)}, but not as {fmt}")
+    if (found := stored_format(spark, path)) not in (None, fmt):
+        raise ValueError(f"{path} is stored as {found}, not as {fmt}")
 
 
 def clustered(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
@@ -62,8 +81,8 @@ def clustered(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     return rows.hint("rebalance", *partition_by) if partition_by else rows
 
 
-def _overwrite(rows: DataFrame, path: str, partition_by: Sequence[str], fmt: str, **options: str) -> None:
-    writer = clustered(rows, partition_by).write.format(fmt).mode("overwrite").options(**options)
+def _write(rows: DataFrame, path: str, partition_by: Sequence[str], fmt: str, mode: str, **options: str) -> None:
+    writer = rows.write.format(fmt).mode(mode).options(**options)
     if not partition_by:
         writer.save(path)
         return
@@ -74,23 +93,49 @@ def _overwrite(rows: DataFrame, path: str, partition_by: Sequence[str], fmt: str
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = (), fmt: str = DEFAULT_FORMAT) -> None:
     """Store ``rows`` at ``path`` in place of all earlier content and its schema."""
-    _overwrite(rows, path, partition_by, fmt, partitionOverwriteMode="static", overwriteSchema="true")
+    options = {"partitionOverwriteMode": "static", "overwriteSchema": "true"}
+    _write(clustered(rows, partition_by), path, partition_by, fmt, "overwrite", **options)
+
 
+def append(rows: DataFrame, path: str, partition_by: Sequence[str] = (), fmt: str = DEFAULT_FORMAT) -> None:
+    """Add ``rows`` to a table as new files."""
+    _write(clustered(rows, partition_by), path, partition_by, fmt, "append")
 
-def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
-    """Replace the partitions of a Parquet table that ``rows`` lie in, and leave the others alone."""
-    _overwrite(rows, path, partition_by, "parquet", partitionOverwriteMode="dynamic")
 
+def replace_partitions(
+    rows: DataFrame, path: str, partition_by: Sequence[str], fmt: str = DEFAULT_FORMAT, file_by: str | None = None
+) -> None:
+    """Replace the partitions of a table that ``rows`` lie in, and leave the others alone.
 
-def empty_partition(spark: SparkSession, path: str, schema: StructType, partition: Mapping[str, object]) -> None:
-    """Replace one partition of a Parquet table with no rows, which :func:`replace_partitions` cannot."""
-    values = ", ".join(f"{name} = :{name}" for name in partition)
-    spark.sql(
-        f"INSERT OVERWRITE {{table}} PARTITION ({values}) SELECT * FROM {{nothing}}",
-        args=dict(partition),
-        table=spark.read.schema(schema).parquet(path),
-        nothing=no_rows(spark, schema).drop(*partition),
-    )
+    A partition gets at most one file per value of the column ``file_by``, which is not stored.
+    """
+    rows = rows.repartition(*partition_by, file_by).drop(file_by) if file_by else clustered(rows, partition_by)
+    _write(rows, path, partition_by, fmt, "overwrite", partitionOverwriteMode="dynamic", maxRecordsPerFile="0")
+
+
+def empty_partitions(
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    partition_by: Sequence[str],
+    partitions: Sequence[Mapping[str, object]],
+    fmt: str = DEFAULT_FORMAT,
+) -> None:
+    """Replace partitions with no rows, which :func:`replace_partitions` cannot.
+
+    Each is given by its values of all partition columns, or of the leading ones for everything below them.
+    """
+    if not partitions:
+        return
+    table = spark.read.format(fmt).schema(schema).option("partitionOverwriteMode", "static").load(path)
+    for partition in partitions:
+        values = ", ".join(f"{name} = :{name}" if name in partition else name for name in partition_by)
+        spark.sql(
+            f"INSERT OVERWRITE {{table}} PARTITION ({values}) SELECT * FROM {{nothing}}",
+            args=dict(partition),
+            table=table,
+            nothing=no_rows(spark, table.schema).drop(*partition),
+        )
 
 
 def store(rows: DataFrame, path: str, partition_by: Sequence[str] = (), fmt: str = DEFAULT_FORMAT) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
@@ -12,6 +12,7 @@ from logloom.operators.cleaning import to_silver, with_processed_at
 from logloom.operators.json_lines import clean_lines, without_good_text
 from logloom.plans.medallion import SILVER_PARTITIONS
 from logloom.sources import storage
+from logloom.sources.batch_log import BatchLog
 from logloom.streaming.job import StreamJob
 
 _REQUESTS = (
@@ -20,6 +21,11 @@ _REQUESTS = (
 )
 _DEAD_LETTERS = "line_id bigint, file_path string, raw_line string, reason string"
 
+# The small files of so many micro-batches are merged once, and then stay as they are.
+_BATCHES_PER_FOLDER = 60
+
+_OFFSET_BITS = 48
+
 
 class SilverIngest(StreamJob):
     """Appends every valid delivery, however late, to a silver table partitioned by date and country.
@@ -43,26 +49,32 @@ class SilverIngest(StreamJob):
 class JsonIngest(StreamJob):
     """Parses JSON messages into cleaned requests, and sets all others aside with the reason.
 
-    Each micro-batch is parsed once and owns one folder in either table, which a replay writes over.
+    Each micro-batch is parsed once and enters either table once, however often it is replayed.
     """
 
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        super().__init__(spark, folder)
+        self._requests, self._dead_letters = (
+            BatchLog(spark, f"{folder}/{name}", StructType.fromDDL(schema), fan_in=_BATCHES_PER_FOLDER, top_level=1)
+            for name, schema in (("requests", _REQUESTS), ("dead_letters", _DEAD_LETTERS))
+        )
+
     def writer(self, source: DataFrame) -> DataStreamWriter:
         return without_good_text(clean_lines(source)).writeStream.foreachBatch(self._store)
 
     def read(self) -> DataFrame:
-        return storage.read_if_written(self.spark, f"{self.folder}/requests", StructType.fromDDL(_REQUESTS))
+        return self._requests.read()
 
     def dead_letters(self) -> DataFrame:
         """The messages that gave no request, unchanged, with the reason."""
-        return storage.read_if_written(self.spark, f"{self.folder}/dead_letters", StructType.fromDDL(_DEAD_LETTERS))
+        return self._dead_letters.read()
 
     def _store(self, batch: DataFrame, batch_id: int) -> None:
         good = F.col("reason").isNull()
         batch.persist()
         try:
-            for table, schema, wanted in (("requests", _REQUESTS, good), ("dead_letters", _DEAD_LETTERS, ~good)):
-                rows = batch.filter(wanted).select(*StructType.fromDDL(schema).names)
-                storage.write_table(rows, f"{self.folder}/{table}/batch={batch_id}")
+            self._requests.add(batch.filter(good), batch_id)
+            self._dead_letters.add(batch.filter(~good), batch_id)
         finally:
             batch.unpersist()
 
@@ -70,10 +82,11 @@ class JsonIngest(StreamJob):
 def lines_from_kafka(messages: DataFrame) -> DataFrame:
     """Shape the records of Spark's Kafka source for :class:`JsonIngest`.
 
-    A topic partition plays the part of a file, and the offset that of the line number within it.
+    A topic partition plays the part of a file. ``line_id`` holds the partition in its upper 16 bits and
+    the offset in the others, so it is unique within a topic and rises within a partition.
     """
     return messages.select(
-        F.col("offset").alias("line_id"),
+        (F.shiftleft(F.col("partition").cast("long"), _OFFSET_BITS) + F.col("offset")).alias("line_id"),
         F.concat_ws("/", "topic", F.col("partition").cast("string")).alias("file_path"),
         F.coalesce(F.col("value").cast("string"), F.lit("")).alias("raw_line"),
     )

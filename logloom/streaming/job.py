@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +10,6 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from logloom.functions.times import HOUR, seconds
 from logloom.operators.cleaning import is_valid
-from logloom.sources.partitioned_table import Combine, PartitionedTable
 
 ALLOWED_DELAY_SECONDS = HOUR
 
@@ -30,24 +28,6 @@ def refusal(allowed_delay_seconds: int = ALLOWED_DELAY_SECONDS) -> Column:
     )
 
 
-def upsert_batch(
-    table: PartitionedTable,
-    batch_id: int,
-    rows: DataFrame,
-    keys: Sequence[str],
-    combine: Combine | None = None,
-    scope: Column | None = None,
-) -> None:
-    """Merge a micro-batch's rows into a table once, however often the batch is replayed.
-
-    The first batch, often a large backlog, has nothing to be merged with and is just written.
-    """
-    if batch_id == 0:
-        table.start_with(rows, "batch-0")
-    else:
-        table.merge(rows, keys, combine, f"batch-{batch_id}", scope)
-
-
 class StreamJob(ABC):
     """A streaming job that resumes from the checkpoint in its folder whenever it is started."""
 

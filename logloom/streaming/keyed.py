@@ -2,13 +2,12 @@
 
 Their state grows with the traffic and may be needed again after any delay, so it lives in the
 output table instead of in executor memory. Each micro-batch is first reduced to a summary per key,
-which absorbs hot keys, and is then merged into the table once, under its batch number.
+which absorbs hot keys, and only that summary is written (see ``batch_log``). The summaries of a key
+are combined when the table is read, so a batch costs the same however large the table has become.
 """
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -18,17 +17,15 @@ from logloom import schemas
 from logloom.functions import classify
 from logloom.operators.cleaning import latest_deliveries, valid_web_logs
 from logloom.operators.visits import MAX_PAUSE_SECONDS, VISITOR, join_fragments, session_fragments
-from logloom.sources.partitioned_table import PartitionedTable
-from logloom.streaming.job import StreamJob, refusal, upsert_batch
-from logloom.workspace import scratch_tables
+from logloom.sources.batch_log import BatchLog
+from logloom.streaming.job import StreamJob, refusal
 
 _SESSIONS = (
-    "ip_address string, user_agent string, session_start timestamp_ntz, session_end timestamp_ntz, "
-    "request_count bigint, end_date date"
+    "ip_address string, user_agent string, session_start timestamp_ntz, session_end timestamp_ntz, request_count bigint"
 )
 _ADDRESSES = (
-    "ip_address string, request_count bigint, error_attempts bigint, crossed_at timestamp_ntz, "
-    "last_seen timestamp_ntz, earliest array<timestamp_ntz>, listed boolean, bucket int"
+    "ip_address string, request_count bigint, error_attempts bigint, last_seen timestamp_ntz, "
+    "earliest array<timestamp_ntz>"
 )
 
 
@@ -37,22 +34,21 @@ class CurrentRequests(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        added = StructType.fromDDL("delivery_count bigint, received_date date")
-        schema = StructType([*schemas.LOG_DELIVERIES.fields, *added.fields])
-        self._requests = PartitionedTable(spark, f"{folder}/requests", schema, ["received_date"])
+        schema = StructType(list(schemas.LOG_DELIVERIES)).add("delivery_count", "long")
+        self._requests = BatchLog(spark, f"{folder}/requests", schema, self._latest)
 
     def writer(self, source: DataFrame) -> DataStreamWriter:
         return source.writeStream.foreachBatch(self._store)
 
     def read(self) -> DataFrame:
-        return self._requests.read().drop("received_date")
+        return self._requests.read()
 
     def _store(self, batch: DataFrame, batch_id: int) -> None:
-        def latest(deliveries: DataFrame) -> DataFrame:
-            return latest_deliveries(deliveries, delivery_count=F.sum("delivery_count"))
+        self._requests.add(self._latest(batch.withColumn("delivery_count", F.lit(1))), batch_id)
 
-        arrived = latest(batch.withColumns({"delivery_count": F.lit(1), "received_date": F.to_date("received_at")}))
-        upsert_batch(self._requests, batch_id, arrived, ["log_id"], lambda old, new: latest(old.unionByName(new)))
+    @staticmethod
+    def _latest(deliveries: DataFrame) -> DataFrame:
+        return latest_deliveries(deliveries, delivery_count=F.sum("delivery_count"))
 
 
 class LiveSessions(StreamJob):
@@ -61,52 +57,44 @@ class LiveSessions(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, max_pause_seconds: int = MAX_PAUSE_SECONDS) -> None:
         super().__init__(spark, folder)
         self._max_pause_seconds = max_pause_seconds
-        self._sessions = PartitionedTable(spark, f"{folder}/sessions", StructType.fromDDL(_SESSIONS), ["end_date"])
+        self._sessions = BatchLog(spark, f"{folder}/sessions", StructType.fromDDL(_SESSIONS), self._joined)
 
     def writer(self, source: DataFrame) -> DataStreamWriter:
         return source.filter(refusal().isNull()).select(*VISITOR, "timestamp").writeStream.foreachBatch(self._store)
 
     def read(self) -> DataFrame:
-        return self._sessions.read().drop("end_date")
+        return self._sessions.read()
 
     def _store(self, batch: DataFrame, batch_id: int) -> None:
-        def rejoined(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-            return self._joined(stored.unionByName(arrived))
-
-        with scratch_tables(self.spark) as keep:
-            sessions = keep(self._joined(session_fragments(batch, self._max_pause_seconds)))
-            # Sessions that ended more than a pause before the batch begins are out of its reach.
-            reach = F.to_date(F.min("session_start") - timedelta(seconds=self._max_pause_seconds))
-            in_reach = F.col("end_date") >= sessions.agg(reach.cast("string")).first()[0]
-            upsert_batch(self._sessions, batch_id, sessions, VISITOR, rejoined, in_reach)
+        self._sessions.add(self._joined(session_fragments(batch, self._max_pause_seconds)), batch_id)
 
     def _joined(self, fragments: DataFrame) -> DataFrame:
-        return join_fragments(fragments, self._max_pause_seconds).withColumn("end_date", F.to_date("session_end"))
+        return join_fragments(fragments, self._max_pause_seconds)
 
 
 class AddressWatchlist(StreamJob):
     """Lists the addresses with more than so many requests, and when each crossed that line.
 
-    One table holds the running counts of all addresses, and its ``listed=true`` partitions are the
-    watchlist. Rows may arrive in any order, so every address keeps its ``more_than + 1`` earliest times.
+    The table holds the running counts of all addresses. Rows may arrive in any order, so every
+    address keeps its ``more_than + 1`` earliest times.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, more_than: int = 50, buckets: int = 16) -> None:
+    def __init__(self, spark: SparkSession, folder: str, more_than: int = 50) -> None:
         super().__init__(spark, folder)
         self._crossing = more_than + 1
-        self._buckets = buckets
-        schema = StructType.fromDDL(_ADDRESSES)
-        self._addresses = PartitionedTable(spark, f"{folder}/addresses", schema, ["listed", "bucket"])
+        self._addresses = BatchLog(spark, f"{folder}/addresses", StructType.fromDDL(_ADDRESSES), self._add_up)
 
     def writer(self, source: DataFrame) -> DataStreamWriter:
         requests = valid_web_logs(source).select("ip_address", "timestamp", "status_code")
         return requests.writeStream.foreachBatch(self._store)
 
     def read(self) -> DataFrame:
-        return self._addresses.read().filter("listed").drop("earliest", "listed", "bucket")
+        crossed_at = F.get("earliest", self._crossing - 1).alias("crossed_at")
+        listed = self._addresses.read().filter(F.col("request_count") >= self._crossing)
+        return listed.select("ip_address", "request_count", "error_attempts", crossed_at, "last_seen")
 
     def _store(self, batch: DataFrame, batch_id: int) -> None:
-        upsert_batch(self._addresses, batch_id, self._summarize(batch), ["ip_address"], self._add_up)
+        self._addresses.add(self._summarize(batch), batch_id)
 
     def _summarize(self, requests: DataFrame) -> DataFrame:
         totals = requests.groupBy("ip_address").agg(
@@ -122,21 +110,13 @@ class AddressWatchlist(StreamJob):
             .groupBy("ip_address")
             .agg(F.sort_array(F.collect_list("timestamp")).alias("earliest"))
         )
-        return self._placed(totals.join(earliest, "ip_address"))
+        return totals.join(earliest, "ip_address")
 
-    def _add_up(self, stored: DataFrame, summaries: DataFrame) -> DataFrame:
+    def _add_up(self, summaries: DataFrame) -> DataFrame:
         times = F.sort_array(F.flatten(F.collect_list("earliest")))
-        addresses = stored.unionByName(summaries).groupBy("ip_address").agg(
+        return summaries.groupBy("ip_address").agg(
             F.sum("request_count").alias("request_count"),
             F.sum("error_attempts").alias("error_attempts"),
             F.max("last_seen").alias("last_seen"),
             F.slice(times, 1, self._crossing).alias("earliest"),
         )
-        return self._placed(addresses)
-
-    def _placed(self, addresses: DataFrame) -> DataFrame:
-        return addresses.withColumns({
-            "crossed_at": F.get("earliest", self._crossing - 1),
-            "listed": F.col("request_count") >= self._crossing,
-            "bucket": F.pmod(F.hash("ip_address"), F.lit(self._buckets)),
-        })

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import logging
 from abc import abstractmethod
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +26,7 @@ from logloom.operators.routes import with_route
 from logloom.operators.spikes import usual_traffic
 from logloom.session import session_setting
 from logloom.sources.partitioned_table import PartitionedTable
-from logloom.streaming.job import StreamJob, refusal, upsert_batch
+from logloom.streaming.job import StreamJob, refusal
 from logloom.workspace import checkpoint, scratch_tables
 
 logger = logging.getLogger(__name__)
@@ -49,7 +50,17 @@ def _daily_table(spark: SparkSession, path: str, columns: str) -> PartitionedTab
     return PartitionedTable(spark, path, StructType.fromDDL(f"{columns}, date date"), ["date"])
 
 
-class _WindowJob(StreamJob):
+def _upsert(
+    table: PartitionedTable, batch_id: int, counts: DataFrame, keys: Sequence[str], keep_if: Column | None = None
+) -> None:
+    """Write changed counts over the stored ones of their dates, which a replay can do again without harm."""
+    if batch_id == 0:
+        table.start_with(counts if keep_if is None else counts.filter(keep_if))
+    elif not counts.isEmpty():
+        table.merge(counts, keys, scope=table.is_among(counts), keep_if=keep_if)
+
+
+class WindowJob(StreamJob):
     """A job whose running counts per window are kept in Spark's state store."""
 
     def __init__(self, spark: SparkSession, folder: str, forget_after: str | None) -> None:
@@ -83,7 +94,7 @@ class _WindowJob(StreamJob):
         return timed.withWatermark("event_time", self._forget_after) if self._forget_after else timed
 
 
-class HourlyTraffic(_WindowJob):
+class HourlyTraffic(WindowJob):
     """Counts requests per clock hour and status category, and the deliveries it had to leave out."""
 
     def __init__(self, spark: SparkSession, folder: str, forget_after: str | None = None) -> None:
@@ -117,11 +128,11 @@ class HourlyTraffic(_WindowJob):
 
     def _store(self, counts: DataFrame, batch_id: int) -> None:
         timely = F.col("refusal").isNull()
-        upsert_batch(self._traffic, batch_id, counts.filter(timely), ["window_start", "status_category"])
-        upsert_batch(self._refused, batch_id, counts.filter(~timely), ["window_start", "refusal"])
+        _upsert(self._traffic, batch_id, counts.filter(timely), ["window_start", "status_category"])
+        _upsert(self._refused, batch_id, counts.filter(~timely), ["window_start", "refusal"])
 
 
-class ErrorAlerts(_WindowJob):
+class ErrorAlerts(WindowJob):
     """Lists the services and sliding hours in which over ``error_pct`` of the requests failed.
 
     A window starts every quarter of an hour. An alert is withdrawn if later rows refute it.
@@ -153,11 +164,10 @@ class ErrorAlerts(_WindowJob):
 
     def _store(self, counts: DataFrame, batch_id: int) -> None:
         alarming = rate_above(F.col("error_count"), F.col("request_count"), self._error_pct)
-        changed = counts.filter(alarming) if batch_id == 0 else counts
-        upsert_batch(self._alerts, batch_id, changed, ["window_start", "service"], lambda _, new: new.filter(alarming))
+        _upsert(self._alerts, batch_id, counts, ["window_start", "service"], keep_if=alarming)
 
 
-class SpikeAlerts(_WindowJob):
+class SpikeAlerts(WindowJob):
     """Lists the live hours with over so many standard deviations more requests than is usual.
 
     What is usual for each time of day is learned once, from the silver rows in ``history``. An hour is
@@ -193,4 +203,4 @@ class SpikeAlerts(_WindowJob):
             .filter(beyond_deviations(F.col("request_count"), F.col("usual"), self._deviations))
             .withColumn("usual_count", spread_mean(F.col("usual")))
         )
-        upsert_batch(self._spikes, batch_id, spikes, ["window_start"])
+        _upsert(self._spikes, batch_id, spikes, ["window_start"])

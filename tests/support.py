@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 import math
 from collections import Counter
+from collections.abc import Iterable
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -90,8 +91,7 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
         return database.sql(sql).to_arrow_table()
 
 
-def _sorted_rows(table: pa.Table) -> list[tuple]:
-    rows = zip(*[column.to_pylist() for column in table.columns])
+def _sorted_rows(rows: Iterable[tuple]) -> list[tuple]:
     return sorted(rows, key=lambda row: repr([value for value in row if not isinstance(value, float)]))
 
 
@@ -101,13 +101,18 @@ def _same_value(one, other) -> bool:
     return one == other
 
 
+def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None:
+    """The same rows in any order, with floats equal up to rounding."""
+    for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected), strict=True):
+        assert len(got) == len(wanted) and all(map(_same_value, got, wanted)), f"{got} instead of {wanted}"
+
+
 def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
     """The same columns, types and rows as the SQL gives, in any order."""
     actual, expected = result.toArrow(), run_sql(data_dir, sql)
     assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     assert actual.num_rows == expected.num_rows
-    for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
-        assert all(map(_same_value, got, wanted)), f"{got} instead of {wanted}"
+    assert_same_rows(*(zip(*table.to_pydict().values()) for table in (actual, expected)))
 
 
 def area_under_curve(positives: list[float], negatives: list[float]) -> float:
@@ -117,8 +122,8 @@ def area_under_curve(positives: list[float], negatives: list[float]) -> float:
 
 
 def data_files(table: Path) -> set[str]:
-    """The Parquet files of a stored table, relative to it."""
-    found = (str(path.relative_to(table)) for path in table.rglob("*.parquet"))
+    """The data files of a stored table, relative to it."""
+    found = (str(path.relative_to(table)) for path in table.rglob("part-*"))
     return {path for path in found if not path.startswith("_")}
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import json
 from datetime import date
 
@@ -124,9 +125,9 @@ class TestSilverMerge:
         ("elsewhere", "JP", 200, None): 1,
     }
 
-    @pytest.fixture
-    def table(self, spark, tmp_path):
-        medallion.load_silver(frame(spark, "web_logs", self.STORED), str(tmp_path))
+    @pytest.fixture(params=["parquet", "orc"])
+    def table(self, spark, tmp_path, request):
+        medallion.load_silver(frame(spark, "web_logs", self.STORED), str(tmp_path), request.param)
         return silver_merge.silver_table(spark, str(tmp_path))
 
     @staticmethod
@@ -144,6 +145,18 @@ class TestSilverMerge:
         assert self.merge(table, self.OLDER) == self.MERGED
         assert data_files(tmp_path) == after
 
+    def test_new_requests_are_appended_without_rewriting_any_file(self, table, tmp_path):
+        before = data_files(tmp_path)
+        assert self.merge(table, [delivery(log_id="new"), delivery(log_id="newer", country="JP")]).total() == 7
+        assert before < data_files(tmp_path)
+
+    def test_dates_that_cannot_be_corrected_are_not_searched(self, table, tmp_path):
+        for path in data_files(tmp_path):
+            (tmp_path / path).write_text("unreadable, on purpose")
+        sent = frame(table.spark, "log_deliveries", [delivery(timestamp=at(days=3))])
+        silver_merge.merge_deliveries(table, sent, since=date(2024, 12, 17))
+        assert table.read().filter("date > '2024-12-16'").count() == 1
+
     def test_order_does_not_matter(self, table):
         self.merge(table, self.OLDER)
         assert self.merge(table, self.NEWER) == self.MERGED
@@ -153,7 +166,8 @@ class TestSilverMerge:
         with pytest.raises(Stopped):
             self.merge(table, self.NEWER)
         # The worst moment: a partition's old files are gone and its new ones not yet there.
-        storage.write_table(storage.no_rows(spark, "log_id string"), f"{tmp_path}/date=2024-12-16/country=NL")
+        nothing = storage.no_rows(spark, "log_id string")
+        storage.write_table(nothing, f"{tmp_path}/date=2024-12-16/country=NL", fmt=table.fmt)
         assert self.merge(table, self.NEWER) == self.MERGED
 
 
@@ -177,7 +191,7 @@ class TestDailyTrend:
     def test_resumes_without_applying_a_load_twice(self, spark, trend, tmp_path, monkeypatch, marker):
         deliveries = frame(spark, "log_deliveries", self.DELIVERIES)
         unaffected = {path for path in data_files(tmp_path / "trend") if "2024-12-17" in path}
-        stop_at(monkeypatch, files, "mark", lambda _, path: path.endswith(marker))
+        stop_at(monkeypatch, files, "mark", lambda _, path: marker in path)
         with pytest.raises(Stopped):
             trend.refresh(deliveries)
         assert trend.applied_loads() == [self.FIRST_LOAD]
@@ -195,6 +209,69 @@ class TestDailyTrend:
         assert trend.refresh(frame(spark, "log_deliveries", self.DELIVERIES)) == [self.FIRST_LOAD]
         assert sorted(trend.read().collect()) == self.FINAL
 
+    def test_a_day_that_grows_between_refreshes_equals_a_recount(self, spark, trend):
+        def refreshed(rows: list[dict]) -> list[date]:
+            return trend.refresh(frame(spark, "log_deliveries", rows))
+
+        grown = [
+            delivery(log_id="d", received_at=at(days=6, hours=1), timestamp=at(days=1), response_time_ms=150),
+            delivery(log_id="a", received_at=at(days=6, hours=1), timestamp=at(days=3), response_time_ms=900),
+            delivery(log_id="c", received_at=at(days=5, hours=-1), timestamp=at(days=4)),
+        ]
+        refreshed(self.DELIVERIES)
+        assert refreshed(self.DELIVERIES + grown[:2]) == [self.SECOND_LOAD]
+        assert refreshed(self.DELIVERIES + grown[:2]) == []
+        assert refreshed(grown) == [self.FIRST_LOAD, self.SECOND_LOAD]
+        assert trend.read().collect() == [(date(2024, 12, 17), 2, 100.0, 100.0), (date(2024, 12, 19), 2, 900.0, 100.0)]
+
+
+def test_line_feeds_and_byte_order_marks_are_judged_and_kept_as_they_were(spark, tmp_path):
+    # The damaged lines are made up for the test.
+    texts = ["\ufeff{}", "bad\nline", '{"endpoint":\n"/"}', "\ufeff{}", "bad\rline"]
+    lines = [{"line_id": 0, "file_path": "logs/year=2024/month=12/a.json", "raw_line": text} for text in texts]
+    json_archive.restore(frame(spark, "log_lines", lines).coalesce(1), f"{tmp_path}/logs")
+
+    assert rows_of(ingest_month(spark, f"{tmp_path}/logs", 2024, 12, f"{tmp_path}/bad"), "endpoint") == {("/",): 1}
+    set_aside = rows_of(spark.read.parquet(f"{tmp_path}/bad"), "raw_line")
+    assert set_aside == {("\ufeff{}",): 2, ("bad\nline",): 1, ("bad\rline",): 1}
+
+
+def test_real_files_are_loaded_once_from_paths_folders_and_patterns(spark, tmp_path, monkeypatch):
+    def write(path: str, content: bytes) -> None:
+        (archive / path).parent.mkdir(parents=True, exist_ok=True)
+        (archive / path).write_bytes(content)
+
+    # The damaged lines are made up for the test.
+    archive, good = tmp_path / "an [odd] archive", b'{"timestamp":"2024-12-16 12:00:00"}\n'
+    write("2024/a b+%41.json", good + b"\njunk\r\n{}\n" + good)
+    write("2025/b.json.gz", gzip.compress(good))
+    for path in ("2024/deeper.json/c.json", "2024/d.JSON", "extra/deep/e.log", "single.txt"):
+        write(path, good)
+    patterns = ["20*/*.json", "2024/a*", "*/*.gz", "extra", "single.txt", "nothing/*"]
+
+    backfill = ArchiveBackfill(spark, f"{tmp_path}/tables")
+    stop_at(monkeypatch, files, "mark", lambda _, path: path.endswith("finished/1"))
+    with pytest.raises(Stopped):
+        backfill.run_files(str(archive), patterns, files_per_load=2)
+    write("2025/new.json", good)
+    assert backfill.run_files(str(archive), patterns) == 3
+    assert backfill.run_files(str(archive), patterns[::-1]) == 0
+
+    assert dict(backfill.requests().groupBy("file_path").count().collect()) == {
+        "2024/a b+%41.json": 2, "2025/b.json.gz": 1, "2025/new.json": 1, "extra/deep/e.log": 1, "single.txt": 1,
+    }
+    assert set(rows_of(backfill.rejected().drop("line_id"))) == {
+        ("2024/a b+%41.json", "junk\r", "not_a_json_object"), ("2024/a b+%41.json", "{}", "bad_timestamp"),
+    }
+
+
+def test_restored_files_keep_their_names_and_stay_below_their_root(spark, tmp_path):
+    texts = [("logs/a.json", "\ufeff{}"), ("../../b.gz", "{}"), ("logs/a.json", "second")]
+    lines = [{"line_id": n, "file_path": path, "raw_line": text} for n, (path, text) in enumerate(texts)]
+    json_archive.restore_files(frame(spark, "log_lines", lines[::-1]), f"{tmp_path}/root")
+    assert (tmp_path / "root/logs/a.json").read_text(encoding="utf-8") == "\n\ufeff{}\nsecond\n"
+    assert (tmp_path / "root/+../+../b.gz+").read_text() == "{}\n"
+
 
 def test_a_month_is_read_by_folder_and_its_bad_lines_are_kept(spark, tmp_path):
     # The damaged lines are made up for the test.

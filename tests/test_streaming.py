@@ -7,14 +7,29 @@ import random
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from logloom.queries import live
-from logloom.sources import storage
+from logloom.sources import files
+from logloom.sources.batch_log import BatchLog
 from logloom.sources.tables import load, load_stream
 from logloom.streaming.ingest import JsonIngest, SilverIngest, lines_from_kafka
 from logloom.streaming.keyed import AddressWatchlist, CurrentRequests, LiveSessions
 from logloom.streaming.windows import ErrorAlerts, HourlyTraffic, SpikeAlerts
-from tests.support import arrow_table, assert_matches_sql, at, delivery, frame, request, rows_of, silver_of, stop_at
+from tests.support import (
+    Stopped,
+    arrow_table,
+    assert_matches_sql,
+    at,
+    data_files,
+    delivery,
+    frame,
+    request,
+    rows_of,
+    silver_of,
+    stop_at,
+)
 
 
 class Feed:
@@ -59,13 +74,84 @@ def test_shuffled_batches_with_a_replay_give_the_one_right_table(spark, awkward_
     assert_matches_sql(stored, awkward_data, sql)
 
 
+@pytest.mark.parametrize(
+    ("kind", "table", "stored"),
+    [
+        (CurrentRequests, "log_deliveries", "requests"),
+        (LiveSessions, "log_deliveries", "sessions"),
+        (AddressWatchlist, "web_logs", "addresses"),
+    ],
+)
+def test_a_batch_neither_reads_nor_rewrites_what_is_stored(spark, tmp_path, kind, table, stored):
+    feed, job, folder = Feed(spark, tmp_path, table), kind(spark, f"{tmp_path}/job"), tmp_path / "job" / stored
+    job.catch_up(feed.add([delivery(log_id="again", ip_address=f"{n}") for n in range(100)]))
+    first_files = data_files(folder)
+    for path in first_files:
+        (folder / path).write_text("unreadable, on purpose")
+
+    job.start(feed.add([delivery(log_id="again", ip_address="7")]), availableNow=True).awaitTermination()
+    assert {(folder / path).read_text() for path in first_files} == {"unreadable, on purpose"}
+    assert sum(pq.read_metadata(folder / path).num_rows for path in data_files(folder) - first_files) == 1
+
+
+@pytest.mark.parametrize(("top_level", "folders"), [(None, 5), (1, 6)])
+def test_batches_fold_into_few_folders_across_stops_and_replays(spark, tmp_path, monkeypatch, top_level, folders):
+    def added_up(rows):
+        return rows.agg(F.sum("bits").alias("bits"))
+
+    log = BatchLog(spark, str(tmp_path), StructType.fromDDL("bits long"), added_up, fan_in=3, top_level=top_level)
+    for batch_id in range(13):
+        summary = spark.range(1, numPartitions=1).select(F.lit(1 << batch_id).alias("bits"))
+        stop_at(monkeypatch, files, "mark")
+        with pytest.raises(Stopped):
+            log.add(summary, batch_id)
+        assert log.batch_count() == batch_id
+        log.add(summary, batch_id)
+        log.add(summary, batch_id)
+        assert log.read().collect() == [((2 << batch_id) - 1,)]
+    assert len(list(tmp_path.iterdir())) == folders
+    with pytest.raises(RuntimeError, match="13 batches"):
+        log.add(summary, 20)
+
+
+def test_an_older_delivery_that_is_read_later_does_not_win(spark, tmp_path):
+    feed, job = Feed(spark, tmp_path), CurrentRequests(spark, f"{tmp_path}/job")
+    job.catch_up(feed.add([delivery(log_id="a", delivery_id=n, received_at=at(5), endpoint=None) for n in (3, 4)]))
+    stored = job.catch_up(feed.add([delivery(log_id=log_id, delivery_id=n) for log_id, n in (("a", 9), ("A", 1))]))
+    expected = {("a", 4, None, 3): 1, ("A", 1, "/", 1): 1}
+    assert rows_of(stored, "log_id", "delivery_id", "endpoint", "delivery_count") == expected
+
+
+def test_an_address_crosses_the_line_at_its_fifty_first_time_whenever_that_is_read(spark, tmp_path):
+    feed, job = Feed(spark, tmp_path, "web_logs"), AddressWatchlist(spark, f"{tmp_path}/job")
+    fifty = [request(timestamp=at(n), status_code=status) for n, status in enumerate([399, 400, 499, 500, None] * 10)]
+    assert job.catch_up(feed.add([*fifty, request(endpoint=None)])).isEmpty()
+    listed = job.catch_up(feed.add([request(timestamp=at(-5))] * 3))
+    assert listed.collect() == [("10.0.0.1", 53, 20, at(47), at(49))]
+
+
+def test_every_valid_delivery_is_stored_enriched_however_late(spark, tmp_path):
+    late = {"timestamp": at(days=-400), "received_at": at(), "country": "", "status_code": None, "response_time_ms": 2000}
+    rows = [
+        delivery(log_id="a", delivery_id=1, endpoint="/admin", user_agent="SomeBot", **late),
+        delivery(log_id="a", delivery_id=2, endpoint="/api/x", status_code=300, response_time_ms=500),
+        delivery(ip_address=None),
+    ]
+    stored = SilverIngest(spark, f"{tmp_path}/job").catch_up(Feed(spark, tmp_path).add(rows))
+    derived = ["hour_of_day", "day_of_week", "is_bot", "endpoint_type", "status_category", "performance_class"]
+    assert sorted(stored.select("delivery_id", "date", "country", *derived).collect()) == [
+        (1, at(days=-400).date(), None, 12, 1, True, "ADMIN", "SERVER_ERROR", "SLOW"),
+        (2, at().date(), "NL", 12, 2, False, "API", "REDIRECT", "NORMAL"),
+    ]
+
+
 def test_a_late_row_joins_two_sessions_across_a_crash(spark, tmp_path, monkeypatch):
     feed, job = Feed(spark, tmp_path), LiveSessions(spark, f"{tmp_path}/job")
     before_midnight, midnight, after_midnight = (at(hours=12, minutes=minutes) for minutes in (-30, 0, 30))
     apart = [delivery(timestamp=time, user_agent=None) for time in (before_midnight, after_midnight)]
     assert job.catch_up(feed.add(apart)).count() == 2
 
-    stop_at(monkeypatch, storage, "replace_partitions")
+    stop_at(monkeypatch, files, "mark")
     with pytest.raises(StreamingQueryException):
         job.catch_up(feed.add([delivery(timestamp=midnight, user_agent=None)]))
     sessions = job.catch_up(feed.add([delivery(endpoint=None)]))
@@ -78,6 +164,7 @@ def test_later_rows_withdraw_an_alert(spark, tmp_path):
     raised = job.catch_up(feed.add([delivery(status_code=500)]))
     assert set(rows_of(raised)) == {(at(minutes=-minutes), None, 1, 1) for minutes in (0, 15, 30, 45)}
     assert job.catch_up(feed.add([delivery() for _ in range(19)])).isEmpty()
+    assert files.names_in(spark, f"{tmp_path}/job/alerts/_changes/applied") == ["start"]
 
 
 def test_an_hour_becomes_a_spike_once_its_count_passes_the_limit(spark, tmp_path):
@@ -107,14 +194,15 @@ def test_broker_messages_end_up_as_requests_or_dead_letters(spark, tmp_path):
     # The damaged messages are made up for the test.
     values = [b'{"timestamp":"2024-12-16 12:00:00"}', b'{"timestamp":"soon"}', b"junk", None]
     schema = "topic string, partition int, offset long, value binary"
-    records = spark.createDataFrame([("logs", 3, offset, value) for offset, value in enumerate(values)], schema)
+    messages = [("logs", 0, offset, value) for offset, value in enumerate(values)]
+    records = spark.createDataFrame([*messages, ("logs", 3, 0, values[0])], schema)
     records.coalesce(1).write.parquet(f"{tmp_path}/topic")
 
     job = JsonIngest(spark, f"{tmp_path}/job")
     requests = job.catch_up(lines_from_kafka(spark.readStream.schema(schema).parquet(f"{tmp_path}/topic")))
-    assert rows_of(requests, "line_id", "timestamp_parsed") == {(0, at(0)): 1}
+    assert rows_of(requests, "line_id", "timestamp_parsed") == {(0, at(0)): 1, (3 << 48, at(0)): 1}
     assert sorted(job.dead_letters().collect()) == [
-        (1, "logs/3", '{"timestamp":"soon"}', "bad_timestamp"),
-        (2, "logs/3", "junk", "not_a_json_object"),
-        (3, "logs/3", "", "blank"),
+        (1, "logs/0", '{"timestamp":"soon"}', "bad_timestamp"),
+        (2, "logs/0", "junk", "not_a_json_object"),
+        (3, "logs/0", "", "blank"),
     ]
