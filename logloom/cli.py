@@ -13,19 +13,25 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from logloom import queries, schemas
-from logloom.plans import batch_analysis, medallion, silver_merge
+from logloom.launch import allow_single_machine_runs
+from logloom.plans import batch_analysis, medallion, silver_merge, stored_layers
 from logloom.plans.json_loads import ArchiveBackfill, ingest_month
+from logloom.plans.retention import Retention
 from logloom.plans.trend_refresh import DailyTrend
 from logloom.queries import inputs
 from logloom.session import start_session
 from logloom.sources import files, samples, storage
+from logloom.sources.partitioned_table import PartitionedTable
 from logloom.sources.tables import load, load_stream, table_path
 from logloom.streaming.ingest import JsonIngest, SilverIngest
 from logloom.streaming.keyed import AddressWatchlist, CurrentRequests, LiveSessions
-from logloom.streaming.windows import ErrorAlerts, HourlyTraffic, SpikeAlerts
+from logloom.streaming.windows import ErrorAlerts, HourlyTraffic, SpikeAlerts, WindowJob
 
 _DATA_HELP = "folder with the input tables as <name>.parquet"
 
+# How long a stream that keeps running holds on to the counts of a window, unless it is told otherwise.
+_FORGET_AFTER = "1 day"
+
 # Each streaming job with the input table that it follows.
 _STREAMS = {
     "traffic": (HourlyTraffic, "log_deliveries"),
@@ -63,8 +69,10 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """run Spark SQL over the input tables and their cleaned views, and store the answer if asked to"""
-    present = [name for name in schemas.TABLES if files.exists(spark, table_path(args.data, name))]
+    """run Spark SQL over the input tables, their cleaned views and stored layers, and store the answer if asked to"""
+    if args.layers:
+        stored_layers.offer_layers_to_sql(spark, args.layers)
+    present = [name for name in schemas.TABLES if args.data and files.exists(spark, table_path(args.data, name))]
     for name in present:
         load(spark, args.data, name).createOrReplaceTempView(name)
     for name, cleaned in (("web_logs", inputs.silver), ("access_logs", inputs.clean_access)):
@@ -91,16 +99,41 @@ def _medallion(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return medallion.run_medallion(logs, args.output, args.format).summary()
 
 
+def _silver(spark: SparkSession, args: argparse.Namespace) -> PartitionedTable:
+    return silver_merge.silver_table(spark, medallion.silver_path(args.output))
+
+
 def _merge(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """merge the deliveries into the silver layer that the medallion command has built"""
-    table = silver_merge.silver_table(spark, medallion.silver_path(args.output))
-    silver_merge.merge_deliveries(table, load(spark, args.data, "log_deliveries"))
+    table = _silver(spark, args)
+    silver_merge.merge_deliveries(table, load(spark, args.data, "log_deliveries"), args.since)
     return table.read()
 
 
 def _gold(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """rebuild the gold layer from the stored silver layer, as after a merge"""
-    return medallion.refresh_gold(spark, args.output, args.format).summary()
+    return medallion.refresh_gold(spark, args.output).summary()
+
+
+def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """carry the deliveries through the stored bronze, silver and gold layers, day by day"""
+    stored_layers.refresh_layers(load(spark, args.data, "log_deliveries"), args.output, args.format)
+    return medallion.open_layers(spark, args.output).summary()
+
+
+def _compact(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """merge the small files of the stored silver layer"""
+    table = _silver(spark, args)
+    table.compact(args.target_mb << 20)
+    return table.data_files().groupBy(*table.partition_by).count().withColumnRenamed("count", "files")
+
+
+def _retain(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """mask the addresses of older silver rows, and reduce the oldest to daily totals"""
+    totals = f"{args.output}/silver/expired_totals"
+    retention = Retention(_silver(spark, args), totals, args.today, args.mask_after, args.roll_up_after)
+    retention.apply()
+    return retention.report()
 
 
 def _trend(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -118,6 +151,13 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return backfill.accounts()
 
 
+def _files(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """convert JSON log files, named by paths or patterns, to Parquet, each file once"""
+    backfill = ArchiveBackfill(spark, args.output)
+    backfill.run_files(args.archive, args.patterns)
+    return backfill.accounts()
+
+
 def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """run a streaming job until it has caught up, or for good with --every"""
     kind, table = _STREAMS[args.name]
@@ -126,7 +166,9 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
         lookups = [load(spark, args.data, "site_routes")]
     elif kind is SpikeAlerts:
         lookups = [inputs.silver(spark, args.data)]
-    job, source = kind(spark, args.output, *lookups), load_stream(spark, args.data, table)
+    forget_after = args.forget_after or (_FORGET_AFTER if args.every else None)
+    options = {"forget_after": forget_after} if issubclass(kind, WindowJob) else {}
+    job, source = kind(spark, args.output, *lookups, **options), load_stream(spark, args.data, table)
     if not args.every:
         return job.catch_up(source)
     job.start(source, processingTime=args.every).awaitTermination()
@@ -155,15 +197,32 @@ def _parser() -> argparse.ArgumentParser:
     fmt.add_argument("--format", default=storage.DEFAULT_FORMAT, help="parquet, orc or delta")
 
     command("query", _query, data, answer, fmt).add_argument("name", choices=all_queries(), metavar="NAME")
-    command("sql", _sql, data, answer, fmt).add_argument("statement", help="such as 'SELECT * FROM web_logs_cleaned'")
     command("batch", _batch, data_or_samples, output, fmt)
     command("medallion", _medallion, data_or_samples, output, fmt)
-    command("merge", _merge, data, output)
-    command("gold", _gold, output, fmt)
+    command("refresh", _refresh, data, output, fmt)
+    command("gold", _gold, output)
+    command("compact", _compact, output).add_argument("--target-mb", type=int, default=128, help="size of a file")
     command("backfill", _backfill, data, output)
 
+    sql = command("sql", _sql, answer, fmt)
+    sql.add_argument("statement", help="such as 'SELECT * FROM web_logs_cleaned'")
+    sql.add_argument("--data", help=_DATA_HELP)
+    sql.add_argument("--layers", help="output of the medallion command; its tables are named <layer>_<table>")
+
+    merge = command("merge", _merge, data, output)
+    merge.add_argument("--since", type=date.fromisoformat, help="the earliest stored date that a delivery can correct")
+
+    retain = command("retain", _retain, output)
+    retain.add_argument("--today", type=date.fromisoformat, required=True, help="the day from which ages count")
+    retain.add_argument("--mask-after", type=int, default=Retention.mask_after_days, metavar="DAYS")
+    retain.add_argument("--roll-up-after", type=int, default=Retention.roll_up_after_days, metavar="DAYS")
+
     trend = command("trend", _trend, data, output)
-    trend.add_argument("--through", type=date.fromisoformat, required=True, help="the last complete day of deliveries")
+    trend.add_argument("--through", type=date.fromisoformat, default=date.max, help="the last day of deliveries to apply")
+
+    json_files = command("files", _files, output)
+    json_files.add_argument("--archive", required=True, help="folder that the paths and patterns are relative to")
+    json_files.add_argument("patterns", nargs="+", help="files, folders or patterns such as 'year=*/month=12/*.json'")
 
     month = command("month", _month, output)
     month.add_argument("--archive", required=True, help="folder with the year=YYYY/month=MM folders")
@@ -173,6 +232,11 @@ def _parser() -> argparse.ArgumentParser:
     stream = command("stream", _stream, data, output)
     stream.add_argument("name", choices=_STREAMS)
     stream.add_argument("--every", metavar="INTERVAL", help="keep running, with a micro-batch every '1 minute', say")
+    stream.add_argument(
+        "--forget-after",
+        metavar="INTERVAL",
+        help=f"close windows so long after their end, and ignore later rows; '{_FORGET_AFTER}' with --every",
+    )
     return parser
 
 
@@ -185,4 +249,5 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger(__package__).setLevel(args.log_level)
+    allow_single_machine_runs()
     args.run(start_session(f"logloom {args.command}"), args).show(args.show, truncate=60)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -30,6 +33,34 @@ def route_template(endpoint: Column) -> Column:
     return F.regexp_replace(url_path(endpoint), r"(?<![^/])[0-9]++(?![^/])", "{id}")
 
 
+def url_host(url: Column) -> Column:
+    """The host of an http or https URL, with A to Z in lower case; empty for any other text."""
+    host = F.regexp_extract(url, r"(?i)\Ahttps?://([^/:?#]*)", 1)
+    return F.translate(host, string.ascii_uppercase, string.ascii_lowercase)
+
+
+def query_parameter(endpoint: Column, name: str) -> Column:
+    """The first value of a parameter in the query string, still encoded; empty if there is none."""
+    query = F.regexp_extract(endpoint, r"\A[^?#]*\?([^#]*)", 1)
+    return F.regexp_extract(query, rf"(?:\A|&){re.escape(name)}=([^&]*)", 1)
+
+
+def form_decoded(value: Column) -> Column:
+    """Turn ``+`` into a space and decode percent escapes as UTF-8, or none of them if one is broken."""
+    is_well_formed = ~value.rlike("%(?![0-9A-Fa-f]{2})")
+    # The decoder shows invalid UTF-8 as U+FFFD, so any genuine U+FFFD is taken out for the test.
+    is_utf8 = ~F.try_url_decode(F.regexp_replace(value, "(?i)%EF%BF%BD|\ufffd", "?")).contains("\ufffd")
+    return F.when(is_well_formed & is_utf8, F.try_url_decode(value)).otherwise(F.translate(value, "+", " "))
+
+
+def search_term(value: Column) -> Column:
+    """A form value decoded, in lower case and composed form (NFC), with single spaces and none around it."""
+    # Spark has no function for Unicode normalisation, but comes with the ICU library.
+    normalizer = [F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose")]
+    composed = F.java_method(*normalizer, F.lower(F.coalesce(form_decoded(value), F.lit(""))), F.lit(False))
+    return F.regexp_replace(F.trim(composed), " +", " ")
+
+
 def agent_family(user_agent: Column) -> Column:
     """The product name that a user agent begins with; null if there is none."""
     return empty_as_null(_before(F.ltrim(user_agent), "/", " "))
@@ -48,3 +79,8 @@ def ipv4_number(address: Column) -> Column:
         lambda so_far, octet: so_far * 256 + octet.cast("long"),
     )
     return F.when(address.rlike(_IPV4), value)
+
+
+def masked_address(address: Column) -> Column:
+    """A plain IPv4 address with 0 as its last number; ``masked`` for anything else."""
+    return F.when(address.rlike(_IPV4), F.concat(F.substring_index(address, ".", 3), F.lit(".0"))).otherwise("masked")

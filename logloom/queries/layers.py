@@ -2,16 +2,40 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from logloom.operators.cleaning import to_silver, with_processed_at
 from logloom.operators.quality import feed_profile
-from logloom.plans import medallion, silver_merge
+from logloom.plans import medallion, silver_merge, stored_layers
+from logloom.plans.loads import append_load, pending_loads
+from logloom.plans.retention import Retention
 from logloom.plans.trend_refresh import DailyTrend
 from logloom.queries import health, reports
 from logloom.queries.inputs import DELIVERED_SILVER_SQL, LOG_COLUMNS_SQL, SILVER_SQL, SUCCESSES_SQL
 from logloom.schemas import WEB_LOGS
 from logloom.sources.tables import load, load_unchecked
-from logloom.workspace import new_run_folder
+from logloom.workspace import checkpoint, new_run_folder
+
+# Per country, what each stored layer holds, and whether gold lags behind silver.
+RECONCILIATION = """
+WITH layers AS (
+    SELECT country, count(*) AS bronze_rows,
+           count_if(`timestamp` IS NULL OR ip_address IS NULL OR endpoint IS NULL) AS rejected_rows,
+           0 AS silver_rows, 0 AS gold_requests, NULL AS silver_bytes, NULL AS gold_bytes
+    FROM bronze_web_logs GROUP BY country
+    UNION ALL
+    SELECT country, 0, 0, count(*), 0, sum(bytes_sent), NULL FROM silver_web_logs_cleaned GROUP BY country
+    UNION ALL
+    SELECT country, 0, 0, 0, total_requests, NULL, total_bandwidth_bytes FROM gold_geo_analysis),
+countries AS (
+    SELECT country, sum(bronze_rows) AS bronze_rows, sum(rejected_rows) AS rejected_rows,
+           sum(silver_rows) AS silver_rows, sum(gold_requests) AS gold_requests,
+           sum(silver_bytes) AS silver_bytes, sum(gold_bytes) AS gold_bytes
+    FROM layers GROUP BY country)
+SELECT *, silver_rows <> gold_requests OR silver_bytes IS DISTINCT FROM gold_bytes AS gold_is_stale FROM countries"""
 
 
 def bronze_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,12 +76,13 @@ def medallion_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return medallion.run_medallion(load(spark, data_dir, "web_logs"), new_run_folder(spark, "medallion")).summary()
 
 
-MEDALLION_RUN_SQL = " UNION ALL ".join(
+_LAYER_SIZES_SQL = " UNION ALL ".join(
     f"""SELECT '{layer}' AS layer, '{name}' AS table_name, count(*) AS row_count,
-               coalesce(sum({covered}), 0)::BIGINT AS request_total
+               coalesce(sum({covered}), 0)::BIGINT AS request_total,
+               avg({"avg_response_time" if layer == "gold" else "response_time_ms"}) AS mean_response_time
         FROM ({table})"""
     for layer, name, covered, table in (
-        ("bronze", "web_logs", "1", BRONZE_LOAD_SQL),
+        ("bronze", "web_logs", "1", "FROM bronze"),
         ("silver", "web_logs_cleaned", "1", SILVER_LOGS_SQL),
         ("gold", "traffic_by_hour", "total_requests", reports.TRAFFIC_BY_HOUR_TYPE_SQL),
         ("gold", "endpoint_performance", "total_requests", reports.ENDPOINT_PERFORMANCE_SQL),
@@ -66,6 +91,8 @@ MEDALLION_RUN_SQL = " UNION ALL ".join(
     )
 )
 
+MEDALLION_RUN_SQL = f"WITH bronze AS (FROM web_logs) SELECT * EXCLUDE (mean_response_time) FROM ({_LAYER_SIZES_SQL})"
+
 
 def silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the silver table, merge the deliveries into it by ``log_id``, and read it back."""
@@ -96,3 +123,84 @@ DAILY_TRENDS_REFRESH_SQL = f"""
 SELECT date, count(*) AS total_requests, avg(response_time_ms) AS avg_response_time,
        100 * {SUCCESSES_SQL} / count(*) AS success_rate
 FROM ({SILVER_UPSERT_SQL}) GROUP BY ALL"""
+
+
+def medallion_refresh(spark: SparkSession, data_dir: str, fmt: str = "orc") -> DataFrame:
+    """Store the three layers, carry each day's deliveries through all of them, and account for the six tables."""
+    root = new_run_folder(spark, "medallion-refresh")
+    medallion.run_medallion(load(spark, data_dir, "web_logs"), root, fmt)
+    stored_layers.refresh_layers(load(spark, data_dir, "log_deliveries"), root, fmt)
+    return medallion.open_layers(spark, root).summary(with_latency=True)
+
+
+MEDALLION_REFRESH_SQL = f"""
+WITH bronze AS (FROM web_logs UNION ALL SELECT {LOG_COLUMNS_SQL} FROM log_deliveries),
+merged AS MATERIALIZED (SELECT {LOG_COLUMNS_SQL} FROM ({SILVER_UPSERT_SQL}))
+FROM (WITH web_logs AS (FROM merged) FROM ({_LAYER_SIZES_SQL}))"""
+
+
+def stored_layers_sql(spark: SparkSession, data_dir: str, statement: str = RECONCILIATION) -> DataFrame:
+    """Store the layers, merge the deliveries into silver alone, and ask with SQL where gold now lags behind."""
+    root = new_run_folder(spark, "layers-sql")
+    medallion.run_medallion(load(spark, data_dir, "web_logs"), root)
+    silver = silver_merge.silver_table(spark, medallion.silver_path(root))
+    silver_merge.merge_deliveries(silver, load(spark, data_dir, "log_deliveries"))
+    return stored_layers.query_layers(spark, root, statement)
+
+
+STORED_LAYERS_SQL_SQL = f"""
+WITH requests AS (
+    SELECT 'bronze' AS layer, nullif(country, '') AS country, bytes_sent FROM web_logs
+    UNION ALL SELECT 'silver', country, bytes_sent FROM ({SILVER_UPSERT_SQL})
+    UNION ALL SELECT 'gold', country, bytes_sent FROM {SILVER_SQL})
+SELECT country, count(*) FILTER (layer = 'bronze') AS bronze_rows,
+       bronze_rows - count(*) FILTER (layer = 'gold') AS rejected_rows,
+       count(*) FILTER (layer = 'silver') AS silver_rows, count(*) FILTER (layer = 'gold') AS gold_requests,
+       (sum(bytes_sent) FILTER (layer = 'silver'))::BIGINT AS silver_bytes,
+       (sum(bytes_sent) FILTER (layer = 'gold'))::BIGINT AS gold_bytes,
+       silver_rows <> gold_requests OR silver_bytes IS DISTINCT FROM gold_bytes AS gold_is_stale
+FROM requests GROUP BY country"""
+
+
+def log_retention_run(spark: SparkSession, data_dir: str, today: date = date(2025, 1, 8)) -> DataFrame:
+    """Store the requests, mask their addresses after 7 days and keep only totals after 21, and report what is left."""
+    folder = new_run_folder(spark, "retention")
+    table = silver_merge.silver_table(spark, f"{folder}/requests")
+    silver_merge.start_silver(table, load(spark, data_dir, "web_logs"))
+    retention = Retention(table, f"{folder}/totals", today)
+    retention.apply()
+    return retention.report()
+
+
+LOG_RETENTION_RUN_SQL = f"""
+WITH aged AS (
+    SELECT *, CASE WHEN DATE '2025-01-08' - date > 21 THEN 'ROLLED_UP'
+                   WHEN DATE '2025-01-08' - date > 7 THEN 'MASKED' ELSE 'FULL' END AS tier,
+           list_transform(string_split(ip_address, '.'), lambda part: try_cast(part AS UTINYINT)) AS octets
+    FROM {SILVER_SQL})
+SELECT date, country,
+       CASE WHEN tier = 'FULL' THEN ip_address WHEN tier = 'ROLLED_UP' THEN NULL
+            WHEN len(octets) = 4 AND array_to_string(octets, '.') = ip_address
+            THEN array_to_string(octets[:3], '.') || '.0' ELSE 'masked' END AS ip_address,
+       tier, count(*) AS total_requests, sum(bytes_sent)::BIGINT AS total_bytes_sent
+FROM aged GROUP BY 1, 2, 3, 4"""
+
+
+def silver_compaction(spark: SparkSession, data_dir: str, target_bytes: int = 128 << 20) -> DataFrame:
+    """Store silver, append each day's deliveries, merge the small files, and account for every partition."""
+    table = silver_merge.silver_table(spark, new_run_folder(spark, "compaction"))
+    silver_merge.start_silver(table, load(spark, data_dir, "web_logs"))
+    delivered = with_processed_at(to_silver(load(spark, data_dir, "log_deliveries")))
+    for daily_load in pending_loads(delivered):
+        append_load(table, delivered, daily_load)
+
+    partition = F.struct(*table.partition_by).alias("partition")
+    before = checkpoint(table.data_files().groupBy(partition).agg(F.count("*").alias("files_before")))
+    table.compact(target_bytes)
+    after = table.data_files().groupBy(partition).agg(F.count("*").alias("files_after"))
+    content = table.read().groupBy(partition).agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct("log_id").alias("distinct_log_ids"),
+        F.sum("bytes_sent").alias("total_bytes_sent"),
+    )
+    return content.join(before, "partition").join(after, "partition").select("partition.*", "*").drop("partition")

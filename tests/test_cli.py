@@ -11,7 +11,7 @@ import pytest
 from logloom import cli, schemas, workspace
 from logloom.operators.quality import rule_report
 from logloom.sources import files, samples
-from tests.support import delivery, request, rows_of, write_tables
+from tests.support import Stopped, data_files, delivery, request, rows_of, write_tables
 
 
 def test_list_describes_every_query(capsys):
@@ -49,16 +49,41 @@ def test_batch_job_runs_on_sample_rows(spark, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/processed_data").count() == 300
 
 
-def test_gold_shows_a_correction_after_merge_and_refresh(spark, tmp_path):
+@pytest.mark.parametrize("fmt", ["parquet", "orc"])
+def test_gold_shows_a_correction_after_merge_and_refresh(spark, tmp_path, fmt):
     tables = {"web_logs": [request(log_id="a"), request()], "log_deliveries": [delivery(log_id="a", country="SE")]}
     data, lake = write_tables(tmp_path, tables), f"{tmp_path}/lake"
-    cli.main(["medallion", "--data", data, "--output", lake])
+    cli.main(["medallion", "--data", data, "--output", lake, "--format", fmt])
     cli.main(["merge", "--data", data, "--output", lake])
     cli.main(["gold", "--output", lake])
-    countries = rows_of(spark.read.parquet(f"{lake}/gold/geo_analysis"), "country", "total_requests")
+    cli.main(["sql", "SELECT * FROM gold_geo_analysis", "--layers", lake, "--output", f"{tmp_path}/answer"])
+    countries = rows_of(spark.read.parquet(f"{tmp_path}/answer"), "country", "total_requests")
     assert set(countries) == {("NL", 1), ("SE", 1)}
 
 
+def test_stored_layers_are_refreshed_compacted_and_aged(spark, tmp_path, capsys):
+    data, lake = write_tables(tmp_path, {"web_logs": [request()], "log_deliveries": [delivery()]}), tmp_path / "lake"
+    cli.main(["medallion", "--data", data, "--output", str(lake)])
+    cli.main(["refresh", "--data", data, "--output", str(lake)])
+    assert len(data_files(lake / "silver/web_logs_cleaned")) == 2
+    cli.main(["compact", "--output", str(lake)])
+    assert len(data_files(lake / "silver/web_logs_cleaned")) == 1
+    cli.main(["retain", "--output", str(lake), "--today", "2024-12-25"])
+    assert re.search(r"10\.0\.0\.0\|MASKED\| +2\|", capsys.readouterr().out)
+
+
+@pytest.mark.parametrize(("option", "interval"), [([], "1 day"), (["--forget-after", "3 hours"], "3 hours")])
+def test_a_stream_that_keeps_running_closes_old_windows(spark, empty_data, tmp_path, monkeypatch, capsys, option, interval):
+    def explain(job, source, **trigger):
+        job._count(source).explain(extended=True)
+        raise Stopped
+
+    monkeypatch.setattr(cli.HourlyTraffic, "start", explain)
+    with pytest.raises(Stopped):
+        cli.main(["stream", "traffic", "--data", empty_data, "--output", str(tmp_path), "--every", "1 minute", *option])
+    assert re.search(f"EventTimeWatermark .*{interval}", capsys.readouterr().out)
+
+
 def test_samples_are_repeatable_and_pass_the_quality_rules(spark):
     logs = schemas.require_schema(samples.sample_web_logs(spark, 1000), schemas.WEB_LOGS)
     assert all(row.passed for row in rule_report(logs, expected_rows=1000).collect())
@@ -66,11 +91,13 @@ def test_samples_are_repeatable_and_pass_the_quality_rules(spark):
     assert logs.collect() != samples.sample_web_logs(spark, 1000, seed=1).collect()
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    def cluster(settings: dict) -> SimpleNamespace:
-        context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def test_a_cluster_must_name_its_shared_folder(monkeypatch):
+    def cluster(settings: dict, master: str = "yarn") -> SimpleNamespace:
+        context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
         return SimpleNamespace(conf=settings, sparkContext=context)
 
+    monkeypatch.setattr(workspace, "_single_machine_folder", "/scratch")
+    assert workspace.shared_folder(cluster({}, "local[2]")) == "/scratch"
     assert workspace.new_run_folder(cluster({"spark.checkpoint.dir": "/shared/"}), "job").startswith("/shared/logloom/")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         workspace.new_run_folder(cluster({}), "job")
