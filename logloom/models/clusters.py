@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import itertools
 import logging
 
 from pyspark.ml.clustering import KMeans
@@ -17,6 +16,9 @@ logger = logging.getLogger(__name__)
 
 SHARES = ("api_share", "client_error_share", "bot_share", "endpoint_variety")
 
+_MAX_STARTS = 20
+_MAX_STEPS = 300
+
 
 def address_shares(silver: DataFrame) -> DataFrame:
     """Each address as a point: its shares of API, refused, bot and distinct-endpoint requests."""
@@ -40,7 +42,7 @@ def behaviour_clusters(silver: DataFrame, clusters: int = 5, seed: int = 0) -> D
     """Give every address's point a ``cluster_id`` by k-means, and report the clusters.
 
     The fit sees each distinct point once, weighted by its addresses. A start that leaves a cluster
-    unused, although there are enough points, is replaced by another.
+    unused, although there are enough points, is replaced by another. A fit that does not settle is reported.
     """
     addresses = checkpoint(address_shares(silver))
     points = checkpoint(addresses.groupBy(*SHARES).count())
@@ -48,12 +50,16 @@ def behaviour_clusters(silver: DataFrame, clusters: int = 5, seed: int = 0) -> D
     if usable < 2:
         return addresses.withColumn("cluster_id", F.lit(0))
     assembler = VectorAssembler(inputCols=list(SHARES), outputCol="features")
-    k_means = KMeans(k=usable, weightCol="count", predictionCol="cluster_id", initSteps=3, maxIter=300)
-    for start in itertools.count(seed):
+    k_means = KMeans(k=usable, weightCol="count", predictionCol="cluster_id", initSteps=3, maxIter=_MAX_STEPS)
+    for start in range(seed, seed + _MAX_STARTS):
         model = k_means.setSeed(start).fit(assembler.transform(points))
         if sum(size > 0 for size in model.summary.clusterSizes) == usable:
             break
         k_means.setInitMode("random")
+    else:
+        logger.warning("each of %d starts left a cluster unused", _MAX_STARTS)
+    if model.summary.numIter >= _MAX_STEPS:
+        logger.warning("the clusters were still moving after %d steps", _MAX_STEPS)
     clustered = model.transform(assembler.transform(addresses)).drop("features")
     for profile in cluster_profiles(clustered).collect():
         logger.info("%s", profile.asDict())

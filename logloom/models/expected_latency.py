@@ -1,35 +1,41 @@
-"""Learning how long a request should take, so that it is judged against similar requests."""
+"""Learning how long a request should take, so that it is judged against similar requests.
+
+Each trait of a request multiplies its expected duration. The model is a table with one row per
+``trait`` and ``value`` that was ever seen, and that value's ``effect`` on the logarithm. It is fitted by
+grouped aggregates and applied by joins, so it can be of any size.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.regression import LinearRegression
+from collections.abc import Mapping
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logloom.functions.classify import FAST_MS
-from logloom.functions.text import route_template, url_path
-from logloom.workspace import checkpoint
-
-# The most frequent traits get an effect of their own, which bounds the size of the model.
-_MAX_TRAITS = 1000
+from logloom.functions.text import route_template
+from logloom.sources import storage
+from logloom.workspace import Keep, scratch_tables
 
-# A trait's effect is shrunk as if so many more requests had shown none.
+# A value's effect is shrunk as if so many more requests had shown none.
 _PRIOR_REQUESTS = 5
 
+# The trait with a single value, whose effect is the level of the whole site.
+_SITE = "site"
 
-def _traits() -> Column:
-    endpoint = F.col("endpoint")
+
+def _traits() -> dict[str, Column]:
+    route = route_template(F.col("endpoint"))
     traits = {
-        "section": F.substring_index(url_path(endpoint), "/", 2),
-        "route": route_template(endpoint),
+        "section": F.substring_index(route, "/", 2),
+        "route": route,
         "status": F.col("status_code"),
+        "size": F.floor(F.log2(F.greatest("bytes_sent", F.lit(1)))),
         "country": F.col("country"),
         "hour": F.col("hour_of_day"),
-        "size": F.floor(F.log2(F.greatest("bytes_sent", F.lit(1)))),
     }
-    return F.array(*[F.concat_ws("=", F.lit(name), value.cast("string")) for name, value in traits.items()])
+    return {name: F.coalesce(value.cast("string"), F.lit("")).alias(name) for name, value in traits.items()}
 
 
 def timed_requests(silver: DataFrame) -> DataFrame:
@@ -37,33 +43,73 @@ def timed_requests(silver: DataFrame) -> DataFrame:
     return silver.filter(F.col("response_time_ms") > 0)
 
 
-def learn_latency(silver: DataFrame, model_path: str) -> PipelineModel:
-    """Fit and store a model in which each trait of a request multiplies its expected duration.
+def _with_effects(rows: DataFrame, effects: Mapping[str, DataFrame]) -> DataFrame:
+    """Add the effects of each row's ``traits`` to its ``explained``. An unseen value has none."""
+    for trait, table in effects.items():
+        known = table.select(F.col("value").alias("known_value"), F.col("effect").alias("known_effect"))
+        rows = (
+            rows.join(known, F.col("traits")[trait] == F.col("known_value"), "left")
+            .withColumn("explained", F.col("explained") + F.coalesce("known_effect", F.lit(0)))
+            .drop(*known.columns)
+        )
+    return rows
+
+
+def _unexplained(cells: DataFrame, effects: Mapping[str, DataFrame], *traits: str) -> DataFrame:
+    """Per value of these traits, its ``requests`` and the ``excess`` of their logarithms over all other effects."""
+    others = {trait: table for trait, table in effects.items() if trait not in traits}
+    excess = F.sum(F.col("log_ms") - F.col("requests") * F.col("explained"))
+    values = _with_effects(cells, others).groupBy(*[F.col("traits")[trait].alias(trait) for trait in traits])
+    return values.agg(F.sum("requests").alias("requests"), excess.alias("excess"))
+
 
-    It is a ridge regression of the logarithm, solved from one aggregate over the distinct
-    combinations of traits. A rare or unseen route falls back on its section of the site, and an
-    unseen section on the site as a whole.
+def _shrunk(values: DataFrame, trait: str) -> DataFrame:
+    effect = F.col("excess") / (F.col("requests") + _PRIOR_REQUESTS)
+    return values.select(F.col(trait).alias("value"), effect.alias("effect"))
+
+
+def _place_effects(routes: DataFrame, keep: Keep) -> dict[str, DataFrame]:
+    """Solve for sections and their routes together. A section gets what its routes' own effects would leave."""
+    left = _PRIOR_REQUESTS / (F.col("requests") + _PRIOR_REQUESTS)
+    sections = routes.groupBy("section").agg(*[F.sum(F.col(name) * left).alias(name) for name in ("requests", "excess")])
+    sections = keep(_shrunk(sections, "section"))
+    within = routes.join(sections, F.col("section") == F.col("value"))
+    within = within.withColumn("excess", F.col("excess") - F.col("requests") * F.col("effect"))
+    return {"section": sections, "route": keep(_shrunk(within, "route"))}
+
+
+def learn_latency(silver: DataFrame, model_path: str, passes: int = 2) -> DataFrame:
+    """Fit the model, store it at ``model_path`` and return it as read back.
+
+    It is a ridge regression of the logarithm by backfitting: in each of the ``passes``, every trait in turn
+    takes what the others leave unexplained. A rare or unseen route falls back on its section of the
+    site, and an unseen section on the site as a whole.
     """
-    cells = timed_requests(silver).groupBy(_traits().alias("traits")).agg(
-        F.avg(F.log("response_time_ms")).alias("label"), F.count("*").cast("double").alias("requests")
-    )
-    # One faint example keeps the model defined when there is nothing to learn from.
-    prior = silver.sparkSession.range(1, numPartitions=1).select(
-        F.array(F.lit("prior")), F.log(F.lit(FAST_MS)), F.lit(1e-6)
-    )
-    cells = checkpoint(cells.union(prior))
-    requests = cells.agg(F.sum("requests")).first()[0]
-    model = Pipeline(stages=[
-        CountVectorizer(inputCol="traits", outputCol="features", vocabSize=_MAX_TRAITS),
-        LinearRegression(
-            weightCol="requests", solver="normal", standardization=False, regParam=_PRIOR_REQUESTS / requests
-        ),
-    ]).fit(cells)
-    model.write().overwrite().save(model_path)
-    return model
-
-
-def with_expected_ms(model: PipelineModel, silver: DataFrame) -> DataFrame:
+    traits = _traits()
+    with scratch_tables(silver.sparkSession) as keep:
+        cells = keep(
+            timed_requests(silver)
+            .groupBy(F.struct(*traits.values()).alias("traits"))
+            .agg(F.sum(F.log("response_time_ms")).alias("log_ms"), F.count("*").alias("requests"))
+        )
+        # With nothing to learn from, requests are expected to be just fast.
+        level = cells.agg(F.coalesce(F.sum("log_ms") / F.sum("requests"), F.log(F.lit(FAST_MS)))).first()[0]
+        cells, effects = cells.withColumn("explained", F.lit(level)), {}
+        for _ in range(passes):
+            places = _place_effects(keep(_unexplained(cells, effects, "section", "route")), keep)
+            effects |= places
+            for trait in (name for name in traits if name not in places):
+                effects[trait] = keep(_shrunk(_unexplained(cells, effects, trait), trait))
+
+        effects[_SITE] = silver.sparkSession.range(1).select(F.lit("").alias("value"), F.lit(level).alias("effect"))
+        tables = (table.select(F.lit(trait).alias("trait"), "*") for trait, table in effects.items())
+        return storage.store(reduce(DataFrame.union, tables), model_path)
+
+
+def with_expected_ms(model: DataFrame, silver: DataFrame) -> DataFrame:
     """Add ``expected_ms``, the typical duration of a request like each row."""
-    predicted = model.transform(silver.withColumn("traits", _traits()))
-    return predicted.select(*silver.columns, F.exp("prediction").alias("expected_ms"))
+    traits = _traits()
+    level = model.filter(F.col("trait") == _SITE).first().effect
+    described = silver.withColumns({"traits": F.struct(*traits.values()), "explained": F.lit(level)})
+    scored = _with_effects(described, {trait: model.filter(F.col("trait") == trait) for trait in traits})
+    return scored.select(*silver.columns, F.exp("explained").alias("expected_ms"))

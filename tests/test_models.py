@@ -10,7 +10,6 @@ from datetime import date, datetime, timedelta
 
 import numpy as np
 import pytest
-from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import functions as F
 from pytest import approx
@@ -156,10 +155,21 @@ def test_stored_latency_model_scores_requests_unlike_any_it_saw(spark, tmp_path)
     learn_latency(silver_of(spark, seen), f"{tmp_path}/model")
     strange = request(endpoint="", status_code=None, country=None, user_agent=None, bytes_sent=None)
     new = silver_of(spark, [request(endpoint="/a/2"), request(endpoint="/b/2"), strange])
-    scored = with_expected_ms(PipelineModel.load(f"{tmp_path}/model"), new).select("endpoint", "expected_ms")
+    scored = with_expected_ms(spark.read.parquet(f"{tmp_path}/model"), new).select("endpoint", "expected_ms")
     assert dict(scored.collect()) == approx({"/a/2": 10, "/b/2": 1000, "": 100}, rel=0.1)
 
 
+def test_every_route_is_learned_however_many_there_are(spark, tmp_path):
+    seen = [request(endpoint=f"/page/r{n}", country=country) for n in range(1500) for country in ("NL", "SE", "JP")]
+    seen += [request(endpoint="/page/export", response_time_ms=20_000)] * 300
+    model = learn_latency(silver_of(spark, seen), f"{tmp_path}/model")
+    assert model.filter("trait = 'route'").count() == 1501
+
+    new = silver_of(spark, [request(endpoint=f"/page/{name}") for name in ("export", "r7", "unseen")])
+    scored = dict(with_expected_ms(model, new).select("endpoint", "expected_ms").collect())
+    assert scored == approx({"/page/export": 20_000, "/page/r7": 100, "/page/unseen": 100}, rel=0.1)
+
+
 def test_route_discovery_recovers_the_templates_that_made_the_urls(spark):
     draw = random.Random(2)
 
