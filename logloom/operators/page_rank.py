@@ -15,18 +15,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logloom.session import shuffle_partitions
-from logloom.workspace import checkpoint
+from logloom.workspace import Keep, checkpoint, scratch_tables
 
 # A node with more outgoing edges than this has them split into shards, which can lie in different tasks.
 EDGES_PER_SHARD = 20_000
 
 _STEPS_PER_BLEND = 12
 
+# So many steps run as one query, in which each reuses the shuffle of the one before.
+_STEPS_PER_TABLE = 4
+
 
 def _numbered_nodes(edges: DataFrame, edges_per_shard: int) -> DataFrame:
     """Each ``node`` with a short ``id``, and the ``degree``, ``out_weight`` and ``shards`` of its edges."""
     ends = edges.select(F.col("source").alias("node"), "weight").union(edges.select("target", F.lit(None)))
-    return checkpoint(
+    return (
         ends.groupBy("node")
         .agg(F.count("weight").alias("degree"), F.sum("weight").alias("out_weight"))
         .withColumns({"shards": F.floor(F.col("degree") / edges_per_shard) + 1, "id": F.monotonically_increasing_id()})
@@ -59,18 +62,29 @@ def _passed_on(links: DataFrame, residuals: DataFrame) -> DataFrame:
     )
 
 
-def _trail(links: DataFrame, state: DataFrame) -> DataFrame:
+def _all_of(tables: list[DataFrame]) -> DataFrame:
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), tables)
+
+
+def _trail(links: DataFrame, state: DataFrame, keep: Keep) -> DataFrame:
     """Each node's ``score`` beside its ``residuals`` after 0, 1, 2, ... more steps."""
-    steps = [state]
-    for _ in range(_STEPS_PER_BLEND):
-        steps.append(checkpoint(_passed_on(links, steps[-1])))
-    numbered = [rows.withColumn("step", F.lit(step)) for step, rows in enumerate(steps)]
-    residuals = [F.sum(F.when(F.col("step") == step, F.col("residual")).otherwise(0)) for step in range(len(steps))]
-    return checkpoint(
-        reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), numbered)
-        .groupBy("id", "shards")
-        .agg(F.max("score").alias("score"), F.array(*residuals).alias("residuals"))
-    )
+    latest, tables = state, []
+    for done in range(0, _STEPS_PER_BLEND, _STEPS_PER_TABLE):
+        steps = []
+        for step in range(done + 1, done + _STEPS_PER_TABLE + 1):
+            latest = _passed_on(links, latest)
+            steps.append(latest.withColumn("step", F.lit(step)))
+        tables.append(keep(_all_of(steps)))
+        latest = tables[-1].filter(F.col("step") == done + _STEPS_PER_TABLE)
+
+    residuals = [
+        F.sum(F.when(F.col("step") == step, F.col("residual")).otherwise(0)) for step in range(_STEPS_PER_BLEND + 1)
+    ]
+    nodes = _all_of([state.withColumn("step", F.lit(0)), *tables]).groupBy("id", "shards")
+    trail = keep(nodes.agg(F.max("score").alias("score"), F.array(*residuals).alias("residuals")))
+    for table in tables:
+        keep.release(table)
+    return trail
 
 
 def _blend(weights: np.ndarray) -> Column:
@@ -95,27 +109,36 @@ def _best_weights(trail: DataFrame) -> np.ndarray:
     return candidates[np.argmin(trail.agg(*[F.sum(F.abs(_blend(weights))) for weights in candidates]).first())]
 
 
+def _settled(links: DataFrame, nodes: DataFrame, tolerance: float, keep: Keep) -> DataFrame:
+    """Each node's ``id`` and unscaled ``score``. Only the latest trail is kept."""
+    state, trail = nodes.select("id", "shards", F.lit(0.0).alias("score"), F.lit(1.0).alias("residual")), None
+    # Scaling the scores to a sum of 1 can double their error.
+    while not state.filter(F.abs("residual") > tolerance / (2 + tolerance)).isEmpty():
+        superseded, trail = trail, _trail(links, state, keep)
+        if superseded is not None:
+            keep.release(superseded)
+        weights = _best_weights(trail)
+        # The scores of a step include the residuals of all steps before it.
+        score = F.col("score") + _blend(1 - weights.cumsum())
+        state = trail.select("id", "shards", score.alias("score"), _blend(weights).alias("residual"))
+    return state
+
+
 def page_rank(
     edges: DataFrame, damping: float = 0.85, tolerance: float = 0.001, edges_per_shard: int = EDGES_PER_SHARD
 ) -> DataFrame:
     """Each ``node``'s ``score``, off by at most the fraction ``tolerance``. The scores add up to 1."""
-    edges = checkpoint(edges)
-    nodes = _numbered_nodes(edges, edges_per_shard)
-    partitions = min(edges.count() // edges_per_shard + 1, shuffle_partitions(edges.sparkSession))
-    # The edges are shuffled and sorted once. After that only residuals move between tasks.
-    links = _links(edges, nodes, damping).repartition(partitions, "id", "shard").sortWithinPartitions("id", "shard")
-    state = nodes.select("id", "shards", F.lit(0.0).alias("score"), F.lit(1.0).alias("residual"))
-    # Scaling the scores to a sum of 1 can double their error.
-    unsettled = F.abs("residual") > tolerance / (2 + tolerance)
-    links.persist()
-    try:
-        while not state.filter(unsettled).isEmpty():
-            trail = _trail(links, state)
-            weights = _best_weights(trail)
-            # The scores of a step include the residuals of all steps before it.
-            score = F.col("score") + _blend(1 - weights.cumsum())
-            state = trail.select("id", "shards", score.alias("score"), _blend(weights).alias("residual"))
-    finally:
-        links.unpersist()
-    total = state.agg(F.sum("score")).scalar()
-    return state.join(nodes, "id").select("node", (F.col("score") / total).alias("score"))
+    with scratch_tables(edges.sparkSession) as keep:
+        edges = keep(edges)
+        nodes = keep(_numbered_nodes(edges, edges_per_shard))
+        partitions = min(edges.count() // edges_per_shard + 1, shuffle_partitions(edges.sparkSession))
+        # The edges are shuffled and sorted once. After that only residuals move between tasks. Declaring
+        # them free of nulls keeps Spark from adding filters that would make the copies of a step differ.
+        links = keep(_links(edges, nodes, damping)).fillna(0).repartition(partitions, "id", "shard")
+        links = links.sortWithinPartitions("id", "shard").persist()
+        try:
+            scores = _settled(links, nodes, tolerance, keep)
+        finally:
+            links.unpersist()
+        total = scores.agg(F.sum("score")).scalar()
+        return checkpoint(scores.join(nodes, "id").select("node", (F.col("score") / total).alias("score")))

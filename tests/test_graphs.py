@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -11,6 +12,7 @@ from pytest import approx
 from logloom.operators import graphs
 from logloom.operators.page_rank import page_rank
 from logloom.queries.visits import ENDPOINT_TRANSITIONS_SQL, endpoint_rank
+from logloom.workspace import shared_folder
 from tests.support import run_sql
 
 
@@ -52,6 +54,15 @@ def test_page_rank_on_odd_graphs(spark, edges):
     assert scores == approx(exact_page_rank(edges), rel=1e-3)
 
 
+def test_page_rank_leaves_only_its_result_behind(spark):
+    def tables() -> set[Path]:
+        return {path.parent for path in Path(shared_folder(spark)).rglob("part-*")}
+
+    before = tables()
+    scores = page_rank(edge_table(spark, [("a", "b", 1), ("b", "a", 1), ("b", "c", 1)]))
+    assert len(tables() - before) == 1 and scores.count() == 3
+
+
 def test_components_of_a_long_chain_a_star_and_random_pairs(spark):
     draw = random.Random(5)
     edges = [(f"chain {n:04d}", f"chain {n + 1:04d}", 1) for n in range(300)]
