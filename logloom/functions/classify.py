@@ -27,6 +27,9 @@ FAST_MS, SLOW_MS = PERFORMANCE_BOUNDS_MS
 
 NOT_FOUND = 404
 
+# File types that a browser fetches along with a page.
+ASSET_PATTERN = r"^[^?#]*\.(?:css|js|png|jpe?g|gif|webp|svg|ico|woff2?)(?:[?#]|\z)"
+
 
 def _band(column: str, bounds: Sequence[int], labels: Sequence[str]) -> Column:
     bands = [F.when(F.col(column) < bound, label) for bound, label in zip(bounds, labels)]
@@ -38,6 +41,11 @@ def is_bot() -> Column:
     return F.coalesce(F.col("user_agent").contains(BOT_MARKER), F.lit(False))
 
 
+def is_asset() -> Column:
+    """Whether the endpoint is a part of a page, such as a stylesheet or an image, and not a page itself."""
+    return F.col("endpoint").contains(".") & F.col("endpoint").rlike(ASSET_PATTERN)
+
+
 def endpoint_type() -> Column:
     """API, ADMIN or WEB by how the path begins, as the silver layer labels endpoints."""
     endpoint = F.col("endpoint")

@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 
 from logloom.functions import classify
 
-# Statuses that deny access, and file types that a browser fetches along with a page.
+# Statuses that deny access.
 _DENIED = (401, 403)
-_ASSET_PATTERN = r"\.(?:css|js|png|jpe?g|gif|webp|svg|ico|woff2?)(?:[?#]|\z)"
 
 
 def _traits() -> dict[str, Column]:
@@ -27,7 +26,7 @@ def _traits() -> dict[str, Column]:
         "redirect_share": F.col("status_category") == "REDIRECT",
         "api_share": F.col("endpoint_type") == "API",
         "admin_share": F.col("endpoint_type") == "ADMIN",
-        "asset_share": endpoint.contains(".") & endpoint.rlike(_ASSET_PATTERN),
+        "asset_share": classify.is_asset(),
         "query_share": endpoint.contains("?"),
     }
 

@@ -10,9 +10,9 @@ from logloom.functions.measures import percent
 from logloom.functions.times import seconds
 from logloom.operators.graphs import hop_distances
 from logloom.operators.page_rank import page_rank
-from logloom.operators.sliced import in_ranges, with_group_totals, within_slice
+from logloom.operators.sliced import in_ranges, with_group_totals, with_previous, within_slice
 from logloom.operators.visits import MAX_PAUSE_SECONDS, REQUEST_ORDER, VISITOR
-from logloom.workspace import checkpoint
+from logloom.workspace import checkpoint, scratch_tables
 
 
 def _move_target(in_order: WindowSpec, max_pause_seconds: int) -> Column:
@@ -76,23 +76,42 @@ def click_depth(silver: DataFrame, front_page: str = "/") -> DataFrame:
     return endpoints.join(depths, "node", "left").toDF("endpoint", "depth")
 
 
-def broken_links(silver: DataFrame) -> DataFrame:
-    """Moves from a page that is mostly served to one that mostly answers 404, most frequent first.
+def broken_links(silver: DataFrame, scanner_paths: int = 3, max_pause_seconds: int = MAX_PAUSE_SECONDS) -> DataFrame:
+    """Requests for an endpoint that mostly answers 404, by the mostly served page that the visitor last asked for.
 
-    Logs name no referrer, so this is the best sign of where a dead link sits. Of a scanner's run of
-    probes, only the first can appear.
+    Assets are never such a page, but can be missing, and a request that was logged twice counts once.
+    A visitor is one of the ``scanners`` if at least ``scanner_paths`` of the endpoints it asked for are
+    missing, and a third of them all. Rows that only scanners cause are marked ``is_probe`` and come last.
     """
-    status, requests = F.col("status_code"), F.count("*")
-    state = F.when(F.count_if(status < classify.FIRST_CLIENT_ERROR) * 2 > requests, "working").when(
-        F.count_if(status == classify.NOT_FOUND) * 2 > requests, "missing"
+    status, time, state = F.col("status_code"), F.col("timestamp"), F.col("state")
+    usual_answer = F.when(F.count_if(status < classify.FIRST_CLIENT_ERROR) * 2 > F.count("*"), "working").when(
+        F.count_if(status == classify.NOT_FOUND) * 2 > F.count("*"), "missing"
     )
-    endpoints = checkpoint(silver.groupBy("endpoint").agg(state.alias("state")))
-    working, missing = (endpoints.filter(F.col("state") == name).select("endpoint") for name in ("working", "missing"))
-    return (
-        moves(silver)
-        .join(missing.toDF("target"), "target", "left_semi")
-        .join(working.toDF("source"), "source", "left_semi")
-        .select("source", "target", "weight")
-        .toDF("from_endpoint", "missing_endpoint", "move_count")
-        .orderBy(F.desc("move_count"), "from_endpoint", "missing_endpoint")
+    missed = F.count_if(state == "missing")
+    is_scanner = ((missed >= scanner_paths) & (missed * 3 >= F.count("*"))).alias("is_scanner")
+    page = F.when(~classify.is_asset(), F.struct("endpoint", time, state))
+    follows_page = (F.col("previous.state") == "working") & (
+        time - F.col("previous.timestamp") <= seconds(max_pause_seconds)
+    )
+    with scratch_tables(silver.sparkSession) as keep:
+        endpoints = keep(silver.groupBy("endpoint").agg(usual_answer.alias("state")))
+        requests = silver.select(F.struct(*VISITOR).alias("visitor"), *REQUEST_ORDER).join(endpoints, "endpoint")
+        # Only the few visitors that ever met a missing endpoint have their requests put in order.
+        asked = requests.select("visitor", "endpoint", state).distinct().groupBy("visitor")
+        affected = keep(asked.agg(is_scanner, missed.alias("missed")).filter("missed > 0").drop("missed"))
+        links = checkpoint(
+            with_previous(requests.join(affected, "visitor").distinct(), ["visitor"], REQUEST_ORDER, page)
+            .filter((state == "missing") & follows_page)
+            .groupBy(F.col("previous.endpoint").alias("from_endpoint"), "endpoint", "visitor", "is_scanner")
+            .count()
+            .groupBy("from_endpoint", F.col("endpoint").alias("missing_endpoint"))
+            .agg(
+                F.sum("count").alias("move_count"),
+                F.count("*").alias("visitors"),
+                F.count_if("is_scanner").alias("scanners"),
+            )
+        )
+    people = F.col("visitors") - F.col("scanners")
+    return links.withColumn("is_probe", people == 0).orderBy(
+        people.desc(), F.desc("move_count"), "from_endpoint", "missing_endpoint"
     )

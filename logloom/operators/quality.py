@@ -8,9 +8,20 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logloom.functions.text import digit_shape
-from logloom.functions.times import HOUR, MINUTE, floor_time, parse_log_time, seconds, seconds_between, time_slice
-from logloom.operators.cleaning import ESSENTIAL_COLUMNS, is_valid, request_time, valid_web_logs
+from logloom.functions.times import (
+    HOUR,
+    MINUTE,
+    epoch_micros,
+    floor_time,
+    parse_log_time,
+    seconds,
+    seconds_between,
+    time_slice,
+)
+from logloom.operators.cleaning import DELIVERY_VERSION, ESSENTIAL_COLUMNS, is_valid, request_time, valid_web_logs
+from logloom.operators.sliced import with_previous
 from logloom.schemas import ACCESS_LOGS, WEB_LOGS
+from logloom.workspace import checkpoint, scratch_tables
 
 # What a healthy feed is expected to hold: these statuses, and durations within this range.
 ALLOWED_STATUS_CODES = (200, 201, 301, 400, 404, 500)
@@ -171,24 +182,30 @@ def delivery_lateness(deliveries: DataFrame) -> DataFrame:
 def delivery_outcomes(deliveries: DataFrame, web_logs: DataFrame) -> DataFrame:
     """Deliveries per day of arrival by what they mean for the valid web logs, to preview a merge.
 
-    A valid delivery is a RESEND if the logs hold the very same row, a CORRECTION if they hold its
-    ``log_id`` with other values only, and otherwise NEW.
+    A valid delivery is held against the valid delivery of its request that came before it or, if it is
+    the first, against the valid stored rows of that ``log_id``. It is a RESEND if it equals one of those,
+    a CORRECTION if it differs, and NEW if there is none. Rows are compared by a digest.
     """
-    row, stored = F.struct(*WEB_LOGS.names).alias("row"), valid_web_logs(web_logs).select(*WEB_LOGS.names)
-    known_ids = stored.select("log_id").distinct().withColumn("known_id", F.lit(True))
-    known_rows = stored.distinct().select("log_id", row, F.lit(True).alias("known_row"))
-    outcome = (
-        F.when(~F.col("valid"), "INVALID")
-        .when(F.col("known_row"), "RESEND")
-        .when(F.col("known_id"), "CORRECTION")
-        .otherwise("NEW")
-    )
-    return (
-        deliveries.groupBy(F.to_date("received_at").alias("received_date"), *WEB_LOGS.names)
-        .count()
-        .select("received_date", "log_id", row, is_valid().alias("valid"), "count")
-        .join(known_ids, "log_id", "left")
-        .join(known_rows, ["log_id", "row"], "left")
-        .groupBy("received_date", outcome.alias("outcome"))
-        .agg(F.sum("count").alias("deliveries"), F.count_distinct("log_id").alias("requests"))
-    )
+    day, outcome = F.to_date("received_at").alias("received_date"), F.col("outcome")
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*WEB_LOGS.names, epoch_micros(F.col("timestamp")))), 256))
+
+    def compared(is_same: Column) -> Column:
+        return F.when(is_same, "RESEND").when(~is_same, "CORRECTION").otherwise("NEW").alias("outcome")
+
+    valid = valid_web_logs(deliveries).select("log_id", *DELIVERY_VERSION, digest.alias("digest"))
+    ordered = with_previous(valid, ["log_id"], DELIVERY_VERSION, F.col("digest"))
+    later = ordered.filter(F.col("previous").isNotNull())
+    with scratch_tables(deliveries.sparkSession) as keep:
+        firsts = keep(ordered.filter(F.col("previous").isNull()).select("log_id", day, "digest"))
+        # One scan of the logs, of which only the rows with a delivered id get any further.
+        stored = valid_web_logs(web_logs).select("log_id", digest.alias("stored_digest"))
+        known = stored.join(firsts, "log_id").groupBy("log_id")
+        known = known.agg(F.max(F.col("stored_digest") == F.col("digest")).alias("is_same"))
+        judged = (
+            firsts.join(known, "log_id", "left")
+            .select("received_date", "log_id", compared(F.col("is_same")))
+            .union(later.select(day, "log_id", compared(F.col("previous") == F.col("digest"))))
+            .union(deliveries.filter(~is_valid()).select(day, "log_id", F.lit("INVALID")))
+        )
+        counts = [F.count("*").alias("deliveries"), F.count_distinct("log_id").alias("requests")]
+        return checkpoint(judged.groupBy("received_date", outcome).agg(*counts))

@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
-import re
+import base64
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from logloom.functions import classify
+from logloom.functions.evaluation import computed_once
+from logloom.functions.lookup import borders_passed, constant_array
 from logloom.functions.measures import percent
 from logloom.functions.text import route_template
 from logloom.operators.tallies import LATENCY, avg_response_time, rate, tally, total_requests
 
-# Up to this many routes are matched by one pattern; more are matched by joins.
-MAX_INLINED_ROUTES = 128
+# The routes are a site's configuration and become part of the plan. A larger table is refused.
+MAX_ROUTES = 100_000
 
 
 def route_template_stats(silver: DataFrame) -> DataFrame:
@@ -34,32 +37,31 @@ def route_template_stats(silver: DataFrame) -> DataFrame:
     )
 
 
-def _with_route_of_many(requests: DataFrame, routes: DataFrame) -> DataFrame:
-    """Join once per prefix length, shortest first, so that a longer match replaces a shorter one."""
-    by_length = routes.select(F.length("path_prefix").alias("length"), F.struct("*").alias("candidate"))
-    routed = requests.withColumn("route", F.lit(None).cast(routes.schema.simpleString()))
-    for length in sorted(row.length for row in by_length.select("length").distinct().collect()):
-        candidates = by_length.filter(F.col("length") == length).select("candidate")
-        routed = (
-            routed.join(candidates, F.col("endpoint").substr(1, length) == F.col("candidate.path_prefix"), "left")
-            .withColumn("route", F.coalesce("candidate", "route"))
-            .drop("candidate")
-        )
-    return routed.select(*requests.columns, "route.*")
-
-
-def with_route(requests: DataFrame, routes: DataFrame, max_inlined: int = MAX_INLINED_ROUTES) -> DataFrame:
+def with_route(requests: DataFrame, routes: DataFrame) -> DataFrame:
     """Add the columns of the route with the longest ``path_prefix`` that starts the endpoint.
 
-    They are null where no route matches. ``requests`` may be a stream, which has to be restarted
-    when the prefixes change. A route table that proves small is matched by one pattern and broadcast.
+    They are null where no route matches. In byte order, the endpoints with a prefix form a range, so
+    each request finds its route by binary search and none is joined or shuffled. ``requests`` may be
+    a stream, which has to be restarted when the routes change.
     """
-    prefixes = [route.path_prefix for route in routes.select("path_prefix").take(max_inlined + 1)]
-    if len(prefixes) > max_inlined:
-        return _with_route_of_many(requests, routes)
-    longest_first = "|".join(re.escape(prefix) for prefix in sorted(prefixes, key=len, reverse=True))
-    matched = F.regexp_extract("endpoint", rf"\A({longest_first})", 1)
-    return requests.join(F.broadcast(routes), matched == F.col("path_prefix"), "left")
+    listed = routes.select("path_prefix", F.to_json(F.struct("*"))).take(MAX_ROUTES + 1)
+    if len(listed) > MAX_ROUTES:
+        raise ValueError(f"a site can have at most {MAX_ROUTES} routes")
+    # No UTF-8 text holds the byte 0xFF, so that ends the range of a prefix.
+    opening = {prefix.encode(): route for prefix, route in listed}
+    borders = sorted([*opening, *(prefix + b"\xff" for prefix in opening)])
+    enclosing, owners = ["null"], ["null"]
+    for border in borders:
+        if border in opening:
+            enclosing.append(opening[border])
+        else:
+            enclosing.pop()
+        owners.append(enclosing[-1])
+
+    sorted_borders = constant_array((f'"{base64.b64encode(border).decode()}"' for border in borders), BinaryType())
+    passed = borders_passed(F.col("endpoint").cast("binary"), sorted_borders, len(borders))
+    route = computed_once(constant_array(owners, routes.schema)[passed])
+    return requests.withColumn("route", route).select(*requests.columns, "route.*")
 
 
 def service_slo_report(silver: DataFrame, routes: DataFrame) -> DataFrame:
@@ -84,18 +86,26 @@ def service_slo_report(silver: DataFrame, routes: DataFrame) -> DataFrame:
     )
 
 
-def error_budget(silver: DataFrame, routes: DataFrame, allowed_pct: float = 1, period_days: int = 28) -> DataFrame:
-    """Each service's days against an objective that allows ``allowed_pct`` server errors.
+def error_budget(
+    silver: DataFrame, routes: DataFrame, objectives: DataFrame, default_bp: int = 9900, period_days: int = 28
+) -> DataFrame:
+    """Each service's days against its latest availability objective, or ``default_bp`` if it has none.
 
-    ``burn_rate`` is the day's error rate as a multiple of the allowed one. ``budget_left_pct`` is what
+    ``burn_rate`` is the day's server error rate as a multiple of the allowed one. ``budget_left_pct`` is what
     remains of the errors allowed in the ``period_days`` up to that day, and is negative once overspent.
+    Both are null under an objective that allows no error at all.
     """
     requests, errors = F.col("n_requests"), F.col("n_server_errors")
+    promised = objectives.groupBy("service").agg(F.max_by("availability_bp", "objective_id").alias("promised"))
+    objective = F.coalesce("promised", F.lit(default_bp))
+    allowed_pct = F.when(objective < 10_000, (10_000.0 - objective) / 100)
     period = Window.partitionBy("service").orderBy(F.unix_date("date")).rangeBetween(1 - period_days, 0)
     spent = percent(F.sum(errors).over(period), F.sum(requests).over(period)) / allowed_pct
-    return tally(with_route(silver, routes), ["service", "date"], "n_server_errors").select(
+    days = tally(with_route(silver, routes), ["service", "date"], "n_server_errors")
+    return days.join(promised, "service", "left").select(
         "service",
         "date",
+        objective.alias("availability_bp"),
         total_requests(),
         errors.alias("error_count"),
         (rate("n_server_errors") / allowed_pct).alias("burn_rate"),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from logloom.functions import classify
 from logloom.functions.measures import percent, rate_at_least
-from logloom.functions.times import DAY, MICROS, MINUTE, epoch_micros, from_epoch_micros, time_slice
+from logloom.functions.times import MICROS, MINUTE, epoch_micros, from_epoch_micros
 from logloom.operators.graphs import connected_components
 from logloom.operators.sliced import (
     BEFORE_HERE,
@@ -17,12 +17,13 @@ from logloom.operators.sliced import (
     in_ranges,
     in_time_slices,
     with_group_totals,
+    with_previous,
     with_running_totals,
     within_slice,
 )
 from logloom.operators.tallies import rate, request_count, tally
 from logloom.operators.visits import VISITOR
-from logloom.workspace import checkpoint
+from logloom.workspace import checkpoint, scratch_tables
 
 
 def suspicious_ips(silver: DataFrame, more_than: int = 50, error_pct: float = 20) -> DataFrame:
@@ -97,12 +98,12 @@ def top_ips_per_country(silver: DataFrame, top: int = 3) -> DataFrame:
 
 def bandwidth_concentration(silver: DataFrame) -> DataFrame:
     """Rank all addresses by bytes served, with the cumulative share of the bandwidth."""
-    order = [F.desc("total_bytes"), "ip_address"]
+    order = [-F.col("total_bytes"), "ip_address"]
     served = silver.filter(F.col("bytes_sent") > 0)
-    addresses = served.groupBy("ip_address").agg(F.sum("bytes_sent").alias("total_bytes"))
-    ranked = with_running_totals(
-        checkpoint(in_ranges(addresses, order)), [], order, ip_rank=F.lit(1), served=F.col("total_bytes")
-    )
+    with scratch_tables(silver.sparkSession) as keep:
+        addresses = keep(served.groupBy("ip_address").agg(F.sum("bytes_sent").alias("total_bytes")))
+        addresses = checkpoint(in_ranges(addresses, order))
+    ranked = with_running_totals(addresses, [], order, ip_rank=F.lit(1), served=F.col("total_bytes"))
     share = percent(F.col("served"), F.col("served_final"))
     return ranked.select("ip_address", "total_bytes", "ip_rank", share.alias("cumulative_pct"))
 
@@ -137,7 +138,7 @@ def request_bursts(
 def _refusal_pieces(silver: DataFrame) -> DataFrame:
     """Cut each slice of an address's requests into pieces: some refusals, and the request that ends them."""
     refused, time, status = classify.is_client_error(), F.col("timestamp"), F.col("status_code")
-    order = [time, "log_id", status.asc_nulls_last()]
+    order = [time, "log_id", status.isNull(), status]
     in_slice = within_slice(["ip_address"]).orderBy(*order)
     return (
         in_ranges(silver.select("ip_address", time, "log_id", status), ["ip_address", *order])
@@ -187,36 +188,38 @@ def client_error_streaks(silver: DataFrame, at_least: int = 10) -> DataFrame:
 
 
 def polling_clients(
-    silver: DataFrame,
-    pause_range_seconds: tuple[int, int] = (5, 10 * MINUTE),
-    min_pauses: int = 20,
-    tolerance_pct: int = 10,
-    regular_pct: float = 50,
+    silver: DataFrame, min_pauses: int = 20, tolerance_pct: int = 10, regular_pct: float = 50
 ) -> DataFrame:
     """Visitors that call by the clock, which gives a script away whatever its user agent says.
 
-    Pauses are taken in whole seconds. Only those in the given range count, since shorter ones belong
-    to one page view and longer ones to another visit. A visitor is listed if at least ``regular_pct``
-    of them lie within ``tolerance_pct`` of their median, the ``interval_seconds``.
+    All pauses between a visitor's distinct, exact times count, however short or long. It is listed if at
+    least ``regular_pct`` of them lie within ``tolerance_pct`` of their median, the ``interval_seconds``.
+    A browser fetches the parts of a page in a quick run, so the calls to each asset are a series of
+    their own. Of several regular series, the longest is shown.
     """
-    at, pause, count, interval = F.col("at"), F.col("pause"), F.col("count"), F.col("interval_seconds")
-    shortest, longest = pause_range_seconds
-    active_seconds = silver.select(*VISITOR, time_slice(F.col("timestamp"), 1).alias("at")).distinct()
+    at, pause, count, interval = F.col("at"), F.col("pause"), F.col("count"), F.col("interval")
+    series, asset = [*VISITOR, "asset"], F.when(classify.is_asset(), F.col("endpoint")).alias("asset")
+    calls = silver.select(*VISITOR, asset, epoch_micros(F.col("timestamp")).alias("at")).distinct()
+    # Pauses add up to the period of the logs, so a series has at most sqrt(2 * period) different ones.
     histogram = (
-        in_time_slices(active_seconds, longest, slice_seconds=DAY)
-        .withColumn("pause", (at - F.lag(at).over(within_slice(VISITOR).orderBy(at))) / MICROS)
-        .filter(~F.col("in_margin") & pause.between(shortest, longest))
-        .groupBy(*VISITOR, pause)
+        with_previous(calls, series, ["at"], at)
+        .filter(F.col("previous").isNotNull())
+        .groupBy(*series, (at - F.col("previous")).alias("pause"))
         .count()
     )
     on_time = F.abs(pause - interval) * 100 <= interval * tolerance_pct
     regular, pauses = F.col("regular"), F.col("pause_count")
     return (
-        histogram.withColumn("interval_seconds", F.percentile(pause, 0.5, count).over(Window.partitionBy(*VISITOR)))
-        .groupBy(*VISITOR, interval)
+        histogram.withColumn("interval", F.percentile(pause, 0.5, count).over(Window.partitionBy(*series)))
+        .groupBy(*series, interval)
         .agg(F.sum(count).alias("pause_count"), F.sum(F.when(on_time, count).otherwise(0)).alias("regular"))
         .filter((pauses >= min_pauses) & rate_at_least(regular, pauses, regular_pct))
-        .select(*VISITOR, interval, pauses, percent(regular, pauses).alias("regular_pct"))
+        .groupBy(*VISITOR)
+        .agg(F.max(F.struct(pauses, regular, interval)).alias("longest"))
+        .select(*VISITOR, "longest.*")
+        .select(
+            *VISITOR, (interval / MICROS).alias("interval_seconds"), pauses, percent(regular, pauses).alias("regular_pct")
+        )
     )
 
 

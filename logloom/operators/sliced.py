@@ -18,8 +18,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from logloom.functions.lookup import borders_passed, constant_array
 from logloom.functions.times import MICROS, MINUTE, floor_to
 from logloom.session import shuffle_partitions
+from logloom.workspace import checkpoint, scratch_tables
 
 # On a millisecond clock, a slice of this length holds at most 600,000 instants of a key.
 SLICE_SECONDS = 10 * MINUTE
@@ -27,24 +29,56 @@ SLICE_SECONDS = 10 * MINUTE
 # Any group but the so many largest holds less than a thousandth of the rows.
 LARGE_GROUPS = 1000
 
+# The borders of ranges are drawn from about so many rows per range.
+_SAMPLED_PER_RANGE = 100
+
 UP_TO_HERE = (Window.unboundedPreceding, Window.currentRow)
 BEFORE_HERE = (Window.unboundedPreceding, -1)
 
 
+def _range_borders(places: DataFrame, ranges: int) -> list[str]:
+    """Evenly spaced values of ``place``, as JSON, from a sample whose size depends on the number of ranges alone."""
+    sample = places.sample(min(1.0, ranges * _SAMPLED_PER_RANGE / max(places.count(), 1)), seed=0)
+    tiled = sample.withColumn("tile", F.ntile(ranges).over(Window.orderBy("place")))
+    return [row[1] for row in tiled.filter("tile > 1").groupBy("tile").agg(F.to_json(F.min("place"))).collect()]
+
+
 def in_ranges(rows: DataFrame, order: Sequence[str | Column]) -> DataFrame:
-    """Add ``slice``, which cuts the rows into ranges of about equal size and rises with ``order``.
+    """Add ``slice``, which cuts the rows into ranges of about equal size and rises with ``order``, nulls first.
 
-    Each slice has a task of its own, and windows and aggregates by slice leave it there. Even exact
-    copies are spread out, by the part of the input they came from. The borders are drawn from a
-    sample, so whatever is read twice from the result needs a checkpoint first.
+    The rows are counted, sampled and then shuffled once. Each slice has a task of its own, and windows
+    and aggregates by slice leave it there. Even exact copies are spread out, by the part of the input
+    they came from, so whatever is read twice from the result needs a checkpoint first.
     """
     slices = shuffle_partitions(rows.sparkSession)
-    return (
-        rows.withColumn("slice", F.spark_partition_id())
-        .repartitionByRange(slices, *order, "slice")
-        .withColumn("slice", F.spark_partition_id())
-        .repartitionById(slices, F.col("slice"))
+    placed = rows.withColumn("place", F.struct(*order, F.spark_partition_id()))
+    drawn = _range_borders(placed.select("place"), slices)
+    # JSON may round a border, which does no harm as long as the borders are in order.
+    borders = F.sort_array(constant_array(drawn, placed.schema["place"].dataType))
+    sliced = placed.withColumn("slice", borders_passed(F.col("place"), borders, len(drawn)))
+    return sliced.drop("place").repartitionById(slices, F.col("slice"))
+
+
+def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column) -> DataFrame:
+    """Add ``previous``: the last non-null ``value`` among the earlier rows of the same keys, however far back.
+
+    Only the last key of a slice can go on in the next one, so one row per slice is handed across.
+    """
+    in_slice = Window.partitionBy("slice", *keys).orderBy(*order).rowsBetween(*BEFORE_HERE)
+    ends_slice = F.lead("slice").over(Window.partitionBy("slice").orderBy(*keys, *order)).isNull()
+    with scratch_tables(rows.sparkSession) as keep:
+        sliced = in_ranges(keep(rows), [*keys, *order])
+        within = checkpoint(sliced.withColumns({"previous": F.last(value, True).over(in_slice), "is_end": ends_slice}))
+
+    latest = F.last(F.coalesce(value, "previous"), True).over(Window.partitionBy(*keys).orderBy("slice"))
+    handed_on = within.filter("is_end").select(
+        F.struct(*keys).alias("for_keys"),
+        F.lead("slice").over(Window.orderBy("slice")).alias("for_slice"),
+        latest.alias("handed"),
     )
+    receives = (F.struct(*keys) == F.col("for_keys")) & (F.col("slice") == F.col("for_slice"))
+    joined = within.join(F.broadcast(handed_on), receives, "left")
+    return joined.select(*rows.columns, F.coalesce("previous", "handed").alias("previous"))
 
 
 def in_time_slices(instants: DataFrame, margin_seconds: int, slice_seconds: int = SLICE_SECONDS) -> DataFrame:

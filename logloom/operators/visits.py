@@ -17,7 +17,6 @@ from logloom.functions.text import route_template
 from logloom.functions.times import MICROS, MINUTE, epoch_micros, seconds, seconds_between, time_slice
 from logloom.operators.sliced import BEFORE_HERE, SLICE_SECONDS, in_time_slices, within_slice
 from logloom.operators.tallies import tally, total_requests
-from logloom.workspace import checkpoint
 
 VISITOR = ("ip_address", "user_agent")
 REQUEST_ORDER = ("timestamp", "log_id", "endpoint")
@@ -27,9 +26,6 @@ MAX_PAUSE_SECONDS = 30 * MINUTE
 
 PURCHASE_STEPS = ("/catalog", "/basket", "/basket/pay", "/basket/receipt")
 
-# A slice is broadcast as an 8-byte hash.
-MAX_BROADCAST_SLICES = 5_000_000
-
 
 def session_fragments(requests: DataFrame, max_pause_seconds: int, *measures: Column) -> DataFrame:
     """Sum up each visitor's requests per period too short to hold a pause that ends a session."""
@@ -87,16 +83,20 @@ def visitor_sessions(silver: DataFrame, max_pause_seconds: int = MAX_PAUSE_SECON
 
 
 def landing_pages(silver: DataFrame) -> DataFrame:
-    """The visits that begin on each route: how many end there and then, meet an error, and how long they last."""
+    """The visits that begin on each route: how many end there and then, meet an error, and how long they last.
+
+    Only pages count, not the assets that they load, and a request that was logged twice counts once.
+    """
     visits, length = F.count("*"), seconds_between(F.col("session_start"), F.col("session_end"))
+    worst_status = F.max(F.coalesce("status_code", F.lit(classify.FIRST_SERVER_ERROR))).alias("status_code")
     return (
-        visitor_sessions(silver)
+        visitor_sessions(silver.filter(~classify.is_asset()).groupBy(*VISITOR, *REQUEST_ORDER).agg(worst_status))
         .groupBy(route_template(F.col("entry_endpoint")).alias("route"))
         .agg(
             visits.alias("visits"),
             percent(F.count_if(F.col("request_count") == 1), visits).alias("bounce_pct"),
             percent(F.count_if(F.col("error_count") > 0), visits).alias("with_errors_pct"),
-            F.avg("request_count").alias("avg_requests"),
+            F.avg("request_count").alias("avg_pages"),
             (F.sum(length).cast("double") / visits).alias("avg_seconds"),
         )
     )
@@ -169,24 +169,17 @@ def funnel(
     )
 
 
-def error_retries(
-    silver: DataFrame,
-    within_seconds: int = 5 * MINUTE,
-    slice_seconds: int = SLICE_SECONDS,
-    max_broadcast_slices: int = MAX_BROADCAST_SLICES,
-) -> DataFrame:
+def error_retries(silver: DataFrame, within_seconds: int = 5 * MINUTE, slice_seconds: int = SLICE_SECONDS) -> DataFrame:
     """Per endpoint, how often a server error was retried by the same address, and with what luck.
 
-    Only the slices that hold an error matter. If they prove few enough to broadcast, all others are
-    left out before the shuffle.
+    Only the slices that hold an error are put in order.
     """
     caller, failed = ["ip_address", "endpoint"], classify.is_server_error() & ~F.col("in_margin")
     requests = in_time_slices(silver.withColumn("at", epoch_micros(F.col("timestamp"))), -within_seconds, slice_seconds)
     # Two slices that share a hash only make the filter let more through.
     slice_hash = F.xxhash64(*caller, "slice")
-    failing = checkpoint(requests.filter(failed).select(slice_hash.alias("failing")).distinct())
-    if failing.count() <= max_broadcast_slices:
-        requests = requests.join(F.broadcast(failing), slice_hash == F.col("failing"), "left_semi")
+    failing = requests.filter(failed).select(slice_hash.alias("failing")).distinct()
+    requests = requests.join(failing, slice_hash == F.col("failing"), "left_semi")
 
     instants = requests.groupBy(*caller, "slice", "at").agg(
         F.count_if(failed).alias("errors"), F.max(classify.is_success()).alias("served")

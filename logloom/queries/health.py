@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logloom.operators import anomalies, changes, hotspots, incidents, latency, routes, spikes
+from logloom.operators import anomalies, caching, changes, hotspots, incidents, latency, routes, spikes
 from logloom.plans.medallion import offer_to_sql
 from logloom.queries.inputs import (
     AGENT_FAMILY_SQL,
@@ -153,16 +153,21 @@ FROM runs GROUP BY service, run, usual_ms"""
 
 
 def error_budget(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How fast each service uses up the 1 percent of server errors that it is allowed in 28 days."""
-    return routes.error_budget(silver(spark, data_dir), load(spark, data_dir, "site_routes"))
+    """How fast each service uses up the server errors that its availability objective allows in 28 days."""
+    objectives = load(spark, data_dir, "service_objectives")
+    return routes.error_budget(silver(spark, data_dir), load(spark, data_dir, "site_routes"), objectives)
 
 
 ERROR_BUDGET_SQL = f"""
-WITH days AS (
-    SELECT service, date, count(*) AS total_requests, {SERVER_ERRORS_SQL} AS error_count
-    FROM (SELECT *, {SERVICE_SQL} AS service FROM {SILVER_SQL}) GROUP BY service, date)
-SELECT *, 100 * error_count / total_requests AS burn_rate,
-       100 - 10000 * sum(error_count) OVER period / sum(total_requests) OVER period AS budget_left_pct
+WITH promised AS (
+    SELECT service, last(availability_bp ORDER BY objective_id) AS bp FROM service_objectives GROUP BY service),
+days AS (
+    SELECT service, date, coalesce(bp, 9900) AS availability_bp, count(*) AS total_requests,
+           {SERVER_ERRORS_SQL} AS error_count, CASE WHEN availability_bp < 10000 THEN 1e4 - availability_bp END AS allowed
+    FROM (SELECT *, {SERVICE_SQL} AS service FROM {SILVER_SQL}) LEFT JOIN promised USING (service)
+    GROUP BY service, date, bp)
+SELECT * EXCLUDE (allowed), 1e4 * error_count / total_requests / allowed AS burn_rate,
+       100 - 1e6 * sum(error_count) OVER period / sum(total_requests) OVER period / allowed AS budget_left_pct
 FROM days WINDOW period AS (PARTITION BY service ORDER BY date RANGE INTERVAL 27 DAYS PRECEDING)"""
 
 
@@ -270,3 +275,8 @@ loads AS (
 SELECT date_trunc('hour', moment) AS hour_start, count(*) AS started_requests,
        max(in_flight)::BIGINT AS peak_in_flight, first(moment ORDER BY in_flight DESC, moment) AS peak_at
 FROM loads WHERE step = 1 GROUP BY ALL"""
+
+
+def cache_savings(spark: SparkSession, data_dir: str, lifetime_seconds: int = 300) -> DataFrame:
+    """The requests, bytes and milliseconds that a five-minute cache would have saved on each endpoint."""
+    return caching.cache_savings(silver(spark, data_dir), lifetime_seconds)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from logloom.functions.classify import ASSET_PATTERN
 from logloom.operators.cleaning import clean_access_logs, to_silver
 from logloom.sources.tables import load
 
@@ -37,6 +38,8 @@ ROUTE_SQL = """
 
 SERVICE_SQL = "(SELECT arg_max(service, length(path_prefix)) FROM site_routes WHERE starts_with(endpoint, path_prefix))"
 
+IS_ASSET_SQL = f"regexp_matches(endpoint, '{ASSET_PATTERN}')"
+
 AGENT_FAMILY_SQL = "nullif(regexp_extract(user_agent, '^ *([^/ ]*)', 1), '')"
 
 # Aggregates over cleaned rows of either feed.

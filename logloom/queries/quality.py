@@ -185,10 +185,15 @@ def delivery_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 DELIVERY_OUTCOMES_SQL = f"""
 WITH stored AS (
     SELECT log_id, json_array({LOG_COLUMNS_SQL}) AS content FROM web_logs
-    WHERE "timestamp" IS NOT NULL AND ip_address IS NOT NULL AND endpoint IS NOT NULL)
+    WHERE "timestamp" IS NOT NULL AND ip_address IS NOT NULL AND endpoint IS NOT NULL),
+sent AS (
+    SELECT received_at, log_id, json_array({LOG_COLUMNS_SQL}) AS content,
+           "timestamp" IS NOT NULL AND ip_address IS NOT NULL AND endpoint IS NOT NULL AS is_valid,
+           lag(content) OVER (PARTITION BY log_id, is_valid ORDER BY received_at, delivery_id) AS previous
+    FROM log_deliveries)
 SELECT received_at::DATE AS received_date,
-       CASE WHEN "timestamp" IS NULL OR ip_address IS NULL OR endpoint IS NULL THEN 'INVALID'
-            WHEN json_array({LOG_COLUMNS_SQL}) IN (SELECT content FROM stored) THEN 'RESEND'
+       CASE WHEN NOT is_valid THEN 'INVALID' WHEN content = previous THEN 'RESEND'
+            WHEN previous IS NOT NULL THEN 'CORRECTION' WHEN content IN (SELECT content FROM stored) THEN 'RESEND'
             WHEN log_id IN (SELECT log_id FROM stored) THEN 'CORRECTION' ELSE 'NEW' END AS outcome,
        count(*) AS deliveries, count(DISTINCT log_id) AS requests
-FROM log_deliveries GROUP BY 1, 2"""
+FROM sent GROUP BY 1, 2"""

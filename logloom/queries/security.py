@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from logloom.operators import networks, security
-from logloom.queries.inputs import ERRORS_SQL, SILVER_SQL, silver
+from logloom.queries.inputs import ERRORS_SQL, IS_ASSET_SQL, SILVER_SQL, silver
 from logloom.sources.tables import load
 
 
@@ -104,14 +104,18 @@ def polling_clients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 POLLING_CLIENTS_SQL = f"""
-WITH calls AS (SELECT ip_address, user_agent, epoch(date_trunc('second', "timestamp")) AS moment FROM {SILVER_SQL}),
+WITH calls AS (
+    SELECT ip_address, user_agent, CASE WHEN {IS_ASSET_SQL} THEN endpoint END AS asset, epoch_us("timestamp") AS moment
+    FROM {SILVER_SQL}),
 pauses AS (
-    SELECT *, moment - lag(moment) OVER (PARTITION BY ip_address, user_agent ORDER BY moment) AS pause
-    FROM calls QUALIFY pause BETWEEN 5 AND 600)
-SELECT ip_address, user_agent, interval_seconds, count(*) AS pause_count,
-       100 * count(*) FILTER (10 * abs(pause - interval_seconds) <= interval_seconds) / count(*) AS regular_pct
-FROM (SELECT *, median(pause) OVER (PARTITION BY ip_address, user_agent) AS interval_seconds FROM pauses)
-GROUP BY ip_address, user_agent, interval_seconds HAVING pause_count >= 20 AND regular_pct >= 50"""
+    SELECT *, moment - lag(moment) OVER (PARTITION BY ip_address, user_agent, asset ORDER BY moment) AS pause
+    FROM calls QUALIFY pause > 0)
+SELECT ip_address, user_agent, usual / 1e6 AS interval_seconds, count(*) AS pause_count,
+       100 * count(*) FILTER (10 * abs(pause - usual) <= usual) / count(*) AS regular_pct
+FROM (SELECT *, median(pause) OVER (PARTITION BY ip_address, user_agent, asset) AS usual FROM pauses)
+GROUP BY ip_address, user_agent, asset, usual HAVING pause_count >= 20 AND regular_pct >= 50
+QUALIFY row_number() OVER (
+    PARTITION BY ip_address, user_agent ORDER BY pause_count DESC, regular_pct DESC, usual DESC) = 1"""
 
 
 def network_traffic(spark: SparkSession, data_dir: str) -> DataFrame:

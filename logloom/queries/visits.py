@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logloom.operators import navigation, visits
-from logloom.queries.inputs import ERRORS_SQL, ROUTE_SQL, SILVER_SQL, silver
+from logloom.operators import acquisition, navigation, visits
+from logloom.queries.inputs import ERRORS_SQL, IS_ASSET_SQL, ROUTE_SQL, SILVER_SQL, silver
+from logloom.sources.tables import load
 
 _MOVES_SQL = f"""(
     SELECT lag(endpoint) OVER visit AS from_endpoint, endpoint AS to_endpoint FROM {SILVER_SQL}
@@ -41,10 +42,15 @@ def landing_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 LANDING_PAGES_SQL = f"""
-SELECT {ROUTE_SQL} AS route, count(*) AS visits, 100 * avg((request_count = 1)::INT) AS bounce_pct,
-       100 * avg((error_count > 0)::INT) AS with_errors_pct, avg(request_count) AS avg_requests,
-       avg(date_diff('microsecond', session_start, session_end)) / 1e6 AS avg_seconds
-FROM (SELECT *, entry_endpoint AS endpoint FROM ({VISITOR_SESSIONS_SQL})) GROUP BY route"""
+WITH pages AS (FROM {SILVER_SQL} WHERE NOT {IS_ASSET_SQL}),
+visits AS (
+    SELECT first(endpoint ORDER BY "timestamp", log_id, endpoint) AS endpoint, {ERRORS_SQL} AS errors,
+           count(DISTINCT ("timestamp", log_id, endpoint)) AS n_pages,
+           date_diff('microsecond', session_start, max("timestamp")) AS length
+    FROM {with_session_start_sql("pages")} GROUP BY ip_address, user_agent, session_start)
+SELECT {ROUTE_SQL} AS route, count(*) AS visits, 100 * avg((n_pages = 1)::INT) AS bounce_pct,
+       100 * avg((errors > 0)::INT) AS with_errors_pct, avg(n_pages) AS avg_pages, avg(length) / 1e6 AS avg_seconds
+FROM visits GROUP BY route"""
 
 
 def exit_rates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +81,7 @@ FROM {_MOVES_SQL} GROUP BY from_endpoint, to_endpoint"""
 
 
 def broken_links(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The working pages from which visitors run into pages that do not exist."""
+    """The working pages from which visitors run into pages that do not exist, with scanners' probes set apart."""
     return navigation.broken_links(silver(spark, data_dir))
 
 
@@ -83,11 +89,23 @@ BROKEN_LINKS_SQL = f"""
 WITH endpoints AS (
     SELECT endpoint, count(*) FILTER (status_code < 400) / count(*) AS served,
            count(*) FILTER (status_code = 404) / count(*) AS not_found
-    FROM {SILVER_SQL} GROUP BY ALL)
-SELECT from_endpoint, to_endpoint AS missing_endpoint, count(*) AS move_count FROM {_MOVES_SQL}
-WHERE from_endpoint IN (SELECT endpoint FROM endpoints WHERE served > 0.5)
-  AND to_endpoint IN (SELECT endpoint FROM endpoints WHERE not_found > 0.5)
-GROUP BY ALL ORDER BY move_count DESC"""
+    FROM {SILVER_SQL} GROUP BY ALL),
+requests AS (
+    SELECT DISTINCT json_array(ip_address, user_agent) AS visitor, "timestamp", log_id, endpoint, served, not_found
+    FROM {SILVER_SQL} JOIN endpoints USING (endpoint)),
+scanners AS (
+    SELECT visitor FROM requests GROUP BY visitor
+    HAVING count(DISTINCT endpoint) FILTER (not_found > 0.5) >= greatest(3, count(DISTINCT endpoint) / 3)),
+misses AS (
+    SELECT visitor, endpoint AS missing_endpoint, visitor IN (FROM scanners) AS is_scanner,
+           last_value(CASE WHEN NOT {IS_ASSET_SQL} THEN struct_pack(endpoint, "timestamp", served) END IGNORE NULLS)
+           OVER (PARTITION BY visitor ORDER BY "timestamp", log_id, endpoint
+                 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS page
+    FROM requests
+    QUALIFY not_found > 0.5 AND (page).served > 0.5 AND "timestamp" <= (page)."timestamp" + INTERVAL 30 MINUTE)
+SELECT page.endpoint AS from_endpoint, missing_endpoint, count(*) AS move_count, count(DISTINCT visitor) AS visitors,
+       count(DISTINCT visitor) FILTER (is_scanner) AS scanners, bool_and(is_scanner) AS is_probe
+FROM misses GROUP BY ALL"""
 
 
 def endpoint_rank(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,3 +169,32 @@ SELECT endpoint, count(*) AS error_count, count(*) FILTER (wait <= 300) AS retri
        count(*) FILTER (wait <= 300 AND best < 300) AS recovered_count,
        avg(wait) FILTER (wait <= 300) AS avg_wait_seconds
 FROM errors GROUP BY ALL"""
+
+
+def purchase_attribution(spark: SparkSession, data_dir: str, own_host: str = "rentwick.example") -> DataFrame:
+    """The outside sites that bring visitors in, each credited with the purchases for which it was the last."""
+    return acquisition.purchase_attribution(silver(spark, data_dir), load(spark, data_dir, "log_referrers"), own_host)
+
+
+PURCHASE_ATTRIBUTION_SQL = f"""
+WITH requests AS (SELECT *, json_array(ip_address, user_agent) AS visitor FROM {SILVER_SQL}),
+hosts AS (
+    SELECT log_id, regexp_extract(translate(referrer, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+                                  '^https?://([^/:?#]*)', 1) AS source_host
+    FROM log_referrers QUALIFY row_number() OVER (PARTITION BY log_id ORDER BY referral_id DESC) = 1),
+arrivals AS (
+    SELECT visitor, "timestamp" AS arrived_at, source_host FROM requests JOIN hosts USING (log_id)
+    WHERE source_host NOT IN ('', 'rentwick.example') AND NOT ends_with(source_host, '.rentwick.example')),
+purchases AS (
+    SELECT (SELECT first(source_host ORDER BY arrived_at DESC, source_host) FROM arrivals
+            WHERE arrivals.visitor = requests.visitor
+              AND arrived_at BETWEEN "timestamp" - INTERVAL 168 HOUR AND "timestamp") AS source_host
+    FROM requests WHERE endpoint = '/basket/receipt' AND status_code < 300)
+SELECT source_host, count(visitor) AS arrivals, count(DISTINCT visitor) AS visitors,
+       count(*) - count(visitor) AS purchases
+FROM (FROM arrivals UNION ALL BY NAME FROM purchases) GROUP BY ALL"""
+
+
+def site_search_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What visitors search for, however the term is encoded, and how often an item page follows."""
+    return acquisition.site_search_terms(silver(spark, data_dir))

@@ -78,6 +78,20 @@ SITE_ROUTES = StructType([
     StructField("slo_ms", IntegerType()),
 ])
 
+# The page that a request says it came from. Of several records for a request, the greatest id is the latest.
+LOG_REFERRERS = StructType([
+    StructField("referral_id", LongType(), nullable=False),
+    StructField("log_id", StringType(), nullable=False),
+    StructField("referrer", StringType()),
+])
+
+# The availability that services promise, in hundredths of a percent. The greatest id counts; null withdraws it.
+SERVICE_OBJECTIVES = StructType([
+    StructField("objective_id", LongType(), nullable=False),
+    StructField("service", StringType(), nullable=False),
+    StructField("availability_bp", IntegerType()),
+])
+
 TABLES = {
     "access_logs": ACCESS_LOGS,
     "web_logs": WEB_LOGS,
@@ -86,6 +100,8 @@ TABLES = {
     "ip_reviews": IP_REVIEWS,
     "ip_networks": IP_NETWORKS,
     "site_routes": SITE_ROUTES,
+    "log_referrers": LOG_REFERRERS,
+    "service_objectives": SERVICE_OBJECTIVES,
 }
 
 

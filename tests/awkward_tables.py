@@ -6,6 +6,7 @@ import ipaddress
 import json
 import random
 from datetime import datetime, timedelta
+from functools import cache
 
 from logloom.schemas import ACCESS_LOGS
 from tests.support import at, request
@@ -48,7 +49,7 @@ ODD_LINES = [
     '{},"line":{}', "{'endpoint':'/'}", "{endpoint:1}", '{"a":1,}', '{"a":NaN}', '{"a":01}', '{"a":"tab\there"}',
     '{"a":"\\x"}', '{"a":1}//', '{"endpoint":"cut', '{"endpoint":"cut\\', '{"":1,"~":"~","a.b":[1,{"c":"d"}]}',
     '{"a":1.0,"b":1e2,"c":-0,"d":12345678901234567890,"e":true,"f":null,"g":"1"}', '{"a":1,"a":"x"}',
-    "{\n" + _TIME + "\r\n}",
+    "{\n" + _TIME + "\r\n}", "junk\n{" + _TIME + "}", "{" + _TIME + "\r}\r",
     *("{" + _TIME + "," + fields + "}" for fields in (
         '"status_code":"200"', '"status_code":200.0', '"status_code":2e2', '"status_code":true', '"status_code":""',
         '"status_code":[200]', '"status_code":2147483647', '"status_code":2147483648', '"status_code":null',
@@ -125,6 +126,7 @@ def _access_logs(draw: random.Random, web_logs: list[dict]) -> list[dict]:
 
 def _lines(draw: random.Random, access_logs: list[dict]) -> list[dict]:
     paths = ["logs/year=2024/month=12/a.json", "logs/year=2024/month=12/é/b", "logs/year=2024/month=120/c", "other", ""]
+    paths += ["logs/year=2024/month=12/_a:[1] %41.gz", "logs/year=é+1/month=01/.json", "../outside.json"]
     texts = [(draw.choice(paths), json.dumps(row, ensure_ascii=draw.random() < 0.5)) for row in access_logs[:300]]
     texts += [(paths[0], line) for line in ODD_LINES] + [("only-bad.json", "?")]
     return [{"line_id": n, "file_path": path, "raw_line": line} for n, (path, line) in enumerate(texts)]
@@ -142,6 +144,18 @@ def _networks() -> list[dict]:
     ]
 
 
+def _referrers(draw: random.Random, web_logs: list[dict]) -> list[dict]:
+    referrers = [
+        "https://rentwick.example/", "http://WWW.Rentwick.example:80", "https://notrentwick.example", "HTTP://A.example?q",
+        "https://a.example#top", "https://É.example/", " https://padded.example", "https://b.example\n", "https:///x",
+        "ftp://c.example", "-", "", None,
+    ]
+    ids = [row["log_id"] for row in draw.choices(web_logs, k=2500)] + ["unknown"]
+    numbers = draw.sample(range(10 * len(ids)), len(ids))
+    return [{"referral_id": n, "log_id": log_id, "referrer": draw.choice(referrers)} for n, log_id in zip(numbers, ids)]
+
+
+@cache
 def build(seed: int = 1) -> dict[str, list[dict]]:
     """All input tables as rows."""
     draw = random.Random(seed)
@@ -150,6 +164,7 @@ def build(seed: int = 1) -> dict[str, list[dict]]:
     draw.shuffle(web_logs)
     access_logs = _access_logs(draw, web_logs)
     routes = {"/api": None, "/api/": 500, "/basket": 100, "/basket/pay": 2000, "/100%_": 0, "/café": 1, "/unused": 5}
+    objectives = [("/api", 9000), ("/api", 9950), ("/bas", 9990), ("/bas", None), ("/caf", 10_000), ("unrouted", 1)]
     return {
         "web_logs": web_logs,
         "access_logs": access_logs,
@@ -161,4 +176,8 @@ def build(seed: int = 1) -> dict[str, list[dict]]:
         ],
         "ip_networks": _networks(),
         "site_routes": [{"path_prefix": path, "service": path[:4], "slo_ms": slo} for path, slo in routes.items()],
+        "log_referrers": _referrers(draw, web_logs),
+        "service_objectives": [
+            {"objective_id": n, "service": service, "availability_bp": bp} for n, (service, bp) in enumerate(objectives)
+        ],
     }

@@ -44,19 +44,29 @@ def test_a_spike_is_put_down_to_what_grew_and_not_to_what_is_largest(spark):
     }
 
 
-def test_deliveries_are_held_against_every_valid_stored_version(spark):
-    stored = [request(log_id="a", country=None), request(log_id="a"), request(log_id="broken", endpoint=None)]
-    sent = [delivery(log_id="a", country=country) for country in (None, "NL", "")]
+def test_a_first_delivery_is_held_against_every_valid_stored_version(spark):
+    stored = [request(log_id=log_id, country=country) for log_id in "abc" for country in (None, "NL")]
+    stored.append(request(log_id="broken", endpoint=None))
+    sent = [delivery(log_id=log_id, country=country) for log_id, country in zip("abc", (None, "NL", ""))]
     sent += [delivery(log_id="broken"), delivery(log_id="a", timestamp=None)]
     outcomes = quality.delivery_outcomes(frame(spark, "log_deliveries", sent), frame(spark, "web_logs", stored))
     assert {row.outcome: row[2:] for row in outcomes.collect()} == {
-        "RESEND": (2, 1),
+        "RESEND": (2, 2),
         "CORRECTION": (1, 1),
         "NEW": (1, 1),
         "INVALID": (1, 1),
     }
 
 
+def test_a_later_delivery_is_held_against_the_valid_one_before_it(spark):
+    versions = [{}, {}, {"status_code": 500}, {"endpoint": None}, {"status_code": 500}, {}, {"timestamp": at(1e-6)}]
+    sent = [delivery(log_id="a", received_at=at(days=day), **values) for day, values in enumerate(versions)]
+    outcomes = quality.delivery_outcomes(frame(spark, "log_deliveries", sent[::-1]), frame(spark, "web_logs", []))
+    assert [row.outcome for row in sorted(outcomes.collect())] == [
+        "NEW", "RESEND", "CORRECTION", "INVALID", "RESEND", "CORRECTION", "CORRECTION",
+    ]
+
+
 def test_a_hotspot_with_the_fewest_possible_errors_is_found(spark):
     place = {"endpoint": "/pay", "user_agent": "Old/1"}
     rows = many(3, status_code=500, **place) + many(48, **place)
@@ -67,11 +77,26 @@ def test_a_hotspot_with_the_fewest_possible_errors_is_found(spark):
 def test_errors_leave_the_budget_after_its_period(spark):
     rows = many(3, endpoint="/shop", status_code=500) + many(97, endpoint="/shop")
     rows += [request(endpoint="/shop", timestamp=at(days=days)) for days in (27, 28) for _ in range(500)]
-    budget = routes.error_budget(silver_of(spark, rows), services(spark, "shop")).orderBy("date").collect()
+    no_objectives = frame(spark, "service_objectives", [])
+    budget = routes.error_budget(silver_of(spark, rows), services(spark, "shop"), no_objectives).orderBy("date").collect()
     assert [row.burn_rate for row in budget] == approx([3, 0, 0])
     assert [row.budget_left_pct for row in budget] == approx([-200, 50, 100])
 
 
+def test_each_service_is_held_against_its_latest_objective(spark):
+    names = ("strict", "withdrawn", "flawless")
+    rows = [request(endpoint=f"/{name}", status_code=status) for name in names for status in [500] + [200] * 99]
+    promises = [("strict", 9000), ("strict", 9950), ("withdrawn", 9990), ("withdrawn", None), ("flawless", 10_000)]
+    objectives = [{"objective_id": n, "service": name, "availability_bp": bp} for n, (name, bp) in enumerate(promises)]
+    objectives = frame(spark, "service_objectives", objectives)
+    budget = routes.error_budget(silver_of(spark, rows), services(spark, *names), objectives)
+    assert {row.service: (row.availability_bp, row.burn_rate, row.budget_left_pct) for row in budget.collect()} == {
+        "strict": (9950, 2, -100),
+        "withdrawn": (9900, 1, 0),
+        "flawless": (10_000, None, None),
+    }
+
+
 def test_latency_effects_add_up_to_the_change_of_the_mean(spark):
     before = {"/steady": (2, 100), "/slower": (1, 100), "/gone": (1, 500)}
     after = {"/steady": (1, 100), "/slower": (1, 300), "/new": (2, 800)}
@@ -106,6 +131,23 @@ def test_a_script_that_polls_across_midnight_is_told_from_a_person(spark):
     assert security.polling_clients(silver_of(spark, rows)).collect() == [("script", None, 60, 20, 100)]
 
 
+def test_pollers_are_found_at_any_interval_and_a_browser_loading_assets_is_not(spark):
+    pollers = {0.25: "/api/stock", 2: "/api/stock", 900: "/", 3600: "/favicon.ico", 86_400 * 7: "/"}
+    rows = [
+        request(ip_address=f"{interval}", endpoint=endpoint, timestamp=at(interval * n))
+        for interval, endpoint in pollers.items()
+        for n in range(25)
+    ]
+    page = ["/catalog", *(f"/static/{n}.png" for n in range(8))]
+    rows += [
+        request(ip_address="browser", endpoint=part, timestamp=at(20 * view * view + n))
+        for view in range(30)
+        for n, part in enumerate(page)
+    ]
+    found = rows_of(security.polling_clients(silver_of(spark, rows)), "ip_address", "interval_seconds", "pause_count")
+    assert found == {(f"{interval}", interval, 24): 1 for interval in pollers}
+
+
 def test_thresholds_are_judged_by_the_latest_verdicts(spark):
     rows = many(2, ip_address="small", status_code=401) + many(9, ip_address="big", status_code=401)
     rows += many(9, ip_address="cleared", status_code=404) + many(9, ip_address="unreviewed", status_code=404)
@@ -132,8 +174,33 @@ def test_visits_count_for_the_route_they_begin_on(spark):
     assert visits.landing_pages(silver_of(spark, rows)).collect() == [("/item/{id}", 2, 50, 50, 1.5, 45)]
 
 
+def test_assets_and_repeated_rows_do_not_turn_a_bounce_into_a_stay(spark):
+    rows = [request(endpoint="/item/1")] * 2 + [request(endpoint="/site.css?v=2", timestamp=at(n)) for n in (-1, 1)]
+    rows.append(request(ip_address="hotlinker", endpoint="/logo.png"))
+    assert visits.landing_pages(silver_of(spark, rows)).collect() == [("/item/{id}", 1, 100, 0, 1, 0)]
+
+
+def test_a_dead_link_is_put_down_to_the_last_page_and_probes_are_set_apart(spark):
+    journeys = {
+        "reader": ["/help", "/site.css", "/dead", "/help", "/dead"],
+        "other reader": ["/help", "/gone.png", "/dead"],
+        "scanner": ["/help", "/.secrets", "/backup.tar", "/wp-login"],
+    }
+    served = ("/help", "/site.css")
+    rows = [
+        request(ip_address=visitor, endpoint=path, timestamp=at(n), status_code=200 if path in served else 404)
+        for visitor, paths in journeys.items()
+        for n, path in enumerate(paths)
+    ]
+    assert navigation.broken_links(silver_of(spark, rows * 2)).collect() == [
+        ("/help", "/dead", 3, 2, 0, False),
+        ("/help", "/gone.png", 1, 1, 0, False),
+        ("/help", "/.secrets", 1, 1, 1, True),
+    ]
+
+
 def test_a_stray_answer_neither_hides_a_broken_link_nor_makes_one(spark):
     steps = [("/", 200), ("/dead", 404), ("/dead", 404), ("/dead", 200), ("/probe", 404)]
     steps += [("/", 200), ("/flaky", 404), ("/flaky", 200)]
     rows = [request(endpoint=path, status_code=status, timestamp=at(n)) for n, (path, status) in enumerate(steps)]
-    assert rows_of(navigation.broken_links(silver_of(spark, rows))) == {("/", "/dead", 1): 1}
+    assert rows_of(navigation.broken_links(silver_of(spark, rows))) == {("/", "/dead", 1, 1, 0, False): 1}

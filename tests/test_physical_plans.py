@@ -6,10 +6,13 @@ import re
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from logloom.cli import all_queries
-from logloom.operators import anomalies
+from logloom.operators import anomalies, routes, sliced
 from logloom.plans import medallion
+from logloom.queries.inputs import silver
+from logloom.sources.tables import load
 from tests.support import at, frame, request
 
 QUERIES = all_queries()
@@ -70,3 +73,15 @@ def test_drilldown_skips_partitions_and_row_groups_of_stored_silver(spark, tmp_p
     assert re.search(r"PartitionFilters: \[[^]]*date#\d+ >= 2024-12-16", plan)
     assert re.search(r"PushedFilters: \[[^]]*EqualTo\(endpoint,/\)", plan)
     assert "Exchange" not in plan
+
+
+def test_rows_are_shuffled_once_to_be_put_in_order_within_ranges(spark, awkward_data, final_plan):
+    ranged = sliced.in_ranges(silver(spark, awkward_data).select("ip_address", "timestamp"), ["ip_address", "timestamp"])
+    previous = F.lag("timestamp").over(sliced.within_slice(["ip_address"]).orderBy("timestamp"))
+    plan = final_plan(ranged.withColumn("previous", previous))
+    assert plan.count("Exchange") == 1 and "from_json" not in plan
+
+
+def test_routes_are_found_without_a_join(spark, awkward_data, final_plan):
+    plan = final_plan(routes.with_route(silver(spark, awkward_data), load(spark, awkward_data, "site_routes")))
+    assert not re.search("Exchange|Join|from_json", plan)

@@ -56,12 +56,22 @@ def test_gold_reports(six_requests):
 
 
 @pytest.mark.parametrize(
-    "report",
-    [gold.status_distribution, gold.traffic_by_hour_type, gold.geo_analysis, gold.kpis, gold.daily_trends],
+    ("subject", "report"),
+    [
+        ("site", gold.status_distribution),
+        ("site", gold.traffic_by_hour_type),
+        ("site", gold.geo_analysis),
+        ("site", gold.kpis),
+        ("site", gold.daily_trends),
+        ("endpoints", gold.endpoint_performance),
+        ("endpoints", anomalies.endpoints_above_peers),
+        ("addresses", gold.busiest_ips),
+    ],
 )
-def test_site_tally_stands_in_for_the_rows(spark, awkward_data, report):
+def test_a_shared_tally_stands_in_for_the_rows(spark, awkward_data, subject, report):
     silver = to_silver(load(spark, awkward_data, "web_logs"))
-    assert report(gold.site_tally(silver)).collect() == report(silver).collect()
+    tallies = gold.shared_tallies(silver, list(gold.TALLY_KEYS), by=["date"])
+    assert report(gold.about(tallies, subject)).collect() == report(silver).collect()
 
 
 def test_request_thresholds_are_strict(spark):
@@ -125,11 +135,15 @@ def test_sigma_clipping_equals_removing_outliers_again_and_again(spark):
     assert {row[0]: row[1:] for row in baselines.collect()} == expected
 
 
-def test_many_routes_are_matched_like_few(spark, awkward_data):
-    requests, site_routes = load(spark, awkward_data, "web_logs"), load(spark, awkward_data, "site_routes")
-    site_routes = site_routes.union(frame(spark, "site_routes", [{"path_prefix": "", "service": "fallback"}]))
-    joined = routes.with_route(requests, site_routes, max_inlined=2)
-    assert rows_of(joined) == rows_of(routes.with_route(requests, site_routes))
+@pytest.mark.parametrize("extra_routes", [[], ["", "/ap", "/caf", "/a/٣", *(f"/{n}/2" for n in range(5000))]])
+def test_the_longest_prefix_wins_among_few_or_many_routes(spark, awkward_data, extra_routes):
+    extra = frame(spark, "site_routes", [{"path_prefix": prefix, "service": "other"} for prefix in extra_routes])
+    site_routes = load(spark, awkward_data, "site_routes").union(extra)
+    by_length = sorted(site_routes.collect(), key=lambda route: -len(route.path_prefix))
+    endpoints = load(spark, awkward_data, "web_logs").select("endpoint").distinct()
+    for endpoint, *found in routes.with_route(endpoints, site_routes).collect():
+        matching = (route for route in by_length if endpoint is not None and endpoint.startswith(route.path_prefix))
+        assert tuple(found) == next(matching, (None, None, None))
 
 
 def test_rule_report_checks_an_expected_row_count(six_requests):

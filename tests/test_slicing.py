@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -24,7 +22,7 @@ from tests.support import assert_matches_sql, at, request, rows_of, run_sql, sil
         pytest.param(security.request_bursts, REQUEST_BURSTS_SQL, id="bursts"),
         pytest.param(latency.peak_concurrency, PEAK_CONCURRENCY_SQL, id="concurrency"),
         pytest.param(visits.funnel, PURCHASE_FUNNEL_SQL, id="funnel"),
-        pytest.param(partial(visits.error_retries, max_broadcast_slices=0), ERROR_RETRIES_SQL, id="all retries"),
+        pytest.param(visits.error_retries, ERROR_RETRIES_SQL, id="retries"),
     ],
 )
 def test_slice_length_does_not_matter(spark, awkward_data, operator, sql, slice_seconds):
@@ -54,6 +52,15 @@ def test_no_range_gets_a_whole_hot_key(spark, time):
     assert max(rows_of(tasks).values()) < 240_000 / 5
 
 
+@pytest.mark.parametrize("ranges", [1, 40])
+def test_the_previous_value_is_handed_across_any_number_of_ranges(spark, ranges):
+    rows = spark.range(600).selectExpr("if(id % 3 = 0, NULL, id % 7) AS key", "id", "if(id % 100 = 99, id, NULL) AS mark")
+    earlier = Window.partitionBy("key").orderBy("id").rowsBetween(*sliced.BEFORE_HERE)
+    with session_setting(spark, "spark.sql.shuffle.partitions", str(ranges)):
+        found = rows_of(sliced.with_previous(rows, ["key"], ["id"], F.col("mark")))
+    assert found == rows_of(rows.withColumn("previous", F.last("mark", True).over(earlier)))
+
+
 def test_group_totals_are_the_same_for_large_and_small_groups(spark):
     rows = spark.range(3000).selectExpr("if(id % 3 = 0, -1, id % 40) AS key", "id")
     expected = rows.withColumn("total", F.sum("id").over(Window.partitionBy("key")))
