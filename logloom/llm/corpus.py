@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from logloom.session import shuffle_partitions
 
+ROW_KEY_TYPE = "struct<doc_id: long, text_hash: long>"
+
 # What a sampled row is charged besides its text, so that a budget of bytes also bounds the rows.
 _ROW_BYTES = 64
 
@@ -26,7 +28,8 @@ def document_id() -> Column:
 
 def row_key() -> Column:
     """A join key that is never null, and that tells rows with one id and different texts apart."""
-    return F.struct(document_id(), F.xxhash64(whole_text()).alias("text_hash")).alias("row_key")
+    # With the very type that a stored key has, a join needs no cast, and thus no second shuffle of the texts.
+    return F.struct(document_id(), F.xxhash64(whole_text())).cast(ROW_KEY_TYPE).alias("row_key")
 
 
 def with_fields(docs: DataFrame, results: Column) -> DataFrame:

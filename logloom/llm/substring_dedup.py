@@ -29,7 +29,7 @@ from logloom.llm.arrays import (
     run_offsets,
     struct_array,
 )
-from logloom.llm.corpus import keyed_rows, row_key, whole_text, with_fields
+from logloom.llm.corpus import ROW_KEY_TYPE, keyed_rows, row_key, whole_text, with_fields
 from logloom.llm.suffix_array import permuted_common_prefixes, suffix_array
 from logloom.llm.tasks import Batches, in_slices, map_batches, map_groups, per_row
 from logloom.session import shuffle_partitions
@@ -44,7 +44,7 @@ _PASSAGE_WINDOWS = 1024
 # Hashing takes several arrays of eight bytes per byte of text, which are fast while they fit the cache.
 _HASHED_BYTES = 128 << 10
 
-_ROW_KEY = "row_key struct<doc_id: long, text_hash: long>"
+_ROW_KEY = f"row_key {ROW_KEY_TYPE}"
 _SPANS = "array<struct<start: long, end: long>>"
 
 
