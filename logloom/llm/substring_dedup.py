@@ -36,11 +36,15 @@ from logloom.session import shuffle_partitions
 from logloom.workspace import checkpoint, scratch_tables
 
 SHARD_BYTES = 2 << 20
+_SMALLEST_SHARD_BYTES = 512 << 10
 
 # A shard takes about so many passages of one anchor at most, and a passage so many windows.
 ANCHOR_PASSAGES = 1024
 _PASSAGE_WINDOWS = 1024
 
+# Dealing a passage again with a longer anchor cuts it into about so many.
+_REFINEMENT = 8
+
 # Hashing takes several arrays of eight bytes per byte of text, which are fast while they fit the cache.
 _HASHED_BYTES = 128 << 10
 
@@ -206,8 +210,9 @@ def _repeats_by_row(docs: DataFrame, min_bytes: int, shard_bytes: int, anchor_pa
         )
         spans, sized, next_anchor_bytes = [], wanted, anchor_bytes
         while (total_bytes := sized.agg(F.sum("length")).first()[0] or 0) or not spans:
-            n_shards = max(shuffle_partitions(docs.sparkSession), total_bytes // shard_bytes + 1)
-            next_anchor_bytes = (next_anchor_bytes + min_bytes + 1) // 2
+            busy_tasks = min(shuffle_partitions(docs.sparkSession), total_bytes // _SMALLEST_SHARD_BYTES)
+            n_shards = max(busy_tasks, total_bytes // shard_bytes + 1)
+            next_anchor_bytes = min_bytes - (min_bytes - next_anchor_bytes) // _REFINEMENT
             outcome = keep(_search(passages, n_shards, min_bytes, next_anchor_bytes))
             spans.append(outcome.filter(F.col("end").isNotNull()).select("row_key", "start", "end"))
             sized = outcome.filter(F.col("end").isNull())
