@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logloom.llm.arrays import struct_array
 from logloom.llm.corpus import document_id, row_key, whole_text, with_fields
 from logloom.llm.tasks import Batches, map_batches, per_row
 from logloom.llm.tokenizer import ID_TYPE, BytePairTokenizer, read_definition, tokenizer_for
@@ -66,25 +67,34 @@ def _halved(text: Column, leaf_chars: int) -> Column:
     return F.aggregate(levels, F.array(text), lambda pieces, _: F.flatten(F.transform(pieces, halves)))
 
 
-def encode(docs: DataFrame, tokenizer_path: str, leaf_chars: int = 16_384) -> DataFrame:
+def encode(docs: DataFrame, tokenizer_path: str, leaf_chars: int = 16_384, with_decoded: bool = False) -> DataFrame:
     """Give each row its ``doc_id``, ``n_tokens`` and ``ids``, as little-endian unsigned 32-bit integers.
 
     The ids are those of the ``tokenizers`` library with ``add_special_tokens=False``; a null or empty
     text has none. A text of at most ``leaf_chars`` characters is a single leaf and is not shuffled.
-    Repeated long rows are encoded once and returned as often as they came.
+    Repeated long rows are encoded once and returned as often as they came. ``with_decoded`` adds what
+    :func:`decode` gives, as ``decoded``, without a second Python worker per task.
     """
     definition = read_definition(tokenizer_path)
 
     def encode_leaves(texts: pa.Array) -> pa.Array:
         return tokenizer_for(definition).encode(texts)
 
+    def outcome(ids: pa.Array) -> dict:
+        return {"ids": ids, "decoded": tokenizer_for(definition).decode(ids)} if with_decoded else {"ids": ids}
+
+    def encode_whole(texts: pa.Array) -> pa.Array:
+        return struct_array(**outcome(encode_leaves(texts)))
+
     def join_leaves(batches: Batches) -> Iterator[dict]:
         tokenizer = tokenizer_for(definition)
         for batch in batches:
-            trees = ([np.frombuffer(leaf, ID_TYPE) for leaf in leaves.as_py()] for leaves in batch["leaves"])
-            ids = [_join_tree(tokenizer, leaves).tobytes() for leaves in trees]
-            yield {"doc_id": batch["doc_id"], "copies": batch["copies"], "ids": ids}
+            for row in (batch[at : at + 1] for at in range(batch.num_rows)):
+                leaves = [np.frombuffer(leaf, ID_TYPE) for leaf in row["leaves"][0].as_py()]
+                ids = pa.array([_join_tree(tokenizer, leaves).tobytes()])
+                yield {"doc_id": row["doc_id"], "copies": row["copies"], **outcome(ids)}
 
+    fields = "ids binary, decoded string" if with_decoded else "ids binary"
     texts = docs.select(document_id(), whole_text())
     is_long = (F.octet_length("text") > leaf_chars) & (F.length("text") > leaf_chars)
     leaf_ids = per_row(encode_leaves, "binary", "text").alias("ids")
@@ -99,10 +109,10 @@ def encode(docs: DataFrame, tokenizer_path: str, leaf_chars: int = 16_384) -> Da
         .agg(F.sort_array(F.collect_list("leaf"))["ids"].alias("leaves"))
         .select("row_key.doc_id", "copies", "leaves")
     )
-    joined = map_batches(trees, join_leaves, "doc_id long, copies long, ids binary")
-    long = joined.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select("doc_id", "ids")
-    encoded = texts.filter(~is_long).select("doc_id", leaf_ids).union(long)
-    return encoded.select("doc_id", (F.octet_length("ids") / ID_TYPE.itemsize).cast("long").alias("n_tokens"), "ids")
+    joined = map_batches(trees, join_leaves, f"doc_id long, copies long, {fields}")
+    long = joined.withColumn("copies", F.explode(F.sequence(F.lit(1), "copies"))).drop("copies")
+    short = with_fields(texts.filter(~is_long), per_row(encode_whole, fields, "text")).drop("text")
+    return short.union(long).withColumn("n_tokens", (F.octet_length("ids") / ID_TYPE.itemsize).cast("long"))
 
 
 def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:

@@ -103,8 +103,6 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every text and decode it again."""
-    tokenizer = default_tokenizer()
-    decoded = bpe.decode(bpe.encode(_documents(spark, data_dir), tokenizer), tokenizer)
-    return decoded.select(
-        "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256")
+    return bpe.encode(_documents(spark, data_dir), default_tokenizer(), with_decoded=True).select(
+        "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
     )

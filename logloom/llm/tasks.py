@@ -19,7 +19,7 @@ from logloom.llm.arrays import raw_bytes, run_offsets
 from logloom.session import shuffle_partitions
 
 # So much text is worked on at once. The arrays derived from it take some tens of times as much.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -31,6 +31,11 @@ def _offer_package_to_workers() -> None:
     environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys(filter(None, folders)))
 
 
+def _release_memory() -> None:
+    """Hand freed buffers back to the system, since the worker lives on after its task."""
+    pa.default_memory_pool().release_unused()
+
+
 def slice_borders(strings: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterable[tuple[int, int]]:
     """Cut rows into even slices that exceed ``max_bytes`` by one string at most."""
     _, offsets = raw_bytes(strings)
@@ -48,12 +53,16 @@ def in_slices(batches: Batches, column: str, max_bytes: int = SLICE_BYTES) -> Ba
 def per_row(function: Callable[..., pa.Array], result_type: str, *columns: Column | str) -> Column:
     """A column computed from slices of ``columns``, of which the first holds the strings that take the room."""
 
-    def evaluate(*arrays: pa.Array) -> pa.Array:
-        slices = ([array[start:end] for array in arrays] for start, end in slice_borders(arrays[0]))
-        return pa.concat_arrays([function(*arguments) for arguments in slices])
+    def evaluate(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            arrays = batch.flatten()
+            for start, end in slice_borders(arrays[0]):
+                yield function(*[array[start:end] for array in arrays])
+        _release_memory()
 
+    evaluate.__name__ = function.__name__
     _offer_package_to_workers()
-    return F.arrow_udf(evaluate, result_type)(*columns)
+    return F.arrow_udf(evaluate, result_type)(F.struct(*columns))
 
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Iterable[dict]], schema: str) -> DataFrame:
@@ -66,6 +75,7 @@ def map_batches(rows: DataFrame, function: Callable[[Batches], Iterable[dict]],
             if batch.num_rows:
                 filled = [batch[name] if name in columns else pa.nulls(batch.num_rows) for name in fields.names]
                 yield pa.record_batch(filled, fields.names).cast(fields)
+        _release_memory()
 
     evaluate.__name__ = function.__name__
     _offer_package_to_workers()

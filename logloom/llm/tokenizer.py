@@ -27,7 +27,7 @@ ID_TYPE = np.dtype("<u4")
 CHUNK_BORDER = re.compile(r"(?<=\S)(?=[ \t-\r])")
 
 _WIDE_SPACES = [space.encode() for space in map(chr, range(0x80, 0x3001)) if space.isspace()]
-_REMEMBERED_BYTES = 48 << 20
+_REMEMBERED_BYTES = 24 << 20
 _CHUNKS_PER_CALL = 256
 
 

@@ -78,9 +78,9 @@ def test_other_kinds_of_tokenizer_are_refused():
 
 @pytest.mark.parametrize("leaf_chars", [7, 16_384])
 def test_round_trip_of_odd_rows(spark, leaf_chars):
-    encoded = bpe.encode(odd_documents(spark), default_tokenizer(), leaf_chars)
+    encoded = bpe.encode(odd_documents(spark), default_tokenizer(), leaf_chars, with_decoded=True)
     rows = bpe.decode(encoded, default_tokenizer()).collect()
-    assert all(row.n_tokens * 4 == len(row.ids) for row in rows)
+    assert all(row.n_tokens * 4 == len(row.ids) and row.decoded == row.text for row in rows)
     assert Counter((row.doc_id, tuple(unpacked_ids(row.ids)), row.text) for row in rows) == Counter(
         (doc_id, tuple(library_ids(text)), text or "") for doc_id, text, *_ in odd_rows()
     )
