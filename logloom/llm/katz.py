@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from logloom.llm.arrays import binary_array, list_array, mix, offsets_of, owners_of, run_offsets
 from logloom.llm.blocks import deal, pack, unpack
-from logloom.llm.tasks import Batches, in_slices, map_batches, map_groups, map_groups_against
+from logloom.llm.tasks import Batches, in_slices, lane_key, map_batches, map_groups, map_groups_against
 from logloom.llm.vocabulary import CountClasses, Vocabulary, count_words, split_corpus, summed_counts
 from logloom.session import shuffle_partitions
 from logloom.sources import storage
@@ -219,7 +219,8 @@ class KatzModel:
 
         def in_lane(rows: DataFrame, lane: Column) -> DataFrame:
             dealt = rows.join(F.broadcast(busy), "route", "left").withColumn("lane", lane)
-            return dealt.withColumn("route", F.col("route") + F.col("lane") * layout.n_shards).drop("lanes", "lane")
+            route = lane_key(rows, "route", layout.n_shards, F.col("lane"))
+            return dealt.withColumn("route", route).drop("lanes", "lane")
 
         lane_tokens = 2 * max(self.vocabulary.classes.n_tokens // layout.n_shards, SHARD_TOKENS // 16)
         busy = requests.groupBy("route").agg(F.ceil(F.sum("size") / lane_tokens).alias("lanes")).filter("lanes > 1")
@@ -388,7 +389,7 @@ def train(
             model = model._with_table(table, gram_shards)
             keep.release(counted)
 
-    settings = {"order": order, "discount_limit": discount_limit, "word_shards": word_shards, "gram_shards": gram_shards}
+    settings = dict(order=order, discount_limit=discount_limit, word_shards=word_shards, gram_shards=gram_shards)
     row = spark.range(1).select(*[F.lit(value).alias(name) for name, value in settings.items()])
     storage.write_table(row, f"{path}/settings")
     return model

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from logloom.llm import vantage_points
 from logloom.llm.arrays import hash_spans, offsets_of, owners_of, ranges, raw_bytes
 from logloom.llm.corpus import join_salted, row_key, whole_text, without_rows
-from logloom.llm.tasks import Batches, map_batches, map_groups, per_row
+from logloom.llm.tasks import Batches, lane_key, map_batches, map_groups, per_row
 from logloom.llm.words import split_words
 from logloom.operators.graphs import connected_components
 from logloom.session import shuffle_partitions
@@ -95,7 +95,7 @@ def _sharded(distinct: DataFrame, max_distance: int, shard_points: int) -> DataF
         placed.join(F.broadcast(crowded), "leaf", "left")
         .withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
         .filter((parts == 1) | (own != other))
-        .select("fingerprint", (F.col("leaf") + tile * n_leaves).alias("shard"))
+        .select("fingerprint", lane_key(placed, "leaf", n_leaves, tile).alias("shard"))
     )
 
 

@@ -82,6 +82,12 @@ def map_batches(rows: DataFrame, function: Callable[[Batches], Iterable[dict]],
     return rows.mapInArrow(evaluate, schema)
 
 
+def lane_key(rows: DataFrame, key: str, n_keys: int, lane: Column) -> Column:
+    """A key of its own for each ``lane`` of the keys below ``n_keys``, which puts a key's lanes in different tasks."""
+    partitions = shuffle_partitions(rows.sparkSession)
+    return F.col(key) + lane * (-(-n_keys // partitions) * partitions + 1)
+
+
 def map_groups(
     rows: DataFrame,
     key: str,

@@ -27,6 +27,9 @@ from logloom.workspace import Keep
 
 _BATCH_BYTES = 8 << 20
 
+# A prime, so that the numbers of the batches fall evenly on any number of partitions.
+_BATCHES_PER_PARTITION = 1_000_003
+
 # The token that ends every text has this hash, and this code in every batch.
 _END = 0
 
@@ -62,7 +65,7 @@ def split_corpus(docs: DataFrame, n_shards: int, keep: Keep) -> SplitCorpus:
     """Read the texts once. The outcome is stored, since it numbers batches by where they happened to be read."""
 
     def split_texts(batches: Batches) -> Iterator[dict]:
-        first_number = TaskContext.get().partitionId() << 32
+        first_number = TaskContext.get().partitionId() * _BATCHES_PER_PARTITION
         for number, batch in enumerate(in_slices(batches, "text", _BATCH_BYTES), first_number):
             words = coded_words(pc.ascii_lower(batch["text"]))
             tokens = np.insert(words.codes + 1, words.offsets[1:], _END)
@@ -73,7 +76,8 @@ def split_corpus(docs: DataFrame, n_shards: int, keep: Keep) -> SplitCorpus:
                 "tokens": pack(tokens),
             }
             hashes = np.append(_END, (hash_strings(words.distinct) >> 1).view(np.int64))
-            sent = deal(hashes % n_shards, {"count": np.bincount(tokens), "word": hashes, "code": np.arange(len(hashes))})
+            columns = {"count": np.bincount(tokens), "word": hashes, "code": np.arange(len(hashes))}
+            sent = deal(hashes % n_shards, columns)
             yield {"batch": np.full(len(sent["route"]), number), **sent}
 
     schema = f"{_BATCH}, route long, size long, count binary, word binary, code binary"
