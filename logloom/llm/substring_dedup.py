@@ -61,6 +61,16 @@ class _Passages(NamedTuple):
     anchors: np.ndarray
     uses: np.ndarray
 
+    def columns(self, row_keys: pa.Array, starts: np.ndarray) -> dict:
+        """These passages as rows, given the document of each text that they lie in, and its start there."""
+        return {
+            "row_key": row_keys.take(self.owners),
+            "start": starts[self.owners] + self.starts,
+            "length": self.lengths,
+            "anchor": self.anchors,
+            "uses": self.uses,
+        }
+
 
 def _substring_hashes(data: np.ndarray, size: int) -> np.ndarray:
     """A hash of the ``size`` bytes from each start, made by joining the hashes of two shorter strings."""
@@ -144,15 +154,24 @@ def _search_shard(shard: pa.RecordBatch, min_bytes: int, next_anchor_bytes: int)
     crowded = np.flatnonzero(shard["lanes"].to_numpy()[firsts] > 1)
     finer = _find_passages(distinct.take(crowded), min_bytes, next_anchor_bytes)
     data, offsets = raw_bytes(distinct)
-    sources = crowded[finer.owners]
-    yield {
-        "row_key": rows.take(firsts[sources]),
-        "start": starts[firsts[sources]] + finer.starts,
-        "length": finer.lengths,
-        "anchor": finer.anchors,
-        "uses": finer.uses,
-        "passage": binary_array(data[ranges(offsets[sources] + finer.starts, finer.lengths)], offsets_of(finer.lengths)),
-    }
+    content = data[ranges(offsets[crowded[finer.owners]] + finer.starts, finer.lengths)]
+    places = finer.columns(rows.take(firsts[crowded]), starts[firsts[crowded]])
+    yield {**places, "passage": binary_array(content, offsets_of(finer.lengths))}
+
+
+def _passage_places(texts: DataFrame, min_bytes: int, anchor_bytes: int) -> DataFrame:
+    """The ``start``, ``length``, ``anchor`` and ``uses`` of every passage. Long texts are read in overlapping blocks."""
+
+    def find_anchors(batches: Batches) -> Iterator[dict]:
+        for batch in in_slices(batches, "block", _HASHED_BYTES):
+            found = _find_passages(batch["block"], min_bytes, anchor_bytes)
+            yield found.columns(batch["row_key"], batch["start"].to_numpy())
+
+    last_window = F.greatest(F.octet_length("text") - min_bytes, F.lit(0))
+    blocks = texts.withColumn("start", F.explode(F.sequence(F.lit(0), last_window, F.lit(_HASHED_BYTES))))
+    block = F.substring("text", F.col("start") + 1, _HASHED_BYTES + min_bytes - 1).alias("block")
+    schema = f"{_ROW_KEY}, start int, length int, anchor long, uses int"
+    return map_batches(blocks.select("row_key", "start", block), find_anchors, schema)
 
 
 def _with_shared_anchor(passages: DataFrame, anchor_passages: int) -> DataFrame:
@@ -181,15 +200,9 @@ def _repeats_by_row(docs: DataFrame, min_bytes: int, shard_bytes: int, anchor_pa
     crowded. This ends at the latest when the anchor is the whole window.
     """
     anchor_bytes = -(-min_bytes // 3)
-
-    def find_anchors(batches: Batches) -> Iterator[dict]:
-        for batch in in_slices(batches, "text", _HASHED_BYTES):
-            owners, *columns = _find_passages(batch["text"], min_bytes, anchor_bytes)
-            yield {"row_key": batch["row_key"].take(owners)} | dict(zip(["start", "length", "anchor", "uses"], columns))
-
     texts = docs.select(row_key(), whole_text().cast("binary").alias("text"))
     with scratch_tables(docs.sparkSession) as keep:
-        places = keep(map_batches(texts, find_anchors, f"{_ROW_KEY}, start int, length int, anchor long, uses int"))
+        places = keep(_passage_places(texts, min_bytes, anchor_bytes))
         wanted = _with_shared_anchor(places, anchor_passages).groupBy("row_key")
         wanted = keep(
             wanted.agg(
@@ -261,7 +274,8 @@ def find_repeats(
     A byte of a text's UTF-8 is removed if a string of ``min_bytes`` covers it that also starts
     anywhere else in the input, in the same document or a repeated row too. No occurrence is spared,
     and no string reaches across documents. ``spans`` are the maximal runs as (``start``, ``end``),
-    end excluded. Null, empty and shorter texts lose nothing.
+    end excluded. Null, empty and shorter texts lose nothing, and very long ones are searched whole.
+    Other columns are ignored, and a table without rows gives none.
     """
     return _cut_rows(docs, min_bytes, shard_bytes, anchor_passages).select("row.doc_id", "*").drop("row")
 

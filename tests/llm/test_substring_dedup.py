@@ -81,6 +81,13 @@ def test_a_line_in_every_text_and_a_third_of_copies(spark):
     assert removal(found) == plain_removal(list(enumerate(texts)), 200)
 
 
+def test_repeats_across_the_blocks_of_a_very_long_text(spark):
+    long = prose(0, 45_000)
+    rows = [(0, long), (1, long[131_072 - 199 : 131_072 + 1]), (2, long[2 * 131_072 - 1 : 2 * 131_072 + 199])]
+    found = removal(substring_dedup.find_repeats(documents(spark, rows)))
+    assert found == plain_removal(rows, 200) and sum(row[2] for row in found) == 800
+
+
 def test_odd_rows(spark):
     assert removal(substring_dedup.find_repeats(odd_documents(spark))) == plain_removal(odd_rows(), 200)
 
@@ -92,7 +99,8 @@ def test_cutting_texts_leaves_valid_text_and_other_columns(spark):
     docs = with_clashing_columns(documents(spark, texts))
     trimmed = substring_dedup.remove_repeats(docs)
     assert trimmed.columns == docs.columns
-    assert dict(trimmed.select("doc_id", "text").collect()) == {0: "one: one", 1: "two; two", 3: "untouched", 4: "", 5: None}
+    remains = dict(trimmed.select("doc_id", "text").collect())
+    assert remains == {0: "one: one", 1: "two; two", 3: "untouched", 4: "", 5: None}
 
 
 def test_an_empty_table(spark):
