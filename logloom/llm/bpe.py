@@ -73,7 +73,8 @@ def encode(docs: DataFrame, tokenizer_path: str, leaf_chars: int = 16_384, with_
     The ids are those of the ``tokenizers`` library with ``add_special_tokens=False``; a null or empty
     text has none. A text of at most ``leaf_chars`` characters is a single leaf and is not shuffled.
     Repeated long rows are encoded once and returned as often as they came. ``with_decoded`` adds what
-    :func:`decode` gives, as ``decoded``, without a second Python worker per task.
+    :func:`decode` gives, as ``decoded``, without a second Python worker per task. A null id stays
+    null, other columns are ignored, and a table without rows gives none.
     """
     definition = read_definition(tokenizer_path)
 

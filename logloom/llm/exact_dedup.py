@@ -20,11 +20,14 @@ from logloom.llm.cuckoo import CuckooFilter
 from logloom.llm.tasks import Batches, in_slices, map_batches, map_groups_against
 from logloom.session import shuffle_partitions
 from logloom.sources import storage
-from logloom.workspace import checkpoint
+from logloom.workspace import checkpoint, scratch_tables
 
 # So much text is held by a task at once, before the shuffle and in a bucket.
 BUCKET_BYTES = 16 << 20
 
+# What a text takes in a task besides its bytes.
+_ROW_BYTES = 300
+
 _CONTENT = "digest binary, text binary, keep_id long, group_size long"
 _INDEX = f"bucket long, slots binary, keys binary, {_CONTENT}"
 
@@ -100,12 +103,12 @@ def _combine_copies(batches: Batches) -> Iterator[dict]:
     bucket, held_bytes = _Bucket(CuckooFilter()), 0
     for batch in in_slices(batches, "text"):
         bucket.insert(_read_groups(batch))
-        held_bytes += batch.nbytes
+        held_bytes += batch.nbytes + batch.num_rows * _ROW_BYTES
         if held_bytes > BUCKET_BYTES:
             groups = sorted(bucket.groups(), key=lambda group: group.group_size)
             bucket, held_bytes = _Bucket(CuckooFilter()), 0
             while groups and groups[-1].group_size > 1 and held_bytes < BUCKET_BYTES // 4:
-                held_bytes += len(groups[-1].digest) + len(groups[-1].text)
+                held_bytes += len(groups[-1].text) + _ROW_BYTES
                 bucket.insert([groups.pop()])
             yield _group_columns(groups)
     yield _group_columns(bucket.groups())
@@ -142,10 +145,12 @@ class DigestIndex:
 
     @property
     def filters(self) -> DataFrame:
+        """The rows that hold the filters."""
         return self.rows.filter(F.col("slots").isNotNull())
 
     @property
     def content(self) -> DataFrame:
+        """The rows that hold the live texts."""
         return self.rows.filter(F.col("digest").isNotNull())
 
     def insert(self, docs: DataFrame) -> DigestIndex:
@@ -207,24 +212,25 @@ def find_copies(docs: DataFrame) -> DataFrame:
 
     Texts are compared byte for byte, null as empty. Of equal texts the largest id stays, and a null
     id only if there is no other. Rows that share both id and text all count in ``group_size`` and
-    share one verdict, since nothing tells them apart.
+    share one verdict, since nothing tells them apart. Long texts are compared whole, other columns
+    are ignored, and a table without rows gives none.
     """
-    size = F.octet_length(whole_text()).alias("size")
-    digests = checkpoint(docs.select(row_key(), _digest(), size))
-    # A short text still takes a few hundred bytes as a Python object.
-    total_bytes = digests.agg(F.sum(F.col("size") + 300)).first()[0] or 0
-    index = DigestIndex.build(docs, max(shuffle_partitions(docs.sparkSession), total_bytes // BUCKET_BYTES + 1))
-    groups = checkpoint(index.content.filter(F.col("group_size") > 1).select("digest", "keep_id", "group_size"))
-
-    keep_id = F.coalesce("keep_id", "row_key.doc_id")
-    return join_salted(digests, groups, "digest", spread_by="row_key").select(
-        "row_key.doc_id",
-        keep_id.alias("keep_id"),
-        F.coalesce("group_size", F.lit(1)).alias("group_size"),
-        keep_id.eqNullSafe(F.col("row_key.doc_id")).alias("kept"),
-        F.lower(F.hex("digest")).alias("text_sha256"),
-        "row_key",
-    )
+    with scratch_tables(docs.sparkSession) as keep:
+        digests = keep(docs.select(row_key(), _digest(), F.octet_length(whole_text()).alias("size")))
+        total_bytes = digests.agg(F.sum(F.col("size") + _ROW_BYTES)).first()[0] or 0
+        index = DigestIndex.build(docs, max(shuffle_partitions(docs.sparkSession), total_bytes // BUCKET_BYTES + 1))
+        groups = keep(index.content.filter(F.col("group_size") > 1).select("digest", "keep_id", "group_size"))
+
+        keep_id = F.coalesce("keep_id", "row_key.doc_id")
+        verdicts = join_salted(digests, groups, "digest", spread_by="row_key").select(
+            "row_key.doc_id",
+            keep_id.alias("keep_id"),
+            F.coalesce("group_size", F.lit(1)).alias("group_size"),
+            keep_id.eqNullSafe(F.col("row_key.doc_id")).alias("kept"),
+            F.lower(F.hex("digest")).alias("text_sha256"),
+            "row_key",
+        )
+        return checkpoint(verdicts)
 
 
 def drop_copies(docs: DataFrame) -> DataFrame:

@@ -185,7 +185,8 @@ class KatzModel:
         A text's tokens are its words and one end, so a null or empty text has one. ``score`` is its
         log10 probability. ``base_score`` is that under add-one smoothed word counts, for comparison.
         Unknown words share one probability, so read the score together with ``n_known``. A model
-        trained on no rows knows no token, and scores every text 0.
+        trained on no rows knows no token, and scores every text 0. Long texts are scored whole, and rows
+        with a null or repeated id like any other. Other columns are ignored, and no rows give no rows.
         """
         with scratch_tables(docs.sparkSession) as keep:
             corpus = split_corpus(docs, self.vocabulary.n_shards, keep)

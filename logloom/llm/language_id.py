@@ -168,6 +168,9 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     alphabetically first on a tie, and ``score`` is that share. They are ``und`` and 0 if the text is
     null or has no letter, or if the model knows no language. ``spans`` lists the runs of words with
     the same likeliest language, as (``lang``, ``first_word``, ``n_words``).
+
+    Long texts are labelled whole, and repeated rows each get the same result. Columns with these three
+    names are replaced, all others pass through, and a table without rows stays empty.
     """
     return with_fields(docs, per_row(model.label, _RESULT, whole_text()))
 

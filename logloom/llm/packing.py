@@ -118,7 +118,8 @@ def pack(
     Returns one row per piece: ``doc_id``, its ``start`` in the document, its ``length``, the
     document's ``doc_tokens``, the ``sequence_id``, its ``offset`` there, and its ``ids`` as
     little-endian unsigned 32-bit integers. Every id lies in exactly one piece. A null or empty
-    text is just ``end_id``, and a repeated row is packed each time.
+    text is just ``end_id``, a repeated row is packed each time, and a null id stays null. Other
+    columns are ignored, and a table without rows gives no pieces.
 
     Windows that are open at the end of a partition, or when there are ``max_open`` of them, are
     topped up from one another, which leaves one short sequence each time. Documents are taken in

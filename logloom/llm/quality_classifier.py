@@ -61,7 +61,7 @@ class _Bags(NamedTuple):
     def averages(self, table: np.ndarray, n_texts: int) -> np.ndarray:
         """Each text's average over its features, for each row of ``table``."""
         subwords = self.ngrams.summed(table).T / self.ngram_counts
-        tokens = (row[self.word_buckets] + row[self.pair_buckets] + own[self.codes] for row, own in zip(table, subwords))
+        tokens = table[:, self.word_buckets] + table[:, self.pair_buckets] + subwords[:, self.codes]
         return np.stack([np.bincount(self.texts, token * self.token_weights, n_texts) for token in tokens], axis=1)
 
     def shares(self, n_texts: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -143,7 +143,9 @@ def train(
 def classify(docs: DataFrame, model: SubwordClassifier) -> DataFrame:
     """Add ``score``, the probability of label 1 given the text alone, and ``predicted``: 1 from 0.5 upwards.
 
-    A text without words is the zero vector, and gets the score that the biases give.
+    A text without words is the zero vector, and gets the score that the biases give; null is such a
+    text. Long texts are averaged whole, and repeated rows each get the same score. Columns with these
+    two names are replaced, all others pass through, and a table without rows stays empty.
     """
     # Averaging is linear, so each vector can go through the output layer beforehand. Executors get 4 MiB.
     logits, biases = model.outputs @ model.embeddings.T, model.biases

@@ -139,6 +139,9 @@ def judge(
     Each ``lang`` and ``source``, null being a value, has its own estimate, which withstands junk in up
     to ``1 - support`` of its texts. With fewer than ``min_cohort`` texts it is judged by the estimate of
     its whole language or, if that is as small, of the corpus.
+
+    Long texts are measured whole. Repeated rows each count and each get a verdict, a null id stays
+    null, other columns are ignored, and a table without rows gives none.
     """
     n_words = F.col("n_words")
     base_failed = (n_words < max(min_words, 1)) | (100 * F.col("n_repeat_words") > max_repeat_percent * n_words)

@@ -22,7 +22,7 @@ from logloom.llm.tasks import Batches, lane_key, map_batches, map_groups, per_ro
 from logloom.llm.words import split_words
 from logloom.operators.graphs import connected_components
 from logloom.session import shuffle_partitions
-from logloom.workspace import checkpoint
+from logloom.workspace import checkpoint, scratch_tables
 
 SHARD_POINTS = 32_768
 
@@ -134,31 +134,29 @@ def find_near_copies(
     Fingerprints are linked if at most ``max_distance`` bits differ. ``component_id`` is the smallest
     id that links lead to, null only if there is no other, and that document is ``kept``. Texts
     without words share the fingerprint 0. If several texts have that id, the hash of the text
-    decides. Rows that share both id and text share one verdict.
+    decides. Rows that share both id and text share one verdict. Long texts are hashed whole, other
+    columns are ignored, and a table without rows gives none.
     """
-    hashed = checkpoint(docs.select(row_key(), fingerprint(shingle_words)))
     precedence = F.struct(F.col("row_key.doc_id").isNull().alias("unnamed"), "row_key")
-    firsts = checkpoint(hashed.groupBy("fingerprint").agg(F.min(precedence).alias("first"), F.count("*").alias("n")))
-
-    links = _links(firsts.select("fingerprint"), max_distance, shard_points, _spanning_links)
-    components = connected_components(links).withColumnRenamed("node", "fingerprint")
-    # Most fingerprints belong to one document and have no link. They need no entry.
-    shared = checkpoint(
-        firsts.join(components, "fingerprint", "left")
-        .filter((F.col("n") > 1) | F.col("component").isNotNull())
-        .select("fingerprint", F.coalesce("component", "fingerprint").alias("component"), "first")
-    )
-    keepers = shared.groupBy("component").agg(F.min("first")["row_key"].alias("keeper"))
-    keepers = join_salted(shared.drop("first"), keepers, "component", spread_by="fingerprint").drop("component")
-
-    keeper = F.coalesce("keeper", "row_key")
-    return join_salted(hashed, keepers, "fingerprint", spread_by="row_key").select(
-        "row_key.doc_id",
-        "fingerprint",
-        keeper["doc_id"].alias("component_id"),
-        (keeper == F.col("row_key")).alias("kept"),
-        "row_key",
-    )
+    with scratch_tables(docs.sparkSession) as keep:
+        hashed = keep(docs.select(row_key(), fingerprint(shingle_words)))
+        firsts = keep(hashed.groupBy("fingerprint").agg(F.min(precedence).alias("first"), F.count("*").alias("n")))
+
+        links = _links(firsts.select("fingerprint"), max_distance, shard_points, _spanning_links)
+        components = connected_components(links).withColumnRenamed("node", "fingerprint")
+        # Most fingerprints belong to one document and have no link. They need no entry.
+        shared = keep(
+            firsts.join(components, "fingerprint", "left")
+            .filter((F.col("n") > 1) | F.col("component").isNotNull())
+            .select("fingerprint", F.coalesce("component", "fingerprint").alias("component"), "first")
+        )
+        keepers = shared.groupBy("component").agg(F.min("first")["row_key"].alias("keeper"))
+        keepers = join_salted(shared.drop("first"), keepers, "component", spread_by="fingerprint").drop("component")
+
+        keeper = F.coalesce("keeper", "row_key")
+        verdict = [keeper["doc_id"].alias("component_id"), (keeper == F.col("row_key")).alias("kept")]
+        members = join_salted(hashed, keepers, "fingerprint", spread_by="row_key")
+        return checkpoint(members.select("row_key.doc_id", "fingerprint", *verdict, "row_key"))
 
 
 def drop_near_copies(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:

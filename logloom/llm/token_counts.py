@@ -103,7 +103,11 @@ def _tree_fields(char_sums: np.ndarray, token_sums: np.ndarray, offsets: np.ndar
 
 
 def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
-    """Add each text's ``n_tokens``, 0 if it is null or empty, and its tree as ``char_sums`` and ``token_sums``."""
+    """Add each text's ``n_tokens``, 0 if it is null or empty, and its tree as ``char_sums`` and ``token_sums``.
+
+    Long texts are counted whole, and repeated rows each get a tree. Columns with these three names are
+    replaced, all others pass through, and a table without rows stays empty.
+    """
     definition = read_definition(tokenizer_path)
 
     def build_trees(texts: pa.Array) -> pa.Array:

@@ -68,14 +68,16 @@ def test_equal_digests_do_not_merge_different_texts(spark, monkeypatch):
 
 
 def test_a_hot_text_in_a_partition_that_outgrows_a_task(spark):
-    text = F.repeat(F.when(F.col("id") % 3 == 0, "hot text").otherwise(F.format_string("%08d", F.col("id") % 5000)), 500)
+    phrase = F.when(F.col("id") % 3 == 0, "hot text").otherwise(F.format_string("%08d", F.col("id") % 5000))
+    text = F.repeat(phrase, 500)
     docs = spark.range(9000, numPartitions=1).select(F.col("id").alias("doc_id"), text.alias("text"))
     assert rows_of(exact_dedup.find_copies(docs).drop("row_key")) == copies_by_sql(docs.toArrow())
 
 
 def test_odd_rows(spark):
     docs = odd_documents(spark)
-    assert rows_of(exact_dedup.find_copies(docs).drop("row_key")) == copies_by_sql(documents(spark, odd_rows()).toArrow())
+    expected = copies_by_sql(documents(spark, odd_rows()).toArrow())
+    assert rows_of(exact_dedup.find_copies(docs).drop("row_key")) == expected
     kept = exact_dedup.drop_copies(docs)
     assert kept.columns == docs.columns
     assert Counter(row.doc_id for row in kept.collect()) == Counter([*range(2, 11), None, -(2**63), 2**63 - 1])
@@ -86,4 +88,5 @@ def test_an_empty_table(spark):
 
 
 def test_the_sample_corpus(spark, site_data):
-    assert rows_of(queries.exact_copies(spark, site_data)) == copies_by_sql(pq.read_table(f"{site_data}/documents.parquet"))
+    expected = copies_by_sql(pq.read_table(f"{site_data}/documents.parquet"))
+    assert rows_of(queries.exact_copies(spark, site_data)) == expected
