@@ -218,7 +218,7 @@ def _parser() -> argparse.ArgumentParser:
     retain.add_argument("--roll-up-after", type=int, default=Retention.roll_up_after_days, metavar="DAYS")
 
     trend = command("trend", _trend, data, output)
-    trend.add_argument("--through", type=date.fromisoformat, default=date.max, help="the last day of deliveries to apply")
+    trend.add_argument("--through", type=date.fromisoformat, default=date.max, help="the last day to apply")
 
     json_files = command("files", _files, output)
     json_files.add_argument("--archive", required=True, help="folder that the paths and patterns are relative to")

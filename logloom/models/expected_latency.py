@@ -71,8 +71,8 @@ def _shrunk(values: DataFrame, trait: str) -> DataFrame:
 def _place_effects(routes: DataFrame, keep: Keep) -> dict[str, DataFrame]:
     """Solve for sections and their routes together. A section gets what its routes' own effects would leave."""
     left = _PRIOR_REQUESTS / (F.col("requests") + _PRIOR_REQUESTS)
-    sections = routes.groupBy("section").agg(*[F.sum(F.col(name) * left).alias(name) for name in ("requests", "excess")])
-    sections = keep(_shrunk(sections, "section"))
+    leftovers = [F.sum(F.col(name) * left).alias(name) for name in ("requests", "excess")]
+    sections = keep(_shrunk(routes.groupBy("section").agg(*leftovers), "section"))
     within = routes.join(sections, F.col("section") == F.col("value"))
     within = within.withColumn("excess", F.col("excess") - F.col("requests") * F.col("effect"))
     return {"section": sections, "route": keep(_shrunk(within, "route"))}

@@ -77,7 +77,8 @@ def site_search_terms(
     A search is followed if its visitor is served an item page strictly later, within so many seconds.
     """
     endpoint, at, term = F.col("endpoint"), F.col("at"), F.col("term")
-    is_search, is_view = endpoint.startswith(f"{search_path}?"), endpoint.startswith(item_prefix) & classify.is_success()
+    is_search = endpoint.startswith(f"{search_path}?")
+    is_view = endpoint.startswith(item_prefix) & classify.is_success()
     events = silver.filter(is_search | is_view).groupBy(
         *VISITOR,
         epoch_micros(F.col("timestamp")).alias("at"),

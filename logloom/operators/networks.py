@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from logloom.functions.text import ipv4_number
 from logloom.operators.tallies import tally
+from logloom.workspace import checkpoint
 
 # Address ranges are indexed on grids whose cells span 2 to the power of these many addresses.
 _GRID_BITS = (0, 8, 16, 24)
@@ -44,7 +45,8 @@ def network_traffic(silver: DataFrame, networks: DataFrame) -> DataFrame:
     )
     width = F.col("range_end").cast("decimal(20,0)") - F.col("range_start")
     fit = F.when(number.between(F.col("range_start"), F.col("range_end")), F.struct(width, "network_id"))
-    return (
+    # The small result is computed here, where the join of a crowded cell is sure to be split.
+    return checkpoint(
         probes.join(_ranges_by_cell(networks), ["bits", "cell"], "left")
         .groupBy("ip_address", "n_requests", "n_errors")
         .agg(F.min(fit)["network_id"].alias("network_id"))

@@ -217,9 +217,8 @@ def polling_clients(
         .groupBy(*VISITOR)
         .agg(F.max(F.struct(pauses, regular, interval)).alias("longest"))
         .select(*VISITOR, "longest.*")
-        .select(
-            *VISITOR, (interval / MICROS).alias("interval_seconds"), pauses, percent(regular, pauses).alias("regular_pct")
-        )
+        .withColumns({"interval_seconds": interval / MICROS, "regular_pct": percent(regular, pauses)})
+        .select(*VISITOR, "interval_seconds", pauses, "regular_pct")
     )
 
 

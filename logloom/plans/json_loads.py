@@ -102,14 +102,17 @@ class ArchiveBackfill:
         try:
             stored = storage.store(_requests_of(cleaned), f"{self._folder}/requests/load={load}", ["date"])
             rejected = cleaned.filter(reason.isNotNull() if keep_blank else reason != json_lines.BLANK)
-            storage.write_table(rejected.select(*schemas.LOG_LINES.names, reason), f"{self._folder}/rejected/load={load}")
+            rejected = rejected.select(*schemas.LOG_LINES.names, reason)
+            storage.write_table(rejected, f"{self._folder}/rejected/load={load}")
             read = cleaned.groupBy("file_path").agg(
                 F.count("*").alias("line_count"),
                 F.count_if(reason != json_lines.BAD_TIMESTAMP).alias("bad_lines"),
                 F.count_if(reason == json_lines.BAD_TIMESTAMP).alias("bad_timestamps"),
             )
             kept = stored.groupBy("file_path").agg(
-                F.count("*").alias("stored_rows"), F.min(time).alias("first_timestamp"), F.max(time).alias("last_timestamp")
+                F.count("*").alias("stored_rows"),
+                F.min(time).alias("first_timestamp"),
+                F.max(time).alias("last_timestamp"),
             )
             accounts = read.join(kept, "file_path", "left").fillna(0, ["stored_rows"])
             storage.write_table(accounts, f"{self._folder}/accounts/load={load}")

@@ -163,7 +163,8 @@ WITH promised AS (
     SELECT service, last(availability_bp ORDER BY objective_id) AS bp FROM service_objectives GROUP BY service),
 days AS (
     SELECT service, date, coalesce(bp, 9900) AS availability_bp, count(*) AS total_requests,
-           {SERVER_ERRORS_SQL} AS error_count, CASE WHEN availability_bp < 10000 THEN 1e4 - availability_bp END AS allowed
+           {SERVER_ERRORS_SQL} AS error_count,
+           CASE WHEN availability_bp < 10000 THEN 1e4 - availability_bp END AS allowed
     FROM (SELECT *, {SERVICE_SQL} AS service FROM {SILVER_SQL}) LEFT JOIN promised USING (service)
     GROUP BY service, date, bp)
 SELECT * EXCLUDE (allowed), 1e4 * error_count / total_requests / allowed AS burn_rate,

@@ -146,9 +146,9 @@ def _networks() -> list[dict]:
 
 def _referrers(draw: random.Random, web_logs: list[dict]) -> list[dict]:
     referrers = [
-        "https://rentwick.example/", "http://WWW.Rentwick.example:80", "https://notrentwick.example", "HTTP://A.example?q",
+        "https://rentwick.example/", "http://WWW.Rentwick.example:80", "https://notrentwick.example",
         "https://a.example#top", "https://É.example/", " https://padded.example", "https://b.example\n", "https:///x",
-        "ftp://c.example", "-", "", None,
+        "HTTP://A.example?q", "ftp://c.example", "-", "", None,
     ]
     ids = [row["log_id"] for row in draw.choices(web_logs, k=2500)] + ["unknown"]
     numbers = draw.sample(range(10 * len(ids)), len(ids))

@@ -73,7 +73,7 @@ def test_stored_layers_are_refreshed_compacted_and_aged(spark, tmp_path, capsys)
 
 
 @pytest.mark.parametrize(("option", "interval"), [([], "1 day"), (["--forget-after", "3 hours"], "3 hours")])
-def test_a_stream_that_keeps_running_closes_old_windows(spark, empty_data, tmp_path, monkeypatch, capsys, option, interval):
+def test_a_lasting_stream_closes_old_windows(spark, empty_data, tmp_path, monkeypatch, capsys, option, interval):
     def explain(job, source, **trigger):
         job._count(source).explain(extended=True)
         raise Stopped

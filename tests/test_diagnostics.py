@@ -78,7 +78,7 @@ def test_errors_leave_the_budget_after_its_period(spark):
     rows = many(3, endpoint="/shop", status_code=500) + many(97, endpoint="/shop")
     rows += [request(endpoint="/shop", timestamp=at(days=days)) for days in (27, 28) for _ in range(500)]
     no_objectives = frame(spark, "service_objectives", [])
-    budget = routes.error_budget(silver_of(spark, rows), services(spark, "shop"), no_objectives).orderBy("date").collect()
+    budget = routes.error_budget(silver_of(spark, rows), services(spark, "shop"), no_objectives).sort("date").collect()
     assert [row.burn_rate for row in budget] == approx([3, 0, 0])
     assert [row.budget_left_pct for row in budget] == approx([-200, 50, 100])
 

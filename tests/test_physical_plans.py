@@ -76,7 +76,8 @@ def test_drilldown_skips_partitions_and_row_groups_of_stored_silver(spark, tmp_p
 
 
 def test_rows_are_shuffled_once_to_be_put_in_order_within_ranges(spark, awkward_data, final_plan):
-    ranged = sliced.in_ranges(silver(spark, awkward_data).select("ip_address", "timestamp"), ["ip_address", "timestamp"])
+    order = ["ip_address", "timestamp"]
+    ranged = sliced.in_ranges(silver(spark, awkward_data).select(*order), order)
     previous = F.lag("timestamp").over(sliced.within_slice(["ip_address"]).orderBy("timestamp"))
     plan = final_plan(ranged.withColumn("previous", previous))
     assert plan.count("Exchange") == 1 and "from_json" not in plan

@@ -54,7 +54,8 @@ def test_no_range_gets_a_whole_hot_key(spark, time):
 
 @pytest.mark.parametrize("ranges", [1, 40])
 def test_the_previous_value_is_handed_across_any_number_of_ranges(spark, ranges):
-    rows = spark.range(600).selectExpr("if(id % 3 = 0, NULL, id % 7) AS key", "id", "if(id % 100 = 99, id, NULL) AS mark")
+    marked = spark.range(600).selectExpr("id", "if(id % 100 = 99, id, NULL) AS mark")
+    rows = marked.selectExpr("*", "if(id % 3 = 0, NULL, id % 7) AS key")
     earlier = Window.partitionBy("key").orderBy("id").rowsBetween(*sliced.BEFORE_HERE)
     with session_setting(spark, "spark.sql.shuffle.partitions", str(ranges)):
         found = rows_of(sliced.with_previous(rows, ["key"], ["id"], F.col("mark")))

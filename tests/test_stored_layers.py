@@ -144,7 +144,8 @@ class TestRetention:
 
     def test_a_late_request_adds_to_the_totals_of_its_date(self, spark, retention):
         retention.apply()
-        silver_merge.merge_deliveries(retention.requests, frame(spark, "log_deliveries", [delivery(timestamp=at(days=-22))]))
+        late = frame(spark, "log_deliveries", [delivery(timestamp=at(days=-22))])
+        silver_merge.merge_deliveries(retention.requests, late)
         retention.apply()
         assert self.report(retention) - self.AGED == {(22, "NL", None, "ROLLED_UP", 3, 3000)}
 

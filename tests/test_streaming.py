@@ -131,7 +131,7 @@ def test_an_address_crosses_the_line_at_its_fifty_first_time_whenever_that_is_re
 
 
 def test_every_valid_delivery_is_stored_enriched_however_late(spark, tmp_path):
-    late = {"timestamp": at(days=-400), "received_at": at(), "country": "", "status_code": None, "response_time_ms": 2000}
+    late = dict(timestamp=at(days=-400), received_at=at(), country="", status_code=None, response_time_ms=2000)
     rows = [
         delivery(log_id="a", delivery_id=1, endpoint="/admin", user_agent="SomeBot", **late),
         delivery(log_id="a", delivery_id=2, endpoint="/api/x", status_code=300, response_time_ms=500),
