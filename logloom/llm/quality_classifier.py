@@ -27,8 +27,11 @@ _NGRAM_SIZES = range(3, 5)
 # A word followed by itself is one feature, whatever the word, so that stuttering can be learned.
 _REPEAT_BUCKET = 0
 
-# Averaging gives each vector a small part of the gradient, so vectors take longer steps than the output layer.
-_EMBEDDING_RATE = 30
+# Averaging gives a rare feature a tiny part of the gradient. So a vector's steps are scaled by
+# _VECTOR_RATE / (its mean share + _RARE_SHARE), as long as that scales the document's by _MAX_GAIN at most.
+_VECTOR_RATE = 0.3
+_RARE_SHARE = 1e-4
+_MAX_GAIN = 5
 
 _TRAINING_SLICE_BYTES = 512 << 10
 
@@ -90,13 +93,15 @@ class SubwordClassifier:
     outputs: np.ndarray
     biases: np.ndarray
 
-    def step(self, buckets: np.ndarray, shares: np.ndarray, label: int, rate: float) -> None:
-        """Move all weights down the gradient of one document's cross-entropy."""
+    def step(self, buckets: np.ndarray, shares: np.ndarray, scales: np.ndarray, label: int, rate: float) -> None:
+        """Move all weights down the gradient of one document's cross-entropy, each vector by its own scale."""
         vectors = self.embeddings.take(buckets, axis=0)
         document = shares @ vectors
         error = -rate * _softmax(self.outputs @ document + self.biases)
         error[label] += rate
-        self.embeddings[buckets] = vectors + np.outer(shares, _EMBEDDING_RATE * error @ self.outputs)
+        pulls = shares * scales
+        pulls /= max(1, pulls @ shares / _MAX_GAIN)
+        self.embeddings[buckets] = vectors + np.outer(pulls, error @ self.outputs)
         self.outputs[:] += np.outer(error, document)
         self.biases[:] += error
 
@@ -135,8 +140,13 @@ def train(
         for start, end in slice_borders(texts, _TRAINING_SLICE_BYTES)
         for example in _Bags.of(texts[start:end]).shares(end - start)
     ]
+    mean_shares = np.zeros(1 << _BUCKET_BITS, np.float32)
+    for buckets, shares in examples:
+        mean_shares[buckets] += shares / len(examples)
+    scales = _VECTOR_RATE / (mean_shares + _RARE_SHARE)
     for done, drawn in enumerate(random.choice(len(examples), steps, p=weights / weights.sum())):
-        model.step(*examples[drawn], truths[drawn], rate * (1 - done / steps))
+        buckets, shares = examples[drawn]
+        model.step(buckets, shares, scales[buckets], truths[drawn], rate * (1 - done / steps))
     return model
 
 

@@ -99,6 +99,14 @@ def test_the_classifier_tells_unseen_junk_from_unseen_prose(spark):
     assert all(row.predicted == (row.doc_id % 4 > 0) for row in scored.collect())
 
 
+def test_one_telling_word_among_hundreds_is_learned(spark):
+    docs = documents(spark, [prose(n, 300) + (" spamword" if n % 2 else "") for n in range(400)])
+    labels = docs.filter("doc_id < 300").select("doc_id", (F.col("doc_id") % 2).alias("spam"))
+    scored = quality_classifier.classify(docs.filter("doc_id >= 300"), quality_classifier.train(docs, labels, "spam"))
+    rows = scored.collect()
+    assert area_under_curve(*[[row.score for row in rows if row.doc_id % 2 == label] for label in (1, 0)]) >= 0.95
+
+
 def test_scores_are_the_softmax_of_the_averaged_vectors(spark):
     random, texts = np.random.default_rng(0), ["a", "é é word", "", prose(0, 50)]
     shapes = [(1 << quality_classifier._BUCKET_BITS, 3), (2, 3), 2]
