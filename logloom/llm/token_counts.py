@@ -23,6 +23,7 @@ from logloom.llm.tokenizer import CHUNK_BORDER, ID_TYPE, BytePairTokenizer, read
 EDITS = "array<struct<start: long, length: long, replacement: string>>"
 
 _TREE = "n_tokens long, char_sums array<int>, token_sums array<int>"
+_SUMS = ("char_sums", "token_sums")
 _CHUNKS_PER_LEAF = 16
 
 
@@ -102,6 +103,15 @@ def _tree_fields(char_sums: np.ndarray, token_sums: np.ndarray, offsets: np.ndar
     }
 
 
+def _build_trees(tokenizer: BytePairTokenizer, texts: pa.Array) -> dict:
+    chunks, offsets = split_chunks(texts)
+    tokens = pc.binary_length(tokenizer.encode_chunks(chunks)).to_numpy() // ID_TYPE.itemsize
+    n_leaves = -(-np.diff(offsets) // _CHUNKS_PER_LEAF)
+    borders = np.append(np.repeat(offsets[:-1], n_leaves) + ranges(0, n_leaves) * _CHUNKS_PER_LEAF, len(chunks))
+    char_sums, _ = _sum_trees(list_sums(pc.utf8_length(chunks).to_numpy(), borders), offsets_of(n_leaves))
+    return _tree_fields(char_sums, *_sum_trees(list_sums(tokens, borders), offsets_of(n_leaves)))
+
+
 def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """Add each text's ``n_tokens``, 0 if it is null or empty, and its tree as ``char_sums`` and ``token_sums``.
 
@@ -111,18 +121,13 @@ def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     definition = read_definition(tokenizer_path)
 
     def build_trees(texts: pa.Array) -> pa.Array:
-        chunks, offsets = split_chunks(texts)
-        tokens = pc.binary_length(tokenizer_for(definition).encode_chunks(chunks)).to_numpy() // ID_TYPE.itemsize
-        n_leaves = -(-np.diff(offsets) // _CHUNKS_PER_LEAF)
-        borders = np.append(np.repeat(offsets[:-1], n_leaves) + ranges(0, n_leaves) * _CHUNKS_PER_LEAF, len(chunks))
-        char_sums, _ = _sum_trees(list_sums(pc.utf8_length(chunks).to_numpy(), borders), offsets_of(n_leaves))
-        return struct_array(**_tree_fields(char_sums, *_sum_trees(list_sums(tokens, borders), offsets_of(n_leaves))))
+        return struct_array(**_build_trees(tokenizer_for(definition), texts))
 
     return with_fields(docs, per_row(build_trees, _TREE, whole_text()))
 
 
-def apply_edits(counted: DataFrame, edits: Column, tokenizer_path: str) -> DataFrame:
-    """Edit documents that carry trees, and update their ``text``, trees and ``n_tokens``.
+def apply_edits(docs: DataFrame, edits: Column, tokenizer_path: str) -> DataFrame:
+    """Edit documents, and update their ``text``, trees and ``n_tokens``. A table without trees gets them first.
 
     ``edits`` gives each row an array of (``start``, ``length``, ``replacement``). Places are code
     points from 0, and each edit applies to the outcome of the one before, as in an editor. A range
@@ -131,8 +136,9 @@ def apply_edits(counted: DataFrame, edits: Column, tokenizer_path: str) -> DataF
     """
     definition = read_definition(tokenizer_path)
 
-    def edit_trees(texts: pa.Array, char_sums: pa.Array, token_sums: pa.Array, changes: pa.Array) -> pa.Array:
+    def edit_trees(texts: pa.Array, changes: pa.Array, *stored: pa.Array) -> pa.Array:
         tokenizer = tokenizer_for(definition)
+        char_sums, token_sums = stored or map(_build_trees(tokenizer, texts).get, _SUMS)
         chars, tokens = char_sums.flatten().to_numpy(), token_sums.flatten().to_numpy()
         offsets = offsets_of(char_sums.value_lengths().to_numpy())
         edited = []
@@ -153,4 +159,5 @@ def apply_edits(counted: DataFrame, edits: Column, tokenizer_path: str) -> DataF
         )
 
     fields = f"text string, {_TREE}, token_change long, reencoded_chars long"
-    return with_fields(counted, per_row(edit_trees, fields, whole_text(), "char_sums", "token_sums", edits.cast(EDITS)))
+    stored = _SUMS if all((name, "array<int>") in docs.dtypes for name in _SUMS) else ()
+    return with_fields(docs, per_row(edit_trees, fields, whole_text(), edits.cast(EDITS), *stored))

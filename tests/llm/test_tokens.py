@@ -131,8 +131,7 @@ def test_counts_follow_two_series_of_edits_with_stored_trees(spark, tmp_path):
 
 def test_an_edit_encodes_only_its_surroundings(spark):
     edits = F.array(F.struct(F.lit(70_000), F.lit(3), F.lit(" new words ")))
-    counted = token_counts.count_tokens(documents(spark, [prose(0, 30_000)]), default_tokenizer())
-    row = token_counts.apply_edits(counted, edits, default_tokenizer()).first()
+    row = token_counts.apply_edits(documents(spark, [prose(0, 30_000)]), edits, default_tokenizer()).first()
     assert row.n_tokens == len(library_ids(row.text))
     assert row.reencoded_chars < 400
 
