@@ -7,12 +7,15 @@ a null id as an id like any other, and a table without rows gives one without ro
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logloom.launch import allow_single_machine_runs
 from logloom.llm import exact_dedup, language_id, packing, simhash, substring_dedup
 from logloom.llm.queries import default_tokenizer
+from logloom.session import start_session
 from logloom.sources import storage
 from logloom.sources.tables import load_unchecked
 from logloom.workspace import new_run_folder, scratch_tables
@@ -57,10 +60,11 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the ``documents`` of a data folder, and return the stored pieces.
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to the ``documents`` of a data folder, and return the pieces as stored at ``output``.
 
     Every stage is written as Parquet to the shared folder and read again, and goes once the next is written.
+    Without an ``output``, the pieces stay in a new folder there.
     """
     *cleaning, (_, last_stage) = STAGES
     docs = source = load_unchecked(spark, sf_dir, "documents")
@@ -69,4 +73,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             previous, docs = docs, keep(stage(spark, docs, sf_dir))
             if previous is not source:
                 keep.release(previous)
-        return storage.store(last_stage(spark, docs, sf_dir), new_run_folder(spark, "sequences"))
+        return storage.store(last_stage(spark, docs, sf_dir), output or new_run_folder(spark, "sequences"))
+
+
+def main() -> None:
+    """Run the pipeline from the command line or with ``spark-submit``."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("data", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="folder to store the packed pieces in, replacing its content")
+    args = parser.parse_args()
+    run(start_session("corpus pipeline"), args.data, args.output)
+
+
+if __name__ == "__main__":
+    main()
