@@ -27,10 +27,10 @@ _NGRAM_SIZES = range(3, 5)
 # A word followed by itself is one feature, whatever the word, so that stuttering can be learned.
 _REPEAT_BUCKET = 0
 
-# Averaging gives a rare feature a tiny part of the gradient. So a vector's steps are scaled by
-# _VECTOR_RATE / (its mean share + _RARE_SHARE), as long as that scales the document's by _MAX_GAIN at most.
-_VECTOR_RATE = 0.3
+# See _step_scales. Together, the scales may speed up the move of a document's vector by _MAX_GAIN at most.
+_VECTOR_RATE = 1.0
 _RARE_SHARE = 1e-4
+_FEW_DOCUMENTS = 20
 _MAX_GAIN = 5
 
 _TRAINING_SLICE_BYTES = 512 << 10
@@ -106,6 +106,19 @@ class SubwordClassifier:
         self.biases[:] += error
 
 
+def _step_scales(examples: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """How much longer than the output layer's steps those of each bucket's vector are.
+
+    Averaging gives a rare feature a tiny part of the gradient, which the scale makes up for. But
+    one that occurs in few documents could only learn them by heart, and is held back.
+    """
+    mean_shares, documents = np.zeros((2, 1 << _BUCKET_BITS), np.float32)
+    for buckets, shares in examples:
+        mean_shares[buckets] += shares / len(examples)
+        documents[buckets] += 1
+    return _VECTOR_RATE / (mean_shares + _RARE_SHARE) * documents / (documents + _FEW_DOCUMENTS)
+
+
 def train(
     docs: DataFrame,
     labels: DataFrame,
@@ -140,10 +153,7 @@ def train(
         for start, end in slice_borders(texts, _TRAINING_SLICE_BYTES)
         for example in _Bags.of(texts[start:end]).shares(end - start)
     ]
-    mean_shares = np.zeros(1 << _BUCKET_BITS, np.float32)
-    for buckets, shares in examples:
-        mean_shares[buckets] += shares / len(examples)
-    scales = _VECTOR_RATE / (mean_shares + _RARE_SHARE)
+    scales = _step_scales(examples)
     for done, drawn in enumerate(random.choice(len(examples), steps, p=weights / weights.sum())):
         buckets, shares = examples[drawn]
         model.step(buckets, shares, scales[buckets], truths[drawn], rate * (1 - done / steps))
