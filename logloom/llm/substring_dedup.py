@@ -174,11 +174,12 @@ def _passage_places(texts: DataFrame, min_bytes: int, anchor_bytes: int) -> Data
     return map_batches(blocks.select("row_key", "start", block), find_anchors, schema)
 
 
-def _with_shared_anchor(passages: DataFrame, anchor_passages: int) -> DataFrame:
+def _with_shared_anchor(passages: DataFrame, anchor_passages: int, keep: Keep) -> DataFrame:
     """The passages whose anchor is used twice or more, with the number of ``lanes`` that it needs."""
     uses = passages.groupBy("anchor").agg(F.sum("uses").alias("all_uses"), F.count("*").alias("n"))
     shared = uses.filter(F.col("all_uses") > 1).select("anchor", F.ceil(F.col("n") / anchor_passages).alias("lanes"))
-    return passages.drop("uses").join(shared, "anchor")
+    # Spark splits the passages of a hot anchor over many tasks only if the aggregate is not part of the join.
+    return passages.drop("uses").join(keep(shared), "anchor")
 
 
 def _search(passages: DataFrame, n_shards: int, min_bytes: int, next_anchor_bytes: int) -> DataFrame:
@@ -192,6 +193,10 @@ def _search(passages: DataFrame, n_shards: int, min_bytes: int, next_anchor_byte
     return map_groups(dealt, "shard", search_shard, outcome)
 
 
+def _total_length(passages: DataFrame) -> int:
+    return passages.agg(F.sum("length")).first()[0] or 0
+
+
 def _repeats_by_row(docs: DataFrame, min_bytes: int, shard_bytes: int, anchor_passages: int) -> DataFrame:
     """The ``row_key`` of each document with repeats, and their byte ranges as ``found``, sorted but overlapping.
 
@@ -203,7 +208,7 @@ def _repeats_by_row(docs: DataFrame, min_bytes: int, shard_bytes: int, anchor_pa
     texts = docs.select(row_key(), whole_text().cast("binary").alias("text"))
     with scratch_tables(docs.sparkSession) as keep:
         places = keep(_passage_places(texts, min_bytes, anchor_bytes))
-        wanted = _with_shared_anchor(places, anchor_passages).groupBy("row_key")
+        wanted = _with_shared_anchor(places, anchor_passages, keep).groupBy("row_key")
         wanted = keep(
             wanted.agg(
                 F.collect_set(F.struct("start", "length", "anchor", "lanes")).alias("places"),
@@ -221,15 +226,16 @@ def _repeats_by_row(docs: DataFrame, min_bytes: int, shard_bytes: int, anchor_pa
             .select("row_key", "text", F.inline("places"))
             .withColumn("passage", F.substring("text", F.col("start") + 1, F.col("length")))
         )
-        spans, sized, next_anchor_bytes = [], wanted, anchor_bytes
-        while (total_bytes := sized.agg(F.sum("length")).first()[0] or 0) or not spans:
+        spans, total_bytes = [], _total_length(wanted)
+        while True:
             busy_tasks = min(shuffle_partitions(docs.sparkSession), total_bytes // _SMALLEST_SHARD_BYTES)
-            n_shards = max(busy_tasks, total_bytes // shard_bytes + 1)
-            next_anchor_bytes = min_bytes - (min_bytes - next_anchor_bytes) // _REFINEMENT
-            outcome = keep(_search(passages, n_shards, min_bytes, next_anchor_bytes))
+            anchor_bytes = min_bytes - (min_bytes - anchor_bytes) // _REFINEMENT
+            outcome = keep(_search(passages, max(busy_tasks, total_bytes // shard_bytes + 1), min_bytes, anchor_bytes))
             spans.append(outcome.filter(F.col("end").isNotNull()).select("row_key", "start", "end"))
-            sized = outcome.filter(F.col("end").isNull())
-            passages = _with_shared_anchor(sized, anchor_passages)
+            unsettled = outcome.filter(F.col("end").isNull())
+            if not (total_bytes := _total_length(unsettled)):
+                break
+            passages = _with_shared_anchor(unsettled, anchor_passages, keep)
 
         found = F.sort_array(F.collect_set(F.struct("start", "end"))).alias("found")
         return checkpoint(reduce(DataFrame.union, spans).groupBy("row_key").agg(found))
