@@ -159,9 +159,10 @@ def judge(
         passed = measured.filter(~F.col("base_failed"))
         judges = keep(_judging_cohorts(passed, min_cohort))
         members = passed.select(F.explode("cohorts").alias("cohort"), "point", "salt_key")
-        points = keep(members.join(judges.select("cohort").distinct(), "cohort", "left_semi").hint("rebalance"))
+        needed = keep(judges.select("cohort").distinct())
+        points = keep(members.join(needed, "cohort", "left_semi").hint("rebalance"))
         estimator = CohortEstimator(points, judges.count(), list(COORDINATES.values()), support)
-        estimates = estimator.reweighted(estimator.raw_estimates(keep))
+        estimates = keep(estimator.reweighted(estimator.raw_estimates(keep)))
         estimates = checkpoint(judges.join(estimates, "cohort").selectExpr("home AS cohort", "center", "precision"))
 
     judged = estimator.with_estimates(measured.withColumn("cohort", F.col("cohorts")[0]), estimates)
