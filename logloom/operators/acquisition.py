@@ -10,7 +10,7 @@ from logloom.functions.text import query_parameter, search_term, url_host
 from logloom.functions.times import DAY, MICROS, MINUTE, epoch_micros, seconds
 from logloom.operators.sliced import SLICE_SECONDS, in_time_slices, with_previous, within_slice
 from logloom.operators.visits import PURCHASE_STEPS, VISITOR
-from logloom.workspace import checkpoint
+from logloom.workspace import checkpoint, scratch_tables
 
 
 def _arrivals(silver: DataFrame, referrers: DataFrame, own_host: str) -> DataFrame:
@@ -21,7 +21,9 @@ def _arrivals(silver: DataFrame, referrers: DataFrame, own_host: str) -> DataFra
         .agg(F.max_by(url_host(F.col("referrer")), "referral_id").alias("source_host"))
         .filter((host != "") & (host != own_host) & ~host.endswith(f".{own_host}"))
     )
-    return silver.join(outside, "log_id").groupBy(*VISITOR, "timestamp", host).count()
+    with scratch_tables(silver.sparkSession) as keep:
+        # Stored, its size is known, and Spark can split the copies of a hot request over many tasks.
+        return checkpoint(silver.join(keep(outside), "log_id").groupBy(*VISITOR, "timestamp", host).count())
 
 
 def purchase_attribution(
@@ -37,7 +39,7 @@ def purchase_attribution(
     to its visitor's latest arrival within the lookback, the smallest host on a tie. The rest have a null host.
     """
     time, host = F.col("timestamp"), F.col("source_host")
-    arrivals = checkpoint(_arrivals(silver, referrers, own_host))
+    arrivals = _arrivals(silver, referrers, own_host)
     purchases = silver.filter((F.col("endpoint") == receipt) & classify.is_success())
     instants = (
         arrivals.drop("count")

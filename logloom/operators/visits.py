@@ -17,6 +17,7 @@ from logloom.functions.text import route_template
 from logloom.functions.times import MICROS, MINUTE, epoch_micros, seconds, seconds_between, time_slice
 from logloom.operators.sliced import BEFORE_HERE, SLICE_SECONDS, in_time_slices, within_slice
 from logloom.operators.tallies import tally, total_requests
+from logloom.workspace import checkpoint
 
 VISITOR = ("ip_address", "user_agent")
 REQUEST_ORDER = ("timestamp", "log_id", "endpoint")
@@ -178,7 +179,8 @@ def error_retries(silver: DataFrame, within_seconds: int = 5 * MINUTE, slice_sec
     requests = in_time_slices(silver.withColumn("at", epoch_micros(F.col("timestamp"))), -within_seconds, slice_seconds)
     # Two slices that share a hash only make the filter let more through.
     slice_hash = F.xxhash64(*caller, "slice")
-    failing = requests.filter(failed).select(slice_hash.alias("failing")).distinct()
+    # Spark can split a hot slice only if the other side is computed apart from the join.
+    failing = checkpoint(requests.filter(failed).select(slice_hash.alias("failing")).distinct())
     requests = requests.join(failing, slice_hash == F.col("failing"), "left_semi")
 
     instants = requests.groupBy(*caller, "slice", "at").agg(
