@@ -85,7 +85,7 @@ WINDOW copies AS (PARTITION BY coalesce(text, ''))
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove from every text the 200-byte strings that also occur anywhere else."""
-    return substring_dedup.find_repeats(_documents(spark, data_dir).select("doc_id", "text"), min_bytes=200).select(
+    return substring_dedup.find_repeats(_documents(spark, data_dir), min_bytes=200).select(
         "doc_id",
         "n_bytes",
         "n_removed",

@@ -14,7 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logloom.llm.arrays import (
@@ -33,7 +33,7 @@ from logloom.llm.corpus import ROW_KEY_TYPE, keyed_rows, row_key, whole_text, wi
 from logloom.llm.suffix_array import permuted_common_prefixes, suffix_array
 from logloom.llm.tasks import Batches, in_slices, map_batches, map_groups, per_row
 from logloom.session import shuffle_partitions
-from logloom.workspace import checkpoint, scratch_tables
+from logloom.workspace import Keep, checkpoint, scratch_tables
 
 SHARD_BYTES = 2 << 20
 _SMALLEST_SHARD_BYTES = 512 << 10
@@ -262,14 +262,17 @@ def _cut_out(texts: pa.Array, found: pa.Array) -> pa.Array:
     )
 
 
-def _cut_rows(docs: DataFrame, min_bytes: int, shard_bytes: int, anchor_passages: int) -> DataFrame:
-    """Each document wrapped in ``row``, beside the columns that :func:`find_repeats` adds."""
+def _remaining_text(texts: pa.Array, found: pa.Array) -> pa.Array:
+    kept = _cut_out(texts, found).field("kept_bytes").to_pylist()
+    return struct_array(remains=pa.array([value.decode(errors="ignore") for value in kept], pa.string()))
+
+
+def _with_repeats(docs: DataFrame, min_bytes: int, shard_bytes: int, anchor_passages: int) -> DataFrame:
+    """Each document wrapped in ``row``, beside its ``text`` and the ranges ``found`` in it, null if there are none."""
     if min_bytes < 1 or anchor_passages < 2:
         raise ValueError("min_bytes must be at least 1, and anchor_passages at least 2")
-    rows = keyed_rows(docs).join(_repeats_by_row(docs, min_bytes, shard_bytes, anchor_passages), "row_key", "left")
-    fields = f"n_bytes long, n_removed long, spans {_SPANS}, kept_bytes binary"
-    cut = per_row(_cut_out, fields, whole_text(), "found")
-    return with_fields(rows.select("row", "row.text", "found"), cut).drop("text", "found")
+    repeats = _repeats_by_row(docs, min_bytes, shard_bytes, anchor_passages)
+    return keyed_rows(docs).join(repeats, "row_key", "left").select("row", "row.text", "found")
 
 
 def find_repeats(
@@ -283,24 +286,19 @@ def find_repeats(
     end excluded. Null, empty and shorter texts lose nothing, and very long ones are searched whole.
     Other columns are ignored, and a table without rows gives none.
     """
-    return _cut_rows(docs, min_bytes, shard_bytes, anchor_passages).select("row.doc_id", "*").drop("row")
-
-
-def _decoded(kept_bytes: Column) -> Column:
-    def drop_broken_characters(values: pa.Array) -> pa.Array:
-        return pa.array([value.decode(errors="ignore") for value in values.to_pylist()], pa.string())
-
-    return per_row(drop_broken_characters, "string", kept_bytes)
+    cut = per_row(_cut_out, f"n_bytes long, n_removed long, spans {_SPANS}, kept_bytes binary", whole_text(), "found")
+    rows = _with_repeats(docs.select("doc_id", "text"), min_bytes, shard_bytes, anchor_passages)
+    return with_fields(rows.select("row.doc_id", "text", "found"), cut).drop("text", "found")
 
 
 def remove_repeats(docs: DataFrame, min_bytes: int = 200) -> DataFrame:
     """The documents with their repeats cut out of ``text``, and their other columns as they were.
 
     What a cut leaves of a character goes too, and so does a document of which it leaves only white space.
+    Texts without repeats, null and empty ones among them, stay as they are.
     """
-    cut = _cut_rows(docs, min_bytes, SHARD_BYTES, ANCHOR_PASSAGES)
-    is_whole = F.col("n_removed") == 0
-    remains = _decoded(F.when(is_whole, F.lit(b"")).otherwise(F.col("kept_bytes")))
-    cut = with_fields(cut, F.struct(remains.alias("remains"))).filter(is_whole | F.col("remains").rlike(r"\S"))
-    text = F.when(is_whole, F.col("row.text")).otherwise(F.col("remains"))
-    return cut.select(F.col("row").withField("text", text).alias("row")).select("row.*")
+    is_whole = F.col("found").isNull()
+    remains = per_row(_remaining_text, "remains string", F.when(is_whole, "").otherwise(whole_text()), "found")
+    cut = with_fields(_with_repeats(docs, min_bytes, SHARD_BYTES, ANCHOR_PASSAGES), remains)
+    row = F.col("row").withField("text", F.when(is_whole, F.col("text")).otherwise(F.col("remains")))
+    return cut.filter(is_whole | F.col("remains").rlike(r"\S")).select(row.alias("row")).select("row.*")
