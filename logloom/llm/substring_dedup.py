@@ -160,7 +160,7 @@ def _search_shard(shard: pa.RecordBatch, min_bytes: int, next_anchor_bytes: int)
 
 
 def _passage_places(texts: DataFrame, min_bytes: int, anchor_bytes: int) -> DataFrame:
-    """The ``start``, ``length``, ``anchor`` and ``uses`` of every passage. Long texts are read in overlapping blocks."""
+    """The ``start``, ``length``, ``anchor`` and ``uses`` of every passage. Long texts are read in blocks."""
 
     def find_anchors(batches: Batches) -> Iterator[dict]:
         for batch in in_slices(batches, "block", _HASHED_BYTES):

@@ -8,8 +8,6 @@ The end of the text counts as a symbol below all others.
 
 from __future__ import annotations
 
-from itertools import pairwise
-
 import numpy as np
 
 from logloom.llm.arrays import binary_array, offsets_of, ranges, run_offsets

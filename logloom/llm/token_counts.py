@@ -13,7 +13,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from logloom.llm.arrays import list_array, list_sums, offsets_of, ranges, struct_array
 from logloom.llm.corpus import whole_text, with_fields

@@ -60,7 +60,7 @@ def odd_rows() -> list[tuple]:
         (3, " \t\n\x0b\x0c\r ", "aa", None),
         (4, "12 + 30 = 42", "bb", "web"),
         (5, "Word", None, "web"),
-        (6, "ÀB cd   😀😀 <|endoftext|> 漢字's \x00 end ", "aa", "web"),
+        (6, "ÀB\u00a0cd \u2003 😀😀 <|endoftext|> 漢字's \x00 end ", "aa", "web"),
         (7, prose(7, 30_000), "aa", "books"),
         (8, prose(8, 120, "bb"), "bb", "web"),
         (8, prose(8, 120, "bb"), "bb", "web"),

@@ -36,7 +36,7 @@ def test_chi_squared_quantiles_equal_the_published_ones():
 
 def test_base_statistics(spark):
     pick = random.Random(0)
-    fragments = ["a ", "b ", "a\n", "😀|", "\r\n", "\n", "\x0b", " ", " ", "a b a b a ", "<é>", "\x85\n"]
+    fragments = ["a ", "b ", "a\n", "😀|", "\r\n", "\n", "\x0b", "\u00a0", "\u2028", "a b a b a ", "<é>", "\x85\n"]
     texts = ["".join(pick.choices(fragments, k=pick.randrange(40))) for _ in range(300)]
     distinct = [f"w{n}" for n in range(45)]
     texts += [" ".join(distinct[:n] + distinct[:5]) for n in (4, 5, 44, 45)] + [" ".join(distinct[:n]) for n in (9, 10)]

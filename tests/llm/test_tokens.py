@@ -34,8 +34,8 @@ pytestmark = needs_tokenizer
 
 # Fragments at whose borders the pre-tokenizer or the merges depend on context.
 FRAGMENTS = [
-    *(" ", "  ", "\n", "\n\n", "\t", "\r\n", "\x0b", "\x1c", "\x00", "\x85", "\xa0", " ", "᠎", " "),
-    *(" ", "​", "　", "'", "'s", "'ll", "'re", "a", "the", "ing", "é", "à", "漢", "😀", "1", "2024"),
+    *(" ", "  ", "\n", "\n\n", "\t", "\r\n", "\x0b", "\x1c", "\x00", "\x85", "\xa0", "\u1680", "\u180e", "\u2003"),
+    *("\u2028", "\u200b", "\u3000", "'", "'s", "'ll", "'re", "a", "the", "ing", "é", "à", "漢", "😀", "1", "2024"),
     *("!", "...", "<|endoftext|>", "<|", "endoftext", "|>", "a" * 70, " " * 90, "0" * 150, "-" * 300, "😀" * 40),
 ]
 tricky_texts = st.lists(st.sampled_from(FRAGMENTS), max_size=150).map("".join)
