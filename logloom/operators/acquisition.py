@@ -41,7 +41,7 @@ def purchase_attribution(
     time, host = F.col("timestamp"), F.col("source_host")
     arrivals = _arrivals(silver, referrers, own_host)
     purchases = silver.filter((F.col("endpoint") == receipt) & classify.is_success())
-    instants = (
+    instants = checkpoint(
         arrivals.drop("count")
         .unionByName(purchases.select(*VISITOR, time), allowMissingColumns=True)
         .groupBy(*VISITOR, time)

@@ -99,8 +99,9 @@ def broken_links(silver: DataFrame, scanner_paths: int = 3, max_pause_seconds: i
         # Only the few visitors that ever met a missing endpoint have their requests put in order.
         asked = requests.select("visitor", "endpoint", state).distinct().groupBy("visitor")
         affected = keep(asked.agg(is_scanner, missed.alias("missed")).filter("missed > 0").drop("missed"))
+        requests = keep(requests.join(affected, "visitor").distinct())
         links = checkpoint(
-            with_previous(requests.join(affected, "visitor").distinct(), ["visitor"], REQUEST_ORDER, page)
+            with_previous(requests, ["visitor"], REQUEST_ORDER, page)
             .filter((state == "missing") & follows_page)
             .groupBy(F.col("previous.endpoint").alias("from_endpoint"), "endpoint", "visitor", "is_scanner")
             .count()

@@ -199,11 +199,11 @@ def polling_clients(
     """
     at, pause, count, interval = F.col("at"), F.col("pause"), F.col("count"), F.col("interval")
     series, asset = [*VISITOR, "asset"], F.when(classify.is_asset(), F.col("endpoint")).alias("asset")
-    calls = silver.select(*VISITOR, asset, epoch_micros(F.col("timestamp")).alias("at")).distinct()
+    calls = silver.select(*VISITOR, asset, epoch_micros(F.col("timestamp")).alias("at"))
     # Pauses add up to the period of the logs, so a series has at most sqrt(2 * period) different ones.
     histogram = (
         with_previous(calls, series, ["at"], at)
-        .filter(F.col("previous").isNotNull())
+        .filter(F.col("previous") < at)
         .groupBy(*series, (at - F.col("previous")).alias("pause"))
         .count()
     )

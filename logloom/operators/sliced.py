@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from logloom.functions.lookup import borders_passed, constant_array
 from logloom.functions.times import MICROS, MINUTE, floor_to
 from logloom.session import shuffle_partitions
-from logloom.workspace import checkpoint, scratch_tables
+from logloom.workspace import checkpoint
 
 # On a millisecond clock, a slice of this length holds at most 600,000 instants of a key.
 SLICE_SECONDS = 10 * MINUTE
@@ -53,7 +53,7 @@ def in_ranges(rows: DataFrame, order: Sequence[str | Column]) -> DataFrame:
     slices = shuffle_partitions(rows.sparkSession)
     placed = rows.withColumn("place", F.struct(*order, F.spark_partition_id()))
     drawn = _range_borders(placed.select("place"), slices)
-    # JSON may round a border, which does no harm as long as the borders are in order.
+    # JSON may shorten a border, which does no harm as long as the borders are in order.
     borders = F.sort_array(constant_array(drawn, placed.schema["place"].dataType))
     sliced = placed.withColumn("slice", borders_passed(F.col("place"), borders, len(drawn)))
     return sliced.drop("place").repartitionById(slices, F.col("slice"))
@@ -63,12 +63,12 @@ def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str], va
     """Add ``previous``: the last non-null ``value`` among the earlier rows of the same keys, however far back.
 
     Only the last key of a slice can go on in the next one, so one row per slice is handed across.
+    As in :func:`in_ranges`, ``rows`` is read three times.
     """
     in_slice = Window.partitionBy("slice", *keys).orderBy(*order).rowsBetween(*BEFORE_HERE)
     ends_slice = F.lead("slice").over(Window.partitionBy("slice").orderBy(*keys, *order)).isNull()
-    with scratch_tables(rows.sparkSession) as keep:
-        sliced = in_ranges(keep(rows), [*keys, *order])
-        within = checkpoint(sliced.withColumns({"previous": F.last(value, True).over(in_slice), "is_end": ends_slice}))
+    sliced = in_ranges(rows, [*keys, *order])
+    within = checkpoint(sliced.withColumns({"previous": F.last(value, True).over(in_slice), "is_end": ends_slice}))
 
     latest = F.last(F.coalesce(value, "previous"), True).over(Window.partitionBy(*keys).orderBy("slice"))
     handed_on = within.filter("is_end").select(

@@ -21,7 +21,7 @@ from logloom.sources import files, storage
 # The folder that the ``file_path`` of an archived line begins with.
 RECORDED_ROOT = "logs"
 
-_BYTE_ORDER_MARK = "﻿"
+_BYTE_ORDER_MARK = "\ufeff"
 _LINES = "raw_line string"
 
 # Where a name begins that Spark would skip, and where one ends that it would not read as plain text.

@@ -57,7 +57,7 @@ ODD_LINES = [
         '"status_code":"x","status_code":201', '"status_code":201,"status_code":"x"', '"timestamp":null',
         '"timestamp":1733047200', '"inner":{"status_code":"x","a":1,"a":2}', '"status\\u005fcode":404',
         '"endpoint":12', '"endpoint":1.5', '"endpoint":false', '"endpoint":["~a",{"b":"c\\"d"}]', '"endpoint":""',
-        '"endpoint":"~/\\u811a\\ud83d\\ude00 \\"q\\" \\\\ \\/ \\n$1"', '"user_agent":" 脚Bot "',
+        '"endpoint":"~/\\u811a\\ud83d\\ude00 \\"q\\" \\\\ \\/ \\n$1"', '"user_agent":" 脚Bot\u2028"',
     )),
 ]
 

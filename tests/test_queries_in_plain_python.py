@@ -435,7 +435,7 @@ def test_search_terms_in_any_encoding(spark):
     draw = random.Random(4)
     fragments = [
         "Saw", "saw", "+", "%20", "%2B", "%2541", "%", "%4", "%+1", "%C3", "%C3%89", "e%CC%81", "É", "%ff", "%EF%BF%BD",
-        "�", "%ED%A0%80", "İ", "ΟΣ", "\t", "\n", "&q=b", "#x", "?q=c", "%F0%9F%94%A8",
+        "\ufffd", "%ED%A0%80", "İ", "ΟΣ", "\t", "\n", "&q=b", "#x", "?q=c", "%F0%9F%94%A8",
     ]
     starts = ["/find?q="] * 6 + ["/find?aq=1&q=", "/find?", "/Find?q=", "/find/?q=", "/catalog/item/", "/catalog/item/"]
     rows = [
