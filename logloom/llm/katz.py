@@ -136,7 +136,9 @@ class _Shard:
         return factors, np.flatnonzero(places < 0)
 
 
-def _from_texts(encoded: DataFrame, order: int, send: Callable[[Grams, np.ndarray], dict], schema: str) -> DataFrame:
+def _from_texts(
+    encoded: DataFrame, order: int, send: Callable[[Grams, np.ndarray], dict], schema: str, only_counted: bool = False
+) -> DataFrame:
     """The blocks that ``send`` makes of each batch's n-grams, given also the number of each one's text."""
 
     def send_ngrams(batches: Batches) -> Iterator[dict]:
@@ -146,7 +148,9 @@ def _from_texts(encoded: DataFrame, order: int, send: Callable[[Grams, np.ndarra
             while len(grams) < order:
                 grams.insert(0, np.roll(grams[0], 1))
                 grams[0][offsets[:-1]] = grams[-1][-1]
-            blocks = send(grams, owners_of(offsets))
+            texts = owners_of(offsets)
+            wanted = (unpack(row["counted"]) > 0)[texts] if only_counted else slice(None)
+            blocks = send([column[wanted] for column in grams], texts[wanted])
             yield {"batch": np.repeat(row["batch"].to_numpy(), len(blocks["route"])), **blocks}
 
     return map_batches(encoded.drop("doc_ids"), send_ngrams, f"batch long, {schema}")
@@ -189,17 +193,19 @@ class KatzModel:
         with a null or repeated id like any other. Other columns are ignored, and no rows give no rows.
         """
         with scratch_tables(docs.sparkSession) as keep:
-            corpus = split_corpus(docs, self.vocabulary.n_shards, keep)
+            corpus = split_corpus(docs, F.lit(False), self.vocabulary.n_shards, keep)
             encoded = keep(self.vocabulary.encode(corpus))
             keep.release(corpus.table)
+            return self._score_encoded(encoded, keep)
 
-            layout, names = self.layouts[self.order], _gram_names(self.order)
+    def _score_encoded(self, encoded: DataFrame, keep: Keep) -> DataFrame:
+        layout, names = self.layouts[self.order], _gram_names(self.order)
 
-            def send_tokens(grams: Grams, texts: np.ndarray) -> dict:
-                return deal(layout.shards_of(grams), {**dict(zip(names, grams)), "text": texts})
+        def send_tokens(grams: Grams, texts: np.ndarray) -> dict:
+            return deal(layout.shards_of(grams), {**dict(zip(names, grams)), "text": texts})
 
-            tokens = _from_texts(encoded, self.order, send_tokens, _block_schema(*names, "text"))
-            return checkpoint(self._text_scores(encoded, self._log_factors(tokens, self.order, keep)))
+        tokens = _from_texts(encoded, self.order, send_tokens, _block_schema(*names, "text"))
+        return checkpoint(self._text_scores(encoded, self._log_factors(tokens, self.order, keep)))
 
     def _with_table(self, table: DataFrame, n_shards: int) -> KatzModel:
         order = self.order + 1
@@ -312,7 +318,7 @@ class KatzModel:
             yield deal(layout.shards_of(grams), {**columns, "lower": shard.look_up(grams)[0].view(np.int64)})
 
         sent_columns = [*names, "count"]
-        sent = _from_texts(encoded, layout.order, send_counts, _block_schema(*sent_columns))
+        sent = _from_texts(encoded, layout.order, send_counts, _block_schema(*sent_columns), only_counted=True)
         if lower is not None:
             sent_columns.append("lower")
             sent = self._ask(self.order, sent, add_lower_probability, _block_schema(*sent_columns))
@@ -365,19 +371,16 @@ def _discounted(counted: DataFrame, discount_limit: int) -> DataFrame:
     )
 
 
-def train(
-    docs: DataFrame, path: str, order: int = 2, discount_limit: int = 5, shard_tokens: int = SHARD_TOKENS
-) -> KatzModel:
-    """Count all n-grams of up to ``order`` tokens in all texts, repeated rows too, and store the model at ``path``.
-
-    Counts up to ``discount_limit`` are discounted. A shard holds the n-grams of about ``shard_tokens`` tokens.
-    """
+def _fit(
+    docs: DataFrame, learn_from: Column, path: str, order: int, discount_limit: int, shard_tokens: int, keep: Keep
+) -> tuple[KatzModel, DataFrame]:
+    """The stored model, and all documents encoded with its vocabulary."""
     if order < 2:
         raise ValueError("a backoff model needs an order of at least 2")
     spark = docs.sparkSession
     word_shards = shuffle_partitions(spark)
-    with scratch_tables(spark) as keep, materializing(spark):
-        corpus = split_corpus(docs, word_shards, keep)
+    with materializing(spark):
+        corpus = split_corpus(docs, learn_from, word_shards, keep)
         vocabulary = Vocabulary.of(storage.store(count_words(corpus, keep), f"{path}/vocabulary"), word_shards)
         encoded = keep(vocabulary.encode(corpus))
         keep.release(corpus.table)
@@ -393,4 +396,29 @@ def train(
     settings = dict(order=order, discount_limit=discount_limit, word_shards=word_shards, gram_shards=gram_shards)
     row = spark.range(1).select(*[F.lit(value).alias(name) for name, value in settings.items()])
     storage.write_table(row, f"{path}/settings")
-    return model
+    return model, encoded
+
+
+def train(
+    docs: DataFrame, path: str, order: int = 2, discount_limit: int = 5, shard_tokens: int = SHARD_TOKENS
+) -> KatzModel:
+    """Count all n-grams of up to ``order`` tokens in all texts, repeated rows too, and store the model at ``path``.
+
+    Counts up to ``discount_limit`` are discounted. A shard holds the n-grams of about ``shard_tokens`` tokens.
+    """
+    with scratch_tables(docs.sparkSession) as keep:
+        return _fit(docs, F.lit(True), path, order, discount_limit, shard_tokens, keep)[0]
+
+
+def train_and_score(
+    docs: DataFrame,
+    learn_from: Column,
+    path: str,
+    order: int = 2,
+    discount_limit: int = 5,
+    shard_tokens: int = SHARD_TOKENS,
+) -> tuple[KatzModel, DataFrame]:
+    """:func:`train` on the rows for which ``learn_from`` holds and score all rows, reading the texts only once."""
+    with scratch_tables(docs.sparkSession) as keep:
+        model, encoded = _fit(docs, learn_from, path, order, discount_limit, shard_tokens, keep)
+        return model, model._score_encoded(encoded, keep)

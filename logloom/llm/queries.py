@@ -39,9 +39,9 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def katz_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every text with a Katz backoff model learned from six sevenths of them."""
     docs, held_out = _documents(spark, data_dir), is_held_out(7, 2)
-    model = katz.train(docs.filter(~held_out), new_run_folder(spark, "katz-model"))
+    model, scores = katz.train_and_score(docs, ~held_out, new_run_folder(spark, "katz-model"))
     train_tokens = F.lit(model.vocabulary.classes.n_tokens).cast("long").alias("train_tokens")
-    return model.score(docs).select("doc_id", held_out, "n_tokens", "n_known", train_tokens, "base_score", "score")
+    return scores.select("doc_id", held_out, "n_tokens", "n_known", train_tokens, "base_score", "score")
 
 
 def languages(spark: SparkSession, data_dir: str) -> DataFrame:

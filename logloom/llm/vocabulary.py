@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logloom.llm.arrays import hash_strings, list_array, offsets_of, ranges, run_offsets
@@ -33,7 +33,7 @@ _BATCHES_PER_PARTITION = 1_000_003
 # The token that ends every text has this hash, and this code in every batch.
 _END = 0
 
-_BATCH = "batch long, doc_ids array<long>, lengths binary, tokens binary"
+_BATCH = "batch long, doc_ids array<long>, lengths binary, counted binary, tokens binary"
 
 
 def summed_counts(parts: Iterable[dict[str, np.ndarray]]) -> pa.Table:
@@ -54,34 +54,40 @@ class SplitCorpus(NamedTuple):
 
     @property
     def batches(self) -> DataFrame:
-        return self.table.filter(F.col("route").isNull()).select("batch", "doc_ids", "lengths", "tokens")
+        return self.table.filter(F.col("route").isNull()).select("batch", "doc_ids", "lengths", "counted", "tokens")
 
     @property
     def words(self) -> DataFrame:
         return self.table.filter(F.col("route").isNotNull()).select("batch", "route", "size", "word", "code", "count")
 
 
-def split_corpus(docs: DataFrame, n_shards: int, keep: Keep) -> SplitCorpus:
-    """Read the texts once. The outcome is stored, since it numbers batches by where they happened to be read."""
+def split_corpus(docs: DataFrame, counted: Column, n_shards: int, keep: Keep) -> SplitCorpus:
+    """Read the texts once, counting the words of the ``counted`` ones.
+
+    The outcome is stored, since it numbers batches by where they happened to be read.
+    """
 
     def split_texts(batches: Batches) -> Iterator[dict]:
         first_number = TaskContext.get().partitionId() * _BATCHES_PER_PARTITION
         for number, batch in enumerate(in_slices(batches, "text", _BATCH_BYTES), first_number):
             words = coded_words(pc.ascii_lower(batch["text"]))
             tokens = np.insert(words.codes + 1, words.offsets[1:], _END)
+            lengths, is_counted = np.diff(words.offsets) + 1, batch["counted"].to_numpy(zero_copy_only=False)
             yield {
                 "batch": [number],
                 "doc_ids": list_array(batch["doc_id"], np.array([0, batch.num_rows])),
-                "lengths": pack(np.diff(words.offsets) + 1),
+                "lengths": pack(lengths),
+                "counted": pack(is_counted.astype(np.int64)),
                 "tokens": pack(tokens),
             }
             hashes = np.append(_END, (hash_strings(words.distinct) >> 1).view(np.int64))
-            columns = {"count": np.bincount(tokens), "word": hashes, "code": np.arange(len(hashes))}
-            sent = deal(hashes % n_shards, columns)
+            counts = np.bincount(tokens[np.repeat(is_counted, lengths)], minlength=len(hashes))
+            sent = deal(hashes % n_shards, {"count": counts, "word": hashes, "code": np.arange(len(hashes))})
             yield {"batch": np.full(len(sent["route"]), number), **sent}
 
     schema = f"{_BATCH}, route long, size long, count binary, word binary, code binary"
-    return SplitCorpus(keep(map_batches(docs.select(document_id(), whole_text()), split_texts, schema)))
+    texts = docs.select(document_id(), whole_text(), counted.eqNullSafe(True).alias("counted"))
+    return SplitCorpus(keep(map_batches(texts, split_texts, schema)))
 
 
 def count_words(corpus: SplitCorpus, keep: Keep) -> DataFrame:
@@ -93,7 +99,8 @@ def count_words(corpus: SplitCorpus, keep: Keep) -> DataFrame:
             | {"route": np.repeat(batch["route"].to_numpy(), batch["size"].to_numpy())}
             for batch in in_slices(batches, "word")
         )
-        words = summed_counts(parts).sort_by([("count", "ascending"), ("word", "ascending")])
+        words = summed_counts(parts)
+        words = words.filter(pc.greater(words["count"], 0)).sort_by([("count", "ascending"), ("word", "ascending")])
         classes = run_offsets(words["count"].to_numpy())
         firsts = words.take(classes[:-1]).select(["route", "count"]).to_pydict()
         yield {**firsts, "size": np.diff(classes), "words": list_array(words["word"].to_numpy(), classes)}
@@ -101,7 +108,9 @@ def count_words(corpus: SplitCorpus, keep: Keep) -> DataFrame:
     sent = corpus.words.select("route", "size", "word", "count")
     classes = keep(map_groups(sent, "route", count_shard, "route long, count long, size long, words array<long>"))
     before = F.sum("size").over(Window.partitionBy("count").orderBy("route")) - F.col("size")
-    return classes.join(classes.select("route", "count", before.alias("before")), ["route", "count"])
+    # The low counts occur in every shard. Ranges of counts fill the tasks more evenly than hashes would.
+    sizes = classes.select("route", "count", "size").repartitionByRange("count")
+    return classes.join(sizes.select("route", "count", before.alias("before")), ["route", "count"])
 
 
 class CountClasses(NamedTuple):
@@ -170,7 +179,7 @@ class Vocabulary:
             ids = np.empty(tokens.max() + 1, np.int64)
             for answer in answers:
                 ids[unpack(answer["code"])] = unpack(answer["id"])
-            unchanged = {name: batch[name].combine_chunks() for name in ("batch", "doc_ids", "lengths")}
+            unchanged = {name: batch[name].combine_chunks() for name in ("batch", "doc_ids", "lengths", "counted")}
             yield {**unchanged, "tokens": pack(ids[tokens])}
 
         requests = corpus.words.drop("count")

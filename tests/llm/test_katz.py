@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from logloom.llm import blocks, katz, queries
 from tests.llm.support import documents, lowered_words, odd_documents, odd_rows, sample_table
@@ -134,6 +135,13 @@ def test_empty_tables(spark, tmp_path):
     assert tuple(model.score(documents(spark, ["two words"])).first()) == (0, 3, 0, 0.0, 0.0)
 
 
+@pytest.mark.parametrize("learned", [0, 1])
+def test_batches_and_shards_without_anything_to_learn_from(spark, tmp_path, learned):
+    rows = list(enumerate(["a b a", *zipf_texts(3, 20)]))
+    _, scores = katz.train_and_score(documents(spark, rows), F.col("doc_id") < learned, str(tmp_path))
+    assert_scores(scores, rows, PlainKatz(["a b a"][:learned], 2))
+
+
 def test_the_sample_corpus(spark, site_data):
     texts = {doc_id: row["text"] for doc_id, row in sample_table(site_data).items()}
     held_out = {doc_id for doc_id in texts if zlib.crc32(str(doc_id).encode()) % 7 == 2}
