@@ -23,7 +23,7 @@ EDGES_PER_SHARD = 20_000
 _STEPS_PER_BLEND = 12
 
 # So many steps run as one query, in which each reuses the shuffle of the one before.
-_STEPS_PER_TABLE = 4
+_STEPS_PER_TABLE = 3
 
 
 def _numbered_nodes(edges: DataFrame, edges_per_shard: int) -> DataFrame:

@@ -49,7 +49,8 @@ def read_table(
         return reader.load(path)
     if fmt not in _SELF_DESCRIBING_FORMATS:
         reader = reader.schema(schema)
-    return reader.load(path).select(*schema.names)
+    table = reader.load(path)
+    return table if table.columns == schema.names else table.select(*schema.names)
 
 
 def read_if_written(spark: SparkSession, path: str, schema: StructType, fmt: str = DEFAULT_FORMAT) -> DataFrame:
