@@ -46,14 +46,14 @@ def forward_backward(emissions: np.ndarray, transitions: np.ndarray, offsets: np
     steps = offsets_of(widths)
     order = offsets[np.argsort(-lengths, kind="stable")][ranges(0, widths)] + owners_of(steps)
     emissions = emissions.take(order, axis=0)
-    moves = np.stack([steps[:-2], steps[1:-1], widths[1:]], axis=1).tolist()
+    moves = [memoryview(column) for column in (steps[:-2], steps[1:-1], widths[1:])]
 
     forward, backward = emissions.copy(), np.ones_like(emissions)
     add_up = np.ones((len(transitions), 1), emissions.dtype)
-    for before, now, width in moves:
+    for before, now, width in zip(*moves):
         message = forward[before : before + width] @ transitions
         forward[now : now + width] *= message / (message @ add_up)
-    for before, now, width in reversed(moves):
+    for before, now, width in zip(*map(reversed, moves)):
         message = (emissions[now : now + width] * backward[now : now + width]) @ transitions.T
         backward[before : before + width] = message / (message @ add_up)
 
