@@ -7,6 +7,7 @@ simply be made again. The table stays plain files for any reader, and has one wr
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -19,6 +20,9 @@ from logloom.workspace import materializing, scratch_tables
 
 _READY = "_ready-"
 
+# A change without an id gets one with this prefix, which is remembered only until the next change.
+_UNNAMED = "unnamed-"
+
 _LISTING = "path string, modificationTime timestamp, length long, content binary"
 
 # Staged rows with this column go to one file per partition and value.
@@ -166,13 +170,18 @@ class PartitionedTable:
         """Copy fully staged partitions into the table, if that has not been completed yet."""
         for marker in files.names_in(self.spark, self._staged, f"{_READY}*"):
             change_id = marker.removeprefix(_READY)
-            if not files.exists(self.spark, f"{self._staged}/_published"):
+            if not files.exists(self.spark, f"{self._published}/_{change_id}"):
                 self._publish_staged()
-                if change_id:
+                if not change_id.startswith(_UNNAMED):
                     self.mark_applied(change_id)
-                files.mark(self.spark, f"{self._staged}/_published")
-                # The staged copy can be as large as the table, and has served its purpose.
-                storage.write_table(storage.no_rows(self.spark, self.schema), f"{self._staged}/rows", fmt=self.fmt)
+                self._write_nothing(self._published)
+                files.mark(self.spark, f"{self._published}/_{change_id}")
+            # The staged copy can be as large as the table, and has served its purpose.
+            self._write_nothing(self._staged)
+
+    @property
+    def _published(self) -> str:
+        return f"{self.path}/_changes/published"
 
     @property
     def _staged(self) -> str:
@@ -183,23 +192,24 @@ class PartitionedTable:
         return f"{self.path}/_changes/applied"
 
     def _replace(self, partitions: DataFrame, rows: DataFrame, change_id: str = "") -> None:
-        # Writing no rows clears the markers of the change before.
-        storage.write_table(storage.no_rows(self.spark, self.schema), self._staged, fmt=self.fmt)
         # A row without content stands for each listed partition, so that an emptied one is staged too.
         listed = partitions.withColumn("is_row", F.lit(False))
         staged = rows.withColumn("is_row", F.lit(True)).unionByName(listed, allowMissingColumns=True)
         with materializing(staged.sparkSession):
-            storage.write_table(staged, f"{self._staged}/rows", fmt=self.fmt)
-        files.mark(self.spark, f"{self._staged}/{_READY}{change_id}")
+            storage.write_table(staged, self._staged, fmt=self.fmt)
+        files.mark(self.spark, f"{self._staged}/{_READY}{change_id or _UNNAMED + uuid.uuid4().hex}")
         self.finish_interrupted_change()
 
     def _publish_staged(self) -> None:
-        staged = storage.read_table(self.spark, f"{self._staged}/rows", fmt=self.fmt)
+        staged = storage.read_table(self.spark, self._staged, fmt=self.fmt)
         file_by = _FILE_NUMBER if _FILE_NUMBER in staged.columns else None
         rows = staged.filter("is_row").drop("is_row")
         storage.replace_partitions(rows, self.path, self.partition_by, self.fmt, file_by)
         partitions = staged.groupBy(*self.partition_by).agg(F.max("is_row").alias("has_rows"))
         self.empty([row.asDict() for row in partitions.filter(~F.col("has_rows")).drop("has_rows").collect()])
 
+    def _write_nothing(self, folder: str) -> None:
+        storage.write_table(storage.no_rows(self.spark, self.schema), folder, fmt=self.fmt)
+
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.select(*[F.col(field.name).cast(field.dataType) for field in self.schema.fields])

@@ -176,10 +176,10 @@ class TestCompaction:
         assert rows_of(table.read()) == rows
         assert compact < stored == data_files(tmp_path)
 
-    @pytest.mark.parametrize("marker", ["_ready", "_published"])
+    @pytest.mark.parametrize("marker", ["_ready", "/published/"])
     def test_a_stop_loses_and_doubles_no_row(self, table, monkeypatch, marker):
         rows = rows_of(table.read())
-        stop_at(monkeypatch, files, "mark", lambda _, path: marker in path)
+        stop_at(monkeypatch, files, "mark", lambda _, path: marker in path.removeprefix(table.path))
         with pytest.raises(Stopped):
             table.compact()
         table.compact()
