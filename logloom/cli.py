@@ -117,7 +117,7 @@ def _gold(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """carry the deliveries through the stored bronze, silver and gold layers, day by day"""
-    stored_layers.refresh_layers(load(spark, args.data, "log_deliveries"), args.output, args.format)
+    stored_layers.refresh_layers(load(spark, args.data, "log_deliveries"), args.output, args.format, args.since)
     return medallion.open_layers(spark, args.output).summary()
 
 
@@ -187,7 +187,7 @@ def _parser() -> argparse.ArgumentParser:
         sub.set_defaults(run=run)
         return sub
 
-    data, data_or_samples, output, answer, fmt = (argparse.ArgumentParser(add_help=False) for _ in range(5))
+    data, data_or_samples, output, answer, fmt, since = (argparse.ArgumentParser(add_help=False) for _ in range(6))
     data.add_argument("--data", required=True, help=_DATA_HELP)
     source = data_or_samples.add_mutually_exclusive_group(required=True)
     source.add_argument("--data", help=_DATA_HELP)
@@ -195,11 +195,13 @@ def _parser() -> argparse.ArgumentParser:
     output.add_argument("--output", required=True, help="folder for the stored tables")
     answer.add_argument("--output", help="folder to store the answer in, replacing its content")
     fmt.add_argument("--format", default=storage.DEFAULT_FORMAT, help="parquet, orc or delta")
+    since.add_argument("--since", type=date.fromisoformat, help="the earliest stored date that a delivery can correct")
 
     command("query", _query, data, answer, fmt).add_argument("name", choices=all_queries(), metavar="NAME")
     command("batch", _batch, data_or_samples, output, fmt)
     command("medallion", _medallion, data_or_samples, output, fmt)
-    command("refresh", _refresh, data, output, fmt)
+    command("refresh", _refresh, data, output, fmt, since)
+    command("merge", _merge, data, output, since)
     command("gold", _gold, output)
     command("compact", _compact, output).add_argument("--target-mb", type=int, default=128, help="size of a file")
     command("backfill", _backfill, data, output)
@@ -209,9 +211,6 @@ def _parser() -> argparse.ArgumentParser:
     sql.add_argument("--data", help=_DATA_HELP)
     sql.add_argument("--layers", help="output of the medallion command; its tables are named <layer>_<table>")
 
-    merge = command("merge", _merge, data, output)
-    merge.add_argument("--since", type=date.fromisoformat, help="the earliest stored date that a delivery can correct")
-
     retain = command("retain", _retain, output)
     retain.add_argument("--today", type=date.fromisoformat, required=True, help="the day from which ages count")
     retain.add_argument("--mask-after", type=int, default=Retention.mask_after_days, metavar="DAYS")

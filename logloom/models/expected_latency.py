@@ -1,16 +1,15 @@
 """Learning how long a request should take, so that it is judged against similar requests.
 
-Each trait of a request multiplies its expected duration. The model is a table with one row per
-``trait`` and ``value`` that was ever seen, and that value's ``effect`` on the logarithm. It is fitted by
+Each trait of a request multiplies its expected duration. The model is a table per trait, with
+every ``value`` that was ever seen and that value's ``effect`` on the logarithm. It is fitted by
 grouped aggregates and applied by joins, so it can be of any size.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logloom.functions.classify import FAST_MS
@@ -24,6 +23,9 @@ _PRIOR_REQUESTS = 5
 # The trait with a single value, whose effect is the level of the whole site.
 _SITE = "site"
 
+# Each trait has a table of its own, so that Spark knows which ones are small enough to broadcast.
+LatencyModel = Mapping[str, DataFrame]
+
 
 def _traits() -> dict[str, Column]:
     route = route_template(F.col("endpoint"))
@@ -78,8 +80,8 @@ def _place_effects(routes: DataFrame, keep: Keep) -> dict[str, DataFrame]:
     return {"section": sections, "route": keep(_shrunk(within, "route"))}
 
 
-def learn_latency(silver: DataFrame, model_path: str, passes: int = 2) -> DataFrame:
-    """Fit the model, store it at ``model_path`` and return it as read back.
+def learn_latency(silver: DataFrame, model_path: str, passes: int = 2) -> LatencyModel:
+    """Fit the model, store it below ``model_path`` and return it as read back.
 
     It is a ridge regression of the logarithm by backfitting: in each of the ``passes``, every trait in turn
     takes what the others leave unexplained. A rare or unseen route falls back on its section of the
@@ -102,14 +104,18 @@ def learn_latency(silver: DataFrame, model_path: str, passes: int = 2) -> DataFr
                 effects[trait] = keep(_shrunk(_unexplained(cells, effects, trait), trait))
 
         effects[_SITE] = silver.sparkSession.range(1).select(F.lit("").alias("value"), F.lit(level).alias("effect"))
-        tables = (table.select(F.lit(trait).alias("trait"), "*") for trait, table in effects.items())
-        return storage.store(reduce(DataFrame.union, tables), model_path)
+        return storage.store_all(effects, model_path)
+
+
+def load_latency_model(spark: SparkSession, model_path: str) -> LatencyModel:
+    """Open a model that :func:`learn_latency` stored."""
+    return {trait: storage.read_table(spark, f"{model_path}/{trait}") for trait in (_SITE, *_traits())}
 
 
-def with_expected_ms(model: DataFrame, silver: DataFrame) -> DataFrame:
+def with_expected_ms(model: LatencyModel, silver: DataFrame) -> DataFrame:
     """Add ``expected_ms``, the typical duration of a request like each row."""
     traits = _traits()
-    level = model.filter(F.col("trait") == _SITE).first().effect
+    level = model[_SITE].first().effect
     described = silver.withColumns({"traits": F.struct(*traits.values()), "explained": F.lit(level)})
-    scored = _with_effects(described, {trait: model.filter(F.col("trait") == trait) for trait in traits})
+    scored = _with_effects(described, {trait: model[trait] for trait in traits})
     return scored.select(*silver.columns, F.exp("explained").alias("expected_ms"))

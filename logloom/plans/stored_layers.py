@@ -47,12 +47,15 @@ def _daily_tallies(silver: PartitionedTable, root: str) -> DataFrame:
     return tallies.read()
 
 
-def refresh_layers(deliveries: DataFrame, root: str, fmt: str = storage.DEFAULT_FORMAT) -> list[date]:
+def refresh_layers(
+    deliveries: DataFrame, root: str, fmt: str = storage.DEFAULT_FORMAT, since: date | None = None
+) -> list[date]:
     """Carry deliveries through the stored layers, day by day, and return the days that brought anything new.
 
     Bronze gains every delivery, silver each request's latest valid one, and gold follows. Each step
     does only what is still missing, so a load that is offered twice, has grown or was stopped in any
     layer counts once. A format other than Parquet or ORC, or than the layers have, is refused first.
+    ``since`` spares the search of older silver dates, as in ``merge_deliveries``.
     """
     spark = schemas.require_schema(deliveries, schemas.LOG_DELIVERIES).sparkSession
     storage.require_file_format(spark, medallion.gold_path(root), fmt)
@@ -63,7 +66,7 @@ def refresh_layers(deliveries: DataFrame, root: str, fmt: str = storage.DEFAULT_
     loads = pending_loads(deliveries, bronze.applied_changes())
     for load in loads:
         append_load(bronze, deliveries, load)
-        silver_merge.merge_deliveries(silver, deliveries.filter(load.includes()))
+        silver_merge.merge_deliveries(silver, deliveries.filter(load.includes()), since)
         medallion.store_gold(_daily_tallies(silver, root), root, fmt)
         bronze.mark_applied(load.load_id)
         logger.info("applied the deliveries of %s", load.day)

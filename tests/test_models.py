@@ -16,7 +16,7 @@ from pytest import approx
 
 from logloom.models import address_scores, clusters, forecast, route_discovery
 from logloom.models.behaviour import FEATURES, behaviour
-from logloom.models.expected_latency import learn_latency, with_expected_ms
+from logloom.models.expected_latency import learn_latency, load_latency_model, with_expected_ms
 from logloom.operators.cleaning import to_silver
 from logloom.queries import estimates
 from logloom.queries.inputs import SILVER_SQL, silver
@@ -155,7 +155,7 @@ def test_stored_latency_model_scores_requests_unlike_any_it_saw(spark, tmp_path)
     learn_latency(silver_of(spark, seen), f"{tmp_path}/model")
     strange = request(endpoint="", status_code=None, country=None, user_agent=None, bytes_sent=None)
     new = silver_of(spark, [request(endpoint="/a/2"), request(endpoint="/b/2"), strange])
-    scored = with_expected_ms(spark.read.parquet(f"{tmp_path}/model"), new).select("endpoint", "expected_ms")
+    scored = with_expected_ms(load_latency_model(spark, f"{tmp_path}/model"), new).select("endpoint", "expected_ms")
     assert dict(scored.collect()) == approx({"/a/2": 10, "/b/2": 1000, "": 100}, rel=0.1)
 
 
@@ -163,7 +163,7 @@ def test_every_route_is_learned_however_many_there_are(spark, tmp_path):
     seen = [request(endpoint=f"/page/r{n}", country=country) for n in range(1500) for country in ("NL", "SE", "JP")]
     seen += [request(endpoint="/page/export", response_time_ms=20_000)] * 300
     model = learn_latency(silver_of(spark, seen), f"{tmp_path}/model")
-    assert model.filter("trait = 'route'").count() == 1501
+    assert model["route"].count() == 1501
 
     new = silver_of(spark, [request(endpoint=f"/page/{name}") for name in ("export", "r7", "unseen")])
     scored = dict(with_expected_ms(model, new).select("endpoint", "expected_ms").collect())
