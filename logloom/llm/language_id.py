@@ -12,13 +12,14 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logloom.llm import crf
 from logloom.llm.arrays import hash_strings, list_array, owners_of, ranges, run_offsets, struct_array
 from logloom.llm.corpus import labelled_sample, whole_text, with_fields
 from logloom.llm.tasks import per_row
+from logloom.llm.weights import load_arrays, save_arrays
 from logloom.llm.words import Features, bucket_of, character_ngrams, coded_words
 
 UNDETERMINED = "und"
@@ -71,6 +72,20 @@ class LanguageModel:
     feature_weights: np.ndarray
     transition_weights: np.ndarray
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> LanguageModel:
+        """Read a model that was saved."""
+        arrays = load_arrays(spark, path)
+        languages = arrays["languages"].tolist()
+        lexicons = [pa.array(arrays[f"lexicon {name}"].tolist(), pa.string()) for name in languages]
+        return cls(languages, lexicons, arrays["features"], arrays["transitions"])
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model, so that later loads can be labelled without training again."""
+        lexicons = {f"lexicon {name}": words.to_pylist() for name, words in zip(self.languages, self.lexicons)}
+        texts = {name: np.array(values, str) for name, values in {"languages": self.languages, **lexicons}.items()}
+        save_arrays(spark, path, {"features": self.feature_weights, "transitions": self.transition_weights, **texts})
+
     def label(self, texts: pa.Array) -> pa.Array:
         """The fields that :func:`identify` describes, for each text."""
         if not self.languages:

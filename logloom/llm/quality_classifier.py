@@ -13,12 +13,13 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logloom.llm.arrays import hash_strings, mix, owners_of, struct_array
 from logloom.llm.corpus import labelled_sample, whole_text, with_fields
 from logloom.llm.tasks import per_row, slice_borders
+from logloom.llm.weights import load_arrays, save_arrays
 from logloom.llm.words import Features, bucket_of, character_ngrams, coded_words
 
 _BUCKET_BITS = 19
@@ -93,6 +94,15 @@ class SubwordClassifier:
     outputs: np.ndarray
     biases: np.ndarray
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> SubwordClassifier:
+        """Read a model that was saved."""
+        return cls(**load_arrays(spark, path))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model, so that later loads can be scored without training again."""
+        save_arrays(spark, path, vars(self))
+
     def step(self, buckets: np.ndarray, shares: np.ndarray, scales: np.ndarray, label: int, rate: float) -> None:
         """Move all weights down the gradient of one document's cross-entropy, each vector by its own scale."""
         vectors = self.embeddings.take(buckets, axis=0)

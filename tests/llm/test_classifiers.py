@@ -51,6 +51,12 @@ def test_a_code_switched_text_is_cut_where_it_switches(spark, languages):
     assert (row.lang_pred, row.score) == ("bb", pytest.approx(30 / 59, abs=0.02))
 
 
+def test_a_stored_language_model_labels_alike(spark, languages, tmp_path):
+    languages.save(spark, str(tmp_path))
+    texts = pa.array([f"{prose(0, 3, 'aa')} {prose(0, 3, 'cc')}"])
+    assert language_id.LanguageModel.load(spark, str(tmp_path)).label(texts) == languages.label(texts)
+
+
 def test_staying_in_a_language_is_learned_to_be_likelier_than_switching(languages):
     assert (languages.transition_weights.argmax(axis=1) == range(3)).all()
 
@@ -92,10 +98,12 @@ def test_a_sample_keeps_its_bound_and_ignores_partitioning(spark):
     assert sample == labelled_sample(documents(spark, rows[::-1]).repartition(7), "lang", max_bytes=20_000)
 
 
-def test_the_classifier_tells_unseen_junk_from_unseen_prose(spark):
+def test_a_stored_classifier_tells_unseen_junk_from_unseen_prose(spark, tmp_path):
     docs = documents(spark, [prose(n, 60) if n % 4 else junk(n) for n in range(240)])
     labels = docs.filter("doc_id < 160").select("doc_id", (F.col("doc_id") % 4 > 0).alias("quality"))
-    scored = quality_classifier.classify(docs.filter("doc_id >= 160"), quality_classifier.train(docs, labels))
+    quality_classifier.train(docs, labels).save(spark, str(tmp_path))
+    model = quality_classifier.SubwordClassifier.load(spark, str(tmp_path))
+    scored = quality_classifier.classify(docs.filter("doc_id >= 160"), model)
     assert all(row.predicted == (row.doc_id % 4 > 0) for row in scored.collect())
 
 
