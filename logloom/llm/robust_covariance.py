@@ -103,13 +103,24 @@ class CohortEstimator:
     def _sums(self) -> list[Column]:
         return [F.expr(f"sum({term}) AS {name}") for name, term in self._moments.items()]
 
+    def _quartiles(self) -> DataFrame:
+        """Each cohort's three quartiles per axis as ``q``, from histograms on a grid finer than the least spread."""
+        step = F.lit([floor**0.5 / 4 for floor in self._floors])[F.col("axis")]
+        return (
+            self._points.select("cohort", F.posexplode("point").alias("axis", "value"))
+            .groupBy("cohort", "axis", (F.rint(F.col("value") / step) * step).alias("value"))
+            .count()
+            .groupBy("cohort", "axis")
+            .agg(F.percentile("value", [0.25, 0.5, 0.75], F.col("count")).alias("quartiles"))
+            .groupBy("cohort")
+            .agg(F.sort_array(F.collect_list(F.struct("axis", "quartiles")))["quartiles"].alias("q"))
+        )
+
     def _starts(self) -> DataFrame:
         """The plain mean and covariance, and the medians with variances from the quartiles."""
-        quartiles = [F.expr(f"approx_percentile(point[{i}], array(0.25, 0.5, 0.75), 1000) AS q{i}") for i in self._axes]
         # The quartiles of a normal distribution lie 1.349 standard deviations apart.
-        spreads = (f"pow((q{i}[2] - q{i}[0]) / 1.349, 2)" if i == j else "0D" for i in self._axes for j in self._axes)
-        medians = self._points.groupBy("cohort").agg(*quartiles)
-        medians = self._estimates(medians, ["cohort"], [f"q{i}[1]" for i in self._axes], list(spreads))
+        spreads = [f"pow((q[{i}][2] - q[{i}][0]) / 1.349, 2) * {int(i == j)}" for i in self._axes for j in self._axes]
+        medians = self._estimates(self._quartiles(), ["cohort"], [f"q[{i}][1]" for i in self._axes], spreads)
         means = self._from_moments(self._points.groupBy("cohort").agg(*self._sums()), share=1.0)
         return medians.withColumn("start", F.lit(0)).unionByName(means.withColumn("start", F.lit(1)))
 

@@ -76,6 +76,12 @@ def test_each_source_is_judged_by_its_own_majority(spark, monkeypatch, broadcast
     assert rows_of(judged, "doc_id", "kept") == Counter((n, n % 5 != 0) for n in range(402))
 
 
+def test_distances_do_not_depend_on_partitioning(spark):
+    docs = documents(spark, [prose(n, 20 + n % 150) for n in range(300)])
+    one, other = (dict(quality_rules.judge(docs.repartition(n)).select("doc_id", "distance").collect()) for n in (1, 7))
+    assert one == pytest.approx(other)
+
+
 def test_odd_rows(spark):
     judged = quality_rules.judge(odd_documents(spark))
     assert rows_of(judged, *BASE) == Counter(plain_base(*row) for row in odd_rows())
