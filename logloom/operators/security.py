@@ -188,7 +188,7 @@ def client_error_streaks(silver: DataFrame, at_least: int = 10) -> DataFrame:
 
 
 def polling_clients(
-    silver: DataFrame, min_pauses: int = 20, tolerance_pct: int = 10, regular_pct: float = 50
+    silver: DataFrame, min_pauses: int = 20, tolerance_pct: int = 10, regular_pct: float = 50, tick_pct: float = 90
 ) -> DataFrame:
     """Visitors that call by the clock, which gives a script away whatever its user agent says.
 
@@ -196,6 +196,9 @@ def polling_clients(
     least ``regular_pct`` of them lie within ``tolerance_pct`` of their median, the ``interval_seconds``.
     A browser fetches the parts of a page in a quick run, so the calls to each asset are a series of
     their own. Of several regular series, the longest is shown.
+
+    Where times are logged in whole seconds, any fast caller seems to pause for exactly one second
+    about half of the time. That interval therefore needs ``tick_pct`` of the pauses.
     """
     at, pause, count, interval = F.col("at"), F.col("pause"), F.col("count"), F.col("interval")
     series, asset = [*VISITOR, "asset"], F.when(classify.is_asset(), F.col("endpoint")).alias("asset")
@@ -214,6 +217,7 @@ def polling_clients(
         .groupBy(*series, interval)
         .agg(F.sum(count).alias("pause_count"), F.sum(F.when(on_time, count).otherwise(0)).alias("regular"))
         .filter((pauses >= min_pauses) & rate_at_least(regular, pauses, regular_pct))
+        .filter((interval != MICROS) | rate_at_least(regular, pauses, tick_pct))
         .groupBy(*VISITOR)
         .agg(F.max(F.struct(pauses, regular, interval)).alias("longest"))
         .select(*VISITOR, "longest.*")

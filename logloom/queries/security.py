@@ -113,7 +113,7 @@ pauses AS (
 SELECT ip_address, user_agent, usual / 1e6 AS interval_seconds, count(*) AS pause_count,
        100 * count(*) FILTER (10 * abs(pause - usual) <= usual) / count(*) AS regular_pct
 FROM (SELECT *, median(pause) OVER (PARTITION BY ip_address, user_agent, asset) AS usual FROM pauses)
-GROUP BY ip_address, user_agent, asset, usual HAVING pause_count >= 20 AND regular_pct >= 50
+GROUP BY ip_address, user_agent, asset, usual HAVING pause_count >= 20 AND regular_pct >= if(usual = 1e6, 90, 50)
 QUALIFY row_number() OVER (
     PARTITION BY ip_address, user_agent ORDER BY pause_count DESC, regular_pct DESC, usual DESC) = 1"""
 

@@ -132,7 +132,7 @@ def test_a_script_that_polls_across_midnight_is_told_from_a_person(spark):
 
 
 def test_pollers_are_found_at_any_interval_and_a_browser_loading_assets_is_not(spark):
-    pollers = {0.25: "/api/stock", 2: "/api/stock", 900: "/", 3600: "/favicon.ico", 86_400 * 7: "/"}
+    pollers = {0.25: "/api/stock", 1: "/", 2: "/api/stock", 900: "/", 3600: "/favicon.ico", 86_400 * 7: "/"}
     rows = [
         request(ip_address=f"{interval}", endpoint=endpoint, timestamp=at(interval * n))
         for interval, endpoint in pollers.items()
@@ -144,6 +144,7 @@ def test_pollers_are_found_at_any_interval_and_a_browser_loading_assets_is_not(s
         for view in range(30)
         for n, part in enumerate(page)
     ]
+    rows += [request(ip_address="hasty", timestamp=at(n)) for n in range(60) if n % 4]
     found = rows_of(security.polling_clients(silver_of(spark, rows)), "ip_address", "interval_seconds", "pause_count")
     assert found == {(f"{interval}", interval, 24): 1 for interval in pollers}
 
