@@ -43,9 +43,22 @@ def slice_borders(strings: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterable[t
     return pairwise(run_offsets(offsets[:-1] * n_slices // (offsets[-1] + 1)).tolist())
 
 
+def _gathered(batches: Batches, min_bytes: int) -> Batches:
+    """Join batches until they have ``min_bytes``. Spark cuts them by rows, which makes those of short rows tiny."""
+    held, held_bytes = [], 0
+    for batch in batches:
+        held.append(batch)
+        held_bytes += batch.nbytes
+        if held_bytes >= min_bytes:
+            yield pa.concat_batches(held) if len(held) > 1 else batch
+            held, held_bytes = [], 0
+    if held:
+        yield pa.concat_batches(held)
+
+
 def in_slices(batches: Batches, column: str, max_bytes: int = SLICE_BYTES) -> Batches:
     """The same rows, in batches with about ``max_bytes`` in the named column at most."""
-    for batch in batches:
+    for batch in _gathered(batches, 2 * max_bytes):
         for start, end in slice_borders(batch[column], max_bytes):
             yield batch[start:end]
 
