@@ -17,8 +17,7 @@ from pyspark.sql import functions as F
 
 from logloom.llm.corpus import document_id, join_salted, row_key, whole_text, without_rows
 from logloom.llm.cuckoo import CuckooFilter
-from logloom.llm.tasks import Batches, in_slices, map_batches, map_groups_against
-from logloom.session import shuffle_partitions
+from logloom.llm.tasks import Batches, even_key_count, in_slices, map_batches, map_groups_against
 from logloom.sources import storage
 from logloom.workspace import checkpoint, scratch_tables
 
@@ -218,7 +217,7 @@ def find_copies(docs: DataFrame) -> DataFrame:
     with scratch_tables(docs.sparkSession) as keep:
         digests = keep(docs.select(row_key(), _digest(), F.octet_length(whole_text()).alias("size")))
         total_bytes = digests.agg(F.sum(F.col("size") + _ROW_BYTES)).first()[0] or 0
-        index = DigestIndex.build(docs, max(shuffle_partitions(docs.sparkSession), total_bytes // BUCKET_BYTES + 1))
+        index = DigestIndex.build(docs, even_key_count(docs.sparkSession, total_bytes // BUCKET_BYTES + 1))
         groups = keep(index.content.filter(F.col("group_size") > 1).select("digest", "keep_id", "group_size"))
 
         keep_id = F.coalesce("keep_id", "row_key.doc_id")

@@ -10,7 +10,7 @@ from pathlib import Path
 
 import pyarrow as pa
 from pyspark import SparkContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -95,10 +95,15 @@ def map_batches(rows: DataFrame, function: Callable[[Batches], Iterable[dict]],
     return rows.mapInArrow(evaluate, schema)
 
 
+def even_key_count(spark: SparkSession, at_least: int) -> int:
+    """The smallest such number of keys of which :func:`map_groups` gives every task equally many."""
+    partitions = shuffle_partitions(spark)
+    return -(-at_least // partitions) * partitions
+
+
 def lane_key(rows: DataFrame, key: str, n_keys: int, lane: Column) -> Column:
     """A key of its own for each ``lane`` of the keys below ``n_keys``, which puts a key's lanes in different tasks."""
-    partitions = shuffle_partitions(rows.sparkSession)
-    return F.col(key) + lane * (-(-n_keys // partitions) * partitions + 1)
+    return F.col(key) + lane * (even_key_count(rows.sparkSession, n_keys) + 1)
 
 
 def map_groups(
