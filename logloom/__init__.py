@@ -2,7 +2,8 @@
 
 ``functions`` holds column expressions, ``operators`` turns DataFrames into DataFrames, ``models``
 learns from traffic, ``sources`` reads and writes tables, ``plans`` and ``streaming`` are the jobs
-that store results, and ``queries`` runs any of them on a folder of tables.
+that store results, and ``queries`` runs any of them on a folder of tables. The optional ``llm``
+prepares text corpora.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

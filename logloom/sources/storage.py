@@ -6,6 +6,7 @@ its connector is installed. Only the first two can be changed partition by parti
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
@@ -100,7 +101,9 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = (), fm
 
 def append(rows: DataFrame, path: str, partition_by: Sequence[str] = (), fmt: str = DEFAULT_FORMAT) -> None:
     """Add ``rows`` to a table as new files."""
-    _write(clustered(rows, partition_by), path, partition_by, fmt, "append")
+    # Spark's writes all count as attempt 0, so this one would also commit the files that a killed one left.
+    attempt = {"mapreduce.job.application.attempt.id": str(1 + secrets.randbits(30))}
+    _write(clustered(rows, partition_by), path, partition_by, fmt, "append", **attempt)
 
 
 def replace_partitions(

@@ -57,6 +57,12 @@ def test_a_failed_write_reaches_the_caller(spark, tmp_path):
         storage.store_all(tables, str(tmp_path))
 
 
+def test_an_append_ignores_what_a_killed_one_left_uncommitted(spark, tmp_path):
+    storage.write_table(spark.range(3), f"{tmp_path}/_temporary/0/task_20250108000000_0001_m_000000")
+    storage.append(spark.range(3), str(tmp_path))
+    assert spark.read.parquet(str(tmp_path)).count() == 3
+
+
 def test_endpoint_stats_are_published_from_text_typed_or_zoned_times(spark, tmp_path):
     logs = frame(spark, "web_logs", [request(), request(timestamp=None)])
     for kind in ("string", "timestamp_ntz", "timestamp"):
