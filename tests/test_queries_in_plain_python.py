@@ -14,6 +14,7 @@ from types import SimpleNamespace
 from urllib.parse import unquote
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from logloom import schemas
@@ -431,6 +432,18 @@ def plain_term(endpoint: str) -> str:
     return " ".join(filter(None, unicodedata.normalize("NFC", text.lower()).split(" ")))
 
 
+def site_search_terms(requests):
+    views = [row for row in requests if row.endpoint.startswith("/catalog/item/") and row.outcome == "SUCCESS"]
+
+    def is_followed(search) -> bool:
+        waits = (view.timestamp - search.timestamp for view in views if view.visitor == search.visitor)
+        return any(timedelta(0) < wait <= timedelta(seconds=300) for wait in waits)
+
+    for term, searches in groups(lambda row: plain_term(row.endpoint), requests):
+        if term:
+            yield term, len(searches), len(set(values(searches, "visitor"))), sum(map(is_followed, searches))
+
+
 def test_search_terms_in_any_encoding(spark):
     draw = random.Random(4)
     fragments = [
@@ -447,16 +460,13 @@ def test_search_terms_in_any_encoding(spark):
         )
         for _ in range(3000)
     ]
-    requests = list(map(enriched, rows + rows[:100]))
-    views = [row for row in requests if row.endpoint.startswith("/catalog/item/") and row.outcome == "SUCCESS"]
+    rows += rows[:100]
+    found = acquisition.site_search_terms(silver_of(spark, rows))
+    assert_same_rows(found.collect(), site_search_terms(list(map(enriched, rows))))
 
-    def is_followed(search) -> bool:
-        waits = (view.timestamp - search.timestamp for view in views if view.visitor == search.visitor)
-        return any(timedelta(0) < wait <= timedelta(seconds=300) for wait in waits)
 
-    wanted = [
-        (term, len(searches), len(set(values(searches, "visitor"))), sum(map(is_followed, searches)))
-        for term, searches in groups(lambda row: plain_term(row.endpoint), requests)
-        if term
-    ]
-    assert_same_rows(acquisition.site_search_terms(silver_of(spark, rows + rows[:100])).collect(), wanted)
+@pytest.mark.parametrize("plain", [cache_savings, site_search_terms])
+def test_query_without_sql_on_the_sample_site(spark, site_data, plain):
+    rows = pq.read_table(f"{site_data}/web_logs.parquet").to_pylist()
+    requests = [enriched(row) for row in rows if None not in (row["timestamp"], row["ip_address"], row["endpoint"])]
+    assert_same_rows(all_queries()[plain.__name__](spark, site_data).collect(), plain(requests))
