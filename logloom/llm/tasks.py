@@ -50,8 +50,9 @@ def _gathered(batches: Batches, min_bytes: int) -> Batches:
         held.append(batch)
         held_bytes += batch.nbytes
         if held_bytes >= min_bytes:
-            yield pa.concat_batches(held) if len(held) > 1 else batch
+            batch = pa.concat_batches(held) if len(held) > 1 else batch
             held, held_bytes = [], 0
+            yield batch
     if held:
         yield pa.concat_batches(held)
 
