@@ -34,7 +34,7 @@ _SMALLEST_SHARD = 1024
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(float)
 
 # Finds the linked places among a shard's sorted fingerprints, given the largest distance.
-_Search = Callable[[np.ndarray, int], tuple[np.ndarray, np.ndarray]]
+_Search = Callable[[np.ndarray, int], vantage_points.Pairs]
 
 
 def _majority_bits(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -108,18 +108,6 @@ def _links(distinct: DataFrame, max_distance: int, shard_points: int, search: _S
     return map_groups(_sharded(distinct, max_distance, shard_points), "shard", search_shard, "source long, target long")
 
 
-def _spanning_links(points: np.ndarray, max_distance: int) -> tuple[np.ndarray, np.ndarray]:
-    """At most one link per point, which together connect the same points as all close pairs do."""
-    one, other = vantage_points.close_pairs(points, max_distance)
-    roots = np.arange(len(points))
-    while (roots[one] != roots[other]).any():
-        np.minimum.at(roots, np.maximum(roots[one], roots[other]), np.minimum(roots[one], roots[other]))
-        while (roots != roots[roots]).any():
-            roots = roots[roots]
-    linked = np.flatnonzero(roots != np.arange(len(points)))
-    return roots[linked], linked
-
-
 def close_fingerprints(rows: DataFrame, max_distance: int = 2, shard_points: int = SHARD_POINTS) -> DataFrame:
     """Each pair (``source``, ``target``) of different ``fingerprint`` values within ``max_distance`` bits, once."""
     distinct = checkpoint(rows.select("fingerprint").dropna().distinct())
@@ -142,7 +130,7 @@ def find_near_copies(
         hashed = keep(docs.select(row_key(), fingerprint(shingle_words)))
         firsts = keep(hashed.groupBy("fingerprint").agg(F.min(precedence).alias("first"), F.count("*").alias("n")))
 
-        links = _links(firsts.select("fingerprint"), max_distance, shard_points, _spanning_links)
+        links = _links(firsts.select("fingerprint"), max_distance, shard_points, vantage_points.spanning_links)
         components = connected_components(links).withColumnRenamed("node", "fingerprint")
         # Most fingerprints belong to one document and have no link. They need no entry.
         shared = keep(

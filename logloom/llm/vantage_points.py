@@ -8,18 +8,35 @@ close pair stays together in a branch, and the two never have to be compared.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 
-from logloom.llm.arrays import offsets_of, owners_of
+from logloom.llm.arrays import offsets_of, ranges, run_offsets
 
-_DISTANCES = 65
-_LEAF_POINTS = 32
+_BITS = 1 << np.arange(64, dtype=np.uint64)
+_DISTANCES = len(_BITS) + 1
 
-# A split is made only if it leaves at most this share of the node's pairs to compare.
-_WORTHWHILE_SHARE = 0.95
+# A split is made only if it leaves at most this share of the node's pairs to compare. In a tight cluster
+# most points go down both branches, so within a shard, where all copies are held at once, the bar is higher.
+_SHARE_AMONG_SHARDS = 0.95
+_SHARE_WITHIN_SHARD = 0.85
+
+# Within a shard, a split is also charged so many pairs for each point that it has to pass on.
+_PAIRS_PER_POINT = 8
+
+# A leaf of more points than this is a cluster too tight for any vantage point, and is parted by its bits.
+_CROWDED_LEAF_POINTS = 512
+
+# Close pairs are handed on once there are so many.
+_PORTION_PAIRS = 1 << 18
+
+# Two arrays, with one end of each pair in either.
+Pairs = tuple[np.ndarray, np.ndarray]
+
+# Whether to split each node, given its size and the sum of the squared sizes of its branches.
+_SplitRule = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
 class Level(NamedTuple):
@@ -38,7 +55,7 @@ class Level(NamedTuple):
         return np.concatenate([points[inner], points[outer]]), branches
 
 
-def _grow(points: np.ndarray, radius: int, leaf_points: int) -> Iterator[tuple[Level, np.ndarray, np.ndarray]]:
+def _grow(points: np.ndarray, radius: int, pays_off: _SplitRule) -> Iterator[tuple[Level, np.ndarray, np.ndarray]]:
     """Build a tree level by level. Yields each level with its points and their nodes, in rising order."""
     random, nodes = np.random.default_rng(0), np.zeros(len(points), np.int64)
     while len(points):
@@ -48,15 +65,18 @@ def _grow(points: np.ndarray, radius: int, leaf_points: int) -> Iterator[tuple[L
         within = np.bincount(cells, minlength=len(sizes) * _DISTANCES).reshape(-1, _DISTANCES).cumsum(axis=1)
         inner = within[:, np.minimum(np.arange(_DISTANCES) + radius, _DISTANCES - 1)]
         work = inner**2 + (sizes[:, None] - within) ** 2
-        splits = (sizes > leaf_points) & (work.min(axis=1) <= _WORTHWHILE_SHARE * sizes**2)
-        level = Level(vantages, work.argmin(axis=1), splits)
+        level = Level(vantages, work.argmin(axis=1), pays_off(sizes, work.min(axis=1)))
         yield level, points, nodes
         points, nodes = level.descend(points, nodes, radius)
 
 
 def build_tree(points: np.ndarray, radius: int, leaf_points: int) -> list[Level]:
     """The levels of a tree whose leaves hold at most ``leaf_points`` of these points, where splits can part them."""
-    return [level for level, _, _ in _grow(points if len(points) else np.zeros(1, np.uint64), radius, leaf_points)]
+
+    def pays_off(sizes: np.ndarray, work: np.ndarray) -> np.ndarray:
+        return (sizes > leaf_points) & (work <= _SHARE_AMONG_SHARDS * sizes**2)
+
+    return [level for level, _, _ in _grow(points if len(points) else np.zeros(1, np.uint64), radius, pays_off)]
 
 
 def leaves_of(tree: list[Level], points: np.ndarray, radius: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -68,20 +88,83 @@ def leaves_of(tree: list[Level], points: np.ndarray, radius: int) -> Iterator[tu
         (points, nodes), earlier_leaves = level.descend(points, nodes, radius), numbers[-1]
 
 
-def close_pairs(points: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:
+def _pays_off_within_shard(sizes: np.ndarray, work: np.ndarray) -> np.ndarray:
+    return work + _PAIRS_PER_POINT * sizes <= _SHARE_WITHIN_SHARD * sizes**2
+
+
+def _bit_masks(points: np.ndarray, count: int) -> list[np.uint64]:
+    """Deal the 64 bits to ``count`` masks, so that the points vary about equally under each."""
+    ones = np.array([np.count_nonzero(points & bit) for bit in _BITS])
+    ranked = _BITS[np.argsort(np.abs(2 * ones - len(points)), kind="stable")]
+    return [ranked[first::count].sum() for first in range(count)]
+
+
+def _buckets(points: np.ndarray, radius: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Yield the members and sizes of some buckets at a time. Every close pair shares a bucket.
+
+    A bucket is a leaf of the tree. Of a crowded leaf, it is the points that agree under one of
+    ``radius + 1`` disjoint masks, since a close pair cannot differ under all of them.
+    """
+    for level, members, nodes in _grow(points, radius, _pays_off_within_shard):
+        sizes = np.bincount(nodes) * ~level.splits
+        is_crowded = sizes > _CROWDED_LEAF_POINTS
+        yield members[~(level.splits | is_crowded)[nodes]], sizes[~is_crowded]
+        if is_crowded.any():
+            members, leaves = members[is_crowded[nodes]], nodes[is_crowded[nodes]]
+            for mask in _bit_masks(members, radius + 1):
+                order = np.lexsort([members & mask, leaves])
+                yield members[order], np.diff(run_offsets(leaves[order], members[order] & mask))
+
+
+def _close_in_buckets(members: np.ndarray, sizes: np.ndarray, radius: int) -> Iterator[np.ndarray]:
+    """Compare the ``members`` of buckets with these ``sizes``. Yields the close ones as two rows of points.
+
+    With the largest buckets first, all points so far apart are compared as two views of one shrinking
+    array. Some of those lie in different buckets, which can only find a pair once more.
+    """
+    order = np.argsort(-sizes, kind="stable")
+    members = members[ranges(offsets_of(sizes)[order], sizes[order])]
+    ends = offsets_of(sizes[order])[len(sizes) - np.bincount(sizes).cumsum()]
+    for gap, end in enumerate(ends[1:-1].tolist(), 1):
+        close = np.flatnonzero(np.bitwise_count(members[: end - gap] ^ members[gap:end]) <= radius)
+        if len(close):
+            yield members[[close, close + gap]]
+
+
+def _portions(points: np.ndarray, radius: int) -> Iterator[np.ndarray]:
+    """The places of all close pairs as two rows, a bounded number at a time. Pairs repeat, and may be of one point."""
+    held, n_held = [], 0
+    for members, sizes in _buckets(points, radius):
+        for pairs in _close_in_buckets(members, sizes, radius):
+            held.append(pairs)
+            n_held += pairs.shape[1]
+            if n_held >= _PORTION_PAIRS:
+                yield np.searchsorted(points, np.hstack(held))
+                held, n_held = [], 0
+    if held:
+        yield np.searchsorted(points, np.hstack(held))
+
+
+def close_pairs(points: np.ndarray, radius: int) -> Pairs:
     """The places (lower, higher) of all pairs of distinct, sorted ``points`` within ``radius`` bits, each once."""
     found = np.zeros(0, np.int64)
-    for level, members, nodes in _grow(points, radius, _LEAF_POINTS):
-        in_leaf = ~level.splits[nodes]
-        members, leaves = members[in_leaf], offsets_of(np.bincount(nodes[in_leaf]))
-        # With the members that have most followers in their leaf first, each gap compares a shrinking prefix.
-        followers = leaves[1:][owners_of(leaves)] - np.arange(len(members)) - 1
-        firsts = np.argsort(-followers, kind="stable")
-        own, pairs = members[firsts], [found]
-        for gap, n_firsts in enumerate((len(members) - np.bincount(followers).cumsum()).tolist(), 1):
-            others = members[firsts[:n_firsts] + gap]
-            close = np.flatnonzero(np.bitwise_count(own[:n_firsts] ^ others) <= radius)
-            one, other = np.searchsorted(points, own[close]), np.searchsorted(points, others[close])
-            pairs.append(np.minimum(one, other) * len(points) + np.maximum(one, other))
-        found = np.unique(np.concatenate(pairs))
+    for portion in _portions(points, radius):
+        lower, higher = portion.min(axis=0), portion.max(axis=0)
+        found = np.union1d(found, (lower * len(points) + higher)[lower < higher])
     return np.divmod(found, max(len(points), 1))
+
+
+def spanning_links(points: np.ndarray, radius: int) -> Pairs:
+    """At most one link per point, which together connect the same places as :func:`close_pairs` do.
+
+    The pairs are merged as they are found, so a tight cluster takes no more memory than scattered points.
+    """
+    roots = np.arange(len(points))
+    for one, other in _portions(points, radius):
+        while (apart := roots[one] != roots[other]).any():
+            one, other = roots[one[apart]], roots[other[apart]]
+            np.minimum.at(roots, np.maximum(one, other), np.minimum(one, other))
+            while (roots != roots[roots]).any():
+                roots = roots[roots]
+    linked = np.flatnonzero(roots != np.arange(len(points)))
+    return roots[linked], linked

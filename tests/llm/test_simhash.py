@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -58,6 +59,40 @@ def test_the_tree_finds_exactly_the_close_pairs(radius):
     assert list(zip(*vantage_points.close_pairs(points, radius))) == all_close_pairs(points, radius)
 
 
+@pytest.mark.parametrize("radius", [1, 2, 3, 64])
+def test_no_pair_is_lost_in_a_cluster_that_no_vantage_point_parts(radius):
+    pick = random.Random(radius)
+    center, unstable = pick.getrandbits(64), [63, *pick.sample(range(63), 13)]
+    size = 5000 if radius < 64 else 900
+    near = [center ^ sum(1 << bit for bit in unstable if pick.random() < 0.3) for _ in range(size)]
+    points = np.unique(np.array(near, np.uint64))
+    assert list(zip(*vantage_points.close_pairs(points, radius))) == all_close_pairs(points, radius)
+
+
+@pytest.mark.parametrize("portion_pairs", [1, 100, 1 << 18])
+def test_links_lead_to_the_lowest_place_that_close_pairs_reach(monkeypatch, portion_pairs):
+    monkeypatch.setattr(vantage_points, "_PORTION_PAIRS", portion_pairs)
+    points = clustered_points(3)
+    groups = {place: {place} for place in range(len(points))}
+    for one, other in all_close_pairs(points, 2):
+        if groups[one] is not groups[other]:
+            groups.update(dict.fromkeys(merged := groups[one] | groups[other], merged))
+    expected = [(min(group), place) for place, group in groups.items() if min(group) != place]
+    assert list(zip(*vantage_points.spanning_links(points, 2))) == expected
+
+
+@pytest.mark.parametrize("unstable_bits", [15, 20, 28, 40])
+def test_a_shard_full_of_near_copies_is_searched_in_little_memory(unstable_bits):
+    points = np.unique(np.random.default_rng(0).integers(1 << unstable_bits, size=simhash.SHARD_POINTS, dtype="u8"))
+    tracemalloc.start()
+    try:
+        vantage_points.spanning_links(points, 2)
+        _, peak_bytes = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak_bytes < 64 << 20
+
+
 @pytest.mark.parametrize("shard_points", [40, 500])
 def test_no_pair_is_lost_between_shards(spark, shard_points):
     points = clustered_points(7)
