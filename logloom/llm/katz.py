@@ -7,7 +7,8 @@ probabilities after every context add up to 1 over the known words and one class
 
 All followers of a context lie in one shard, unless it is so frequent that they have to be spread
 over all shards. Tokens travel to the shards of the highest order, and those that are not found
-there go on to the next lower one. Nothing is pruned, and no table is broadcast.
+there go on to the next lower one. Nothing is pruned. Only the lists of the spread contexts and the
+busy shards are broadcast, and :data:`MAX_HOT_KEYS` bounds them for a corpus of any size.
 """
 
 from __future__ import annotations
@@ -32,6 +33,9 @@ from logloom.workspace import Keep, checkpoint, materializing, scratch_tables
 
 SHARD_TOKENS = 1 << 20
 
+# A context or shard counts as hot only with more than one in so many tokens, so fewer than so many are.
+MAX_HOT_KEYS = 1 << 20
+
 # Blocks are unpacked in slices with about so many bytes in their column of last words.
 _SLICE_BYTES = 2 << 20
 
@@ -98,7 +102,7 @@ def _context_columns(contexts: pa.ChunkedArray, order: int) -> Grams:
 
 
 class _Layout(NamedTuple):
-    """Where the n-grams of one order lie. There are at most four ``spread`` contexts per shard, and one more."""
+    """Where the n-grams of one order lie. The followers of the hot, or ``spread``, contexts lie in all shards."""
 
     order: int
     n_shards: int
@@ -156,6 +160,13 @@ def _from_texts(
     return map_batches(encoded.drop("doc_ids"), send_ngrams, f"batch long, {schema}")
 
 
+def _busy_shards(requests: DataFrame, lane_tokens: int) -> DataFrame:
+    """Each hot ``route`` that is asked for more than ``lane_tokens``, with the number of ``lanes`` that it needs."""
+    demand = checkpoint(requests.groupBy("route").agg(F.sum("size").alias("size")))
+    limit = max(lane_tokens, (demand.agg(F.sum("size")).first()[0] or 0) / MAX_HOT_KEYS)
+    return demand.filter(F.col("size") > limit).select("route", F.ceil(F.col("size") / lane_tokens).alias("lanes"))
+
+
 @dataclass(frozen=True)
 class KatzModel:
     """A stored model. ``tables`` holds the orders from 2 upwards, with one row per context and shard.
@@ -230,8 +241,7 @@ class KatzModel:
             return dealt.withColumn("route", route).drop("lanes", "lane")
 
         lane_tokens = 2 * max(self.vocabulary.classes.n_tokens // layout.n_shards, SHARD_TOKENS // 16)
-        busy = requests.groupBy("route").agg(F.ceil(F.sum("size") / lane_tokens).alias("lanes")).filter("lanes > 1")
-        busy, lanes = checkpoint(busy), F.coalesce("lanes", F.lit(1))
+        busy, lanes = _busy_shards(requests, lane_tokens), F.coalesce("lanes", F.lit(1))
         table = in_lane(self.tables[order].drop("is_spread"), F.explode(F.sequence(F.lit(0), lanes - 1)))
         requests = in_lane(requests, F.pmod(F.xxhash64("batch"), lanes))
         return map_groups_against(table, requests, "route", answer_requests, schema)
@@ -287,9 +297,9 @@ class KatzModel:
         return map_groups_against(encoded, log_factors, "batch", add_up_scores, schema)
 
     def _frequent_contexts(self, n_shards: int) -> Grams:
-        """The contexts of the next order that would fill over a quarter of a shard, and that of a text's start."""
+        """The hot contexts of the next order that would fill over a quarter of a shard, and that of a text's start."""
         classes = self.vocabulary.classes
-        limit = max(classes.n_tokens / (4 * n_shards), 16)
+        limit = max(classes.n_tokens / min(4 * n_shards, MAX_HOT_KEYS), 16)
         if self.order == 1:
             return [np.arange(classes.first_ids[np.count_nonzero(classes.counts > limit)])]
         frequent = (

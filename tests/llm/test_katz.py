@@ -104,6 +104,16 @@ def test_scores_equal_the_plain_model(spark, tmp_path, order):
     assert_scores(model.score(documents(spark, rows)), rows, plain)
 
 
+def test_the_bound_on_hot_keys_changes_no_score(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(katz, "MAX_HOT_KEYS", 5)
+    learned = zipf_texts(4, 300)
+    model = katz.train(documents(spark, learned), str(tmp_path), order=3, shard_tokens=100)
+    assert all(0 < len(layout.spread[0]) <= 5 for layout in model.layouts.values())
+
+    rows = list(enumerate([*zipf_texts(5, 40), "w0 w1 " * 150_000]))
+    assert_scores(model.score(documents(spark, rows)), rows, PlainKatz(learned, 3))
+
+
 def test_stored_probabilities_add_up_to_one_after_every_context(spark, tmp_path):
     model = katz.train(documents(spark, zipf_texts(2, 200) + ["always together"] * 9), str(tmp_path), order=3)
     stored = defaultdict(list)
