@@ -161,10 +161,14 @@ class DigestIndex:
         return self._changed(docs, _Bucket.delete)
 
     def lookup(self, docs: DataFrame) -> DataFrame:
-        """The ``doc_id`` of each document whose text is live, with that text's ``keep_id`` and ``group_size``."""
-        asked = docs.select(document_id(), _digest(), whole_text().cast("binary").alias("text"))
+        """The ``doc_id`` of each document whose text is live, with that text's ``keep_id`` and ``group_size``.
+
+        The documents that ask for one text are compared with it in many tasks, however many they are.
+        """
+        asked = docs.select(document_id(), _digest(), whole_text().cast("binary").alias("asked"))
         candidates = self.content.join(self._hits(docs), "digest", "left_semi")
-        return asked.join(candidates, ["digest", "text"]).select("doc_id", "keep_id", "group_size")
+        compared = join_salted(asked, candidates, "digest", spread_by="doc_id")
+        return compared.filter(F.col("asked") == F.col("text")).select("doc_id", "keep_id", "group_size")
 
     def _bucketed(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("bucket", F.pmod(F.xxhash64("digest"), F.lit(self.n_buckets)))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from logloom.llm import exact_dedup, queries
 from logloom.llm.cuckoo import CuckooFilter
 from logloom.llm.exact_dedup import DigestIndex
+from logloom.session import session_setting
 from tests.llm.support import documents, odd_documents, odd_rows
 from tests.support import rows_of
 
@@ -65,6 +66,16 @@ def test_equal_digests_do_not_merge_different_texts(spark, monkeypatch):
     monkeypatch.setattr(exact_dedup, "_digest", lambda: F.lit(b"the same digest").alias("digest"))
     index = DigestIndex.build(documents(spark, ["one", "other", "one"]), n_buckets=2)
     assert rows_of(index.content, "text", "keep_id", "group_size") == Counter([(b"one", 2, 2), (b"other", 1, 1)])
+    assert rows_of(index.lookup(documents(spark, ["other", "a third"]))) == Counter([(0, 1, 1)])
+
+
+def test_the_lookups_of_a_hot_text_are_spread_over_tasks(spark, tmp_path):
+    index = DigestIndex.build(documents(spark, ["hot text", "other"]), n_buckets=2).save(str(tmp_path))
+    asked = documents(spark, ["hot text"] * 4000)
+    with session_setting(spark, "spark.sql.adaptive.enabled", "false"):
+        with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+            by_task = rows_of(index.lookup(asked).select(F.spark_partition_id()))
+    assert by_task.total() == 4000 and len(by_task) >= 4
 
 
 def test_a_hot_text_in_a_partition_that_outgrows_a_task(spark):
