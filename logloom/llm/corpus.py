@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -63,35 +63,48 @@ def join_salted(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str) ->
     return salted.join(copies, [key, "salt"], "left").drop("salt")
 
 
-def labelled_sample(docs: DataFrame, label: str, max_bytes: int, labels: DataFrame | None = None) -> pa.Table:
+def _sampling_rank() -> Column:
+    """The order in which documents are sampled: by a hash of their id or, for want of one, their text."""
+    code = F.xxhash64("doc_id", F.when(F.col("doc_id").isNull(), F.col("text")))
+    # Ranks are logarithmic: two thousand of them resolve the low hashes of a corpus of any size.
+    return F.floor(F.log2(F.shiftrightunsigned(code, 1) + 1.0) * 32)
+
+
+def labelled_sample(
+    docs: DataFrame, label: str, max_bytes: int, labels: DataFrame | None = None, max_labels: int = 128
+) -> pa.Table:
     """Collect whole texts of at most ``max_bytes`` in all, an equal share for each non-null ``label``.
 
-    The label is a column of ``docs``, or of ``labels`` by ``doc_id``. Documents are taken in the order
-    of a hash of their id, so partitioning does not matter. Returns ``text``, ``label``, and as
-    ``weight`` the number of labelled documents that each sampled one stands for.
+    The label is a column of ``docs``, or of ``labels`` by ``doc_id``. The ``max_labels`` most frequent
+    ones are sampled, the smaller on a tie. Partitioning does not matter. Returns ``text``, ``label``,
+    and as ``weight`` the number of labelled documents that each sampled one stands for.
     """
-    # Ranks are logarithmic: a few thousand of them resolve the low hashes of a corpus of any size.
-    rank = F.floor(F.log2(F.shiftrightunsigned(F.xxhash64("doc_id"), 1) + 1.0) * 32)
     own = [F.col(label).alias("label")] if labels is None else []
     rows = docs.select(document_id(), whole_text(), *own)
-    rows = rows.withColumns({"size": F.octet_length("text") + _ROW_BYTES, "rank": rank})
+    rows = rows.withColumns({"size": F.octet_length("text") + _ROW_BYTES, "rank": _sampling_rank()})
     if labels is not None:
         rows = rows.join(labels.select(document_id(), F.col(label).alias("label")).distinct(), "doc_id")
     rows = rows.filter(F.col("label").isNotNull())
 
-    cells = defaultdict(list)
-    for name, *cell in rows.groupBy("label", "rank").agg(F.sum("size"), F.count("*")).collect():
-        cells[name].append(cell)
-    is_taken, highest, weights = F.lit(False), -1, {}
-    for name, ranks in cells.items():
-        room, taken = max_bytes // len(cells), {}
-        for number, size, count in sorted(ranks):
+    histograms = (
+        rows.groupBy("label", "rank")
+        .agg(F.sum("size").alias("size"), F.count("*").alias("n"))
+        .groupBy("label")
+        .agg(F.sum("n").alias("n_labelled"), F.collect_list(F.struct("rank", "size", "n")))
+        .orderBy(F.desc("n_labelled"), "label")
+        .take(max_labels)
+    )
+    taken_cells, highest, weights = [], -1, {}
+    for name, n_labelled, ranks in histograms:
+        room, taken = max_bytes // len(histograms), {}
+        for rank, size, count in sorted(ranks):
             if size <= room:
-                room, taken[number] = room - size, count
+                room, taken[rank] = room - size, count
         if taken:
-            is_taken |= (F.col("label") == name) & F.expr(f"rank IN ({', '.join(map(str, taken))})")
+            taken_cells.append((F.col("label") == name, F.expr(f"rank IN ({', '.join(map(str, taken))})")))
             highest = max(highest, *taken)
-            weights[name] = sum(count for *_, count in ranks) / sum(taken.values())
+            weights[name] = n_labelled / sum(taken.values())
+    is_taken = reduce(lambda cases, cell: cases.when(*cell), taken_cells, F.when(F.lit(False), False))
 
     # The bound on the rank alone is pushed below the join, so that only sampled texts are shuffled.
     sample = rows.filter((F.col("rank") <= highest) & is_taken).select("text", "label").toArrow()

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from logloom.llm import crf
 from logloom.llm.arrays import hash_strings, list_array, owners_of, ranges, run_offsets, struct_array
 from logloom.llm.corpus import labelled_sample, whole_text, with_fields
-from logloom.llm.tasks import per_row
+from logloom.llm.tasks import SLICE_BYTES, per_row
 from logloom.llm.weights import load_arrays, save_arrays
 from logloom.llm.words import Features, bucket_of, character_ngrams, coded_words
 
@@ -37,6 +37,9 @@ _MEAN_RUN_WORDS = 24
 _CHAIN_WORDS = 48
 _CHAINS_PER_STEP = 128
 
+# Labelling holds several numbers per word and language, so more languages than these get smaller slices.
+_LANGUAGES_PER_SLICE = 8
+
 
 def _has_letter(texts: pa.Array) -> np.ndarray:
     return pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
@@ -140,13 +143,16 @@ def _gradients(model: LanguageModel, features: Features, labels: np.ndarray) ->
     return np.array(by_feature, np.float32), moves - messages.expected_moves(emissions, transitions, later)
 
 
-def train(docs: DataFrame, sample_bytes: int = 4 << 20, steps: int = 100, rate: float = 0.15) -> LanguageModel:
+def train(
+    docs: DataFrame, sample_bytes: int = 4 << 20, steps: int = 100, rate: float = 0.15, max_languages: int = 128
+) -> LanguageModel:
     """Learn from ``text`` and non-null ``lang`` by ``steps`` of AdaGrad on the conditional log-likelihood.
 
-    The sample holds whole documents, ``sample_bytes`` at most, in equal shares per language. Without
-    labelled words, the model knows no language.
+    The sample holds whole documents, ``sample_bytes`` at most, in equal shares for the
+    ``max_languages`` most frequent values of ``lang``. That also bounds the model, which every task
+    holds, however many stray values the column has. Without labelled words, it knows no language.
     """
-    sample = labelled_sample(docs, "lang", sample_bytes)
+    sample = labelled_sample(docs, "lang", sample_bytes, max_labels=max_languages)
     words = coded_words(sample["text"].combine_chunks())
     languages = sorted(set(sample["label"].to_pylist())) if len(words.codes) else []
     weights = np.zeros((len(languages), 1 << _FEATURE_BITS), np.float32), np.zeros((len(languages),) * 2, np.float32)
@@ -187,7 +193,8 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     Long texts are labelled whole, and repeated rows each get the same result. Columns with these three
     names are replaced, all others pass through, and a table without rows stays empty.
     """
-    return with_fields(docs, per_row(model.label, _RESULT, whole_text()))
+    slice_bytes = SLICE_BYTES * _LANGUAGES_PER_SLICE // max(len(model.languages), _LANGUAGES_PER_SLICE)
+    return with_fields(docs, per_row(model.label, _RESULT, whole_text(), max_bytes=slice_bytes))
 
 
 def drop_unidentified(docs: DataFrame, model: LanguageModel, min_score: float = 0.4) -> DataFrame:

@@ -64,13 +64,15 @@ def in_slices(batches: Batches, column: str, max_bytes: int = SLICE_BYTES) -> Ba
             yield batch[start:end]
 
 
-def per_row(function: Callable[..., pa.Array], result_type: str, *columns: Column | str) -> Column:
+def per_row(
+    function: Callable[..., pa.Array], result_type: str, *columns: Column | str, max_bytes: int = SLICE_BYTES
+) -> Column:
     """A column computed from slices of ``columns``, of which the first holds the strings that take the room."""
 
     def evaluate(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             arrays = batch.flatten()
-            for start, end in slice_borders(arrays[0]):
+            for start, end in slice_borders(arrays[0], max_bytes):
                 yield function(*[array[start:end] for array in arrays])
         _release_memory()
 

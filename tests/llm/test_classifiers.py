@@ -98,6 +98,20 @@ def test_a_sample_keeps_its_bound_and_ignores_partitioning(spark):
     assert sample == labelled_sample(documents(spark, rows[::-1]).repartition(7), "lang", max_bytes=20_000)
 
 
+def test_documents_without_ids_can_be_sampled(spark):
+    sample = labelled_sample(documents(spark, [(None, prose(n, 30), "aa") for n in range(600)]), "lang", 20_000)
+    assert 10_000 < sum(len(text.encode()) for text in sample["text"].to_pylist()) <= 20_000
+
+
+@pytest.mark.parametrize("max_languages", [3, 20])
+def test_stray_labels_do_not_grow_the_language_model(spark, max_languages):
+    rows = [(n, prose(n, 80, lang), lang) for n, lang in enumerate([*SYLLABLES] * 20)]
+    strays = [(n, "word", f"stray {n}") for n in range(1000, 4000)]
+    model = language_id.train(documents(spark, rows + strays), steps=20, max_languages=max_languages)
+    assert model.languages == [*SYLLABLES, *(lang for *_, lang in strays)][:max_languages]
+    assert all(row.lang_pred == row.lang for row in language_id.identify(documents(spark, rows), model).collect())
+
+
 def test_a_stored_classifier_tells_unseen_junk_from_unseen_prose(spark, tmp_path):
     docs = documents(spark, [prose(n, 60) if n % 4 else junk(n) for n in range(240)])
     labels = docs.filter("doc_id < 160").select("doc_id", (F.col("doc_id") % 4 > 0).alias("quality"))
