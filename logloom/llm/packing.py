@@ -13,6 +13,7 @@ from typing import NamedTuple
 import numpy as np
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from logloom.llm.corpus import document_id, whole_text
 from logloom.llm.tasks import Batches, in_slices, map_batches
@@ -143,3 +144,28 @@ def pack(
 
     ordered = docs.select(document_id(), whole_text()).sortWithinPartitions("doc_id", "text")
     return map_batches(ordered, pack_partition, _PIECES)
+
+
+def assemble(pieces: DataFrame, capacity: int = 1024, pad_id: int = 0) -> DataFrame:
+    """Join the pieces that :func:`pack` gave into the rows that a training loader reads, one per ``sequence_id``.
+
+    ``ids`` holds the ``n_tokens`` ids, padded to ``capacity`` unless their number is a power of two.
+    ``pieces`` lists the (``offset``, ``length``, ``doc_id``, ``start``) of each piece in order, from which
+    attention masks and positions follow. Nothing is ever cut off. This shuffles every token once.
+    """
+    n_tokens, ordered = F.col("n_tokens"), F.col("ordered")
+    is_power_of_two = n_tokens.bitwiseAND(n_tokens - 1) == 0
+    padded_tokens = F.when(is_power_of_two, n_tokens).otherwise(F.greatest(n_tokens, F.lit(capacity)))
+    ids = F.aggregate(ordered["ids"], F.lit(b""), lambda so_far, more: F.concat(so_far, more))
+    padding = F.lit(np.array([pad_id], ID_TYPE).tobytes())
+
+    piece = F.struct(F.struct("offset", "length", "doc_id", "start").alias("place"), "ids")
+    sequences = pieces.groupBy("sequence_id").agg(
+        F.sum("length").alias("n_tokens"), F.sort_array(F.collect_list(piece)).alias("ordered")
+    )
+    return sequences.select(
+        "sequence_id",
+        "n_tokens",
+        F.rpad(ids, (padded_tokens * ID_TYPE.itemsize).cast("int"), padding).alias("ids"),
+        ordered["place"].alias("pieces"),
+    )

@@ -186,6 +186,26 @@ def test_lengths_that_fit_badly_leave_one_short_sequence_per_partition(spark):
     assert sum(lengths) == 60 * 300 and sum(length != 100 for length in lengths) <= 3
 
 
+def test_assembled_sequences_hold_each_document_where_their_pieces_say(spark):
+    texts = [None, "", *(prose(n, n * 3) for n in range(40))]
+    pieces = packing.pack(documents(spark, texts), default_tokenizer(), 100, end_id=7)
+    found = defaultdict(dict)
+    for sequence in packing.assemble(pieces, 100).collect():
+        ids = unpacked_ids(sequence.ids)
+        assert [piece.offset for piece in sequence.pieces] == sorted(piece.offset for piece in sequence.pieces)
+        for offset, length, doc_id, start in sequence.pieces:
+            found[doc_id].update(enumerate(ids[offset : offset + length], start))
+    assert found == {n: dict(enumerate([*library_ids(text), 7])) for n, text in enumerate(texts)}
+
+
+@pytest.mark.parametrize(("n_tokens", "n_padding"), [(1, 0), (5, 7), (8, 0), (11, 1), (12, 0), (13, 0)])
+def test_a_short_sequence_is_padded_unless_its_length_is_a_power_of_two(spark, n_tokens, n_padding):
+    text = " a" * (n_tokens - 1)
+    pieces = packing.pack(documents(spark, [(None, text)]), default_tokenizer())
+    sequence = packing.assemble(pieces, capacity=12, pad_id=50_256).first()
+    assert (sequence.n_tokens, unpacked_ids(sequence.ids)) == (n_tokens, [*library_ids(text), 0, *[50_256] * n_padding])
+
+
 def test_packing_the_sample_corpus(spark, site_data):
     pieces = queries.packed_sequences(spark, site_data).collect()
     lengths, by_document = sequence_lengths(pieces), defaultdict(list)
@@ -206,3 +226,4 @@ def test_empty_tables(spark):
     assert bpe.decode(bpe.encode(docs, path), path).collect() == []
     assert token_counts.apply_edits(token_counts.count_tokens(docs, path), F.lit(None), path).collect() == []
     assert packing.pack(docs, path).collect() == []
+    assert packing.assemble(packing.pack(docs, path)).collect() == []
