@@ -37,7 +37,15 @@ def day_of(load_id: str) -> date:
 
 
 def append_load(table: PartitionedTable, deliveries: DataFrame, load: Load) -> None:
-    """Append those deliveries of a load that the table lacks, so that doing it again adds nothing."""
+    """Append those deliveries of a load that no earlier call has stored, so that doing it again adds nothing.
+
+    A day is marked as begun before its first row is written. Only then can the table hold some of it,
+    so the usual load, that of a new day, reads no stored row.
+    """
     table.finish_interrupted_change()
-    present = table.read().filter(load.includes()).select("delivery_id")
-    table.append(deliveries.filter(load.includes()).join(present, "delivery_id", "left_anti"))
+    rows = deliveries.filter(load.includes())
+    if any(change.startswith(f"{load.day}.") for change in table.applied_changes()):
+        rows = rows.join(table.read().filter(load.includes()).select("delivery_id"), "delivery_id", "left_anti")
+    else:
+        table.mark_applied(f"{load.day}.begun")
+    table.append(rows)

@@ -61,6 +61,15 @@ class TestRefresh:
         assert {path.partition("/")[0] for path in unaffected} == {"silver", "gold"}
         assert unaffected <= data_files(tmp_path)
 
+    def test_the_load_of_a_new_day_reads_no_stored_bronze_row(self, spark, refresh, tmp_path):
+        stored = {path: path.read_bytes() for path in (tmp_path / "bronze").rglob("part-*")}
+        for path in stored:
+            path.write_text("unreadable, on purpose")
+        assert stored and refresh(self.DELIVERIES) == [date(2024, 12, 21)]
+        for path, content in stored.items():
+            path.write_bytes(content)
+        self.assert_final(spark, tmp_path)
+
     @pytest.mark.parametrize(("step", "place"), [("replace_partitions", "/silver/"), ("write_table", "/gold/geo")])
     def test_a_stop_in_any_layer_loses_and_doubles_nothing(self, spark, refresh, tmp_path, monkeypatch, step, place):
         stop_at(monkeypatch, storage, step, lambda rows, path, *_, **__: place in path)
