@@ -13,6 +13,7 @@ from logloom.functions.times import between_days
 from logloom.operators.latency import exact_percentile, with_positions
 from logloom.operators.tallies import LATENCY, avg_response_time, rate, request_count, tally
 from logloom.schemas import WEB_LOGS
+from logloom.workspace import Keep
 
 
 def endpoints_above_site_mean(clean: DataFrame, factor: float = 3, error_pct: float = 10) -> DataFrame:
@@ -34,27 +35,41 @@ def endpoints_above_site_mean(clean: DataFrame, factor: float = 3, error_pct: fl
     )
 
 
-def endpoints_above_peers(silver: DataFrame, deviations: float = 2, error_pct: float = 5) -> DataFrame:
+def _anomalous(endpoints: DataFrame, peers: DataFrame, deviations: float, error_pct: float) -> DataFrame:
+    """The ``endpoints`` that fail too often or whose ``mean`` is far above their peers', with the ``anomaly_type``."""
+    slow_above = peers.agg(F.when(F.stddev("mean") > 0, F.avg("mean") + F.stddev("mean") * deviations))
+    failing = rate_above(F.col("failures"), F.col("request_count"), error_pct)
+    verdict = F.when(F.col("mean") > slow_above.scalar(), "SLOW").when(failing, "HIGH_ERROR")
+    return endpoints.withColumn("anomaly_type", verdict).filter(F.col("anomaly_type").isNotNull())
+
+
+def endpoints_above_peers(
+    silver: DataFrame, deviations: float = 2, error_pct: float = 5, keep: Keep | None = None
+) -> DataFrame:
     """Endpoints far slower than other endpoints (SLOW) or failing over ``error_pct`` (HIGH_ERROR).
 
     Far slower means above the mean of all endpoint means plus so many of their sample standard
     deviations. Everything is derived from one latency histogram, the exact p95 included. The
     measures are shown with two decimals but tested in full.
+
+    For a stored table, which is cheap to read again, pass ``keep``: the anomalies are then found
+    first, and only their part of the histogram is shuffled.
     """
-    histogram = tally(silver, ["endpoint", "response_time_ms", classify.is_server_error().alias("failed")])
     count, duration = F.col("n_requests"), F.col("response_time_ms")
+    failed, p95 = classify.is_server_error().alias("failed"), exact_percentile(0.95).alias("p95")
     mean = (F.sum(duration * count) / F.sum(F.when(duration.isNotNull(), count))).alias("mean")
+    counts = [F.sum(count).alias("request_count"), F.sum(F.when(F.col("failed"), count).otherwise(0)).alias("failures")]
 
-    means = histogram.groupBy("endpoint").agg(mean)
-    slow_above = means.agg(F.when(F.stddev("mean") > 0, F.avg("mean") + F.stddev("mean") * deviations))
-    endpoints = with_positions(histogram, ["endpoint"]).groupBy("endpoint").agg(
-        mean,
-        exact_percentile(0.95).alias("p95"),
-        F.sum(count).alias("request_count"),
-        F.sum(F.when(F.col("failed"), count).otherwise(0)).alias("failures"),
-    )
-    failing = rate_above(F.col("failures"), F.col("request_count"), error_pct)
-    verdict = F.when(F.col("mean") > slow_above.scalar(), "SLOW").when(failing, "HIGH_ERROR")
+    if keep is None:
+        histogram = tally(silver, ["endpoint", "response_time_ms", failed])
+        measured = with_positions(histogram, ["endpoint"]).groupBy("endpoint").agg(mean, p95, *counts)
+        endpoints = _anomalous(measured, histogram.groupBy("endpoint").agg(mean), deviations, error_pct)
+    else:
+        counted = silver if "n_requests" in silver.columns else silver.withColumn("n_requests", F.lit(1))
+        measured = keep(counted.select("*", failed).groupBy("endpoint").agg(mean, *counts))
+        found = keep(_anomalous(measured, measured, deviations, error_pct))
+        histogram = tally(silver.join(found, "endpoint", "left_semi"), ["endpoint", "response_time_ms"])
+        endpoints = found.join(with_positions(histogram, ["endpoint"]).groupBy("endpoint").agg(p95), "endpoint")
     return (
         endpoints.select(
             "endpoint",
@@ -63,9 +78,8 @@ def endpoints_above_peers(silver: DataFrame, deviations: float = 2, error_pct: f
             F.round("mean", 2).alias("avg_response_time"),
             F.round("p95", 2).alias("p95_response_time"),
             F.round(F.col("failures") * 100 / F.col("request_count"), 2).alias("error_rate"),
-            verdict.alias("anomaly_type"),
+            "anomaly_type",
         )
-        .filter(F.col("anomaly_type").isNotNull())
         # Sorting reads its input twice. With this it rereads the few anomalies, not the histogram.
         .hint("rebalance")
         .orderBy(F.desc("error_rate"), F.desc("avg_response_time"), "endpoint")

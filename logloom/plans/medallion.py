@@ -98,8 +98,14 @@ def load_bronze(web_logs: DataFrame, path: str, fmt: str = storage.DEFAULT_FORMA
 
 
 def load_silver(bronze: DataFrame, path: str, fmt: str = storage.DEFAULT_FORMAT) -> DataFrame:
-    """Store the valid bronze rows, enriched and stamped with the time, and return them as read back."""
-    return storage.store(cleaning.with_processed_at(cleaning.to_silver(bronze)), path, SILVER_PARTITIONS, fmt)
+    """Store the valid bronze rows, enriched and stamped with the time, and return them as read back.
+
+    Stored bronze is already parted by country, so the rows are shuffled only if that saves many files.
+    """
+    silver = cleaning.with_processed_at(cleaning.to_silver(bronze))
+    with storage.sortable_splits(bronze.sparkSession):
+        is_scattered = not storage.is_clustered(silver, SILVER_PARTITIONS)
+        return storage.store(silver, path, SILVER_PARTITIONS, fmt, cluster=is_scattered)
 
 
 def quarantine(web_logs: DataFrame, path: str, fmt: str = storage.DEFAULT_FORMAT) -> DataFrame:
@@ -113,16 +119,23 @@ def offer_to_sql(silver: DataFrame, view: str = SILVER_TABLE) -> DataFrame:
     return silver
 
 
-def store_gold(tallies: DataFrame, root: str, fmt: str = storage.DEFAULT_FORMAT) -> dict[str, DataFrame]:
-    """Store the four gold tables, given the ``shared_tallies`` of all silver rows, and return them as read back."""
-    site, endpoints = gold.about(tallies, "site"), gold.about(tallies, "endpoints")
-    tables = (
-        gold.traffic_by_hour_type(site),
-        gold.endpoint_performance(endpoints),
-        gold.geo_analysis(site),
-        anomalies.endpoints_above_peers(endpoints),
-    )
-    return storage.store_all(dict(zip(GOLD_TABLES, tables)), gold_path(root), fmt)
+def store_gold(
+    tallies: DataFrame, root: str, fmt: str = storage.DEFAULT_FORMAT, silver: DataFrame | None = None
+) -> dict[str, DataFrame]:
+    """Store the four gold tables, given the ``shared_tallies`` of all silver rows, and return them as read back.
+
+    If the stored ``silver`` is given, the two tables on endpoints are made from it and need no tally.
+    """
+    site = gold.about(tallies, "site")
+    endpoints = gold.about(tallies, "endpoints") if silver is None else silver
+    with scratch_tables(tallies.sparkSession) as keep:
+        tables = (
+            gold.traffic_by_hour_type(site),
+            gold.endpoint_performance(endpoints),
+            gold.geo_analysis(site),
+            anomalies.endpoints_above_peers(endpoints, keep=keep),
+        )
+        return storage.store_all(dict(zip(GOLD_TABLES, tables)), gold_path(root), fmt)
 
 
 def _report_dashboard(bronze: DataFrame, tallies: DataFrame) -> dict[str, list[Row]]:

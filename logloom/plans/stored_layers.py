@@ -33,16 +33,19 @@ def query_layers(spark: SparkSession, root: str, statement: str) -> DataFrame:
 
 
 def _daily_tallies(silver: PartitionedTable, root: str) -> DataFrame:
-    """The totals behind the gold tables, stored by date. Only dates whose silver files have changed are read."""
+    """The site's totals, stored by date. Only dates whose silver files have changed are read.
+
+    The endpoints' durations are not among them: by date, their tally is nearly a copy of those silver columns.
+    """
     rows = silver.read()
-    schema = gold.shared_tallies(rows, by=["date"]).withColumn("files", F.lit(None).cast("long")).schema
+    schema = gold.shared_tallies(rows, ["site"], by=["date"]).withColumn("files", F.lit(None).cast("long")).schema
     tallies = PartitionedTable(silver.spark, f"{root}/gold/_tallies/{silver.fmt}", schema, ["date"], silver.fmt)
     tallies.finish_interrupted_change()
     with scratch_tables(silver.spark) as keep:
         current = silver.data_files().groupBy("date").agg(F.bit_xor("file").alias("files"))
         counted = tallies.read().groupBy("date").agg(F.max("files").alias("counted"))
         stale = keep(current.join(counted, "date", "full").filter(~F.col("files").eqNullSafe(F.col("counted"))))
-        recounted = gold.shared_tallies(rows.filter(tallies.is_among(stale)), by=["date"])
+        recounted = gold.shared_tallies(rows.filter(tallies.is_among(stale)), ["site"], by=["date"])
         tallies.replace_partitions(stale.select("date"), recounted.join(F.broadcast(stale), "date"))
     return tallies.read()
 
@@ -67,7 +70,7 @@ def refresh_layers(
     for load in loads:
         append_load(bronze, deliveries, load)
         silver_merge.merge_deliveries(silver, deliveries.filter(load.includes()), since)
-        medallion.store_gold(_daily_tallies(silver, root), root, fmt)
+        medallion.store_gold(_daily_tallies(silver, root), root, fmt, silver.read())
         bronze.mark_applied(load.load_id)
         logger.info("applied the deliveries of %s", load.day)
     return [load.day for load in loads]

@@ -2,7 +2,8 @@
 
 New rows are appended. Only a partition that has to lose a row is rewritten: its new content is first
 written in full to ``_changes/staged`` and only then copied over it, so a copy that was interrupted can
-simply be made again. The table stays plain files for any reader, and has one writer at a time.
+simply be made again. In a merge, the rows of large files make both trips without a shuffle. The table
+stays plain files for any reader, and has one writer at a time.
 """
 
 from __future__ import annotations
@@ -28,6 +29,15 @@ _LISTING = "path string, modificationTime timestamp, length long, content binary
 # Staged rows with this column go to one file per partition and value.
 _FILE_NUMBER = "file_number"
 
+# Staged rows for which this column is true are copied into the table without a shuffle.
+_STAYS = "stays_in_task"
+
+# A merge combines a partition's files below this size with the changed rows, so that small files do not pile up.
+_SMALL_FILE_BYTES = 128 << 10
+
+# Up to so many replaced rows are made known to every task. More are removed by a shuffle.
+_MAX_BROADCAST_KEYS = 1_000_000
+
 
 def _with_file(stored: DataFrame) -> DataFrame:
     return stored.withColumn("file", F.xxhash64(F.input_file_name()))
@@ -46,6 +56,15 @@ def _newer(changes: DataFrame, stored: DataFrame, keys: Sequence[str], version:
     return changes.join(known, is_known, "left_anti")
 
 
+def _without(stored: DataFrame, outdated: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stored rows that are not outdated, marked as staying if they still lie together as in a large file."""
+    stays = F.lit(False)
+    if outdated.count() <= _MAX_BROADCAST_KEYS:
+        outdated, stays = F.broadcast(outdated), F.input_file_block_length() >= _SMALL_FILE_BYTES
+    # Matching by file as well keeps a hot key as widely spread as it is stored.
+    return _match(_with_file(stored).withColumn(_STAYS, stays), outdated, ["file", *keys], "left_anti").drop("file")
+
+
 @dataclass(frozen=True)
 class PartitionedTable:
     """A table that can be changed by key or by partition. Another format than it has is refused at once.
@@ -144,9 +163,9 @@ class PartitionedTable:
                 replacing = _match(changes, outdated, keys, "left_semi")
                 holding = outdated.select(*self.partition_by).distinct()
                 touched = stored.filter(self.is_among(holding.union(replacing.select(*self.partition_by))))
-                # Matching by file as well keeps a hot key as widely spread as it is stored.
-                kept = _match(_with_file(touched), outdated, ["file", *keys], "left_anti").drop("file")
-                self._replace(holding, kept.union(replacing))
+                rows = _without(touched, outdated, keys).union(replacing.withColumn(_STAYS, F.lit(False)))
+                with storage.sortable_splits(rows.sparkSession):
+                    self._replace(holding, rows)
             self.append(_match(changes, outdated, keys, "left_anti"))
 
     def compact(self, target_bytes: int = 128 << 20) -> None:
@@ -203,8 +222,10 @@ class PartitionedTable:
     def _publish_staged(self) -> None:
         staged = storage.read_table(self.spark, self._staged, fmt=self.fmt)
         file_by = _FILE_NUMBER if _FILE_NUMBER in staged.columns else None
+        stay_if = _STAYS if _STAYS in staged.columns else None
         rows = staged.filter("is_row").drop("is_row")
-        storage.replace_partitions(rows, self.path, self.partition_by, self.fmt, file_by)
+        with storage.sortable_splits(self.spark):
+            storage.replace_partitions(rows, self.path, self.partition_by, self.fmt, file_by, stay_if)
         partitions = staged.groupBy(*self.partition_by).agg(F.max("is_row").alias("has_rows"))
         self.empty([row.asDict() for row in partitions.filter(~F.col("has_rows")).drop("has_rows").collect()])
 

@@ -7,13 +7,15 @@ its connector is installed. Only the first two can be changed partition by parti
 from __future__ import annotations
 
 import secrets
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from logloom.session import session_setting
@@ -29,6 +31,9 @@ _SELF_DESCRIBING_FORMATS = ("delta",)
 
 _MAX_CONCURRENT_JOBS = 8
 
+# Saving a file is not worth shuffling more rows than this.
+_ROWS_WORTH_A_FILE = 20_000
+
 Result = TypeVar("Result")
 
 
@@ -83,6 +88,23 @@ def clustered(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     return rows.hint("rebalance", *partition_by) if partition_by else rows
 
 
+def is_clustered(rows: DataFrame, partition_by: Sequence[str]) -> bool:
+    """Whether the rows already lie so that :func:`clustered` would save few files. Scans the partition columns."""
+    pieces = rows.select(F.spark_partition_id().alias("task"), *partition_by).groupBy("task", *partition_by).count()
+    partitions = pieces.groupBy(*partition_by).agg(F.count("*").alias("files"), F.sum("count").alias("size"))
+    return bool(partitions.agg(F.sum(F.col("files") - 1) * _ROWS_WORTH_A_FILE <= F.sum("size")).first()[0])
+
+
+@contextmanager
+def sortable_splits(spark: SparkSession) -> Iterator[None]:
+    """Within the block, a task reads no more than it can sort by partition in memory, at twenty times the size."""
+    with (
+        session_setting(spark, "spark.sql.files.maxPartitionBytes", "16m"),
+        session_setting(spark, "spark.sql.files.openCostInBytes", "512k"),
+    ):
+        yield
+
+
 def _write(rows: DataFrame, path: str, partition_by: Sequence[str], fmt: str, mode: str, **options: str) -> None:
     writer = rows.write.format(fmt).mode(mode).options(**options)
     if not partition_by:
@@ -93,10 +115,15 @@ def _write(rows: DataFrame, path: str, partition_by: Sequence[str], fmt: str, mo
         writer.partitionBy(*partition_by).save(path)
 
 
-def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = (), fmt: str = DEFAULT_FORMAT) -> None:
-    """Store ``rows`` at ``path`` in place of all earlier content and its schema."""
+def write_table(
+    rows: DataFrame, path: str, partition_by: Sequence[str] = (), fmt: str = DEFAULT_FORMAT, cluster: bool = True
+) -> None:
+    """Store ``rows`` at ``path`` in place of all earlier content and its schema.
+
+    Without ``cluster`` nothing is shuffled: each task writes a file for every partition that it has rows of.
+    """
     options = {"partitionOverwriteMode": "static", "overwriteSchema": "true"}
-    _write(clustered(rows, partition_by), path, partition_by, fmt, "overwrite", **options)
+    _write(clustered(rows, partition_by) if cluster else rows, path, partition_by, fmt, "overwrite", **options)
 
 
 def append(rows: DataFrame, path: str, partition_by: Sequence[str] = (), fmt: str = DEFAULT_FORMAT) -> None:
@@ -107,13 +134,24 @@ def append(rows: DataFrame, path: str, partition_by: Sequence[str] = (), fmt: st
 
 
 def replace_partitions(
-    rows: DataFrame, path: str, partition_by: Sequence[str], fmt: str = DEFAULT_FORMAT, file_by: str | None = None
+    rows: DataFrame,
+    path: str,
+    partition_by: Sequence[str],
+    fmt: str = DEFAULT_FORMAT,
+    file_by: str | None = None,
+    stay_if: str | None = None,
 ) -> None:
     """Replace the partitions of a table that ``rows`` lie in, and leave the others alone.
 
     A partition gets at most one file per value of the column ``file_by``, which is not stored.
+    Nor is the column ``stay_if``, which marks rows that are written by the task that has them, unshuffled.
     """
-    rows = rows.repartition(*partition_by, file_by).drop(file_by) if file_by else clustered(rows, partition_by)
+    if file_by:
+        rows = rows.repartition(*partition_by, file_by).drop(file_by)
+    elif stay_if:
+        rows = clustered(rows.filter(~F.col(stay_if)), partition_by).union(rows.filter(stay_if)).drop(stay_if)
+    else:
+        rows = clustered(rows, partition_by)
     _write(rows, path, partition_by, fmt, "overwrite", partitionOverwriteMode="dynamic", maxRecordsPerFile="0")
 
 
@@ -142,9 +180,11 @@ def empty_partitions(
         )
 
 
-def store(rows: DataFrame, path: str, partition_by: Sequence[str] = (), fmt: str = DEFAULT_FORMAT) -> DataFrame:
+def store(
+    rows: DataFrame, path: str, partition_by: Sequence[str] = (), fmt: str = DEFAULT_FORMAT, cluster: bool = True
+) -> DataFrame:
     """Write a table and return it as read back, so that later steps start from the files."""
-    write_table(rows, path, partition_by, fmt)
+    write_table(rows, path, partition_by, fmt, cluster)
     return read_table(rows.sparkSession, path, rows.schema, fmt)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from collections import Counter
 from dataclasses import replace
 from datetime import date
@@ -9,11 +10,13 @@ from datetime import date
 import pyarrow.parquet as pq
 import pytest
 
+from logloom.operators import anomalies
 from logloom.plans import medallion, silver_merge, stored_layers
 from logloom.plans.retention import Retention
 from logloom.queries import layers
-from logloom.queries.inputs import DELIVERED_SILVER_SQL, SILVER_SQL
-from logloom.sources import files, storage
+from logloom.queries.inputs import DELIVERED_SILVER_SQL, SILVER_SQL, silver
+from logloom.sources import files, partitioned_table, storage
+from logloom.workspace import scratch_tables
 from tests.support import Stopped, assert_matches_sql, at, data_files, delivery, frame, many, request, rows_of, stop_at
 
 
@@ -23,6 +26,56 @@ def silver_with(spark, folder, rows: list[dict]):
     return table
 
 
+@pytest.fixture
+def shuffled_rows(monkeypatch) -> list[int]:
+    """How many rows each write brings together by partition."""
+    sizes, clustered = [], storage.clustered
+
+    def counting(rows, partition_by):
+        if partition_by:
+            sizes.append(rows.count())
+        return clustered(rows, partition_by)
+
+    monkeypatch.setattr(storage, "clustered", counting)
+    return sizes
+
+
+@pytest.mark.parametrize(("fmt", "broadcast_keys", "shuffled"), [("orc", 3, 3), ("parquet", 3, 3), ("orc", 1, 103)])
+def test_a_merge_leaves_the_rows_of_a_large_file_in_their_task(
+    spark, tmp_path, monkeypatch, shuffled_rows, fmt, broadcast_keys, shuffled
+):
+    monkeypatch.setattr(partitioned_table, "_MAX_BROADCAST_KEYS", broadcast_keys)
+    # The agents are noise, made up for the test, so that a few rows make a large file.
+    draw = random.Random(1)
+    rows = [request(user_agent=draw.randbytes(2000).hex()) for _ in range(100)]
+    rows += [*many(2, log_id="fixed"), request(log_id="moves", country="JP"), request(country="JP")]
+    table = silver_merge.silver_table(spark, str(tmp_path), fmt)
+    silver_merge.start_silver(table, frame(spark, "web_logs", rows))
+    shuffled_rows.clear()
+
+    corrections = [delivery(log_id="fixed", status_code=500), delivery(log_id="moves")]
+    silver_merge.merge_deliveries(table, frame(spark, "log_deliveries", corrections))
+    assert rows_of(table.read(), "country", "status_code") == {("NL", 200): 101, ("NL", 500): 1, ("JP", 200): 1}
+    assert sum(shuffled_rows) == shuffled
+    assert len(data_files(tmp_path)) <= 3
+
+
+def test_silver_is_shuffled_only_if_its_rows_are_scattered(spark, tmp_path, shuffled_rows):
+    logs = frame(spark, "web_logs", many(20) + many(20, country="JP", timestamp=at(days=1))).repartition(4)
+    bronze = medallion.load_bronze(logs, f"{tmp_path}/bronze")
+    for source, shuffled in ((bronze, 0), (logs, 40)):
+        shuffled_rows.clear()
+        assert medallion.load_silver(source, f"{tmp_path}/silver").count() == 40
+        assert sum(shuffled_rows) == shuffled and len(data_files(tmp_path / "silver")) == 2
+
+
+def test_anomalies_are_the_same_when_they_are_found_before_their_percentiles(spark, awkward_data):
+    rows = silver(spark, awkward_data)
+    with scratch_tables(spark) as keep:
+        found = anomalies.endpoints_above_peers(rows, keep=keep).collect()
+    assert found and found == anomalies.endpoints_above_peers(rows).collect()
+
+
 class TestRefresh:
     LOGS = [request(log_id="moves", timestamp=at(days=-1)), request(country="JP"), request(endpoint=None)]
     DELIVERIES = [
@@ -78,6 +131,11 @@ class TestRefresh:
         refresh(self.DELIVERIES)
         self.assert_final(spark, tmp_path)
 
+    def test_the_daily_totals_do_not_grow_with_the_requests(self, spark, refresh, tmp_path):
+        refresh([delivery(endpoint=f"/item/{n}", response_time_ms=n) for n in range(50)])
+        assert spark.read.orc(f"{tmp_path}/gold/_tallies/orc").count() == 3
+        assert medallion.open_layers(spark, str(tmp_path)).gold["endpoint_performance"].count() == 51
+
     def test_other_formats_are_refused_before_anything_changes(self, refresh, tmp_path):
         before = set(tmp_path.rglob("*"))
         for fmt in ("csv", "delta", "parquet"):
