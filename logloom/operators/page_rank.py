@@ -4,35 +4,66 @@ Up to a common factor, PageRank solves ``score = 1 + damping * (shares of scores
 ends included. A node's *residual* is what its score lacks of that equation. Adding the residuals to
 the scores and passing them on along the edges gives the next, smaller residuals. Once none exceeds
 ``e``, every score is within the fraction ``e`` of its limit.
+
+The nodes are dealt out to blocks of bounded size, each of which holds its edges as packed arrays. A
+step is one shuffle, in which every block sends the others what their nodes receive from it.
 """
 
 from __future__ import annotations
 
-from functools import reduce
+import sys
+from collections.abc import Callable, Iterator
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from logloom.session import shuffle_partitions
 from logloom.workspace import Keep, checkpoint, scratch_tables
 
-# A node with more outgoing edges than this has them split into shards, which can lie in different tasks.
+# Executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# A node with more outgoing edges than this has them split into shards, which lie in different blocks.
 EDGES_PER_SHARD = 20_000
 
+_EDGES_PER_BLOCK = 500_000
+
 _STEPS_PER_BLEND = 12
 
-# So many steps run as one query, in which each reuses the shuffle of the one before.
-_STEPS_PER_TABLE = 3
+# A block's nodes; its edges, from a place among the nodes to one among its targets; and where each target lies.
+_ARRAYS = {
+    "ids": np.int64,
+    "sources": np.int32,
+    "targets": np.int32,
+    "shares": np.float64,
+    "sent_targets": np.int32,
+    "sent_ids": np.int64,
+    "receivers": np.int32,
+    "receiver_ends": np.int32,
+}
+
+# A block's trail is a matrix with a column per node: the scores, then the residuals after 0, 1, 2, ... more steps.
+_TRAILS = "block int, ids binary, trail binary"
+
+# A block sends ``amounts`` for the nodes with these ``ids`` to any block, and its trail to itself.
+_MAIL = "block int, sender int, ids binary, amounts binary, trail binary"
 
 
-def _numbered_nodes(edges: DataFrame, edges_per_shard: int) -> DataFrame:
-    """Each ``node`` with a short ``id``, and the ``degree``, ``out_weight`` and ``shards`` of its edges."""
+def _numbered_nodes(edges: DataFrame, edges_per_shard: int, n_blocks: int) -> DataFrame:
+    """Each ``node`` with a short ``id``, and the ``degree``, ``out_weight`` and ``shards`` of its edges.
+
+    Shard ``s`` lies in block ``(id + s) % n_blocks``. All shards of a node receive the same.
+    """
     ends = edges.select(F.col("source").alias("node"), "weight").union(edges.select("target", F.lit(None)))
+    shards = F.least(F.floor(F.col("degree") / edges_per_shard) + 1, F.lit(n_blocks))
     return (
         ends.groupBy("node")
         .agg(F.count("weight").alias("degree"), F.sum("weight").alias("out_weight"))
-        .withColumns({"shards": F.floor(F.col("degree") / edges_per_shard) + 1, "id": F.monotonically_increasing_id()})
+        .withColumns({"shards": shards, "id": F.monotonically_increasing_id()})
     )
 
 
@@ -40,105 +71,178 @@ def _links(edges: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
     """The edges by their source's ``id`` and ``shard``, with the ``share`` that each passes on."""
     targets = nodes.select("node", "id", "shards").toDF("target", "target_id", "target_shards")
     return (
-        edges.join(targets, "target")
-        .join(nodes.withColumnRenamed("node", "source"), "source")
+        edges.join(targets.hint("shuffle_hash"), "target")
+        .join(nodes.withColumnRenamed("node", "source").hint("shuffle_hash"), "source")
         .select(
             "id",
             F.pmod(F.xxhash64("target_id"), "shards").alias("shard"),
             "target_id",
             "target_shards",
-            (F.col("weight") / F.col("out_weight") * damping).alias("share"),
+            F.coalesce(F.col("weight") / F.col("out_weight") * damping, F.lit(0.0)).alias("share"),
         )
     )
 
 
-def _passed_on(links: DataFrame, residuals: DataFrame) -> DataFrame:
-    """The residuals one step later. A node that receives nothing has no row."""
-    sent = residuals.select("id", "residual", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard"))
-    return (
-        links.join(sent.hint("merge"), ["id", "shard"])
-        .groupBy(F.col("target_id").alias("id"), F.col("target_shards").alias("shards"))
-        .agg(F.sum(F.col("share") * F.col("residual")).alias("residual"))
-    )
+def _blocks(links: DataFrame, nodes: DataFrame, n_blocks: int) -> DataFrame:
+    """One row per ``block`` that has a node, with its packed arrays."""
+
+    def pack(rows: pa.Table) -> pa.Table:
+        ids, edges = np.unique(rows["id"].to_numpy()), rows.drop_null()
+        target_ids, first, targets = np.unique(edges["target_id"].to_numpy(), return_index=True, return_inverse=True)
+        shards = edges["target_shards"].to_numpy()[first]
+        sent = np.repeat(np.arange(len(target_ids)), shards)
+        sent_to = (target_ids[sent] + np.arange(len(sent)) - (shards.cumsum() - shards)[sent]) % n_blocks
+        sent = sent[np.argsort(sent_to, kind="stable")]
+        receivers, sizes = np.unique(sent_to, return_counts=True)
+        sources, shares = np.searchsorted(ids, edges["id"].to_numpy()), edges["share"].to_numpy()
+        arrays = (ids, sources, targets, shares, sent, target_ids[sent], receivers, sizes.cumsum())
+        packed = {name: [array.astype(kind).tobytes()] for (name, kind), array in zip(_ARRAYS.items(), arrays)}
+        return pa.table({"block": rows["block"][:1], **packed})
+
+    rows = links.unionByName(nodes.select("id", F.lit(0).alias("shard")), allowMissingColumns=True)
+    placed = rows.withColumn("block", ((F.col("id") + F.col("shard")) % n_blocks).cast("int")).drop("shard")
+    return placed.groupBy("block").applyInArrow(pack, "block int, " + ", ".join(f"{name} binary" for name in _ARRAYS))
+
+
+def _per_block(blocks: DataFrame, work: Callable[[dict], Iterator[dict]], schema: str) -> DataFrame:
+    """The rows that ``work`` makes of each block's row."""
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in batch.to_pylist():
+                yield pa.RecordBatch.from_pylist(list(work(block)), arrow_schema)
+
+    return blocks.mapInArrow(run, schema)
+
+
+def _array(block: dict, name: str) -> np.ndarray:
+    return np.frombuffer(block[name], _ARRAYS[name])
 
 
-def _all_of(tables: list[DataFrame]) -> DataFrame:
-    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), tables)
+def _trail(block: dict) -> np.ndarray:
+    return np.frombuffer(block["trail"]).reshape(-1, len(_array(block, "ids")))
 
 
-def _trail(links: DataFrame, state: DataFrame, keep: Keep) -> DataFrame:
-    """Each node's ``score`` beside its ``residuals`` after 0, 1, 2, ... more steps."""
-    latest, tables = state, []
-    for done in range(0, _STEPS_PER_BLEND, _STEPS_PER_TABLE):
-        steps = []
-        for step in range(done + 1, done + _STEPS_PER_TABLE + 1):
-            latest = _passed_on(links, latest)
-            steps.append(latest.withColumn("step", F.lit(step)))
-        tables.append(keep(_all_of(steps)))
-        latest = tables[-1].filter(F.col("step") == done + _STEPS_PER_TABLE)
+def _first_trail(block: dict) -> np.ndarray:
+    return np.outer([0.0, 1.0], np.ones(len(_array(block, "ids"))))
 
-    residuals = [
-        F.sum(F.when(F.col("step") == step, F.col("residual")).otherwise(0)) for step in range(_STEPS_PER_BLEND + 1)
-    ]
-    nodes = _all_of([state.withColumn("step", F.lit(0)), *tables]).groupBy("id", "shards")
-    trail = keep(nodes.agg(F.max("score").alias("score"), F.array(*residuals).alias("residuals")))
-    for table in tables:
-        keep.release(table)
-    return trail
 
+def _blended(block: dict, weights: np.ndarray) -> np.ndarray:
+    """The scores and residuals of a blend of steps. The scores of a step include the residuals of all before it."""
+    trail = _trail(block)
+    mixed = np.einsum("ks,sn->kn", [1 - weights.cumsum(), weights], trail[1:])
+    return np.array([trail[0] + mixed[0], mixed[1]])
 
-def _blend(weights: np.ndarray) -> Column:
-    return sum(F.col("residuals")[step] * float(weight) for step, weight in enumerate(weights))
 
+def _extended(block: dict) -> np.ndarray:
+    """The block's trail with one more step: the residuals that its ``inbox`` adds up to."""
+    ids = _array(block, "ids")
+    residuals = np.zeros(len(ids))
+    for letter in sorted(block["inbox"], key=lambda letter: letter["sender"]):
+        residuals[np.searchsorted(ids, _array(letter, "ids"))] += np.frombuffer(letter["amounts"])
+    return np.vstack([_trail(block), residuals])
 
-def _best_weights(trail: DataFrame) -> np.ndarray:
-    """Weights for the steps, adding up to 1, under which their residuals cancel best.
+
+def _passed_on(block: dict, trail: np.ndarray) -> Iterator[dict]:
+    """The mail by which a block passes on the last residuals of its trail."""
+    passed = _array(block, "shares") * trail[-1][_array(block, "sources")]
+    amounts = np.bincount(_array(block, "targets"), passed)[_array(block, "sent_targets")]
+    ends = _array(block, "receiver_ends")
+    letters = zip(_array(block, "receivers"), np.split(_array(block, "sent_ids"), ends), np.split(amounts, ends))
+    for receiver, ids, part in letters:
+        yield {"block": int(receiver), "sender": block["block"], "ids": ids.tobytes(), "amounts": part.tobytes()}
+    yield {"block": block["block"], "trail": trail.tobytes()}
+
+
+def _trails(blocks: DataFrame, mail: DataFrame, n_blocks: int) -> DataFrame:
+    """Every block's trail over the steps of one blend, given the ``mail`` of the first."""
+    inbox = F.collect_list(F.when(F.col("sender").isNotNull(), F.struct("sender", "ids", "amounts"))).alias("inbox")
+
+    def delivered(mail: DataFrame) -> DataFrame:
+        by_block = mail.repartitionById(n_blocks, "block").groupBy("block")
+        return blocks.join(by_block.agg(inbox, F.first("trail", True).alias("trail")).hint("merge"), "block")
+
+    for _ in range(_STEPS_PER_BLEND - 1):
+        mail = _per_block(delivered(mail), lambda block: _passed_on(block, _extended(block)), _MAIL)
+    return _per_block(delivered(mail), lambda block: [{**block, "trail": _extended(block).tobytes()}], _TRAILS)
+
+
+def _is_first_shard(block: dict, n_blocks: int) -> np.ndarray:
+    return _array(block, "ids") % n_blocks == block["block"]
+
+
+def _best_weights(trails: DataFrame, n_blocks: int) -> tuple[np.ndarray, float]:
+    """Weights for the steps, adding up to 1, under which their residuals cancel best, and the largest one left.
 
     This is reduced rank extrapolation. The last step alone is taken if it leaves less, so
     convergence is never slower than that of plain iteration.
     """
     size = _STEPS_PER_BLEND + 1
-    pairs, products = np.triu_indices(size), np.zeros((size, size))
-    products[pairs] = trail.selectExpr(*[f"sum(residuals[{i}] * residuals[{j}])" for i, j in zip(*pairs)]).first()
-    products += np.triu(products, 1).T
-    last_step, scale = np.eye(size)[-1], np.sqrt(products.diagonal())
-    if not scale.all():
-        return last_step
-    weights = np.linalg.solve(products / np.outer(scale, scale) + 1e-14 * np.eye(size), 1 / scale) / scale
-    candidates = [weights / weights.sum(), last_step]
-    return candidates[np.argmin(trail.agg(*[F.sum(F.abs(_blend(weights))) for weights in candidates]).first())]
-
-
-def _settled(links: DataFrame, nodes: DataFrame, tolerance: float, keep: Keep) -> DataFrame:
-    """Each node's ``id`` and unscaled ``score``. Only the latest trail is kept."""
-    state, trail = nodes.select("id", "shards", F.lit(0.0).alias("score"), F.lit(1.0).alias("residual")), None
-    # Scaling the scores to a sum of 1 can double their error.
-    while not state.filter(F.abs("residual") > tolerance / (2 + tolerance)).isEmpty():
-        superseded, trail = trail, _trail(links, state, keep)
+
+    def multiply(block: dict) -> Iterator[dict]:
+        residuals = _trail(block)[1:, _is_first_shard(block, n_blocks)]
+        yield {"products": np.einsum("in,jn->ij", residuals, residuals).ravel()}
+
+    sums = _per_block(trails, multiply, "products array<double>").select(F.posexplode("products")).groupBy("pos")
+    products = np.reshape([total for _, total in sorted(sums.sum("col").collect())], (size, size))
+    candidates, scale = [np.eye(size)[-1]], np.sqrt(products.diagonal())
+    if scale.all():
+        weights = np.linalg.solve(products / np.outer(scale, scale) + 1e-14 * np.eye(size), 1 / scale) / scale
+        candidates.insert(0, weights / weights.sum())
+
+    def measure(block: dict) -> Iterator[dict]:
+        for number, candidate in enumerate(candidates):
+            left = np.abs(_blended(block, candidate)[1])
+            yield {"number": number, "total": left[_is_first_shard(block, n_blocks)].sum(), "largest": left.max()}
+
+    outcomes = _per_block(trails, measure, "number int, total double, largest double").groupBy("number")
+    best = min(outcomes.agg(F.sum("total"), F.max("largest")).collect(), key=lambda row: (row[1], row[0]))
+    return candidates[best[0]], best[2]
+
+
+def _settled(blocks: DataFrame, n_blocks: int, tolerance: float, keep: Keep) -> DataFrame:
+    """Each node's ``id`` and unscaled ``score``. Only the latest trails are kept."""
+    mail, trails = _per_block(blocks, lambda block: _passed_on(block, _first_trail(block)), _MAIL), None
+    while True:
+        superseded, trails = trails, keep(_trails(blocks, mail, n_blocks))
         if superseded is not None:
             keep.release(superseded)
-        weights = _best_weights(trail)
-        # The scores of a step include the residuals of all steps before it.
-        score = F.col("score") + _blend(1 - weights.cumsum())
-        state = trail.select("id", "shards", score.alias("score"), _blend(weights).alias("residual"))
-    return state
+        weights, largest = _best_weights(trails, n_blocks)
+        # Scaling the scores to a sum of 1 can double their error.
+        if largest <= tolerance / (2 + tolerance):
+            break
+        resumed = blocks.join(trails.drop("ids").repartitionById(n_blocks, "block").hint("merge"), "block")
+        mail = _per_block(resumed, lambda block, weights=weights: _passed_on(block, _blended(block, weights)), _MAIL)
+
+    def unpack(block: dict) -> Iterator[dict]:
+        once = _is_first_shard(block, n_blocks)
+        yield {"id": _array(block, "ids")[once], "score": _blended(block, weights)[0, once]}
+
+    scores = _per_block(trails, unpack, "id array<long>, score array<double>")
+    return keep(scores.select(F.inline(F.arrays_zip("id", "score"))))
 
 
 def page_rank(
     edges: DataFrame, damping: float = 0.85, tolerance: float = 0.001, edges_per_shard: int = EDGES_PER_SHARD
 ) -> DataFrame:
     """Each ``node``'s ``score``, off by at most the fraction ``tolerance``. The scores add up to 1."""
+    cores = edges.sparkSession.sparkContext.defaultParallelism
     with scratch_tables(edges.sparkSession) as keep:
         edges = keep(edges)
-        nodes = keep(_numbered_nodes(edges, edges_per_shard))
-        partitions = min(edges.count() // edges_per_shard + 1, shuffle_partitions(edges.sparkSession))
-        # The edges are shuffled and sorted once. After that only residuals move between tasks. Declaring
-        # them free of nulls keeps Spark from adding filters that would make the copies of a step differ.
-        links = keep(_links(edges, nodes, damping)).fillna(0).repartition(partitions, "id", "shard")
-        links = links.sortWithinPartitions("id", "shard").persist()
+        n_edges = edges.count()
+        if not n_edges:
+            return checkpoint(edges.select(F.col("source").alias("node"), F.lit(0.0).alias("score")))
+        n_blocks = max(min(n_edges // edges_per_shard + 1, cores), n_edges // _EDGES_PER_BLOCK + 1)
+        nodes = keep(_numbered_nodes(edges, edges_per_shard, n_blocks))
+        # The edges are packed and placed once. After that only residuals move between tasks.
+        blocks = keep(_blocks(_links(edges, nodes, damping), nodes, n_blocks))
+        blocks = blocks.repartitionById(n_blocks, "block").persist()
         try:
-            scores = _settled(links, nodes, tolerance, keep)
+            # Only a filled cache tells the optimizer how it is partitioned.
+            blocks.count()
+            scores = _settled(blocks, n_blocks, tolerance, keep)
         finally:
-            links.unpersist()
+            blocks.unpersist()
         total = scores.agg(F.sum("score")).scalar()
         return checkpoint(scores.join(nodes, "id").select("node", (F.col("score") / total).alias("score")))

@@ -54,6 +54,26 @@ def test_page_rank_on_odd_graphs(spark, edges):
     assert scores == approx(exact_page_rank(edges), rel=1e-3)
 
 
+def test_page_rank_shuffles_once_per_step(spark):
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+    edges = [("a", "b", 1), ("b", "a", 1), ("b", "c", 1), ("c", "a", 2)]
+    context.setLocalProperty("spark.jobGroup.id", "ranking")
+    try:
+        scores = page_rank(edge_table(spark, edges), edges_per_shard=2)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    # Each shuffle is a job. Twelve steps settle this graph; the other jobs prepare it and read the scores.
+    assert len(tracker.getJobIdsForGroup("ranking")) <= 12 + 28
+    assert dict(scores.collect()) == approx(exact_page_rank(edges), rel=1e-3)
+
+
+def test_page_rank_over_more_blocks_than_cores(spark, monkeypatch):
+    monkeypatch.setattr("logloom.operators.page_rank._EDGES_PER_BLOCK", 50)
+    edges = tangle_with_a_chain() + [("hub", f"chain {n}", n + 1) for n in range(90)] + [("5", "hub", 9)]
+    scores = page_rank(edge_table(spark, edges), edges_per_shard=5).collect()
+    assert len(scores) == len(dict(scores)) and dict(scores) == approx(exact_page_rank(edges), rel=1e-3)
+
+
 def test_page_rank_leaves_only_its_result_behind(spark):
     def tables() -> set[Path]:
         return {path.parent for path in Path(shared_folder(spark)).rglob("part-*")}
