medallion_refresh: count the gold totals in one pass over silver

Symptom: After every load, medallion_refresh read silver up to four times to bring the four gold tables up to date.
Evidence: On 2.0 million requests and four loads the run read 97.2 million rows; the daily totals, the endpoint report and the search for anomalies each scanned all of silver, for 5 to 9 CPU seconds a time.
Fix: One aggregation now counts the site on the changed dates and the endpoints on all dates; the endpoint report and the anomalies share those totals, and silver is read again only for the anomalies' percentiles.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3468 -> 1810 s, shuffle 3.33 -> 3.23 GB, spill 0.00 -> 0.00 GB, read 3.13 -> 2.52 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 14578 -> 8809 s, shuffle 33.03 -> 31.70 GB, spill 0.77 -> 1.71 GB, read 15.81 -> 13.13 GB, longest task 24 -> 13 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 2172 -> 1777 s, shuffle 3.18 -> 3.10 GB, spill 0.00 -> 0.00 GB, read 3.02 -> 2.44 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -11,7 +11,7 @@ from logloom.functions import classify
 from logloom.functions.measures import mean_above, rate_above
 from logloom.functions.times import between_days
 from logloom.operators.latency import exact_percentile, with_positions
-from logloom.operators.tallies import LATENCY, avg_response_time, rate, request_count, tally
+from logloom.operators.tallies import LATENCY, avg_response_time, mean_ms, rate, request_count, tally
 from logloom.schemas import WEB_LOGS
 from logloom.workspace import Keep
 
@@ -44,7 +44,11 @@ def _anomalous(endpoints: DataFrame, peers: DataFrame, deviations: float, error_
 
 
 def endpoints_above_peers(
-    silver: DataFrame, deviations: float = 2, error_pct: float = 5, keep: Keep | None = None
+    silver: DataFrame,
+    deviations: float = 2,
+    error_pct: float = 5,
+    keep: Keep | None = None,
+    totals: DataFrame | None = None,
 ) -> DataFrame:
     """Endpoints far slower than other endpoints (SLOW) or failing over ``error_pct`` (HIGH_ERROR).
 
@@ -53,7 +57,8 @@ def endpoints_above_peers(
     measures are shown with two decimals but tested in full.
 
     For a stored table, which is cheap to read again, pass ``keep``: the anomalies are then found
-    first, and only their part of the histogram is shuffled.
+    first, and only their part of the histogram is shuffled. If stored ``totals`` come with it, a tally
+    of latency and server errors with one row per endpoint, the table is read for that part alone.
     """
     count, duration = F.col("n_requests"), F.col("response_time_ms")
     failed, p95 = classify.is_server_error().alias("failed"), exact_percentile(0.95).alias("p95")
@@ -65,8 +70,12 @@ def endpoints_above_peers(
         measured = with_positions(histogram, ["endpoint"]).groupBy("endpoint").agg(mean, p95, *counts)
         endpoints = _anomalous(measured, histogram.groupBy("endpoint").agg(mean), deviations, error_pct)
     else:
-        counted = silver if "n_requests" in silver.columns else silver.withColumn("n_requests", F.lit(1))
-        measured = keep(counted.select("*", failed).groupBy("endpoint").agg(mean, *counts))
+        if totals is None:
+            counted = silver if "n_requests" in silver.columns else silver.withColumn("n_requests", F.lit(1))
+            measured = keep(counted.select("*", failed).groupBy("endpoint").agg(mean, *counts))
+        else:
+            failures = F.col("n_server_errors").alias("failures")
+            measured = totals.select("endpoint", mean_ms().alias("mean"), request_count(), failures)
         found = keep(_anomalous(measured, measured, deviations, error_pct))
         histogram = tally(silver.join(found, "endpoint", "left_semi"), ["endpoint", "response_time_ms"])
         endpoints = found.join(with_positions(histogram, ["endpoint"]).groupBy("endpoint").agg(p95), "endpoint")

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +22,7 @@ TALLY_KEYS = {
     "site": (*CUBE_DIMENSIONS, "hour_of_day"),
     "endpoints": ("endpoint", "endpoint_type", "response_time_ms", "status_code"),
     "addresses": ("ip_address",),
+    "endpoint_totals": ("endpoint", "endpoint_type"),
 }
 
 
@@ -29,9 +32,12 @@ def shared_tallies(
     """The tallies for several ``subjects`` from one scan, each also split ``by`` some columns."""
     sets = [list(dict.fromkeys([*by, *TALLY_KEYS[subject]])) for subject in subjects]
     keys = dict.fromkeys(key for keys in sets for key in keys)
-    subject = F.coalesce(*[F.when(F.grouping(TALLY_KEYS[name][-1]) == 0, name) for name in subjects])
-    sums = totals(silver, *LATENCY, "sum_bytes", "n_successes", "n_errors", "n_bots", "n_slow")
-    return silver.groupingSets(sets, *keys).agg(subject.alias("subject"), *sums)
+    is_in_set = [reduce(and_, [F.grouping(key) == int(key not in grouped) for key in keys]) for grouped in sets]
+    subject = F.coalesce(*map(F.when, is_in_set, subjects))
+    measures = [*LATENCY, "sum_bytes", "n_successes", "n_errors", "n_bots", "n_slow"]
+    if "endpoint_totals" in subjects:
+        measures.append("n_server_errors")
+    return silver.groupingSets(sets, *keys).agg(subject.alias("subject"), *totals(silver, *measures))
 
 
 def about(tallies: DataFrame, subject: str) -> DataFrame:

@@ -120,20 +120,25 @@ def offer_to_sql(silver: DataFrame, view: str = SILVER_TABLE) -> DataFrame:
 
 
 def store_gold(
-    tallies: DataFrame, root: str, fmt: str = storage.DEFAULT_FORMAT, silver: DataFrame | None = None
+    tallies: DataFrame,
+    root: str,
+    fmt: str = storage.DEFAULT_FORMAT,
+    silver: DataFrame | None = None,
+    endpoint_totals: DataFrame | None = None,
 ) -> dict[str, DataFrame]:
     """Store the four gold tables, given the ``shared_tallies`` of all silver rows, and return them as read back.
 
     If the stored ``silver`` is given, the two tables on endpoints are made from it and need no tally.
+    With its ``endpoint_totals``, it is read only for the percentiles of the anomalous endpoints.
     """
     site = gold.about(tallies, "site")
     endpoints = gold.about(tallies, "endpoints") if silver is None else silver
     with scratch_tables(tallies.sparkSession) as keep:
         tables = (
             gold.traffic_by_hour_type(site),
-            gold.endpoint_performance(endpoints),
+            gold.endpoint_performance(endpoints if endpoint_totals is None else endpoint_totals),
             gold.geo_analysis(site),
-            anomalies.endpoints_above_peers(endpoints, keep=keep),
+            anomalies.endpoints_above_peers(endpoints, keep=keep, totals=endpoint_totals),
         )
         return storage.store_all(dict(zip(GOLD_TABLES, tables)), gold_path(root), fmt)
 
@@ -157,7 +162,7 @@ def _report_dashboard(bronze: DataFrame, tallies: DataFrame) -> dict[str, list[R
 def _finish(bronze: DataFrame, silver: DataFrame, root: str, fmt: str) -> MedallionRun:
     with scratch_tables(silver.sparkSession) as keep:
         # All eight reports on silver share this one scan of it.
-        tallies = keep(gold.shared_tallies(offer_to_sql(silver), list(gold.TALLY_KEYS)))
+        tallies = keep(gold.shared_tallies(offer_to_sql(silver), ["site", "endpoints", "addresses"]))
         steps = {
             "gold": lambda: store_gold(tallies, root, fmt),
             "dashboard": lambda: _report_dashboard(bronze, tallies),

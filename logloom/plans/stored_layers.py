@@ -14,10 +14,13 @@ from logloom.plans import medallion, silver_merge
 from logloom.plans.loads import append_load, pending_loads
 from logloom.sources import storage
 from logloom.sources.partitioned_table import PartitionedTable
-from logloom.workspace import scratch_tables
+from logloom.workspace import Keep, scratch_tables
 
 logger = logging.getLogger(__name__)
 
+# What the gold tables on endpoints need of a silver row.
+_ENDPOINT_COLUMNS = ("endpoint", "endpoint_type", "status_code", "response_time_ms", "performance_class")
+
 
 def offer_layers_to_sql(spark: SparkSession, root: str) -> None:
     """Name the six tables below ``root``, as they are now, ``<layer>_<table>``, such as ``gold_geo_analysis``."""
@@ -32,22 +35,26 @@ def query_layers(spark: SparkSession, root: str, statement: str) -> DataFrame:
     return spark.sql(statement)
 
 
-def _daily_tallies(silver: PartitionedTable, root: str) -> DataFrame:
-    """The site's totals, stored by date. Only dates whose silver files have changed are read.
+def _daily_tallies(silver: PartitionedTable, rows: DataFrame, root: str, keep: Keep) -> tuple[DataFrame, DataFrame]:
+    """The site's totals, stored by date, and the endpoints' totals, from one pass over the ``rows`` of ``silver``.
 
-    The endpoints' durations are not among them: by date, their tally is nearly a copy of those silver columns.
+    The site is counted again only on dates whose silver files have changed. The endpoints' totals are
+    not stored: by date, they can be nearly as long as silver.
     """
-    rows = silver.read()
     schema = gold.shared_tallies(rows, ["site"], by=["date"]).withColumn("files", F.lit(None).cast("long")).schema
     tallies = PartitionedTable(silver.spark, f"{root}/gold/_tallies/{silver.fmt}", schema, ["date"], silver.fmt)
     tallies.finish_interrupted_change()
-    with scratch_tables(silver.spark) as keep:
-        current = silver.data_files().groupBy("date").agg(F.bit_xor("file").alias("files"))
-        counted = tallies.read().groupBy("date").agg(F.max("files").alias("counted"))
-        stale = keep(current.join(counted, "date", "full").filter(~F.col("files").eqNullSafe(F.col("counted"))))
-        recounted = gold.shared_tallies(rows.filter(tallies.is_among(stale)), ["site"], by=["date"])
-        tallies.replace_partitions(stale.select("date"), recounted.join(F.broadcast(stale), "date"))
-    return tallies.read()
+    current = silver.data_files().groupBy("date").agg(F.bit_xor("file").alias("files"))
+    counted = tallies.read().groupBy("date").agg(F.max("files").alias("counted"))
+    stale = keep(current.join(counted, "date", "full").filter(~F.col("files").eqNullSafe(F.col("counted"))))
+    is_stale = tallies.is_among(stale)
+
+    # Rows of the other dates come without their date, so the join below keeps them out of the site's totals.
+    unchanged = rows.filter(~is_stale).select(*_ENDPOINT_COLUMNS)
+    requests = rows.filter(is_stale).unionByName(unchanged, allowMissingColumns=True)
+    recounted = keep(gold.shared_tallies(requests, ["site", "endpoint_totals"]))
+    tallies.replace_partitions(stale.select("date"), gold.about(recounted, "site").join(F.broadcast(stale), "date"))
+    return tallies.read(), gold.about(recounted, "endpoint_totals")
 
 
 def refresh_layers(
@@ -70,7 +77,10 @@ def refresh_layers(
     for load in loads:
         append_load(bronze, deliveries, load)
         silver_merge.merge_deliveries(silver, deliveries.filter(load.includes()), since)
-        medallion.store_gold(_daily_tallies(silver, root), root, fmt, silver.read())
+        with scratch_tables(spark) as keep:
+            rows = silver.read()
+            site, endpoint_totals = _daily_tallies(silver, rows, root, keep)
+            medallion.store_gold(site, root, fmt, rows, endpoint_totals)
         bronze.mark_applied(load.load_id)
         logger.info("applied the deliveries of %s", load.day)
     return [load.day for load in loads]

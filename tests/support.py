@@ -5,7 +5,7 @@ from __future__ import annotations
 import itertools
 import math
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -127,6 +127,20 @@ def data_files(table: Path) -> set[str]:
     return {path for path in found if not path.startswith("_")}
 
 
+def rows_read(spark, action: Callable[[], object]) -> int:
+    """How many rows the Spark jobs of ``action`` read from files."""
+    context, group = spark.sparkContext, f"counted-{next(_ids)}"
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    return sum(store.lastStageAttempt(stage).inputRecords() for stage in stages if tracker.getStageInfo(stage))
+
+
 def stop_at(monkeypatch, module, name: str, when=lambda *args, **kwargs: True) -> None:
     """Make the first call of ``module.name`` that meets the condition raise :class:`Stopped`."""
     original = getattr(module, name)

@@ -10,14 +10,26 @@ from datetime import date
 import pyarrow.parquet as pq
 import pytest
 
-from logloom.operators import anomalies
+from logloom.operators import anomalies, gold
 from logloom.plans import medallion, silver_merge, stored_layers
 from logloom.plans.retention import Retention
 from logloom.queries import layers
 from logloom.queries.inputs import DELIVERED_SILVER_SQL, SILVER_SQL, silver
 from logloom.sources import files, partitioned_table, storage
 from logloom.workspace import scratch_tables
-from tests.support import Stopped, assert_matches_sql, at, data_files, delivery, frame, many, request, rows_of, stop_at
+from tests.support import (
+    Stopped,
+    assert_matches_sql,
+    at,
+    data_files,
+    delivery,
+    frame,
+    many,
+    request,
+    rows_of,
+    rows_read,
+    stop_at,
+)
 
 
 def silver_with(spark, folder, rows: list[dict]):
@@ -144,6 +156,41 @@ class TestRefresh:
         assert set(tmp_path.rglob("*")) == before
 
 
+def test_a_load_reads_silver_once_to_merge_and_twice_for_gold(spark, tmp_path):
+    size = 2000
+    medallion.run_medallion(frame(spark, "web_logs", many(size)), str(tmp_path), "orc")
+    sent = frame(spark, "log_deliveries", [delivery(endpoint="/failing", status_code=500)])
+    assert size < rows_read(spark, lambda: stored_layers.refresh_layers(sent, str(tmp_path), "orc")) < 3.5 * size
+
+
+def test_refreshed_gold_equals_a_rebuild_with_odd_rows_on_changed_and_unchanged_dates(spark, tmp_path):
+    odd = [
+        {"status_code": None, "country": None},
+        {"response_time_ms": None, "endpoint": "", "country": "", "status_code": 503},
+        {"bytes_sent": None, "user_agent": None, "response_time_ms": 9000},
+        {"endpoint": None},
+        *[{"log_id": "repeated", "endpoint": "/api/a", "user_agent": "Bot"}] * 2,
+    ]
+    logs = [request(timestamp=at(days=day), **values) for day in (0, 1) for values in odd]
+    logs.append(request(log_id="moves", timestamp=at(days=2)))
+    sent = [
+        delivery(received_at=at(days=5), ip_address=None),
+        delivery(log_id="moves", received_at=at(days=6), timestamp=at(days=1), status_code=500),
+        delivery(received_at=at(days=7), timestamp=None),
+    ]
+    medallion.run_medallion(frame(spark, "web_logs", logs), str(tmp_path))
+    for offered in (sent[:2], sent):
+        stored_layers.refresh_layers(frame(spark, "log_deliveries", offered), str(tmp_path))
+        stored = medallion.open_layers(spark, str(tmp_path))
+        for name, report in (
+            ("traffic_by_hour", gold.traffic_by_hour_type),
+            ("endpoint_performance", gold.endpoint_performance),
+            ("geo_analysis", gold.geo_analysis),
+            ("anomalies", anomalies.endpoints_above_peers),
+        ):
+            assert rows_of(stored.gold[name]) == rows_of(report(stored.silver))
+
+
 def test_a_table_with_a_log_of_its_own_is_not_merged_into(spark, tmp_path):
     (tmp_path / "_delta_log").mkdir()
     with pytest.raises(ValueError, match="not as delta"):
