@@ -9,6 +9,7 @@ from operator import and_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logloom.functions import classify
 from logloom.functions.text import agent_family
 from logloom.operators.tallies import LATENCY, avg_response_time, rate, request_count, tally, total_requests, totals
 
@@ -45,6 +46,15 @@ def about(tallies: DataFrame, subject: str) -> DataFrame:
     return tallies.filter(F.col("subject") == subject)
 
 
+def endpoint_totals(silver: DataFrame) -> DataFrame:
+    """The tally per endpoint that the endpoint report and the search for anomalies share."""
+    if "n_requests" in silver.columns:
+        # The tally about "endpoints" has the status as a key instead of a count of server errors.
+        failures = F.when(classify.is_server_error(), F.col("n_requests")).otherwise(0)
+        silver = silver.withColumn("n_server_errors", failures)
+    return tally(silver, TALLY_KEYS["endpoint_totals"], *LATENCY, "n_slow", "n_successes", "n_server_errors")
+
+
 def status_distribution(silver: DataFrame) -> DataFrame:
     """Requests per status category, most frequent first."""
     counts = tally(silver, ["status_category"]).withColumnRenamed("n_requests", "count")

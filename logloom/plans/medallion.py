@@ -134,9 +134,11 @@ def store_gold(
     site = gold.about(tallies, "site")
     endpoints = gold.about(tallies, "endpoints") if silver is None else silver
     with scratch_tables(tallies.sparkSession) as keep:
+        if endpoint_totals is None:
+            endpoint_totals = keep(gold.endpoint_totals(endpoints))
         tables = (
             gold.traffic_by_hour_type(site),
-            gold.endpoint_performance(endpoints if endpoint_totals is None else endpoint_totals),
+            gold.endpoint_performance(endpoint_totals),
             gold.geo_analysis(site),
             anomalies.endpoints_above_peers(endpoints, keep=keep, totals=endpoint_totals),
         )
@@ -161,8 +163,8 @@ def _report_dashboard(bronze: DataFrame, tallies: DataFrame) -> dict[str, list[R
 
 def _finish(bronze: DataFrame, silver: DataFrame, root: str, fmt: str) -> MedallionRun:
     with scratch_tables(silver.sparkSession) as keep:
-        # All eight reports on silver share this one scan of it.
-        tallies = keep(gold.shared_tallies(offer_to_sql(silver), ["site", "endpoints", "addresses"]))
+        # All eight reports on silver share this one scan of it, and each reads only the tally of its subject.
+        tallies = keep.by_kind(gold.shared_tallies(offer_to_sql(silver), ["site", "endpoints", "addresses"]), "subject")
         steps = {
             "gold": lambda: store_gold(tallies, root, fmt),
             "dashboard": lambda: _report_dashboard(bronze, tallies),

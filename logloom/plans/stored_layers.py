@@ -52,7 +52,7 @@ def _daily_tallies(silver: PartitionedTable, rows: DataFrame, root: str, keep: K
     # Rows of the other dates come without their date, so the join below keeps them out of the site's totals.
     unchanged = rows.filter(~is_stale).select(*_ENDPOINT_COLUMNS)
     requests = rows.filter(is_stale).unionByName(unchanged, allowMissingColumns=True)
-    recounted = keep(gold.shared_tallies(requests, ["site", "endpoint_totals"]))
+    recounted = keep.by_kind(gold.shared_tallies(requests, ["site", "endpoint_totals"]), "subject")
     tallies.replace_partitions(stale.select("date"), gold.about(recounted, "site").join(F.broadcast(stale), "date"))
     return tallies.read(), gold.about(recounted, "endpoint_totals")
 

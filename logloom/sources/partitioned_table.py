@@ -56,15 +56,25 @@ def _newer(changes: DataFrame, stored: DataFrame, keys: Sequence[str], version:
     return changes.join(known, is_known, "left_anti")
 
 
-def _without(stored: DataFrame, outdated: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _without(stored: DataFrame, outdated: DataFrame, outdated_count: int, keys: Sequence[str]) -> DataFrame:
     """The stored rows that are not outdated, marked as staying if they still lie together as in a large file."""
     stays = F.lit(False)
-    if outdated.count() <= _MAX_BROADCAST_KEYS:
+    if outdated_count <= _MAX_BROADCAST_KEYS:
         outdated, stays = F.broadcast(outdated), F.input_file_block_length() >= _SMALL_FILE_BYTES
     # Matching by file as well keeps a hot key as widely spread as it is stored.
     return _match(_with_file(stored).withColumn(_STAYS, stays), outdated, ["file", *keys], "left_anti").drop("file")
 
 
+def _may_be_among(partitions: DataFrame) -> Column:
+    """A condition that all rows of these partitions meet, by which a reader can skip the others within a file."""
+    listed = partitions.select(*[F.col(name).cast("string") for name in partitions.columns]).collect()
+    condition = F.lit(bool(listed))
+    for field, texts in zip(partitions.schema, zip(*listed)):
+        is_listed = F.col(field.name).isin([F.lit(text).cast(field.dataType) for text in set(texts) - {None}])
+        condition &= (is_listed | F.isnull(field.name)) if None in texts else is_listed
+    return condition
+
+
 @dataclass(frozen=True)
 class PartitionedTable:
     """A table that can be changed by key or by partition. Another format than it has is refused at once.
@@ -152,21 +162,25 @@ class PartitionedTable:
             changes = keep(changes)
             # The one search reads only these columns, and copies of a key collapse before they are joined.
             located = _with_file(stored).select(*dict.fromkeys(["file", *keys, *version, *self.partition_by]))
-            outdated = keep(_match(located.distinct(), changes, keys, "left_semi"))
-            if version:
-                changes = _newer(changes, outdated, keys, version)
-                outdated = keep(_match(outdated, changes, keys, "left_semi"))
-            changes = self._conform(changes if keep_if is None else changes.filter(keep_if))
+            found = keep(_match(located.distinct(), changes, keys, "left_semi"))
+            replacing = _match(changes, found, keys, "left_semi")
+            replacing = keep(_newer(replacing, found, keys, version) if version else replacing)
+            outdated = keep(_match(found, replacing, keys, "left_semi")) if version else found
+            is_kept = F.lit(True) if keep_if is None else keep_if
 
-            if not outdated.isEmpty():
+            if outdated_count := outdated.count():
                 # A row that moves leaves its old partition and enters its new one in the same step.
-                replacing = _match(changes, outdated, keys, "left_semi")
-                holding = outdated.select(*self.partition_by).distinct()
-                touched = stored.filter(self.is_among(holding.union(replacing.select(*self.partition_by))))
-                rows = _without(touched, outdated, keys).union(replacing.withColumn(_STAYS, F.lit(False)))
+                replacing = self._conform(replacing.filter(is_kept))
+                losing, gaining = outdated.select(*self.partition_by), replacing.select(*self.partition_by)
+                moves = losing.withColumn("gains", F.lit(False)).union(gaining.withColumn("gains", F.lit(True)))
+                partitions = keep(moves.groupBy(*self.partition_by).agg(F.max("gains").alias("gains")))
+                touched = stored.filter(self.is_among(partitions))
+                staying = _without(touched, outdated, outdated_count, keys)
+                rows = staying.union(replacing.withColumn(_STAYS, F.lit(False)))
                 with storage.sortable_splits(rows.sparkSession):
-                    self._replace(holding, rows)
-            self.append(_match(changes, outdated, keys, "left_anti"))
+                    # A partition that gains a row cannot end up empty.
+                    self._replace(partitions.filter(~F.col("gains")).drop("gains"), rows)
+            self.append(_match(changes, found, keys, "left_anti").filter(is_kept))
 
     def compact(self, target_bytes: int = 128 << 20) -> None:
         """Rewrite the partitions that have more files than their size calls for, into files of ``target_bytes``."""
@@ -226,6 +240,9 @@ class PartitionedTable:
         rows = staged.filter("is_row").drop("is_row")
         with storage.sortable_splits(self.spark):
             storage.replace_partitions(rows, self.path, self.partition_by, self.fmt, file_by, stay_if)
+        if stay_if:
+            # A merge lists only the few partitions that it may have emptied, so the rest need not be read again.
+            staged = staged.filter(_may_be_among(staged.filter(~F.col("is_row")).select(*self.partition_by)))
         partitions = staged.groupBy(*self.partition_by).agg(F.max("is_row").alias("has_rows"))
         self.empty([row.asDict() for row in partitions.filter(~F.col("has_rows")).drop("has_rows").collect()])
 

@@ -26,6 +26,10 @@ _SKEW_SETTINGS = (
 )
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# A task that may have a file open for every kind of row need not sort its rows by kind.
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+_MAX_OPEN_FILES = 8
+
 _single_machine_folder: str | None = None
 
 
@@ -85,6 +89,14 @@ class Keep:
         self._paths[table] = path
         return table
 
+    def by_kind(self, rows: DataFrame, column: str) -> DataFrame:
+        """Keep rows of a few kinds in a folder each, so that a filter on ``column`` reads only its own."""
+        spark, path = rows.sparkSession, f"{self._folder}/{next(self._numbers)}"
+        with materializing(spark), session_setting(spark, _OPEN_FILES_SETTING, str(_MAX_OPEN_FILES)):
+            table = storage.store(rows, path, [column], cluster=False)
+        self._paths[table] = path
+        return table
+
     def release(self, table: DataFrame) -> None:
         """Remove a table that this object wrote and that nothing will read again."""
         self._remove(self._paths.pop(table))

@@ -72,6 +72,36 @@ def test_a_merge_leaves_the_rows_of_a_large_file_in_their_task(
     assert len(data_files(tmp_path)) <= 3
 
 
+@pytest.mark.parametrize("fmt", storage.FILE_FORMATS)
+def test_a_merge_reads_the_rows_that_stay_only_to_search_stage_and_publish_them(spark, tmp_path, fmt):
+    size = 2000
+    table = silver_merge.silver_table(spark, str(tmp_path), fmt)
+    silver_merge.start_silver(table, frame(spark, "web_logs", [*many(size), request(log_id="fixed")]))
+    sent = frame(spark, "log_deliveries", [delivery(log_id="fixed", status_code=500)])
+    assert size < rows_read(spark, lambda: silver_merge.merge_deliveries(table, sent)) < 3.5 * size
+    assert rows_of(table.read(), "status_code") == {(200,): size, (500,): 1}
+
+
+@pytest.mark.parametrize("fmt", storage.FILE_FORMATS)
+def test_a_merge_empties_only_partitions_that_lose_their_last_row(spark, tmp_path, fmt):
+    places = [(0, None), (0, "JP"), (1, ""), (1, "SE")]
+    rows = [request(log_id="moves", timestamp=at(days=day), country=country) for day, country in places * 2]
+    rows += [request(log_id="stays", timestamp=at(days=1), country=country) for country in (None, "SE", "JP")]
+    table = silver_merge.silver_table(spark, str(tmp_path), fmt)
+    silver_merge.start_silver(table, frame(spark, "web_logs", rows))
+    silver_merge.merge_deliveries(table, frame(spark, "log_deliveries", [delivery(log_id="moves")] * 2))
+    assert rows_of(table.read(), "log_id", "country") == {
+        ("moves", "NL"): 1, ("stays", None): 1, ("stays", "SE"): 1, ("stays", "JP"): 1,
+    }
+
+
+def test_each_report_reads_only_the_tally_of_its_subject(spark, tmp_path):
+    size = 2000
+    medallion.run_medallion(frame(spark, "web_logs", [request(response_time_ms=n) for n in range(size)]), str(tmp_path))
+    # Bronze and silver once, and the durations for the endpoints' totals and for the percentiles.
+    assert size < rows_read(spark, lambda: medallion.refresh_gold(spark, str(tmp_path))) < 4.5 * size
+
+
 def test_silver_is_shuffled_only_if_its_rows_are_scattered(spark, tmp_path, shuffled_rows):
     logs = frame(spark, "web_logs", many(20) + many(20, country="JP", timestamp=at(days=1))).repartition(4)
     bronze = medallion.load_bronze(logs, f"{tmp_path}/bronze")
