dq_column_profile: hold a narrow entry for each distinct value

Symptom: dq_column_profile spilled to disk on large feeds: 425 MB for 0.43 GB of input in a local run with 16 MB splits.
Evidence: The distinct counts made a task hold every distinct value with a field and a counter for each column of the table; on 3.0 million rows the largest task held 185 MB.
Fix: Values are counted per column in an entry with one field per column type and a single count, from which all figures of the profile follow, still exactly and in one scan.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 635 -> 386 s, shuffle 0.50 -> 0.57 GB, spill 0.39 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 37 -> 15 s, peak JVM execution memory of a task 885 -> 470 MB; at 6 GB of input CPU 2934 -> 1702 s, shuffle 2.68 -> 2.52 GB, spill 4.68 -> 1.74 GB, read 2.88 -> 2.88 GB, longest task 64 -> 47 s, peak JVM execution memory of a task 1443 -> 885 MB; with hot keys, at 1 GB of input CPU 687 -> 452 s, shuffle 0.50 -> 0.56 GB, spill 0.35 -> 0.00 GB, read 0.47 -> 0.47 GB, longest task 39 -> 17 s, peak JVM execution memory of a task 906 -> 470 MB.

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logloom.functions.text import digit_shape
@@ -39,19 +40,37 @@ def feed_profile(logs: DataFrame) -> DataFrame:
 
 
 def column_profile(table: DataFrame) -> DataFrame:
-    """Position, completeness and the exact number of distinct values of each column, in one scan."""
-    columns = [
-        F.struct(
+    """Position, completeness and the exact number of distinct values of each column, in one scan.
+
+    A task holds an entry for every distinct value that it sees. Columns of the same type share one field
+    of that entry, so it stays small however wide the table is, and values are still compared by their type.
+    """
+    types = [field.dataType for field in table.schema]
+    value_fields = [f"value_{types.index(kind)}" for kind in types]
+    indexes = list(range(len(types)))
+    cells = table.toDF(*[f"column_{index}" for index in indexes]).withColumn("index", F.explode(F.lit(indexes)))
+    choices = defaultdict(list)
+    for index, field in enumerate(value_fields):
+        choices[field].append(F.when(F.col("index") == index, F.col(f"column_{index}")))
+    counts = cells.groupBy("index", *[F.coalesce(*values).alias(field) for field, values in choices.items()]).count()
+
+    def rows_where(condition: Column) -> Column:
+        return F.coalesce(F.sum(F.when(condition, F.col("count"))), F.lit(0))
+
+    def profile(index: int, name: str) -> Column:
+        is_cell = F.col("index") == index
+        is_value = is_cell & F.col(value_fields[index]).isNotNull()
+        return F.struct(
             F.lit(name).alias("column_name"),
-            F.lit(position).alias("column_position"),
-            F.count("*").alias("row_count"),
-            F.count(table[position - 1]).alias("non_null_count"),
-            F.count_distinct(table[position - 1]).alias("distinct_count"),
+            F.lit(index + 1).alias("column_position"),
+            rows_where(is_cell).alias("row_count"),
+            rows_where(is_value).alias("non_null_count"),
+            F.count_if(is_value).alias("distinct_count"),
         )
-        for position, name in enumerate(table.columns, start=1)
-    ]
+
+    columns = [profile(index, name) for index, name in enumerate(table.columns)]
     return (
-        table.agg(F.array(*columns).alias("columns"))
+        counts.agg(F.array(*columns).alias("columns"))
         .select(F.inline("columns"))
         .withColumn("no_nulls", F.col("non_null_count") == F.col("row_count"))
     )

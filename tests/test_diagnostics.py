@@ -26,6 +26,22 @@ def test_an_incident_runs_past_midnight_and_names_its_worst_route(spark):
     assert incidents.incident_impact(silver).collect() == [("WEB", at(hours=11), 3, 2, 2, "/item/{id}", 2)]
 
 
+def test_a_profile_compares_values_within_their_column_and_by_their_type(spark):
+    schema = "index string, count string, share double, raw binary, tags array<string>, unused int"
+    rows = [
+        *[("a", "a", 0.0, b"\xfe", ["a, b"], None)] * 2,
+        ("A", "a", -0.0, b"\xff", ["a", "b"], None),
+        ("", "\u00e9", float("nan"), b"", [None], None),
+        ("a ", "e\u0301", float("nan"), None, ["null"], None),
+        (None,) * 6,
+    ]
+    table = spark.createDataFrame(rows, schema)
+    counts = [(5, 4), (5, 3), (5, 2), (4, 3), (5, 4), (0, 0)]
+    places = [(name, position) for position, name in enumerate(table.columns, start=1)]
+    assert quality.column_profile(table).collect() == [(*place, 6, *n, False) for place, n in zip(places, counts)]
+    assert quality.column_profile(table.limit(0)).collect() == [(*place, 0, 0, 0, True) for place in places]
+
+
 def test_a_slowdown_needs_a_slow_median_and_enough_requests(spark):
     hours = [[100] * 5] * 5 + [[100, 100, 100, 9000, 9000], [300] * 5, [301] * 5, [800] * 6, [9000] * 4 + [None]]
     rows = [request(timestamp=at(hours=n), response_time_ms=ms) for n, hour in enumerate(hours) for ms in hour]

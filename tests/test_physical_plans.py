@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from logloom.cli import all_queries
-from logloom.operators import anomalies, routes, sliced
+from logloom.operators import anomalies, quality, routes, sliced
 from logloom.plans import medallion
 from logloom.queries.inputs import silver
 from logloom.sources.tables import load
@@ -57,6 +57,15 @@ def test_report_scans_only_its_columns_once_and_stays_in_the_jvm(spark, awkward_
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|InPandas", plan)
 
 
+def test_a_profile_holds_one_field_per_type_and_one_count_for_each_distinct_value(spark, awkward_data, final_plan):
+    logs = load(spark, awkward_data, "web_logs")
+    plan = final_plan(quality.column_profile(logs))
+    grouped = re.findall(r"HashAggregate\(keys=\[([^]]+)\], functions=\[([^]]*)\]", plan)
+    assert grouped and len(columns_per_scan(plan)) == 1
+    for keys, functions in grouped:
+        assert keys.count("#") == 1 + len({kind for _, kind in logs.dtypes}) and functions.count("count(") == 1
+
+
 def test_text_times_are_parsed_once_per_row(spark, awkward_data, final_plan):
     assert final_plan(QUERIES["processed_data"](spark, awkward_data)).count("RLIKE") == 1
 
